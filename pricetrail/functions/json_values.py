@@ -30,3 +30,26 @@ def json_type(value: Column | str) -> Column:
         "'OBJE', 'object', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number')"
     )
     return names[prefix]
+
+
+def scalar_text(value: Column) -> Column:
+    """A string, number or boolean as text; null for anything else."""
+    text = member(value, "$", "string")
+    return _unless_nested(text, text, _is_container(value))
+
+
+def scalar_texts(value: Column) -> Column:
+    """A list of scalars and nulls as a list of text; null for anything else."""
+    texts = member(value, "$", "array<string>")
+    is_nested = F.exists(member(value, "$", "array<variant>"), _is_container)
+    return _unless_nested(texts, F.array_join(texts, ""), is_nested)
+
+
+def _unless_nested(result: Column, text: Column, is_nested: Column) -> Column:
+    # Objects and lists are cast to their JSON, so only text with brackets needs the slow test.
+    has_brackets = text.contains("{") | text.contains("[")
+    return F.when(has_brackets, F.when(is_nested, None).otherwise(result)).otherwise(result)
+
+
+def _is_container(value: Column) -> Column:
+    return json_type(value).isin("object", "array")

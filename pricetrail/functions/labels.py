@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE
+from pricetrail.session import built_once
 
 # The kinds of change between two versions of a model, in order of precedence.
 CHANGE_TYPES = (
@@ -25,6 +26,7 @@ CONTEXT_TIERS = ("unknown", *TIER_ENDS, "1m_plus")
 KNOWN_MODALITIES = ("text", "image", "audio", "video", "file")
 
 
+@built_once
 def pricing_class() -> Column:
     """How a model is priced. An unknown price counts as paid."""
     return (
@@ -34,6 +36,7 @@ def pricing_class() -> Column:
     )
 
 
+@built_once
 def context_tier() -> Column:
     length = F.col("context_length")
     tier = F.when(length.isNull(), "unknown")
@@ -42,18 +45,20 @@ def context_tier() -> Column:
     return tier.otherwise("1m_plus")
 
 
-def change_type(previous: Column) -> Column:
+@built_once
+def change_type(previous: str) -> Column:
     """How a version differs from `previous`, a struct of the one before; null for a first version.
 
     A price that is unknown in either version has neither risen nor fallen.
     """
-    moves = [F.col(price) - previous[price] for price in (INPUT_PRICE, OUTPUT_PRICE)]
+    before = F.col(previous)
+    moves = [F.col(price) - before[price] for price in (INPUT_PRICE, OUTPUT_PRICE)]
     fell, rose = F.least(*moves) < 0, F.greatest(*moves) > 0
-    flipped = F.col("is_variable_pricing") != previous["is_variable_pricing"]
+    flipped = F.col("is_variable_pricing") != before["is_variable_pricing"]
     return (
         F.when(fell & rose, "mixed_price_change")
         .when(fell, "price_cut")
         .when(rose, "price_increase")
         .when(flipped, "pricing_type_change")
-        .when(previous.isNotNull(), "limits_change")
+        .when(before.isNotNull(), "limits_change")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import PERCENT, PRICE
+from pricetrail.session import built_once
 
 TOKENS_PER_PRICE = 1_000_000
 
@@ -28,21 +29,25 @@ def sign_of(number_text: Column) -> Column:
 def per_million_tokens(number_text: Column) -> Column:
     """A non-negative price per token as a price per million; null if that is too large."""
     # Rescaling a number such as 1e-999999999 exactly would take minutes, only to give zero.
-    negligible = number_text.try_cast("double") < 1e-13
+    negligible = number_text.contains("-") & (number_text.try_cast("double") < 1e-13)
     per_token = F.when(negligible, "0").otherwise(number_text).try_cast("decimal(18,12)")
     return (per_token * TOKENS_PER_PRICE).cast(PRICE)
 
 
-def blended_price(input_price: Column, output_price: Column) -> Column:
+@built_once
+def blended_price(input_price: str, output_price: str) -> Column:
     """One price by which to compare models; null unless both sides are known."""
-    return (input_price * F.lit(INPUT_SHARE) + output_price * F.lit(OUTPUT_SHARE)).cast(PRICE)
+    blend = F.col(input_price) * F.lit(INPUT_SHARE) + F.col(output_price) * F.lit(OUTPUT_SHARE)
+    return blend.cast(PRICE)
 
 
+@built_once
 def paid(price: str) -> Column:
     """The price if it is above zero, else null, so that aggregates see only paid prices."""
     return F.when(F.col(price) > 0, F.col(price))
 
 
+@built_once
 def paid_offer(price: str, model_id: str = "model_id") -> Column:
     """A (price, model_id) pair whose minimum is the cheapest paid model, ties to the smaller id."""
     offer = F.struct(F.col(price).alias("price"), F.col(model_id).alias("model_id"))

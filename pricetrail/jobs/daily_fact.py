@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetrail.plans.marts import DAILY_SOURCE, daily_prices
 from pricetrail.plans.staging import stage
 from pricetrail.schemas import BLENDED_PRICE, DAILY_PRICES, INPUT_PRICE, OUTPUT_PRICE
+from pricetrail.session import cached
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.releases import Releases
 
@@ -27,7 +28,8 @@ class DailyFact:
 
     def replace_days(self, raw_rows: DataFrame) -> None:
         """Recompute the days of these raw rows."""
-        self.table.replace_days(daily_prices(stage(raw_rows, DAILY_SOURCE)))
+        with cached(daily_prices(stage(raw_rows, DAILY_SOURCE))) as daily:
+            self.table.replace_days(daily)
 
     def refresh(self, raw: DayTable) -> list[date]:
         """Recompute the days that are new or were replaced in `raw`, and return them.

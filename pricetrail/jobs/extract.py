@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pricetrail.operators.joins import keep_matching
 from pricetrail.plans.responses import MIN_RECORDS, choose_responses, grade_responses
 from pricetrail.session import checkpoint, concurrently
 from pricetrail.sources.archive import Archive, document_digest
@@ -18,12 +19,9 @@ def archive_responses(
     days stay as they are.
     """
     digested = responses.withColumn("digest", document_digest("body"))
-    log = choose_responses(checkpoint(grade_responses(digested, min_records)))
-    documents = (
-        responses.join(log.where("is_archived"), "response_id", "left_semi")
-        .select("response_id", "snapshot_date", "body")
-        .distinct()
-    )
+    log = checkpoint(choose_responses(grade_responses(digested, min_records)))
+    chosen = keep_matching(responses, log.where("is_archived").select("response_id"))
+    documents = chosen.select("response_id", "snapshot_date", "body").distinct()
     concurrently(
         archive.spark,
         lambda: archive.replace_days(documents),

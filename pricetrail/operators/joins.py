@@ -1,4 +1,4 @@
-"""Joins of facts to a dimension and of moments to a history."""
+"""Joins of rows to a list of keys, of facts to a dimension and of moments to a history."""
 
 from __future__ import annotations
 
@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.windows import keyed_window, max_before, max_overall
 
+MAX_BROADCAST_BYTES = 64 * 1024**2
+
+# What a broadcast hash table spends on an entry besides its values.
+_BYTES_PER_KEY = 64
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values are among `keys`, for wide rows that are best not shuffled.
+
+    The keys are measured, and broadcast only if they are small. They are read twice.
+    """
+    text_bytes = F.octet_length(F.concat_ws("", *keys.columns))
+    size = keys.agg(F.sum(text_bytes + _BYTES_PER_KEY)).first()[0] or 0
+    keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    return rows.join(keys, keys.columns, "left_semi")
+
 
 def star_join(
     fact: DataFrame, dimension: DataFrame, key: str, attributes: Mapping[str, str]

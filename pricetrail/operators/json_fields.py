@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import lenient
-from pricetrail.functions.json_values import json_type, member, parse_strictly
+from pricetrail.functions.json_values import parse_strictly, scalar_text, scalar_texts
+from pricetrail.session import built_once
 
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
@@ -18,7 +19,10 @@ _STRICT_SYNTAX = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
-_CASTS = {
+_READERS = {
+    "any": lambda text: text,
+    "text": scalar_text,
+    "text_list": scalar_texts,
     "integer": lenient.to_integer,
     "number_text": lenient.to_number_text,
     "boolean": lenient.to_boolean,
@@ -49,17 +53,10 @@ def with_json_fields(rows: DataFrame, column: str, fields: Mapping[str, JsonFiel
     Only the named paths are decoded. A second, slower parser is consulted for the few rows about
     which the first leaves doubt.
     """
-    # The list and the marker make the parser read past the record, so trailing text is noticed.
-    wrapped = F.concat(F.lit('{"records":['), column, F.lit('],"end":true}'))
-    schema = f"records array<{_record_type(fields.values())}>, end boolean, flawed string"
-    parsed = rows.select("*", F.from_json(wrapped, schema, _STRICT_SYNTAX).alias("_parsed"))
-
-    # A flaw is either broken syntax, which voids the record, or one value of the wrong shape.
-    flawless = F.expr("_parsed.flawed IS NULL AND _parsed.end AND size(_parsed.records) = 1")
-    is_valid = F.when(flawless, True).otherwise(parse_strictly(column).isNotNull())
-    record = F.when(is_valid, F.get("_parsed.records", 0))
-    values = {name: _value(field, column) for name, field in fields.items()}
-    return parsed.withColumn("_record", record).withColumns(values).drop("_parsed", "_record")
+    parsed = rows.withColumn("_parsed", _parse(column, _record_type(fields.values())))
+    values = {name: _value(field) for name, field in fields.items()}
+    records = parsed.withColumn("_record", _valid_record(column))
+    return records.withColumns(values).drop("_parsed", "_record")
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -77,7 +74,8 @@ def _record_type(fields: Iterable[JsonField]) -> str:
     for field in fields:
         *parents, leaf = field.keys
         branch = reduce(lambda node, key: node.setdefault(key, {}), parents, tree)
-        branch[leaf] = "array<string>" if field.kind == "text_list" else "string"
+        # Text is read as a variant, which still knows whether it was sent as an object or a list.
+        branch[leaf] = "variant" if field.kind in ("text", "text_list") else "string"
     return _type_of(tree)
 
 
@@ -87,24 +85,22 @@ def _type_of(node: dict | str) -> str:
     return "struct<" + ", ".join(f"`{key}`: {_type_of(node[key])}" for key in node) + ">"
 
 
-def _value(field: JsonField, column: str) -> Column:
-    sent = F.col(".".join(f"`{key}`" for key in ["_record", *field.keys]))
-    if field.kind == "any":
-        return sent
-    if field.kind in _CASTS:
-        return _CASTS[field.kind](sent)
+@built_once
+def _parse(column: str, record_type: str) -> Column:
+    # The list and the marker make the parser read past the record, so trailing text is noticed.
+    wrapped = F.concat(F.lit('{"records":['), column, F.lit('],"end":true}'))
+    schema = f"records array<{record_type}>, end boolean, flawed string"
+    return F.from_json(wrapped, schema, _STRICT_SYNTAX)
+
 
-    # An object or list in place of text arrives as its JSON, so text with brackets needs a look.
-    document, path = F.try_parse_json(column), "$" + "".join(f'["{key}"]' for key in field.keys)
-    if field.kind == "text":
-        text, misshapen = sent, _is_container(member(document, path))
-    elif field.kind == "text_list":
-        text = F.array_join(sent, "")
-        misshapen = F.exists(member(document, path, "array<variant>"), _is_container)
-    else:
-        raise ValueError(f"Unknown kind of JSON field: {field.kind}")
-    return F.when(text.contains("{") | text.contains("["), F.when(~misshapen, sent)).otherwise(sent)
+@built_once
+def _valid_record(column: str) -> Column:
+    # A flaw is either broken syntax, which voids the record, or one value of the wrong shape.
+    flawless = F.expr("_parsed.flawed IS NULL AND _parsed.end AND size(_parsed.records) = 1")
+    is_valid = F.when(flawless, True).otherwise(parse_strictly(column).isNotNull())
+    return F.when(is_valid, F.get("_parsed.records", 0))
 
 
-def _is_container(value: Column) -> Column:
-    return json_type(value).isin("object", "array")
+@built_once
+def _value(field: JsonField) -> Column:
+    return _READERS[field.kind](F.col(".".join(f"`{key}`" for key in ["_record", *field.keys])))

@@ -47,7 +47,7 @@ def winning_rows(pending: DataFrame, winners: DataFrame) -> DataFrame:
     """The raw rows that the winning batches bring."""
     per_day = winners.select("snapshot_date", F.col("batch_id").alias("winner"))
     rows = join_calendar(pending, per_day, "snapshot_date")
-    return rows.where("batch_id = winner").select(RAW.names)
+    return rows.where("batch_id = winner").selectExpr(RAW.names)
 
 
 def raw_after_batches(raw: DataFrame, pending: DataFrame, winners: DataFrame) -> DataFrame:

@@ -36,16 +36,18 @@ def filtered_kpis(listed: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _kpis(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cells = models.groupBy(*keys, "provider", paid(INPUT_PRICE).alias("price")).agg(
-        F.count("*").alias("models"), F.count_if(F.col("pricing_class") == "free").alias("free")
-    )
+    # Both readers of the cells need every column, which lets Spark share one shuffle between them.
+    is_free = (F.col("pricing_class") == "free").alias("is_free")
+    price = paid(INPUT_PRICE).alias("price")
+    cells = models.groupBy(*keys, "provider", is_free, price).agg(F.count("*").alias("models"))
+    free_models = F.sum(F.when(F.col("is_free"), F.col("models")))
     medians = exact_quantiles(cells, keys, F.col("price"), {"median": MEDIAN}, weight="models")
     return (
         cells.unionByName(medians, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.coalesce(F.sum("models"), F.lit(0)).alias("models_listed"),
-            F.coalesce(F.sum("free"), F.lit(0)).alias("free_models"),
+            F.coalesce(free_models, F.lit(0)).alias("free_models"),
             F.count_distinct("provider").alias("providers"),
             F.max("median").alias("median_input_price"),
         )

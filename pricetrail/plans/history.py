@@ -43,7 +43,7 @@ def merge_newest_day(history: DataFrame, staged: DataFrame) -> DataFrame:
         return history
     if day <= (newest_opening_day(history) or date.min):
         return history
-    snapshot = staged.where(F.col("snapshot_date") == day).select(LATEST.names)
+    snapshot = staged.where(F.col("snapshot_date") == day).selectExpr(LATEST.names)
     return PRICE_HISTORY.merge(history, snapshot, day_start(F.lit(day)))
 
 
@@ -60,7 +60,7 @@ def with_change_type(
     """Add the `previous` version, the `change_type` from it, and any further window functions."""
     previous = previous_row(*TRACKED, "valid_to")
     versions = along_versions(history, hot, previous=previous, **functions)
-    return versions.withColumn("change_type", change_type(F.col("previous")))
+    return versions.withColumn("change_type", change_type("previous"))
 
 
 def in_force(history: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pricetrail.schemas import (
     PROVIDER_SUMMARY,
     STAGED,
 )
+from pricetrail.session import built_once
 
 SIDES = {"input": INPUT_PRICE, "output": OUTPUT_PRICE}
 
@@ -36,12 +37,12 @@ SKETCH_ACCURACY = 1_000
 
 
 def with_blended_price(staged: DataFrame) -> DataFrame:
-    return staged.withColumn(BLENDED_PRICE, blended_price(F.col(INPUT_PRICE), F.col(OUTPUT_PRICE)))
+    return staged.withColumn(BLENDED_PRICE, blended_price(INPUT_PRICE, OUTPUT_PRICE))
 
 
 def daily_prices(staged: DataFrame) -> DataFrame:
     """The daily fact: each model's limits and prices on each loaded day on which it was listed."""
-    return with_blended_price(staged).select(DAILY_PRICES.names)
+    return with_blended_price(staged).selectExpr(DAILY_PRICES.names)
 
 
 def model_dimension(staged: DataFrame, history: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def model_dimension(staged: DataFrame, history: DataFrame) -> DataFrame:
         models.join(versions, "model_id", "left")
         .fillna({"price_version_count": 0})
         .withColumn("is_active", F.col("last_seen_date") == newest_day(staged, "snapshot_date"))
-        .select(MODEL_DIMENSION.names)
+        .selectExpr(MODEL_DIMENSION.names)
     )
 
 
@@ -73,7 +74,17 @@ def price_changes(history: DataFrame, hot: Sequence[str] | None = None) -> DataF
     models with very many versions.
     """
     versions = with_change_type(history, hot, earlier_versions=sum_before(F.lit(1)))
-    described = {
+    return (
+        versions.where("earlier_versions > 0")
+        .selectExpr("*", "earlier_versions + 1 AS version_number")
+        .withColumns(_change_columns())
+        .selectExpr(PRICE_CHANGES.names)
+    )
+
+
+@built_once
+def _change_columns() -> dict[str, Column]:
+    return {
         "price_change_id": surrogate_key("model_id", "version_number"),
         "changed_on": F.col("snapshot_date"),
         **price_comparison(F.col("previous")),
@@ -81,12 +92,6 @@ def price_changes(history: DataFrame, hot: Sequence[str] | None = None) -> DataF
         "new_context_length": F.col("context_length"),
         "is_current_version": F.isnull("valid_to"),
     }
-    return (
-        versions.where("earlier_versions > 0")
-        .withColumn("version_number", F.col("earlier_versions") + 1)
-        .withColumns(described)
-        .select(PRICE_CHANGES.names)
-    )
 
 
 def provider_totals() -> list[Column]:
@@ -122,7 +127,7 @@ def provider_daily_summary(daily: DataFrame) -> DataFrame:
     return (
         unpack_cheapest(summary)
         .withColumn("provider_day_id", surrogate_key("provider", "snapshot_date"))
-        .select(PROVIDER_SUMMARY.names)
+        .selectExpr(PROVIDER_SUMMARY.names)
     )
 
 

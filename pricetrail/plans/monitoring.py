@@ -11,10 +11,12 @@ from pricetrail.functions.dates import day_ending_by, day_start, utc_day
 from pricetrail.functions.json_values import json_type, member, parse_strictly
 from pricetrail.functions.prices import per_million_tokens, sign_of
 from pricetrail.operators.calendar import along_calendar, days_between, fill_forward
+from pricetrail.operators.joins import keep_matching
 from pricetrail.operators.json_fields import JsonField, with_json_fields
 from pricetrail.operators.snapshots import newest_day
 from pricetrail.plans.responses import MIN_RECORDS
 from pricetrail.plans.staging import QUOTE_FIELDS, RECORD_FIELDS
+from pricetrail.session import checkpoint
 
 # How old the newest load may be.
 WARN_AFTER = timedelta(days=2)
@@ -126,33 +128,27 @@ def parse_failures(raw: DataFrame) -> DataFrame:
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:
-    """Every field path and JSON type seen in the first two levels of the records, with its span."""
-
-    def entries(value: Column) -> Column:
-        return F.map_entries(member(value, "$", "map<string, variant>"))
-
-    def described(path: Column, value: Column) -> Column:
-        kind = F.coalesce(json_type(value), F.lit("null"))
-        return F.struct(path.alias("field_path"), kind.alias("json_type"))
-
-    def with_children(parent: Column) -> Column:
-        children = F.transform(
-            entries(parent["value"]),
-            lambda child: described(F.concat_ws(".", parent["key"], child["key"]), child["value"]),
+    """Every field path and JSON type seen in the first two levels of the records, with its span.
+
+    Records come in few shapes. Rows are counted per model and shape, and only one record of each
+    shape is taken apart.
+    """
+    shape = F.unhex(F.sha2(F.schema_of_variant(parse_strictly("raw_json")), 256))
+    usage = checkpoint(
+        raw.groupBy("model_id", shape.alias("shape")).agg(
+            F.count("*").alias("rows"),
+            F.min("snapshot_date").alias("first_day"),
+            F.max("snapshot_date").alias("last_day"),
         )
-        own = F.array(described(parent["key"], parent["value"]))
-        return F.concat(own, F.coalesce(children, F.array()))
-
-    # A model keeps its shape for weeks, so shapes are counted first and unpacked afterwards.
-    records = raw.select("model_id", "snapshot_date", parse_strictly("raw_json").alias("record"))
-    shape = F.flatten(F.transform(entries(F.col("record")), with_children))
-    shapes = records.groupBy("model_id", shape.alias("shape")).agg(
-        F.count("*").alias("rows"),
-        F.min("snapshot_date").alias("first_day"),
-        F.max("snapshot_date").alias("last_day"),
+    )
+    example = F.min(F.struct("model_id", F.col("first_day").alias("snapshot_date")))
+    examples = usage.groupBy("shape").agg(example.alias("example")).select("example.*")
+    shape_fields = keep_matching(raw, examples).select(
+        shape.alias("shape"), _field_types(parse_strictly("raw_json")).alias("fields")
     )
     fields = (
-        shapes.select("*", F.inline(F.array_distinct("shape")))
+        usage.join(checkpoint(shape_fields), "shape")
+        .select("*", F.inline("fields"))
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -167,3 +163,23 @@ def schema_drift(raw: DataFrame) -> DataFrame:
             "is_gone": F.col("last_seen_date") < newest_day(raw, "snapshot_date"),
         }
     )
+
+
+def _field_types(record: Column) -> Column:
+    """The distinct (field_path, json_type) of a record's members and of theirs."""
+
+    def members(value: Column) -> Column:
+        return F.map_entries(member(value, "$", "map<string, variant>"))
+
+    def described(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
+
+    def with_children(parent: Column) -> Column:
+        children = F.transform(
+            members(parent["value"]),
+            lambda child: described(F.concat_ws(".", parent["key"], child["key"]), child["value"]),
+        )
+        own = F.array(described(parent["key"], parent["value"]))
+        return F.concat(own, F.coalesce(children, F.array()))
+
+    return F.array_distinct(F.flatten(F.transform(members(record), with_children)))

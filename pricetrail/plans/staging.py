@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.keys import provider_of, surrogate_key
@@ -12,6 +12,7 @@ from pricetrail.functions.prices import per_million_tokens, sign_of
 from pricetrail.operators.json_fields import JsonField, with_json_fields
 from pricetrail.operators.snapshots import newest_snapshot
 from pricetrail.schemas import INPUT_PRICE, LATEST, OUTPUT_PRICE, STAGED
+from pricetrail.session import built_once
 
 # Where each staged column is found in a model's record.
 RECORD_FIELDS = {
@@ -41,9 +42,18 @@ def stage(raw: DataFrame, columns: Sequence[str] = tuple(STAGED.columns)) -> Dat
     staged columns or any column of `raw`.
     """
     wanted = {name: field for name, field in RECORD_FIELDS.items() if name in columns}
+    signs, derived = _derived_columns()
+    parsed = with_json_fields(raw, "raw_json", wanted | QUOTE_FIELDS)
+    return parsed.withColumns(signs).withColumns(derived).selectExpr(*columns)
+
+
+@built_once
+def _derived_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The sign of each quote, and then the columns that follow from ids, quotes and signs."""
     input_quote, output_quote = F.col("input_quote"), F.col("output_quote")
     input_sign, output_sign = F.col("input_sign"), F.col("output_sign")
-    derived = {
+    signs = {"input_sign": sign_of(input_quote), "output_sign": sign_of(output_quote)}
+    return signs, {
         "model_snapshot_id": surrogate_key("model_id", "snapshot_date"),
         "provider": provider_of("model_id"),
         INPUT_PRICE: F.when(input_sign >= 0, per_million_tokens(input_quote)),
@@ -51,17 +61,11 @@ def stage(raw: DataFrame, columns: Sequence[str] = tuple(STAGED.columns)) -> Dat
         "is_variable_pricing": F.least(input_sign, output_sign).eqNullSafe(-1),
         "is_free": input_sign.eqNullSafe(0) & output_sign.eqNullSafe(0),
     }
-    return (
-        with_json_fields(raw, "raw_json", wanted | QUOTE_FIELDS)
-        .withColumns({"input_sign": sign_of(input_quote), "output_sign": sign_of(output_quote)})
-        .withColumns(derived)
-        .select(*columns)
-    )
 
 
 def latest_models(staged: DataFrame) -> DataFrame:
     """The catalogue as it stands on the newest loaded day."""
-    return newest_snapshot(staged, "snapshot_date").select(LATEST.names)
+    return newest_snapshot(staged, "snapshot_date").selectExpr(LATEST.names)
 
 
 def publish_views(raw: DataFrame) -> None:

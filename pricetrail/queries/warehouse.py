@@ -16,7 +16,7 @@ from pricetrail.plans import marts
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.inputs import Inputs
 from pricetrail.schemas import INPUT_PRICE
-from pricetrail.session import concurrently, scratch_folder
+from pricetrail.session import cached, concurrently, scratch_folder
 from pricetrail.sources.table import Table
 
 PUBLICATION_REPORT = Table(
@@ -54,7 +54,8 @@ def model_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each model's prices per day, partitioned by day and clustered by provider and model."""
     inputs = Inputs(spark, data_dir)
-    return inputs.new_table(schemas.DAILY_PRICES).replace(inputs.daily())
+    with cached(inputs.daily()) as daily:
+        return inputs.new_table(schemas.DAILY_PRICES).replace(daily)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class Archive:
     def replace_days(self, responses: DataFrame) -> None:
         """Make the bodies of these responses the only documents of their days."""
         lines = responses.select("snapshot_date", _on_one_line("body").alias("value"))
-        self._lines.save(self._lines.table.writer(lines).format("text"))
+        self._lines.save(lines.write.partitionBy("snapshot_date").format("text"))
 
     def records(self, days: Iterable[date], multi_line: bool = False) -> DataFrame:
         """One row per element of each document's `data`: its id, its JSON text and its file.

@@ -37,7 +37,7 @@ class DayTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. The folders of other days are not even listed."""
-        return self.scan(self.spark.read.format("parquet"), days).select(self.table.names)
+        return self.scan(self.spark.read.format("parquet"), days).selectExpr(self.table.names)
 
     def scan(self, reader: DataFrameReader, days: Iterable[date] | None = None) -> DataFrame:
         """Read days in the reader's format, naming each row's file in `file_path`."""

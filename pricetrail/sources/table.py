@@ -45,7 +45,7 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read with the stated schema, so that no job is spent on inferring it."""
-        return spark.read.schema(self.schema).parquet(path).select(self.names)
+        return spark.read.schema(self.schema).parquet(path).selectExpr(self.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's columns. A null in a required column fails the job that meets it."""

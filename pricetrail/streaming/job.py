@@ -52,7 +52,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             reader.parquet(landing)
-            .select(self.source.names)
+            .selectExpr(self.source.names)
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
