@@ -1,17 +1,40 @@
-"""Strict JSON parsing into variants, for questions about a document's shape."""
+"""Strict JSON parsing: quickly into a stated type, or in full into a variant.
+
+Spark's parsers stop after the first value and ignore what follows. Both functions here parse the
+text inside a list with a marker behind it, which makes the parser read to its end.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
+
+
+def decode(text: Column | str, struct_type: str) -> Column:
+    """Parse just the fields of a struct type. Pass the result to `decoded_value` and `is_flawless`."""
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
+    return F.from_json(wrapped, f"values array<{struct_type}>, end boolean, flaw string", _STRICT_SYNTAX)
+
+
+def decoded_value(decoded: Column) -> Column:
+    """The fields that could be decoded, even from a text with flaws."""
+    return F.get(decoded["values"], 0)
+
+
+def is_flawless(decoded: Column) -> Column:
+    """False after broken syntax, but also after a single value of the wrong shape."""
+    is_whole = decoded["end"] & (F.array_size(decoded["values"]) == 1)
+    return decoded["flaw"].isNull() & is_whole.eqNullSafe(True)
 
-def parse_strictly(text: Column | str) -> Column:
-    """The text's JSON value, or null unless all of the text is exactly one value.
 
-    Spark's parsers stop after the first value and ignore what follows. Parsing the text inside a
-    list, with a marker behind it, makes them read to its end.
-    """
+def parse_strictly(text: Column | str) -> Column:
+    """The text's JSON value as a variant, or null unless all of the text is exactly one value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
     is_whole = (member(wrapped, "$[1]", "string") == "end") & member(wrapped, "$[2]").isNull()
     return F.when(is_whole, member(wrapped, "$[0]"))
@@ -24,32 +47,14 @@ def member(value: Column | str, path: str, kind: str = "variant") -> Column:
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    prefix = F.substring(F.schema_of_variant(value), 1, 4)
+    sql_type = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
     names = F.expr(
-        "map('STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', "
-        "'OBJE', 'object', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number')"
+        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', "
+        "'OBJECT', 'object', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
     )
-    return names[prefix]
-
-
-def scalar_text(value: Column) -> Column:
-    """A string, number or boolean as text; null for anything else."""
-    text = member(value, "$", "string")
-    return _unless_nested(text, text, _is_container(value))
-
-
-def scalar_texts(value: Column) -> Column:
-    """A list of scalars and nulls as a list of text; null for anything else."""
-    texts = member(value, "$", "array<string>")
-    is_nested = F.exists(member(value, "$", "array<variant>"), _is_container)
-    return _unless_nested(texts, F.array_join(texts, ""), is_nested)
-
-
-def _unless_nested(result: Column, text: Column, is_nested: Column) -> Column:
-    # Objects and lists are cast to their JSON, so only text with brackets needs the slow test.
-    has_brackets = text.contains("{") | text.contains("[")
-    return F.when(has_brackets, F.when(is_nested, None).otherwise(result)).otherwise(result)
+    return names[sql_type]
 
 
-def _is_container(value: Column) -> Column:
-    return json_type(value).isin("object", "array")
+def is_container(value: Column) -> Column:
+    """Whether a variant is an object or a list."""
+    return F.substring(F.schema_of_variant(value), 1, 6).isin("OBJECT", "ARRAY<")

@@ -56,10 +56,15 @@ def paid_offer(price: str, model_id: str = "model_id") -> Column:
 
 def percent_change(old: Column, new: Column) -> Column:
     """The relative change to nine decimals, as a percent with two; null if `old` is zero."""
-    # Cutting the quotient off at ten decimals makes the division exact, so it is rounded once.
+    # Spark rounds a quotient to 19 decimals, and with a very large divisor that could tip the ninth.
+    # There, the slow way is taken: the quotient is cut off at ten decimals, so it divides exactly.
     change = new - old
-    change -= F.try_mod(change, old * F.lit(Decimal("1e-10")))
-    return (F.round(F.try_divide(change, old), 9) * 100).cast(PERCENT)
+    divisible = change - F.try_mod(change, old * F.lit(Decimal("1e-10")))
+    quick, slow = (
+        (F.round(F.try_divide(amount, old), 9) * 100).cast(PERCENT)
+        for amount in (change, divisible)
+    )
+    return F.when(F.abs(old) < 10_000, quick).otherwise(slow)
 
 
 def mean_price(total: Column, count: Column) -> Column:

@@ -1,9 +1,15 @@
-"""The build job: merge the history, rebuild the marts, test everything, and only then publish."""
+"""The build job: merge the history, build the marts, test everything, and only then publish.
+
+The history and the four marts become visible in one step. After a failed test or a stop, readers
+and the next build still see the previous release.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +26,20 @@ from pricetrail.schemas import (
     PRICE_CHANGES,
     PROVIDER_SUMMARY,
 )
-from pricetrail.session import cached, concurrently
+from pricetrail.session import cached, checkpoint, concurrently
 from pricetrail.sources.releases import Release
 from pricetrail.sources.table import Table
 from pricetrail.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 Keep = Callable[[Table, DataFrame], DataFrame]
 
+# A row of these marts depends on its own day alone, so new days only add rows.
+_DAY_BY_DAY = (DAILY_PRICES, PROVIDER_SUMMARY)
+
+_STAGED_COLUMNS = list(dict.fromkeys([*marts.DAILY_SOURCE, *marts.DIMENSION_DETAILS]))
+
 
 @dataclass(frozen=True)
 class Build:
@@ -40,35 +53,71 @@ class Build:
         return not count_status(self.outcomes, "error")
 
 
-def build_and_publish(warehouse: Warehouse, raw: DataFrame | None = None) -> Build:
-    """Build from the warehouse's raw table, or from `raw`, and publish unless a test ends in error.
+def build_in_full(warehouse: Warehouse, raw: DataFrame | None = None) -> Build:
+    """Rebuild the marts from the warehouse's raw table, or from `raw`, and publish if they pass."""
+    if raw is not None:
+        return _attempt(warehouse, raw, raw_days={})
+    return _attempt(warehouse, warehouse.raw.read(), warehouse.raw.stamps())
+
 
-    The history and the four marts become visible in one step. After a failed test or a stop,
-    readers and the next build still see the previous release.
+def build_new_days(warehouse: Warehouse) -> Build:
+    """Publish the tables that a full build would, at the cost of the days that changed.
+
+    The build continues the newest release whose raw days are still, unchanged, the first days of
+    the raw table. Only the days after those are parsed, written and tested. So a normal run handles
+    one day, and a correction handles the days since the corrected one.
     """
-    raw = warehouse.raw.read() if raw is None else raw
-    history = warehouse.published(HISTORY)
+    raw_days = warehouse.raw.stamps()
+    writes = list(raw_days.items())
+    for base in warehouse.releases.published():
+        covered = list(base.notes["raw_days"].items())
+        if 0 < len(covered) < len(writes) and writes[: len(covered)] == covered:
+            days = [date.fromisoformat(day) for day, _ in writes[len(covered) :]]
+            return _attempt(warehouse, warehouse.raw.read(days), raw_days, base)
+    return _attempt(warehouse, warehouse.raw.read(), raw_days)
+
+
+def dry_run(raw: DataFrame, history: DataFrame) -> list[Outcome]:
+    """The test results that a full build would have, without writing a release."""
+
+    def keep(table: Table, rows: DataFrame) -> DataFrame:
+        # Marts stay lazy, so that only their tested columns are ever computed.
+        return checkpoint(rows) if table is HISTORY else rows
+
+    return _build_and_test(raw, history, None, keep)
+
+
+def _attempt(
+    warehouse: Warehouse, raw: DataFrame, raw_days: dict[str, str], base: Release | None = None
+) -> Build:
     release = warehouse.releases.begin()
-    build = Build(release, _build_and_test(raw, history, release.write))
+
+    def keep(table: Table, rows: DataFrame) -> DataFrame:
+        return release.write(table, rows, onto=base if table in _DAY_BY_DAY else None)
+
+    known_models = base.read(MODEL_DIMENSION) if base else None
+    build = Build(release, _build_and_test(raw, warehouse.published(HISTORY), known_models, keep))
     release.write(QUALITY_REPORT, QUALITY_REPORT.from_rows(warehouse.spark, build.outcomes))
+    for outcome in build.outcomes:
+        if outcome.failures:
+            logger.log(logging.ERROR if outcome.status == "error" else logging.WARNING, outcome)
     if build.is_published:
-        release.publish()
-        publish_views(raw)
+        release.publish(raw_days=raw_days)
+        publish_views(warehouse.raw.read() if base else raw)
     return build
 
 
-def dry_run(raw: DataFrame, history: DataFrame) -> list[Outcome]:
-    """The test results that a build would have, without storing anything."""
-    return _build_and_test(raw, history, lambda table, rows: rows)
-
-
-def _build_and_test(raw: DataFrame, history: DataFrame, keep: Keep) -> list[Outcome]:
+def _build_and_test(
+    raw: DataFrame, history: DataFrame, known_models: DataFrame | None, keep: Keep
+) -> list[Outcome]:
     # Every table and test reads staging, so the JSON is parsed once for all of them.
-    with cached(stage(raw)) as staged:
-        return run_suite(staged, lambda: _derive_tables(staged, history, keep))
+    with cached(stage(raw, _STAGED_COLUMNS)) as staged:
+        return run_suite(staged, lambda: _derive_tables(staged, history, known_models, keep))
 
 
-def _derive_tables(staged: DataFrame, history: DataFrame, keep: Keep) -> dict[str, DataFrame]:
+def _derive_tables(
+    staged: DataFrame, history: DataFrame, known_models: DataFrame | None, keep: Keep
+) -> dict[str, DataFrame]:
     spark = staged.sparkSession
     tables = {LATEST.name: latest_models(staged)}
 
@@ -80,7 +129,7 @@ def _derive_tables(staged: DataFrame, history: DataFrame, keep: Keep) -> dict[st
         merged = add(HISTORY, merge_newest_day(history, staged))
         concurrently(
             spark,
-            lambda: add(MODEL_DIMENSION, marts.model_dimension(staged, merged)),
+            lambda: add(MODEL_DIMENSION, marts.model_dimension(staged, merged, known_models)),
             lambda: add(PRICE_CHANGES, marts.price_changes(merged)),
         )
 

@@ -8,8 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.jobs.build import build_and_publish
-from pricetrail.jobs.extract import archive_responses
+from pricetrail.jobs.build import build_new_days
+from pricetrail.jobs.extract import extract_day
 from pricetrail.jobs.load import load_days
 from pricetrail.plans.monitoring import freshness_at
 from pricetrail.sources.warehouse import Warehouse
@@ -24,14 +24,9 @@ def run_day(warehouse: Warehouse, responses: DataFrame, day: date, clock: dateti
     `tests_failed`. Every task replaces what an earlier try left, so after a stop at any point the
     remedy is to run the day again.
     """
-    archive = warehouse.archive
-    archive_responses(archive, responses.where(F.col("snapshot_date") == day))
-    coverage = archive.coverage([day]).first()
-    if coverage is None or coverage.missing_shards:
-        logger.error("%s was not loaded: a shard has no passing response", day)
+    if not extract_day(warehouse.archive, responses, day):
         return "extract_failed"
-
-    (load,) = load_days(archive, warehouse.raw, [day], loaded_at=clock)
+    (load,) = load_days(warehouse.archive, warehouse.raw, [day], loaded_at=clock)
     if not load.is_loaded:
         return "load_failed"
     return build_if_fresh(warehouse, clock)
@@ -44,4 +39,4 @@ def build_if_fresh(warehouse: Warehouse, clock: datetime) -> str:
         logger.warning("The newest load is from %s", freshness.max_loaded_at)
     if freshness.status == "error":
         return "stale"
-    return "published" if build_and_publish(warehouse).is_published else "tests_failed"
+    return "published" if build_new_days(warehouse).is_published else "tests_failed"

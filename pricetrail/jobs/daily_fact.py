@@ -37,14 +37,14 @@ class DailyFact:
         Progress is recorded last, so a refresh that stops is simply done again.
         """
         recorded = self._progress.current()
-        made_from = recorded.notes()["raw_days"] if recorded else {}
+        made_from = recorded.notes["raw_days"] if recorded else {}
         stamps = raw.stamps()
-        changed = [day for day, stamp in stamps.items() if made_from.get(str(day)) != stamp]
-        gone = set(self.table.days()) - set(stamps)
+        changed = [date.fromisoformat(day) for day in stamps if made_from.get(day) != stamps[day]]
+        gone = set(self.table.days()) - set(raw.days())
         if changed or gone:
             self.replace_days(raw.read(changed))
             self.table.withdraw(gone)
-            self._progress.begin().publish(raw_days={str(day): stamps[day] for day in stamps})
+            self._progress.begin().publish(raw_days=stamps)
         return changed
 
     def last_days(self, count: int) -> list[date]:

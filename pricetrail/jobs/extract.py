@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetrail.operators.joins import keep_matching
-from pricetrail.plans.responses import MIN_RECORDS, choose_responses, grade_responses
+from pricetrail.plans.responses import MIN_RECORDS, grade_responses, last_passing
 from pricetrail.session import checkpoint, concurrently
 from pricetrail.sources.archive import Archive, document_digest
 
+logger = logging.getLogger(__name__)
+
+
+def extract_day(archive: Archive, responses: DataFrame, day: date) -> bool:
+    """Archive one day's responses, and say whether each of its shards now has a document."""
+    archive_responses(archive, responses.where(F.col("snapshot_date") == day))
+    coverage = archive.coverage([day]).first()
+    if coverage is None:
+        logger.error("%s has no responses", day)
+    elif coverage.missing_shards:
+        logger.error("%s lacks a passing response for %d shards", day, coverage.missing_shards)
+    return coverage is not None and not coverage.missing_shards
+
 
 def archive_responses(
     archive: Archive, responses: DataFrame, min_records: int = MIN_RECORDS
@@ -19,11 +36,12 @@ def archive_responses(
     days stay as they are.
     """
     digested = responses.withColumn("digest", document_digest("body"))
-    log = checkpoint(choose_responses(grade_responses(digested, min_records)))
-    chosen = keep_matching(responses, log.where("is_archived").select("response_id"))
-    documents = chosen.select("response_id", "snapshot_date", "body").distinct()
+    graded = checkpoint(grade_responses(digested, min_records))
+    chosen = last_passing(graded)
+    documents = keep_matching(responses, chosen).select("response_id", "snapshot_date", "body")
+    log = graded.join(chosen.withColumn("is_archived", F.lit(True)), "response_id", "left")
     concurrently(
         archive.spark,
-        lambda: archive.replace_days(documents),
-        lambda: archive.log.replace_days(log),
+        lambda: archive.replace_days(documents.distinct()),
+        lambda: archive.log.replace_days(log.fillna({"is_archived": False})),
     )

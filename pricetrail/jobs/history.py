@@ -8,8 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import day_start
 from pricetrail.operators.scd2 import RepairScope
-from pricetrail.plans.history import PRICE_HISTORY, merge_newest_day, newest_opening_day
+from pricetrail.plans.history import (
+    PRICE_HISTORY,
+    merge_newest_day,
+    newest_opening_day,
+    price_history,
+)
+from pricetrail.plans.history_audit import without_issues
 from pricetrail.plans.staging import stage
 from pricetrail.schemas import LATEST
 from pricetrail.sources.releases import VersionedTable
@@ -24,11 +31,14 @@ def merge_latest_snapshot(history: VersionedTable, raw: DataFrame) -> DataFrame:
 
 def rebuild(history: VersionedTable, raw: DataFrame) -> DataFrame:
     """Replace the history with the one that all raw days give."""
-    return history.replace(PRICE_HISTORY.rebuild(stage(raw, LATEST.names)))
+    return history.replace(price_history(raw))
 
 
 def catch_up(history: VersionedTable, raw: DataFrame, through: date | None = None) -> DataFrame:
-    """Merge every raw day that the history has not seen, or those up to `through`."""
+    """Merge every raw day that the history has not seen, or those up to `through`.
+
+    The result is that of merging them one by one, but all are handled in a single pass.
+    """
     stored = history.read()
     # A day of removals alone opens no version, so the release also notes how far it has come.
     noted = history.notes().get("merged_through")
@@ -42,7 +52,7 @@ def catch_up(history: VersionedTable, raw: DataFrame, through: date | None = Non
     first_day, last_day = missed.agg(F.min(day), F.max(day)).first()
     if first_day is None:
         return stored
-    caught_up = PRICE_HISTORY.catch_up(stored, stage(missed, LATEST.names), first_day)
+    caught_up = PRICE_HISTORY.splice(stored, price_history(missed), day_start(F.lit(first_day)))
     return history.replace(caught_up, merged_through=last_day.isoformat())
 
 
@@ -55,4 +65,10 @@ def repair(history: VersionedTable, raw: DataFrame, changed_days: Collection[dat
         return history.read()
     loaded_days = raw.agg(F.collect_set("snapshot_date")).first()[0]
     scope = RepairScope.around(changed_days, loaded_days)
-    return history.replace(PRICE_HISTORY.repair(history.read(), stage(raw, LATEST.names), scope))
+    nearby = price_history(raw.where(F.col("snapshot_date").isin(sorted(scope.needed))))
+    return history.replace(PRICE_HISTORY.repair(history.read(), nearby, scope))
+
+
+def clean_up(history: VersionedTable) -> DataFrame:
+    """Mend whatever the integrity audit would find. The flawed release stays, for inspection."""
+    return history.replace(without_issues(history.read()), **history.notes())

@@ -90,12 +90,13 @@ def backfill(
     raw: DayTable,
     days: Iterable[date] | None = None,
     loaded_at: datetime | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load or reload days, by default today in UTC, and report how each stored day changed."""
     days = [datetime.now(timezone.utc).date()] if days is None else list(days)
     identity = ["snapshot_date", "model_id"]
     before = checkpoint(raw.read(days).select(*identity, F.lit(True).alias("before")))
-    loads = load_days(archive, raw, days, loaded_at)
+    loads = load_days(archive, raw, days, loaded_at, multi_line)
     after = raw.read(days).select(*identity, F.lit(True).alias("after"))
 
     changes = (

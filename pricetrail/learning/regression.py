@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.json_fields import where_parsed
 from pricetrail.schemas import INPUT_PRICE
 from pricetrail.sources.table import Table
 
@@ -67,7 +68,7 @@ def price_factors(models: DataFrame) -> DataFrame:
         "multimodal": F.when(F.col("modality") != "text->text", 1.0).otherwise(0.0),
         "moderated": F.when(F.col("is_moderated"), 1.0).otherwise(0.0),
     }
-    priced = models.where((F.col(INPUT_PRICE) > 0) & (F.col("context_length") > 0))
+    priced = where_parsed(models, (F.col(INPUT_PRICE) > 0) & (F.col("context_length") > 0))
     observations = priced.withColumns({**features, "log_price": F.log(INPUT_PRICE)})
     fit = least_squares(observations, list(features), "log_price")
     terms = zip(["intercept", *features], fit.coefficients)

@@ -7,8 +7,6 @@ So the result is repeatable and never fits worse than that plain split.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +19,7 @@ from pricetrail.session import checkpoint
 Centre = Sequence[float]
 
 _MEASURES = (INPUT_PRICE, OUTPUT_PRICE, "context_length")
+_AXES = ("log_input", "log_output", "log_context")
 
 # The search ends once a step moves no more than this share of the models to another segment.
 _SETTLED = 0.005
@@ -29,36 +28,38 @@ _SETTLED = 0.005
 def market_segments(listed: DataFrame, count: int = 4) -> DataFrame:
     """Each paid model with a known context and its `segment`, numbered from the cheapest."""
     is_measured = F.expr(" AND ".join(f"{measure} > 0" for measure in _MEASURES))
-    models = checkpoint(where_parsed(listed, is_measured).select("model_id", *_MEASURES))
-    centres = _price_group_means(models, count)
-    if not centres:
-        return models.withColumn("segment", F.lit(1))
+    axes = [F.log(measure).alias(axis) for measure, axis in zip(_MEASURES, _AXES)]
+    models = checkpoint(where_parsed(listed, is_measured).select("model_id", *_MEASURES, *axes))
 
-    centres, means = _settle(models, centres, count)
-    by_price = sorted(means, key=means.get)
-    numbers = [by_price.index(index) + 1 if index in means else 0 for index in range(len(centres))]
-    return models.withColumn("segment", F.lit(numbers)[_nearest(centres)])
+    segment = F.lit(1)
+    if centres := _price_group_means(models, count):
+        points = checkpoint(models.groupBy(*_AXES).agg(F.count("*").alias("weight")))
+        centres, means = _settle(points, centres, count)
+        numbers = {index: place + 1 for place, index in enumerate(sorted(means, key=means.get))}
+        segment = F.lit([numbers.get(index, 0) for index in range(len(centres))])[_nearest(centres)]
+    return models.select("model_id", *_MEASURES, segment.alias("segment"))
 
 
 def _price_group_means(models: DataFrame, count: int) -> list[Centre]:
     size, larger = divmod(models.count(), count)
     ends = [size * group + min(group, larger) for group in range(1, count)]
-    group = reduce(add, [(F.col("position") > end).cast("int") for end in ends], F.lit(0))
-    ranked = with_position(models, [INPUT_PRICE, "model_id"])
-    return sorted(row.mean for row in ranked.groupBy(group).agg(_mean_point()).collect())
+    group = sum([(F.col("position") > end).cast("int") for end in ends], F.lit(0))
+    ranked = with_position(models, [INPUT_PRICE, "model_id"]).withColumn("weight", F.lit(1))
+    return sorted(row.mean for row in ranked.groupBy(group.alias("group")).agg(_mean()).collect())
 
 
 def _settle(
-    models: DataFrame, centres: list[Centre], count: int
+    points: DataFrame, centres: list[Centre], count: int
 ) -> tuple[list[Centre], dict[int, Centre]]:
     """Lloyd's steps, one aggregation each. Returns centres, and the means of those in use."""
     previous: tuple[list[Centre], dict[int, Centre]] | None = None
     while True:
-        nearest = _nearest(centres)
-        has_moved = nearest != _nearest(previous[0]) if previous else F.lit(True)
+        has_moved = F.col("nearest") != _nearest(previous[0]) if previous else F.lit(True)
+        moved = F.sum(has_moved.cast("int") * F.col("weight"))
         segments = (
-            models.groupBy(nearest.alias("nearest"))
-            .agg(_mean_point(), F.count("*").alias("size"), F.count_if(has_moved).alias("moved"))
+            points.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest")
+            .agg(_mean(), F.sum("weight").alias("size"), moved.alias("moved"))
             .collect()
         )
         if sum(row.moved for row in segments) <= _SETTLED * sum(row.size for row in segments):
@@ -67,27 +68,27 @@ def _settle(
         means = {row.nearest: row.mean for row in segments}
         previous, centres = (centres, means), [means[index] for index in sorted(means)]
         if len(centres) < count:
-            outlier = _farthest_point(models, centres)
+            outlier = _farthest_point(points, centres)
             if outlier is None:
                 return previous
             previous, centres = None, [*centres, outlier]
 
 
-def _farthest_point(models: DataFrame, centres: list[Centre]) -> Centre | None:
+def _farthest_point(points: DataFrame, centres: list[Centre]) -> Centre | None:
     """The point that is served worst, to found a segment that fell empty; None if all fit."""
     distance = F.array_min(_distances(centres))
-    point = F.array(*map(F.log, _MEASURES))
-    distance, point = models.agg(F.max(F.struct(distance, point))).first()[0]
+    distance, *point = points.agg(F.max(F.struct(distance, *_AXES))).first()[0]
     return point if distance > 1e-20 else None
 
 
-def _mean_point() -> Column:
-    return F.array(*[F.avg(F.log(measure)) for measure in _MEASURES]).alias("mean")
+def _mean() -> Column:
+    means = ", ".join(f"sum({axis} * weight) / sum(weight)" for axis in _AXES)
+    return F.expr(f"array({means}) AS mean")
 
 
 def _distances(centres: list[Centre]) -> Column:
     squared = [
-        " + ".join(f"pow(ln({name}) - ({value!r}D), 2)" for name, value in zip(_MEASURES, centre))
+        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre))
         for centre in centres
     ]
     return F.expr(f"array({', '.join(squared)})")

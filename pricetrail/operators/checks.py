@@ -15,6 +15,12 @@ from pyspark.sql.types import ArrayType
 Tables = Mapping[str, DataFrame]
 
 
+def stacked(tables: Tables, label: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of several tables as one frame, with each row's table named in `label`."""
+    parts = [rows.select(F.lit(name).alias(label), *columns) for name, rows in tables.items()]
+    return reduce(DataFrame.union, parts)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str], content: str | None = None) -> DataFrame:
     """The keys without nulls that occur more than once, with their `occurrences`.
 
@@ -42,7 +48,7 @@ def null_cells(rows: DataFrame, severities: Mapping[str, str], shown: Sequence[s
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The child's non-null keys that the parent lacks, each with its number of `orphan_rows`."""
     used = child.where(F.isnotnull(key)).groupBy(*by, key).agg(F.count("*").alias("orphan_rows"))
-    return used.join(parent.select(key), key, "left_anti").select(used.columns)
+    return used.join(parent.select(key).distinct(), key, "left_anti").select(used.columns)
 
 
 def unexpected_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -63,17 +69,23 @@ def unexpected_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) ->
 
 @dataclass(frozen=True)
 class Check:
-    """One test of a table: a SQL condition that marks bad rows, or a query that counts failures."""
+    """One test of a table.
+
+    It has either `bad_row`, a SQL condition that marks offending rows, or `findings`, a query
+    whose rows each stand for a number of `failures`.
+    """
 
     table: str
     column: str
     name: str
     severity: str = "error"
     bad_row: str | None = None
-    count_failures: Callable[[Tables], DataFrame] | None = None
+    findings: Callable[[Tables], DataFrame] | None = None
 
 
 class Outcome(NamedTuple):
+    """One line of a test report. `status` is `pass`, `skipped` or the check's severity."""
+
     table_name: str
     column_name: str
     check_name: str
@@ -89,53 +101,70 @@ class Outcome(NamedTuple):
 
 
 def not_null(table: str, column: str, severity: str = "error") -> Check:
+    """Fails once for each row with a null."""
     return Check(table, column, "not_null", severity, bad_row=f"{column} IS NULL")
 
 
 def non_negative(table: str, label: str, columns: Sequence[str]) -> Check:
+    """Fails once for each row in which any of the columns is below zero."""
     any_negative = " OR ".join(f"{column} < 0" for column in columns)
     return Check(table, label, "non_negative", bad_row=any_negative)
 
 
 def unique(table: str, column: str) -> Check:
-    def count_failures(tables: Tables) -> DataFrame:
-        return repeated_keys(tables[table], [column]).agg(F.count("*"))
+    """Fails once for each value that repeats."""
+
+    def findings(tables: Tables) -> DataFrame:
+        return repeated_keys(tables[table], [column]).selectExpr("1 AS failures")
 
-    return Check(table, column, "unique", count_failures=count_failures)
+    return Check(table, column, "unique", findings=findings)
 
 
 def accepted_values(table: str, column: str, values: Sequence[str]) -> Check:
-    def count_failures(tables: Tables) -> DataFrame:
-        return unexpected_values(tables[table], {column: values}).agg(F.count("*"))
+    """Fails once for each value that is not among `values`."""
 
-    return Check(table, column, "accepted_values", count_failures=count_failures)
+    def findings(tables: Tables) -> DataFrame:
+        return unexpected_values(tables[table], {column: values}).selectExpr("1 AS failures")
+
+    return Check(table, column, "accepted_values", findings=findings)
 
 
 def relationships(table: str, column: str, parent: str) -> Check:
-    def count_failures(tables: Tables) -> DataFrame:
+    """Fails once for each row whose value is missing from the parent table."""
+
+    def findings(tables: Tables) -> DataFrame:
         orphans = orphan_keys(tables[table], tables[parent], column)
-        return orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)))
+        return orphans.selectExpr("orphan_rows AS failures")
 
-    return Check(table, column, "relationships", count_failures=count_failures)
+    return Check(table, column, "relationships", findings=findings)
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> list[Outcome]:
-    """Grade all checks with one query, in which a table's row conditions share one scan."""
-    conditions, counts = defaultdict(list), []
+    """Grade all checks with one query.
+
+    A table's row conditions share one filtered scan, so Parquet statistics skip its clean files.
+    """
+    conditions, parts = defaultdict(dict), []
     for number, check in enumerate(checks):
         if check.bad_row:
-            conditions[check.table].append(f"{number}, count_if({check.bad_row})")
+            conditions[check.table][number] = f"({check.bad_row})"
         else:
-            counted = check.count_failures(tables).toDF("failures")
-            counts.append(counted.selectExpr(f"map({number}, failures)"))
-    for table, entries in conditions.items():
-        counts.append(tables[table].selectExpr(f"map({', '.join(entries)})"))
+            parts.append(check.findings(tables).selectExpr(f"{number} AS number", "failures"))
+    for table, numbered in conditions.items():
+        broken = ", ".join(f"if({is_bad}, {number}, NULL)" for number, is_bad in numbered.items())
+        bad_rows = tables[table].where(" OR ".join(numbered.values()))
+        parts.append(bad_rows.selectExpr(f"explode(array({broken})) AS number", "1 AS failures"))
 
-    failures = {}
-    for row in reduce(DataFrame.union, counts).collect():
-        failures.update(row[0])
-    return [Outcome.of(check, failures[number]) for number, check in enumerate(checks)]
+    failures = dict(reduce(DataFrame.union, parts).groupBy("number").sum("failures").collect())
+    return [Outcome.of(check, failures.get(number, 0)) for number, check in enumerate(checks)]
 
 
 def count_status(outcomes: Sequence[Outcome], status: str) -> int:
     return sum(outcome.status == status for outcome in outcomes)
+
+
+def row_counts(frames: Sequence[DataFrame]) -> list[int]:
+    """The number of rows of each frame, from one query."""
+    numbered = [frame.selectExpr(f"{number} AS number") for number, frame in enumerate(frames)]
+    counts = dict(reduce(DataFrame.union, numbered).groupBy("number").count().collect())
+    return [counts.get(number, 0) for number in range(len(frames))]

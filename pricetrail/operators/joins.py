@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.windows import keyed_window, max_before, max_overall
 
+BROADCAST_SETTING = "spark.pricetrail.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 # What a broadcast hash table spends on an entry besides its values.
 _BYTES_PER_KEY = 64
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a frame of keys is small enough to broadcast. It is read once to measure it."""
+    text_bytes = F.octet_length(F.concat_ws("", *keys.columns))
+    size = keys.agg(F.sum(text_bytes + _BYTES_PER_KEY)).first()[0] or 0
+    return size <= int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values are among `keys`, for wide rows that are best not shuffled.
 
-    The keys are measured, and broadcast only if they are small. They are read twice.
+    The keys are broadcast only if they prove to be small, so they are read twice.
     """
-    text_bytes = F.octet_length(F.concat_ws("", *keys.columns))
-    size = keys.agg(F.sum(text_bytes + _BYTES_PER_KEY)).first()[0] or 0
-    keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
-    return rows.join(keys, keys.columns, "left_semi")
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
 
 def star_join(

@@ -5,24 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import lenient
-from pricetrail.functions.json_values import parse_strictly, scalar_text, scalar_texts
+from pricetrail.functions.json_values import (
+    decode,
+    decoded_value,
+    is_container,
+    is_flawless,
+    member,
+    parse_strictly,
+)
 from pricetrail.session import built_once
 
-_STRICT_SYNTAX = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-}
-
-_READERS = {
+_CASTS = {
     "any": lambda text: text,
-    "text": scalar_text,
-    "text_list": scalar_texts,
     "integer": lenient.to_integer,
     "number_text": lenient.to_number_text,
     "boolean": lenient.to_boolean,
@@ -42,21 +42,31 @@ class JsonField:
     path: str
     kind: str = "text"
 
+    def __post_init__(self) -> None:
+        if not self.is_text and self.kind not in _CASTS:
+            raise ValueError(f"Unknown kind of JSON field: {self.kind}")
+
     @property
     def keys(self) -> list[str]:
         return self.path.split(".")
 
+    @property
+    def is_text(self) -> bool:
+        return self.kind in ("text", "text_list")
+
 
 def with_json_fields(rows: DataFrame, column: str, fields: Mapping[str, JsonField]) -> DataFrame:
     """Add a column per field. Whatever is missing, wrongly shaped or unparsable becomes null.
 
-    Only the named paths are decoded. A second, slower parser is consulted for the few rows about
-    which the first leaves doubt.
+    Only the named paths are decoded. The few records about which that leaves doubt are also parsed
+    in full, which is several times slower.
     """
-    parsed = rows.withColumn("_parsed", _parse(column, _record_type(fields.values())))
+    if not fields:
+        return rows
+    for step in _parsing_steps(column, tuple(fields.values())):
+        rows = rows.select("*", step)
     values = {name: _value(field) for name, field in fields.items()}
-    records = parsed.withColumn("_record", _valid_record(column))
-    return records.withColumns(values).drop("_parsed", "_record")
+    return rows.withColumns(values).drop("_decoded", "_in_full", "_record")
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -69,13 +79,43 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", once_if_kept.alias("_kept")).drop("_kept")
 
 
+@built_once
+def _parsing_steps(column: str, fields: tuple[JsonField, ...]) -> list[Column]:
+    record, flawless = decoded_value(F.col("_decoded")), is_flawless(F.col("_decoded"))
+    # An object or list in place of text arrives as its JSON, which begins with a bracket.
+    texts = F.concat_ws("|", F.lit(""), *[_sent(record, f) for f in fields if f.is_text])
+    is_doubtful = ~flawless | texts.contains("|{") | texts.contains("|[")
+    return [
+        decode(column, _record_type(fields)).alias("_decoded"),
+        F.when(is_doubtful, parse_strictly(column)).alias("_in_full"),
+        # Broken syntax voids the record, while a value of the wrong shape voids only itself.
+        F.when(flawless | F.isnotnull("_in_full"), record).alias("_record"),
+    ]
+
+
+@built_once
+def _value(field: JsonField) -> Column:
+    sent = _sent(F.col("_record"), field)
+    if not field.is_text:
+        return _CASTS[field.kind](sent)
+    path = "$" + "".join(f'["{key}"]' for key in field.keys)
+    if field.kind == "text":
+        is_misshapen = is_container(member("_in_full", path))
+    else:
+        is_misshapen = F.exists(member("_in_full", path, "array<variant>"), is_container)
+    return F.when(is_misshapen, None).otherwise(sent)
+
+
+def _sent(record: Column, field: JsonField) -> Column:
+    return reduce(getitem, field.keys, record)
+
+
 def _record_type(fields: Iterable[JsonField]) -> str:
     tree: dict = {}
     for field in fields:
         *parents, leaf = field.keys
         branch = reduce(lambda node, key: node.setdefault(key, {}), parents, tree)
-        # Text is read as a variant, which still knows whether it was sent as an object or a list.
-        branch[leaf] = "variant" if field.kind in ("text", "text_list") else "string"
+        branch[leaf] = "array<string>" if field.kind == "text_list" else "string"
     return _type_of(tree)
 
 
@@ -83,24 +123,3 @@ def _type_of(node: dict | str) -> str:
     if isinstance(node, str):
         return node
     return "struct<" + ", ".join(f"`{key}`: {_type_of(node[key])}" for key in node) + ">"
-
-
-@built_once
-def _parse(column: str, record_type: str) -> Column:
-    # The list and the marker make the parser read past the record, so trailing text is noticed.
-    wrapped = F.concat(F.lit('{"records":['), column, F.lit('],"end":true}'))
-    schema = f"records array<{record_type}>, end boolean, flawed string"
-    return F.from_json(wrapped, schema, _STRICT_SYNTAX)
-
-
-@built_once
-def _valid_record(column: str) -> Column:
-    # A flaw is either broken syntax, which voids the record, or one value of the wrong shape.
-    flawless = F.expr("_parsed.flawed IS NULL AND _parsed.end AND size(_parsed.records) = 1")
-    is_valid = F.when(flawless, True).otherwise(parse_strictly(column).isNotNull())
-    return F.when(is_valid, F.get("_parsed.records", 0))
-
-
-@built_once
-def _value(field: JsonField) -> Column:
-    return _READERS[field.kind](F.col(".".join(f"`{key}`" for key in ["_record", *field.keys])))

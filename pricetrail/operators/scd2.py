@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_start, utc_day
 from pricetrail.operators.snapshots import with_adjacent_days
+from pricetrail.operators.windows import hot_keys, keyed_window, next_row, previous_row
 
 
 @dataclass(frozen=True)
@@ -68,21 +69,67 @@ class Type2History:
     ) -> DataFrame:
         """The history after one snapshot, taken at an instant after every stored `valid_from`.
 
-        An empty snapshot would close every version, so callers must refuse one.
+        An empty snapshot would close every version, so callers must refuse one. With
+        `close_removed` off, keys that the snapshot lacks stay open.
         """
         versions = snapshot.withColumns(
             {"valid_from": at, "valid_to": F.lit(None).cast("timestamp")}
         )
-        return self._splice(history, versions, at, close_removed)
+        if close_removed:
+            return self.splice(history, versions, at)
+        absent = history.join(snapshot, self.key, "left_anti")
+        present = history.join(snapshot, self.key, "left_semi")
+        return absent.unionByName(self.splice(present, versions, at)).select(history.columns)
 
-    def catch_up(self, history: DataFrame, snapshots: DataFrame, first_day: date) -> DataFrame:
-        """What merging each loaded day from `first_day` on would leave, without a pass per day."""
-        missed = snapshots.where(F.col(self.day) >= first_day)
-        return self._splice(history, self.rebuild(missed), day_start(F.lit(first_day)), True)
+    def splice(self, history: DataFrame, later: DataFrame, at: Column) -> DataFrame:
+        """Continue a history with a `later` one that starts at `at`.
 
-    def repair(self, history: DataFrame, snapshots: DataFrame, scope: RepairScope) -> DataFrame:
-        """The history that `rebuild` would now give, reading at most three days per changed day."""
-        nearby = self.rebuild(snapshots.where(F.col(self.day).isin(sorted(scope.needed))))
+        An open version that agrees with its key's version at `at` takes that version's place, and
+        any other open version ends at `at`. Closed versions are never shuffled.
+        """
+        stored, fresh = F.col("stored"), F.col("fresh")
+        whole = F.struct(*history.columns)
+        agree = [stored[name].eqNullSafe(fresh[name]) for name in (self.key, *self.tracked)]
+        pairs = (
+            history.where("valid_to IS NULL")
+            .select(whole.alias("stored"))
+            .join(later.select(whole.alias("fresh")), [*agree, fresh["valid_from"] == at], "full")
+        )
+        valid_to = F.when(fresh.isNull(), at).otherwise(fresh["valid_to"])
+        spliced = F.coalesce(stored, fresh).withField("valid_to", valid_to).alias("version")
+        closed = history.where("valid_to IS NOT NULL")
+        return closed.unionByName(pairs.select(spliced).select("version.*"))
+
+    def compact(self, history: DataFrame, hot: Sequence | None = None) -> DataFrame:
+        """Merge each version that changes nothing into the one that it follows without a gap.
+
+        Pass `hot=()` for a history with at most one version per key and day.
+        """
+        hot = hot_keys(history, self.key) if hot is None else hot
+        neighbours = {
+            "_previous": previous_row("valid_to", *self.tracked),
+            "_following": next_row("valid_from", *self.tracked),
+        }
+        same_before = F.struct(F.col("valid_from").alias("valid_to"), *self.tracked)
+        same_after = F.struct(F.col("valid_to").alias("valid_from"), *self.tracked)
+        edges = (
+            keyed_window(history, self.key, ["valid_from"], neighbours, hot)
+            .select(
+                *history.columns,
+                (~F.col("_previous").eqNullSafe(same_before)).alias("_is_first"),
+                (~F.col("_following").eqNullSafe(same_after)).alias("_is_last"),
+            )
+            .where("_is_first OR _is_last")
+        )
+        return (
+            keyed_window(edges, self.key, ["valid_from"], {"_next_edge": next_row("valid_to")}, hot)
+            .withColumn("valid_to", F.expr("if(_is_last, valid_to, _next_edge.valid_to)"))
+            .where("_is_first")
+            .select(history.columns)
+        )
+
+    def repair(self, history: DataFrame, nearby: DataFrame, scope: RepairScope) -> DataFrame:
+        """The history that all days would now give. `nearby` is that of the scope's needed days."""
         redrawn = utc_day("valid_from").isin(sorted(scope.redrawn))
         kept = self._boundaries(history).where(~redrawn)
         boundaries = kept.unionByName(self._boundaries(nearby).where(redrawn))
@@ -93,6 +140,31 @@ class Type2History:
             .select(history.columns)
         )
 
+    def change_feed(self, history: DataFrame) -> DataFrame:
+        """The day on which a key was `added`, `changed` or `removed`, from a rebuilt history.
+
+        `changed_fields` lists the tracked columns that differ, sorted and separated by commas.
+        """
+        in_order = Window.partitionBy(self.key).orderBy("valid_from")
+        versions = history.select(
+            "*",
+            F.lag(F.struct("valid_to", *self.tracked)).over(in_order).alias("previous"),
+            F.lead("valid_from").over(in_order).alias("next_start"),
+        )
+        differing = ", ".join(
+            f"if({name} <=> previous.{name}, NULL, '{name}')" for name in sorted(self.tracked)
+        )
+        fields = f"if(previous.valid_to = valid_from, concat_ws(',', {differing}), NULL)"
+        arrival = "CASE WHEN fields IS NULL THEN 'added' WHEN fields != '' THEN 'changed' END"
+        departure = "if(valid_to <=> next_start, NULL, 'removed')"
+        events = f"stack(2, valid_from, {arrival}, fields, valid_to, {departure}, NULL)"
+        return (
+            versions.withColumn("fields", F.expr(fields))
+            .selectExpr(self.key, f"{events} AS (instant, change_kind, changed_fields)")
+            .where("change_kind IS NOT NULL")
+            .select(utc_day("instant").alias(self.day), self.key, "change_kind", "changed_fields")
+        )
+
     def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The versions that differ: an `action` with the `old` and the `new` row as structs."""
         identity = [self.key, "valid_from"]
@@ -103,36 +175,9 @@ class Type2History:
         action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
         return pairs.where("NOT old <=> new").withColumn("action", action.otherwise("updated"))
 
-    def _splice(
-        self, history: DataFrame, versions: DataFrame, at: Column, close_removed: bool
-    ) -> DataFrame:
-        """Append versions that begin at or after `at`. Closed versions are never shuffled.
-
-        An open version that agrees with its key's version at `at` takes that version's place, and
-        any other open version ends at `at`.
-        """
-        settled = history.where("valid_to IS NOT NULL")
-        open_versions = history.where("valid_to IS NULL")
-        if not close_removed:
-            settled = settled.unionByName(open_versions.join(versions, self.key, "left_anti"))
-            open_versions = open_versions.join(versions, self.key, "left_semi")
-
-        stored, fresh = F.col("stored"), F.col("fresh")
-        whole = F.struct(*history.columns)
-        agree = [stored[name].eqNullSafe(fresh[name]) for name in (self.key, *self.tracked)]
-        pairs = open_versions.select(whole.alias("stored")).join(
-            versions.select(whole.alias("fresh")), [*agree, fresh["valid_from"] == at], "full"
-        )
-        valid_to = F.when(fresh.isNull(), at).otherwise(fresh["valid_to"])
-        spliced = F.coalesce(stored, fresh).withField("valid_to", valid_to)
-        return settled.unionByName(pairs.select(spliced.alias("version")).select("version.*"))
-
     @staticmethod
     def _boundaries(history: DataFrame) -> DataFrame:
         """A row at the start of each version and one at its end, timed by `valid_from`."""
-        ends = F.expr(
-            "inline(array(named_struct('valid_from', valid_from, '_opens', true),"
-            " named_struct('valid_from', valid_to, '_opens', false)))"
-        )
+        ends = "stack(2, valid_from, true, valid_to, false) AS (valid_from, _opens)"
         content = [name for name in history.columns if name not in ("valid_from", "valid_to")]
-        return history.select(*content, ends).where("valid_from IS NOT NULL")
+        return history.selectExpr(*content, ends).where("valid_from IS NOT NULL")

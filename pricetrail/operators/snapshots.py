@@ -24,10 +24,24 @@ def newest_snapshot(snapshots: DataFrame, day: str) -> DataFrame:
     return snapshots.where(F.col(day) == newest_day(snapshots, day))
 
 
-def latest_per_key(snapshots: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
+def lifespans(snapshots: DataFrame, key: str, day: str) -> DataFrame:
+    """Each key's `first_seen_date` and `last_seen_date`, whatever gaps lie between."""
+    return snapshots.groupBy(key).agg(
+        F.min(day).alias("first_seen_date"), F.max(day).alias("last_seen_date")
+    )
+
+
+def latest_per_key(
+    snapshots: DataFrame,
+    key: str,
+    day: str,
+    columns: Sequence[str],
+    known: DataFrame | None = None,
+) -> DataFrame:
     """Each key's `columns` as on its own newest day, nulls included, and its lifespan.
 
-    The lifespan is given by `first_seen_date`, `last_seen_date` and `days_listed`.
+    The lifespan is given by `first_seen_date`, `last_seen_date` and `days_listed`. `known` is an
+    earlier result over other rows, which then count as well.
     """
     sightings = snapshots.select(
         key,
@@ -36,12 +50,9 @@ def latest_per_key(snapshots: DataFrame, key: str, day: str, columns: Sequence[s
         F.col(day).alias("last_seen_date"),
         F.lit(1).alias("days_listed"),
     )
-    return merge_latest(sightings, key, columns)
-
-
-def merge_latest(parts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Merge results of `latest_per_key` over separate rows into the result over all of them."""
-    merged = parts.groupBy(key).agg(
+    if known is not None:
+        sightings = sightings.unionByName(known, allowMissingColumns=True)
+    merged = sightings.groupBy(key).agg(
         F.max_by(F.struct(*columns), "last_seen_date").alias("latest"),
         F.min("first_seen_date").alias("first_seen_date"),
         F.max("last_seen_date").alias("last_seen_date"),
@@ -76,42 +87,6 @@ def with_adjacent_days(
     )
 
 
-def change_feed(
-    snapshots: DataFrame, key: str, day: str, compared: Sequence[str], carried: Sequence[str] = ()
-) -> DataFrame:
-    """The keys added, changed or removed between consecutive loaded days.
-
-    `changed_fields` lists the `compared` columns that differ, sorted and separated by commas.
-    """
-    differing = [
-        F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in sorted(compared)
-    ]
-    rows = with_adjacent_days(snapshots, key, day, compared).withColumn(
-        "_differing", F.when(F.col("before").isNotNull(), F.concat_ws(",", *differing))
-    )
-
-    def event(on: str, since: str, kind: Column, fields: Column) -> Column:
-        return F.struct(
-            F.col(on).alias(day),
-            F.col(since).alias("previous_date"),
-            kind.alias("change_kind"),
-            fields.alias("changed_fields"),
-        )
-
-    is_added = F.col("before").isNull() & F.col("previous_day").isNotNull()
-    arrival = F.when(is_added, "added").when(F.col("_differing") != "", "changed")
-    departure = F.when(F.col("removed_on").isNotNull(), "removed")
-    events = F.array(
-        event(day, "previous_day", arrival, F.col("_differing")),
-        event("removed_on", day, departure, F.lit(None).cast("string")),
-    )
-    return (
-        rows.select(key, *carried, F.inline(events))
-        .where(F.col("change_kind").isNotNull())
-        .select(day, key, "previous_date", *carried, "change_kind", "changed_fields")
-    )
-
-
 def presence_spells(snapshots: DataFrame, key: str, day: str) -> DataFrame:
     """Each unbroken run of loaded days on which a key is present, and the pause before it."""
     rows = join_calendar(snapshots.select(key, day), loaded_days(snapshots, day), day)

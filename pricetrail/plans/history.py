@@ -1,30 +1,59 @@
-"""The price history: how snapshots enter it, and what may be wrong with a stored one."""
+"""The price history: how raw snapshots become versions, and how versions follow each other."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_start, utc_day
+from pricetrail.functions.keys import provider_of
 from pricetrail.functions.labels import change_type
+from pricetrail.operators.calendar import join_calendar, loaded_days
 from pricetrail.operators.scd2 import Type2History
-from pricetrail.operators.windows import (
-    SliceableFunction,
-    keyed_window,
-    max_before,
-    next_row,
-    previous_row,
-)
+from pricetrail.operators.windows import SliceableFunction, keyed_window, next_row, previous_row
+from pricetrail.plans.staging import PRICING_COLUMNS, RECORD_FIELDS, stage
 from pricetrail.schemas import INPUT_PRICE, LATEST, OUTPUT_PRICE, TRACKED
 
 logger = logging.getLogger(__name__)
 
 PRICE_HISTORY = Type2History(key="model_id", day="snapshot_date", tracked=TRACKED)
 
+_RECORD_HISTORY = replace(PRICE_HISTORY, tracked=["raw_json"])
+_DETAIL_HISTORY = replace(PRICE_HISTORY, tracked=[*RECORD_FIELDS, *PRICING_COLUMNS])
+
+
+def price_history(raw: DataFrame) -> DataFrame:
+    """The history that these raw days give on their own. Versions change at 00:00 UTC."""
+    return PRICE_HISTORY.compact(_record_versions(raw, LATEST.names), hot=())
+
+
+def snapshot_changes(raw: DataFrame) -> DataFrame:
+    """The models added, removed or changed in any staged value since the previous loaded day."""
+    versions = _record_versions(raw, ["model_id", *_DETAIL_HISTORY.tracked])
+    later_days = loaded_days(raw, "snapshot_date").where("previous_day IS NOT NULL")
+    return join_calendar(_DETAIL_HISTORY.change_feed(versions), later_days, "snapshot_date").select(
+        "snapshot_date",
+        "model_id",
+        F.col("previous_day").alias("previous_date"),
+        provider_of("model_id").alias("provider"),
+        "change_kind",
+        "changed_fields",
+    )
+
+
+def _record_versions(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Staged `columns` for each period in which a model's record kept the same text.
+
+    Few records differ from the day before, and comparing text costs far less than parsing it.
+    """
+    versions = _RECORD_HISTORY.rebuild(raw.select("model_id", "snapshot_date", "raw_json"))
+    return stage(versions, [*columns, "valid_from", "valid_to"])
+
 
 def newest_opening_day(history: DataFrame) -> date | None:
     """The last day on which a version opened. Only later days can still be merged."""
@@ -63,32 +92,17 @@ def with_change_type(
     return versions.withColumn("change_type", change_type("previous"))
 
 
-def in_force(history: DataFrame) -> DataFrame:
-    """Versions with `valid_to` cut back to the start of the next one, so that none overlap."""
-    versions = along_versions(history, following=next_row("valid_from"))
-    end = F.least("valid_to", "following.valid_from")
-    return versions.withColumn("valid_to", end).drop("following")
-
+def in_force(history: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
+    """The time for which each version really applies, whatever flaws the history has.
 
-def integrity_issues(history: DataFrame) -> DataFrame:
-    """One row for each rule of a sound history that a version breaks."""
-    versions = along_versions(
-        history,
-        previous=previous_row("valid_to", *TRACKED),
-        following=next_row("valid_from"),
-        latest_earlier_end=max_before(F.col("valid_to")),
+    A version ends no later than the next one starts, and those left with no time are dropped.
+    """
+    return (
+        along_versions(history, hot, following=next_row("valid_from"))
+        .withColumn("valid_to", F.least("valid_to", "following.valid_from"))
+        .where("valid_to IS NULL OR valid_to > valid_from")
+        .drop("following")
     )
-    seamless_copy = F.struct(F.col("valid_from").alias("valid_to"), *TRACKED)
-    rules = {
-        "overlap": F.col("latest_earlier_end") > F.col("valid_from"),
-        "stale_open": F.isnull("valid_to") & F.isnotnull("following"),
-        "empty_interval": F.col("valid_to") <= F.col("valid_from"),
-        "no_change": F.col("previous").eqNullSafe(seamless_copy),
-        "negative_price": F.least(INPUT_PRICE, OUTPUT_PRICE) < 0,
-    }
-    issues = F.explode(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
-    found = versions.select("model_id", "valid_from", issues.alias("issue"), "valid_to")
-    return found.where("issue IS NOT NULL")
 
 
 def version_edits(old: DataFrame, new: DataFrame) -> DataFrame:

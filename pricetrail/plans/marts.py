@@ -14,6 +14,7 @@ from pricetrail.operators.calendar import along_calendar, fill_forward
 from pricetrail.operators.snapshots import latest_per_key, newest_day
 from pricetrail.operators.windows import sum_before
 from pricetrail.plans.history import with_change_type
+from pricetrail.plans.staging import stage_last_seen
 from pricetrail.schemas import (
     BLENDED_PRICE,
     DAILY_PRICES,
@@ -45,14 +46,29 @@ def daily_prices(staged: DataFrame) -> DataFrame:
     return with_blended_price(staged).selectExpr(DAILY_PRICES.names)
 
 
-def model_dimension(staged: DataFrame, history: DataFrame) -> DataFrame:
-    """Every model ever listed, as last seen, with its lifespan and its number of versions."""
-    models = latest_per_key(staged, "model_id", "snapshot_date", DIMENSION_DETAILS)
+def model_dimension(
+    staged: DataFrame, history: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Every model ever listed, as last seen, with its lifespan and its number of versions.
+
+    Given the dimension of the `earlier` days, `staged` need only hold the days after those.
+    """
+    models = latest_per_key(staged, "model_id", "snapshot_date", DIMENSION_DETAILS, earlier)
+    return _with_status(models, history, newest_day(staged, "snapshot_date"))
+
+
+def model_dimension_from_raw(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """The same dimension for callers that have no other use for staging, with far less parsing."""
+    models = stage_last_seen(raw, DIMENSION_DETAILS)
+    return _with_status(models, history, newest_day(raw, "snapshot_date"))
+
+
+def _with_status(models: DataFrame, history: DataFrame, newest: Column) -> DataFrame:
     versions = history.groupBy("model_id").agg(F.count("*").alias("price_version_count"))
     return (
         models.join(versions, "model_id", "left")
         .fillna({"price_version_count": 0})
-        .withColumn("is_active", F.col("last_seen_date") == newest_day(staged, "snapshot_date"))
+        .withColumn("is_active", F.col("last_seen_date") == newest)
         .selectExpr(MODEL_DIMENSION.names)
     )
 

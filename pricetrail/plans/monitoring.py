@@ -99,11 +99,8 @@ def load_calendar(raw: DataFrame) -> DataFrame:
 
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Per day and typed field, how many values were never sent, were parsed, and were lost."""
-    typed = {
-        name: field
-        for name, field in (RECORD_FIELDS | QUOTE_FIELDS).items()
-        if field.kind not in ("text", "text_list")
-    }
+    fields = RECORD_FIELDS | QUOTE_FIELDS
+    typed = {name: field for name, field in fields.items() if not field.is_text}
     sent = {f"sent_{name}": JsonField(field.path, "any") for name, field in typed.items()}
 
     def tally(name: str) -> Column:

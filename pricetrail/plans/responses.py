@@ -1,15 +1,35 @@
-"""The guards that a fetched response must pass before it may be archived."""
+"""The guards that a fetched response must pass before it is archived, and how fetches fare."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.json_values import member, parse_strictly
+from pricetrail.functions.json_values import (
+    decode,
+    decoded_value,
+    is_flawless,
+    member,
+    parse_strictly,
+)
 
 # A shorter list is taken for a broken answer, not for a smaller catalogue.
 MIN_RECORDS = 50
 
+# Rate limits and server errors may pass, so like timeouts they are worth another try.
+TRANSIENT_STATUSES = (429, *range(500, 600))
+
+# Variants tell an id of 7 from one of "7", and null pricing from none.
+_RECORDS = "array<struct<id: variant, pricing: variant>>"
+
+_FAILURES = {
+    "timeouts": "http_status IS NULL",
+    "rate_limits": "http_status = 429",
+    "server_errors": "http_status >= 500",
+    "refusals": "http_status < 500 AND http_status NOT IN (200, 429)",
+    "bad_bodies": "http_status = 200 AND verdict != 'ok'",
+}
+
 
 def grade_responses(responses: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
     """Each distinct response with a `verdict`, `record_count` and `bad_records` for its body.
@@ -30,40 +50,90 @@ def grade_responses(responses: DataFrame, min_records: int = MIN_RECORDS) -> Dat
         "bad_records": F.array_size(bad_records).cast("bigint"),
     }
     return (
-        responses.withColumn("records", _records())
+        _with_records(responses)
         .withColumns(counts)
-        .drop("body", "records")
+        .drop("records")
         .distinct()
         .withColumn("verdict", verdict)
     )
 
 
-def choose_responses(graded: DataFrame) -> DataFrame:
-    """Mark as `is_archived` the last passing response of each day and shard."""
-    shard = ["snapshot_date", "shard_id"]
-    recency = F.when(F.col("verdict") == "ok", F.struct("fetched_at", "response_id"))
-    chosen = graded.groupBy(*shard).agg(F.max(recency)["response_id"].alias("chosen_id"))
-    is_archived = F.col("response_id").eqNullSafe(F.col("chosen_id"))
-    return graded.join(chosen, shard).withColumn("is_archived", is_archived).drop("chosen_id")
+def last_passing(graded: DataFrame) -> DataFrame:
+    """The `response_id` to archive for each day and shard: of those that pass, the last fetched."""
+    recency = F.struct("fetched_at", "response_id")
+    return (
+        graded.where("verdict = 'ok'")
+        .groupBy("snapshot_date", "shard_id")
+        .agg(F.max(recency).alias("last"))
+        .select("last.response_id")
+    )
+
+
+def fetch_reliability(graded: DataFrame) -> DataFrame:
+    """Per day: how many shards passed at once, after another try or never, and what went wrong."""
+    first_pass = F.col("first_pass")
+    return (
+        _shard_days(graded)
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("shards"),
+            F.count_if(first_pass == F.col("first_try")).alias("passed_first_try"),
+            F.count_if(first_pass > F.col("first_try")).alias("passed_on_retry"),
+            F.count_if(first_pass.isNull()).alias("never_passed"),
+            *[F.sum(name).alias(name) for name in ("responses", *_FAILURES)],
+        )
+    )
+
+
+def unanswered_shards(graded: DataFrame) -> DataFrame:
+    """The shards that keep a day from being loaded, and whether asking again is likely to help."""
+    status = F.col("last_try.http_status")
+    return (
+        _shard_days(graded)
+        .where("first_pass IS NULL")
+        .select(
+            "snapshot_date",
+            "shard_id",
+            "responses",
+            F.col("last_try.fetched_at").alias("last_fetched_at"),
+            F.col("last_try.verdict").alias("last_verdict"),
+            status.alias("last_http_status"),
+            "last_try.source",
+            (status.isNull() | status.isin(*TRANSIENT_STATUSES)).alias("is_transient"),
+        )
+    )
+
+
+def _shard_days(graded: DataFrame) -> DataFrame:
+    in_order = F.struct("fetched_at", "response_id")
+    outcome = F.struct("fetched_at", "verdict", "http_status", "source")
+    return graded.groupBy("snapshot_date", "shard_id").agg(
+        F.count("*").alias("responses"),
+        *[F.count_if(F.expr(condition)).alias(name) for name, condition in _FAILURES.items()],
+        F.min(in_order).alias("first_try"),
+        F.min(F.when(F.col("verdict") == "ok", in_order)).alias("first_pass"),
+        F.max_by(outcome, in_order).alias("last_try"),
+    )
 
 
 def incomplete_records(responses: DataFrame) -> DataFrame:
     """The records that lack an id or a pricing key, with their position in the response's list."""
-    record = F.col("record")
-    records = responses.select(
-        "response_id", "snapshot_date", "shard_id", F.posexplode(_records()).alias("index", "record")
+    identity, record = ["response_id", "snapshot_date", "shard_id"], F.col("record")
+    # The outer form keeps Spark from testing for empty lists first, which would parse twice.
+    records = _with_records(responses).select(
+        *identity, F.posexplode_outer("records").alias("index", "record")
     )
     judged = records.withColumns(
         {"missing_id": _lacks_id(record), "missing_pricing": _lacks_pricing(record)}
     )
     return (
-        judged.where("missing_id OR missing_pricing")
+        judged.where("index IS NOT NULL AND (missing_id OR missing_pricing)")
         .select(
             "response_id",
             (F.col("index") + 1).alias("position"),
             "snapshot_date",
             "shard_id",
-            F.when(~F.col("missing_id"), member(record, "$.id", "string")).alias("model_id"),
+            F.when(~F.col("missing_id"), record["id"].cast("string")).alias("model_id"),
             "missing_id",
             "missing_pricing",
         )
@@ -71,16 +141,22 @@ def incomplete_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _records() -> Column:
-    """The `data` list of a successful response, or null if it has none."""
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    return member(parse_strictly(body), "$.data", "array<variant>")
+def _with_records(responses: DataFrame) -> DataFrame:
+    """Replace each body with `records`: the id and pricing of its list's elements, or null."""
+    body, decoded = F.when(F.col("http_status") == 200, F.col("body")), F.col("decoded")
+    despite_flaws = member(parse_strictly(body), "$.data", _RECORDS)
+    records = F.when(is_flawless(decoded), decoded_value(decoded)["data"]).otherwise(despite_flaws)
+    return (
+        responses.withColumn("decoded", decode(body, f"struct<data: {_RECORDS}>"))
+        .withColumn("records", records)
+        .drop("body", "decoded")
+    )
 
 
 def _lacks_id(record: Column) -> Column:
     # As JSON, an id that is a non-empty string is at least one character between quotes.
-    return ~F.coalesce(F.to_json(member(record, "$.id")).like('"_%"'), F.lit(False))
+    return ~F.coalesce(F.to_json(record["id"]).like('"_%"'), F.lit(False))
 
 
 def _lacks_pricing(record: Column) -> Column:
-    return member(record, "$.pricing").isNull()
+    return record["pricing"].isNull()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.keys import provider_of, surrogate_key
 from pricetrail.functions.prices import per_million_tokens, sign_of
+from pricetrail.operators.joins import fits_broadcast
 from pricetrail.operators.json_fields import JsonField, with_json_fields
-from pricetrail.operators.snapshots import newest_snapshot
+from pricetrail.operators.snapshots import lifespans, newest_snapshot
 from pricetrail.schemas import INPUT_PRICE, LATEST, OUTPUT_PRICE, STAGED
-from pricetrail.session import built_once
+from pricetrail.session import built_once, checkpoint
 
 # Where each staged column is found in a model's record.
 RECORD_FIELDS = {
@@ -34,6 +35,9 @@ QUOTE_FIELDS = {
     "output_quote": JsonField("pricing.completion", "number_text"),
 }
 
+# The staged columns that follow from the quotes.
+PRICING_COLUMNS = (INPUT_PRICE, OUTPUT_PRICE, "is_variable_pricing", "is_free")
+
 
 def stage(raw: DataFrame, columns: Sequence[str] = tuple(STAGED.columns)) -> DataFrame:
     """One typed row per raw row, without a shuffle.
@@ -42,20 +46,29 @@ def stage(raw: DataFrame, columns: Sequence[str] = tuple(STAGED.columns)) -> Dat
     staged columns or any column of `raw`.
     """
     wanted = {name: field for name, field in RECORD_FIELDS.items() if name in columns}
-    signs, derived = _derived_columns()
-    parsed = with_json_fields(raw, "raw_json", wanted | QUOTE_FIELDS)
-    return parsed.withColumns(signs).withColumns(derived).selectExpr(*columns)
+    keyed = raw.withColumns(_keys())
+    if set(columns).isdisjoint(PRICING_COLUMNS):
+        return with_json_fields(keyed, "raw_json", wanted).selectExpr(*columns)
+    signs, pricing = _pricing_steps()
+    parsed = with_json_fields(keyed, "raw_json", wanted | QUOTE_FIELDS)
+    return parsed.withColumns(signs).withColumns(pricing).selectExpr(*columns)
+
+
+@built_once
+def _keys() -> dict[str, Column]:
+    return {
+        "model_snapshot_id": surrogate_key("model_id", "snapshot_date"),
+        "provider": provider_of("model_id"),
+    }
 
 
 @built_once
-def _derived_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The sign of each quote, and then the columns that follow from ids, quotes and signs."""
+def _pricing_steps() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The sign of each quote, and then the columns that follow from quotes and signs."""
     input_quote, output_quote = F.col("input_quote"), F.col("output_quote")
     input_sign, output_sign = F.col("input_sign"), F.col("output_sign")
     signs = {"input_sign": sign_of(input_quote), "output_sign": sign_of(output_quote)}
     return signs, {
-        "model_snapshot_id": surrogate_key("model_id", "snapshot_date"),
-        "provider": provider_of("model_id"),
         INPUT_PRICE: F.when(input_sign >= 0, per_million_tokens(input_quote)),
         OUTPUT_PRICE: F.when(output_sign >= 0, per_million_tokens(output_quote)),
         "is_variable_pricing": F.least(input_sign, output_sign).eqNullSafe(-1),
@@ -63,6 +76,19 @@ def _derived_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     }
 
 
+def stage_last_seen(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every model ever listed, with its lifespan and the staged `columns` of its own newest row.
+
+    Ids and days alone tell which rows those are. While their list is small enough to broadcast, no
+    other record is parsed. Beyond that all are, because typed rows cost less to shuffle than JSON.
+    """
+    row_key = ["model_id", "snapshot_date"]
+    spans = checkpoint(lifespans(raw, *row_key)).selectExpr("*", "last_seen_date AS snapshot_date")
+    if fits_broadcast(spans.select(row_key)):
+        raw = raw.join(F.broadcast(spans.select(row_key)), row_key, "left_semi")
+    return stage(raw, [*row_key, *columns]).join(spans, row_key).drop("snapshot_date")
+
+
 def latest_models(staged: DataFrame) -> DataFrame:
     """The catalogue as it stands on the newest loaded day."""
     return newest_snapshot(staged, "snapshot_date").selectExpr(LATEST.names)

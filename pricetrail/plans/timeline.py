@@ -23,8 +23,8 @@ def daily_market(history: DataFrame) -> DataFrame:
     A version adds itself on the day it enters and subtracts itself on the day it leaves, and a
     running sum over the calendar gives the totals. No version is ever expanded into its days.
     """
-    versions = in_force(history).where("valid_to IS NULL OR valid_to > valid_from")
-    steps = versions.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (instant, sign)")
+    both_ends = "stack(2, valid_from, 1, valid_to, -1) AS (instant, sign)"
+    steps = in_force(history).selectExpr("*", both_ends)
     sign = F.col("sign")
     amounts = {
         "models_listed": sign,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.jobs import history as jobs
-from pricetrail.operators.snapshots import change_feed, presence_spells
-from pricetrail.plans import batches, identity, timeline
-from pricetrail.plans.history import integrity_issues, version_edits
+from pricetrail.operators.snapshots import presence_spells
+from pricetrail.plans import batches, history_audit, identity, timeline
+from pricetrail.plans.history import snapshot_changes, version_edits
 from pricetrail.queries.inputs import Inputs
-from pricetrail.schemas import HISTORY, STAGED
+from pricetrail.schemas import HISTORY, TRACKED
 from pricetrail.session import checkpoint, concurrently
 
 
@@ -46,16 +46,25 @@ def late_day_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored versions that overlap, were left open, are empty, change nothing or are negative."""
-    return integrity_issues(Inputs(spark, data_dir).history)
+    """Stored versions that overlap, were left open, are empty, change nothing or are negative."""
+    return history_audit.integrity_issues(Inputs(spark, data_dir).history)
+
+
+def history_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with every finding of the integrity audit mended."""
+    inputs = Inputs(spark, data_dir)
+    return jobs.clean_up(inputs.new_table(HISTORY, inputs.history))
+
+
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored history agrees with each raw day, which reveals days never merged."""
+    inputs = Inputs(spark, data_dir)
+    return history_audit.reconcile(inputs.history, inputs.staged(*TRACKED))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models added, removed or altered from one loaded day to the next, and in which fields."""
-    not_compared = ("model_snapshot_id", "snapshot_date", "model_id", "provider", "loaded_at")
-    compared = [name for name in STAGED.columns if name not in not_compared]
-    staged = Inputs(spark, data_dir).staged("provider", *compared)
-    return change_feed(staged, "model_id", "snapshot_date", compared, carried=["provider"])
+    return snapshot_changes(Inputs(spark, data_dir).raw)
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pricetrail.jobs.daily import run_day
 from pricetrail.jobs.extract import archive_responses
 from pricetrail.jobs.load import apply_batches, backfill, load_days
 from pricetrail.operators.calendar import days_between
+from pricetrail.operators.checks import row_counts
 from pricetrail.operators.snapshots import newest_day
 from pricetrail.queries.inputs import Inputs
 from pricetrail.schemas import HISTORY, MARTS
@@ -106,5 +107,4 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_sizes(warehouse: Warehouse) -> list[int]:
     history = warehouse.published(HISTORY)
     marts = map(warehouse.published, MARTS)
-    tables = [warehouse.raw.read(), history, history.where("valid_to IS NULL"), *marts]
-    return concurrently(warehouse.spark, *[table.count for table in tables])
+    return row_counts([warehouse.raw.read(), history, history.where("valid_to IS NULL"), *marts])

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail import schemas
-from pricetrail.operators.snapshots import latest_per_key, newest_snapshot
+from pricetrail.operators.snapshots import newest_snapshot
 from pricetrail.plans import marts
-from pricetrail.plans.staging import stage
+from pricetrail.plans.staging import stage, stage_last_seen
 from pricetrail.session import configure, scratch_folder
 from pricetrail.sources.releases import VersionedTable
 from pricetrail.sources.table import Table
@@ -63,7 +63,7 @@ class Inputs:
 
     def as_last_seen(self, *columns: str) -> DataFrame:
         """Every model ever listed, with the named columns of its own newest row."""
-        return latest_per_key(self.staged(*columns), "model_id", "snapshot_date", columns)
+        return stage_last_seen(self.raw, columns)
 
     def daily(self) -> DataFrame:
         return marts.daily_prices(self.staged(*marts.DAILY_SOURCE))
@@ -72,7 +72,7 @@ class Inputs:
         return marts.price_changes(self.history)
 
     def dimension(self) -> DataFrame:
-        return marts.model_dimension(self.staged(*marts.DIMENSION_DETAILS), self.history)
+        return marts.model_dimension_from_raw(self.raw, self.history)
 
     def new_table(self, table: Table, initial: DataFrame | None = None) -> VersionedTable:
         return VersionedTable(self.spark, scratch_folder(self.spark, table.name), table, initial)

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.snapshots import newest_day
 from pricetrail.plans import moves
-from pricetrail.plans.history import PRICE_HISTORY
+from pricetrail.plans.history import price_history
 from pricetrail.plans.marts import price_changes
 from pricetrail.queries.inputs import Inputs
-from pricetrail.schemas import LATEST
 
 
 def weekly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which models got cheaper in the last seven days, and by how much, from the raw table alone."""
     inputs = Inputs(spark, data_dir)
-    history = PRICE_HISTORY.rebuild(inputs.staged(*LATEST.names))
-    last_day = newest_day(inputs.raw, "snapshot_date")
-    return moves.recent_price_cuts(price_changes(history, hot=()), last_day)
+    changes = price_changes(price_history(inputs.raw), hot=())
+    return moves.recent_price_cuts(changes, newest_day(inputs.raw, "snapshot_date"))
 
 
 def latest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:

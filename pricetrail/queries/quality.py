@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.labels import CHANGE_TYPES, KNOWN_MODALITIES
 from pricetrail.functions.keys import surrogate_key
+from pricetrail.functions.labels import CHANGE_TYPES, KNOWN_MODALITIES
 from pricetrail.jobs.build import dry_run
 from pricetrail.operators import checks
+from pricetrail.operators.json_fields import where_parsed
 from pricetrail.plans import monitoring, responses
 from pricetrail.plans.batches import grade_batches
 from pricetrail.plans.quality import QUALITY_REPORT, STAGED_NULL_SEVERITIES
 from pricetrail.plans.staging import stage
 from pricetrail.queries.inputs import Inputs
+from pricetrail.schemas import HISTORY, INPUT_PRICE, OUTPUT_PRICE, STAGED
 from pricetrail.session import concurrently
 from pricetrail.sources.table import Table
 
@@ -39,6 +41,16 @@ def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select(*identity, "verdict", "record_count", "bad_records")
 
 
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many shards answered well at once, on a retry or never, and why tries failed."""
+    return responses.fetch_reliability(responses.grade_responses(Inputs(spark, data_dir).responses))
+
+
+def unanswered_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shards without a passing response, each of which keeps its day from being loaded."""
+    return responses.unanswered_shards(responses.grade_responses(Inputs(spark, data_dir).responses))
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records inside fetched responses that lack an id or a pricing key."""
     return responses.incomplete_records(Inputs(spark, data_dir).responses)
@@ -71,9 +83,9 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
         "price_changes": inputs.changes(),
         "price_lookups": inputs.lookups,
     }
-    uses = [rows.select(F.lit(name).alias("child_table"), "model_id") for name, rows in children.items()]
-    all_uses = reduce(DataFrame.union, uses)
-    return checks.orphan_keys(all_uses, inputs.dimension(), "model_id", by=["child_table"])
+    uses = checks.stacked(children, "child_table", ["model_id"])
+    # The dimension has a row for each id of the raw table, so its keys need no parsing.
+    return checks.orphan_keys(uses, inputs.raw, "model_id", by=["child_table"])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +96,15 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.union(checks.unexpected_values(inputs.staged(*modalities), modalities))
 
 
+def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of staging and of the stored history that hold a price below zero."""
+    inputs = Inputs(spark, data_dir)
+    prices = [INPUT_PRICE, OUTPUT_PRICE]
+    tables = {STAGED.name: inputs.staged(*prices), HISTORY.name: inputs.history}
+    rows = checks.stacked(tables, "table_name", ["model_id", "snapshot_date", *prices])
+    return where_parsed(rows, F.least(*prices) < 0)
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the newest load was at each daily check: a warning after two days, an error after four."""
     return monitoring.freshness_timeline(Inputs(spark, data_dir).raw)

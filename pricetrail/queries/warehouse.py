@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail import schemas
-from pricetrail.jobs.build import build_and_publish
+from pricetrail.jobs.build import build_in_full
 from pricetrail.jobs.daily_fact import DailyFact
 from pricetrail.jobs.load import apply_batches
-from pricetrail.operators.checks import count_status
+from pricetrail.operators.checks import count_status, row_counts
 from pricetrail.plans import marts
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.inputs import Inputs
 from pricetrail.schemas import INPUT_PRICE
-from pricetrail.session import cached, concurrently, scratch_folder
+from pricetrail.session import cached, scratch_folder
 from pricetrail.sources.table import Table
 
 PUBLICATION_REPORT = Table(
@@ -110,7 +110,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, test and publish, then read control totals per provider back from all seven tables."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(inputs.history)
-    build = build_and_publish(warehouse, inputs.raw)
+    build = build_in_full(warehouse, inputs.raw)
     if not build.is_published:
         failed = [outcome for outcome in build.outcomes if outcome.status == "error"]
         raise ValueError(f"Nothing was published, because tests failed: {failed}")
@@ -152,11 +152,11 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     report = []
     for raw in (inputs.raw, with_pending):
-        build = build_and_publish(warehouse, raw)
+        build = build_in_full(warehouse, raw)
         staging = [item for item in build.outcomes if item.table_name == schemas.STAGED.name]
         verdict = (count_status(staging, "error"), count_status(staging, "warn"), build.is_published)
         visible = warehouse.releases.current()
-        sizes = concurrently(spark, *[warehouse.published(mart).count for mart in schemas.MARTS])
+        sizes = row_counts([warehouse.published(mart) for mart in schemas.MARTS])
         report += [
             (build.release.number, mart.name, *verdict, visible and visible.number, size)
             for mart, size in zip(schemas.MARTS, sizes)

@@ -18,6 +18,8 @@ TRACKED = (
     "is_variable_pricing",
 )
 
+SHARDS = Table("shards", {"shard_id": "bigint", "source": "string"})
+
 RESPONSES = Table(
     "api_responses",
     {

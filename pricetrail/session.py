@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, wraps
@@ -32,6 +32,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These cannot be changed once Spark is running.
+STARTUP_SETTINGS = {
+    # A build generates more classes than the 100 that Spark keeps, and would compile each anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a configured session. Master and resources come from `spark-submit`."""
+    builder = SparkSession.builder.appName("pricetrail")
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""

@@ -52,6 +52,10 @@ class DayTable:
         """Replace each day that `rows` holds. Nothing changes if one of the tasks fails."""
         self.save(self.table.writer(rows).format("parquet"))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their days, keeping those already there."""
+        self.table.writer(rows).parquet(self.path, mode="append")
+
     def save(self, writer: DataFrameWriter) -> None:
         """Run a partitioned writer so that it replaces just the partitions it has rows for."""
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
@@ -61,13 +65,14 @@ class DayTable:
         for day in set(days).intersection(self.days()):
             self.folder.write_text(f"{self._folder_of(day)}/{_WITHDRAWN}", "")
 
-    def stamps(self) -> dict[date, str]:
-        """A text per day that changes whenever the day is replaced.
+    def stamps(self) -> dict[str, str]:
+        """For each day in order, as YYYY-MM-DD, a text that changes whenever the day is replaced.
 
         Spark puts an id of the write into each file name, so one name identifies the write.
         """
         return {
-            day: next(self.folder.find(f"{self._folder_of(day)}/[^_.]*"), "") for day in self.days()
+            day.isoformat(): next(self.folder.find(f"{self._folder_of(day)}/[^_.]*"), "")
+            for day in self.days()
         }
 
     def _folder_of(self, day: date) -> str:

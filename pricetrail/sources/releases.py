@@ -1,13 +1,15 @@
 """Replace whole tables, alone or together, without readers ever seeing a partial write.
 
-Each write goes to a new numbered folder and becomes visible when a marker file is added to it.
-Nothing is overwritten or deleted, so a job may read the release it replaces, and a job that stops
-leaves the last published one in force.
+Each write goes to a new folder, `release=N/table=NAME/`, and becomes visible when a marker file is
+added to the release. Nothing is overwritten or deleted, so a job may read the release it replaces,
+and a job that stops leaves the last published one in force.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +20,47 @@ from pricetrail.sources.table import Table
 _MARKER = "_PUBLISHED"
 
 
+@dataclass
 class Release:
-    """One numbered folder of tables."""
+    """One numbered folder of tables.
 
-    def __init__(self, root: Folder, number: int):
-        self.number = number
-        self.folder = Folder(root.spark, f"{root.path}/release-{number:06d}")
+    `notes` is what the job that published it recorded of its progress. `continues` names, for each
+    table that was only added to, the earlier releases that hold the rest of its rows.
+    """
+
+    root: Folder
+    number: int
+    notes: dict[str, Any] = field(default_factory=dict)
+    continues: dict[str, list[int]] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
-        return table.read(self.folder.spark, self.path_of(table))
+        return self._read_parts(table, self._parts(table))
+
+    def write(self, table: Table, rows: DataFrame, onto: Release | None = None) -> DataFrame:
+        """Store `rows` as the whole table, or as an addition `onto` that of an earlier release.
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store a table in this release and return it as stored."""
-        table.writer(rows).parquet(self.path_of(table), mode="errorifexists")
-        return self.read(table)
+        Returns just these rows, as stored.
+        """
+        table.writer(rows).parquet(self._path(table, self.number), mode="errorifexists")
+        if onto:
+            self.continues[table.name] = onto._parts(table)
+        return self._read_parts(table, [self.number])
 
     def publish(self, **notes: Any) -> None:
-        """Make the release current. `notes` record a job's progress in the same step."""
-        self.folder.write_text(_MARKER, json.dumps(notes))
+        """Make the release current, and record `notes` in the same step."""
+        self.notes = notes
+        marker = json.dumps({"notes": notes, "continues": self.continues})
+        self.root.write_text(f"release={self.number}/{_MARKER}", marker)
 
-    def notes(self) -> dict[str, Any]:
-        return json.loads(self.folder.read_text(_MARKER))
+    def _parts(self, table: Table) -> list[int]:
+        return [*self.continues.get(table.name, []), self.number]
+
+    def _path(self, table: Table, number: int) -> str:
+        return f"{self.root.path}/release={number}/table={table.name}"
 
-    def path_of(self, table: Table) -> str:
-        return f"{self.folder.path}/{table.name}"
+    def _read_parts(self, table: Table, numbers: Sequence[int]) -> DataFrame:
+        paths = [self._path(table, number) for number in numbers]
+        return table.read(self.root.spark, *paths, basePath=self.root.path)
 
 
 class Releases:
@@ -52,16 +71,20 @@ class Releases:
 
     def begin(self) -> Release:
         """A new release, numbered past all others, unpublished ones included."""
-        return Release(self.folder, self._highest("release-*") + 1)
+        return Release(self.folder, max(self._numbers("release=*"), default=0) + 1)
+
+    def published(self) -> Iterator[Release]:
+        """The published releases, newest first."""
+        for number in sorted(self._numbers(f"release=*/{_MARKER}"), reverse=True):
+            marker = self.folder.read_text(f"release={number}/{_MARKER}")
+            yield Release(self.folder, number, **json.loads(marker))
 
     def current(self) -> Release | None:
-        """The newest published release."""
-        number = self._highest(f"release-*/{_MARKER}")
-        return Release(self.folder, number) if number else None
+        return next(self.published(), None)
 
-    def _highest(self, pattern: str) -> int:
-        names = (path.split("/")[0] for path in self.folder.find(pattern))
-        return max((int(name.removeprefix("release-")) for name in names), default=0)
+    def _numbers(self, pattern: str) -> list[int]:
+        folders = (path.split("/")[0] for path in self.folder.find(pattern))
+        return [int(name.removeprefix("release=")) for name in folders]
 
 
 class VersionedTable:
@@ -85,8 +108,9 @@ class VersionedTable:
         return self.table.empty(self.spark) if self._initial is None else self._initial
 
     def notes(self) -> dict[str, Any]:
+        """What was recorded together with the current rows."""
         release = self.releases.current()
-        return release.notes() if release else {}
+        return release.notes if release else {}
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish `rows` as the table's new content and return them as stored."""

@@ -6,8 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @dataclass(frozen=True)
@@ -41,15 +40,16 @@ class Table:
         columns = [pa.array(values) for values in zip(*rows)]
         if not columns:
             return self.empty(spark)
-        return spark.createDataFrame(pa.table(columns, names=self.names), self.schema)
+        return spark.createDataFrame(pa.table(columns, names=self.names), self.schema).coalesce(1)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, *paths: str, **options: str) -> DataFrame:
         """Read with the stated schema, so that no job is spent on inferring it."""
-        return spark.read.schema(self.schema).parquet(path).selectExpr(self.names)
+        reader = spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*paths).selectExpr(self.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's columns. A null in a required column fails the job that meets it."""
-        return rows.select([self._conformed(name).alias(name) for name in self.columns])
+        return rows.selectExpr([f"{self._conformed(name)} AS {name}" for name in self.columns])
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that partitions by day and gives each file its own sorted range of keys.
@@ -66,8 +66,8 @@ class Table:
         clustered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         return clustered.write.partitionBy(self.day_column)
 
-    def _conformed(self, name: str) -> Column:
-        value = F.expr(f"CAST({name} AS {self.columns[name]})")
+    def _conformed(self, name: str) -> str:
+        value = f"CAST({name} AS {self.columns[name]})"
         if name not in self.required:
             return value
-        return F.coalesce(value, F.raise_error(f"{self.name}.{name} is required but is null"))
+        return f"coalesce({value}, raise_error('{self.name}.{name} is required but is null'))"

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.schemas import HISTORY, RAW
+from pricetrail.schemas import HISTORY, MARTS, RAW, RESPONSES
 from pricetrail.session import configure
 from pricetrail.sources.archive import Archive
 from pricetrail.sources.day_table import DayTable
-from pricetrail.sources.releases import Releases
+from pricetrail.sources.releases import Release, Releases
 from pricetrail.sources.table import Table
 
 
 class Warehouse:
-    """The archive, the raw table, and releases that each hold the history and the four marts.
+    """Fetched responses, the archive, the raw table, and releases of the history and the marts.
 
     `starting_history` is a history kept elsewhere, which the first release continues.
     """
 
     def __init__(self, spark: SparkSession, root: str, starting_history: DataFrame | None = None):
         self.spark = configure(spark)
+        self.responses = DayTable(spark, f"{root}/responses", RESPONSES)
         self.archive = Archive(spark, f"{root}/archive")
         self.raw = DayTable(spark, f"{root}/raw", RAW)
         self.releases = Releases(spark, f"{root}/releases")
@@ -27,7 +28,15 @@ class Warehouse:
 
     def published(self, table: Table) -> DataFrame:
         """A table as readers see it now; empty before the first release."""
-        if release := self.releases.current():
+        return self._read(self.releases.current(), table)
+
+    def published_tables(self) -> dict[str, DataFrame]:
+        """The history and the marts by name, all from the same release."""
+        release = self.releases.current()
+        return {table.name: self._read(release, table) for table in (HISTORY, *MARTS)}
+
+    def _read(self, release: Release | None, table: Table) -> DataFrame:
+        if release:
             return release.read(table)
         if table is HISTORY and self._starting_history is not None:
             return self._starting_history

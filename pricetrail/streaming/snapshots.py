@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import paid_offer
-from pricetrail.operators.snapshots import latest_per_key, merge_latest
+from pricetrail.operators.snapshots import latest_per_key
 from pricetrail.plans.marts import (
     DAILY_SOURCE,
     SIDES,
@@ -144,8 +144,7 @@ class ModelUpsert(StreamJob):
             return
         details = list(_DETAILS)
         staged = stage(batch, ["model_id", "snapshot_date", *details])
-        arrived = latest_per_key(staged, "model_id", "snapshot_date", details)
-        merged = merge_latest(arrived.unionByName(self._models.read()), "model_id", details)
+        merged = latest_per_key(staged, "model_id", "snapshot_date", details, self._models.read())
         self._models.replace(merged, batch_id=batch_id)
 
     def result(self) -> DataFrame:
