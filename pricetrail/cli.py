@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def fetch(spark: SparkSession, options: Namespace) -> bool:
-    """Ask the source for a day's catalogue and keep every answer for `extract` to judge."""
+    """Ask the source for a day's catalogue and keep every answer for `extract` to check."""
     token = options.token_variable and os.environ[options.token_variable]
     send = HttpGet({"Authorization": f"Bearer {token}"} if token else {})
     shards = schemas.SHARDS.from_rows(spark, enumerate(options.addresses))

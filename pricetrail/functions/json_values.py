@@ -17,9 +17,10 @@ _STRICT_SYNTAX = {
 
 
 def decode(text: Column | str, struct_type: str) -> Column:
-    """Parse just the fields of a struct type. Pass the result to `decoded_value` and `is_flawless`."""
+    """Parse just the fields of a struct type, for `decoded_value` and `is_flawless` to look at."""
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
-    return F.from_json(wrapped, f"values array<{struct_type}>, end boolean, flaw string", _STRICT_SYNTAX)
+    schema = f"values array<{struct_type}>, end boolean, flaw string"
+    return F.from_json(wrapped, schema, _STRICT_SYNTAX)
 
 
 def decoded_value(decoded: Column) -> Column:

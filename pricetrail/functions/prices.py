@@ -56,7 +56,7 @@ def paid_offer(price: str, model_id: str = "model_id") -> Column:
 
 def percent_change(old: Column, new: Column) -> Column:
     """The relative change to nine decimals, as a percent with two; null if `old` is zero."""
-    # Spark rounds a quotient to 19 decimals, and with a very large divisor that could tip the ninth.
+    # Spark rounds a quotient to 19 decimals, which with a very large divisor could tip the ninth.
     # There, the slow way is taken: the quotient is cut off at ten decimals, so it divides exactly.
     change = new - old
     divisible = change - F.try_mod(change, old * F.lit(Decimal("1e-10")))

@@ -26,7 +26,7 @@ LOAD_REPORT = Table(
 
 
 class DayLoad(NamedTuple):
-    """What became of one day: `loaded`, or left alone as `missing`, `incomplete` or `duplicate_ids`."""
+    """A day was `loaded`, or left alone as `missing`, `incomplete` or with `duplicate_ids`."""
 
     snapshot_date: date
     status: str

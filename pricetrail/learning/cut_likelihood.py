@@ -43,14 +43,15 @@ def cut_backtest(history: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
 
     if 0 < cuts < size:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        labelled = assembler.transform(training).withColumn("label", F.col("was_cut").cast("double"))
+        labelled = assembler.transform(training).selectExpr("features", "double(was_cut) AS label")
         fit = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(labelled)
         current = fit.transform(assembler.transform(current))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # With one kind of outcome there is nothing to tell apart, only a rate to estimate.
         probability = F.lit((cuts + 1) / (size + 2))
-    return current.select("model_id", "earlier_cuts", "was_cut", probability.alias("cut_probability"))
+    predicted = current.withColumn("cut_probability", probability)
+    return predicted.select("model_id", "earlier_cuts", "was_cut", "cut_probability")
 
 
 def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:

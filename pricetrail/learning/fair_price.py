@@ -56,7 +56,8 @@ def fair_prices(models: DataFrame) -> DataFrame:
     )
     priced = rows.where("log_price IS NOT NULL")
     priced_folds = set(priced.agg(F.collect_set("fold")).first()[0])
-    fits = [partial(_fit_without, priced, list(features), fold, priced_folds) for fold in range(FOLDS)]
+    fit = partial(_fit_without, priced, list(features), priced_folds)
+    fits = [partial(fit, fold) for fold in range(FOLDS)]
     predictions = concurrently(models.sparkSession, *fits)
 
     def provider_effect(fold: int) -> Column:
@@ -92,11 +93,14 @@ def _features() -> dict[str, str]:
         features[f"lacks_{name}"] = f"{value} IS NULL"
     for side in ("input", "output"):
         for modality in KNOWN_MODALITIES:
-            features[f"{side}_{modality}"] = f"array_contains({side}_modalities, '{modality}') <=> true"
+            is_offered = f"array_contains({side}_modalities, '{modality}')"
+            features[f"{side}_{modality}"] = f"{is_offered} <=> true"
     return features
 
 
-def _fit_without(priced: DataFrame, features: list[str], fold: int, priced_folds: set[int]) -> Column:
+def _fit_without(
+    priced: DataFrame, features: list[str], priced_folds: set[int], fold: int
+) -> Column:
     """The log price as predicted by a fit to all other folds; that of one dollar without any."""
     if not priced_folds - {fold}:
         return F.lit(0.0)

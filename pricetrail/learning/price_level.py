@@ -26,18 +26,20 @@ PRICE_LEVEL = Table(
 
 def like_for_like_index(daily: DataFrame) -> DataFrame:
     """100 on the first day, and null on days that no chain of shared models connects to it."""
+    # A model has at most one price per day, so its list is bounded by the calendar.
+    by_day = F.sort_array(F.collect_list(F.struct("day", "level")))
     series = (
         paid_rows(daily)
-        .select("model_id", F.unix_date("snapshot_date").alias("day"), F.log(BLENDED_PRICE).alias("y"))
+        .selectExpr("model_id", "unix_date(snapshot_date) AS day", f"ln({BLENDED_PRICE}) AS level")
         .groupBy("model_id")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "y"))).alias("prices"), F.avg("y").alias("mean"))
+        .agg(by_day.alias("prices"), F.avg("level").alias("mean"))
         .drop("model_id")
     )
     with cached(series) as series:
         per_day = sorted(
             series.select(F.inline("prices"), "mean")
             .groupBy("day")
-            .agg(F.count("*"), F.sum(F.col("y") - F.col("mean")))
+            .agg(F.count("*"), F.sum(F.col("level") - F.col("mean")))
             .collect()
         )
         days, observations, deviations = zip(*per_day) if per_day else ((), (), ())

@@ -37,7 +37,7 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, day: str, how: str = "in
 
 
 def days_between(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Every calendar day from one aggregate of `rows` through another; none if there are no rows."""
+    """Every calendar day from one aggregate of `rows` through another; none without rows."""
     span = rows.agg(first.alias("first"), last.alias("last"))
     return span.select(F.explode(F.sequence("first", "last")).alias(name))
 

@@ -71,7 +71,7 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
     shared = (
         readings.groupBy("signature")
         .agg(
-            (F.min("provider") != F.max("provider")).alias("is_shared"),
+            _has_several_providers().alias("is_shared"),
             F.mode("tokenizer", deterministic=True).alias("usual_tokenizer"),
         )
         .where("is_shared")
@@ -120,11 +120,13 @@ def _signatures(offers: DataFrame) -> DataFrame:
 
     reading = ["model_id", "provider", "tokenizer", "matched_on"]
     texts = offers.selectExpr(
-        "*", "stack(2, 'id', substring_index(model_id, '/', -1), 'name', model_name) AS (matched_on, text)"
+        "*",
+        "stack(2, 'id', substring_index(model_id, '/', -1), 'name', model_name)"
+        " AS (matched_on, text)",
     )
     telling = F.array_except(words("text"), F.lit(list(SALES_WORDS)))
     used = texts.select(*reading, F.posexplode(telling).alias("place", "word"))
-    vocabulary = used.groupBy("word").agg((F.min("provider") != F.max("provider")).alias("is_common"))
+    vocabulary = used.groupBy("word").agg(_has_several_providers().alias("is_common"))
     is_kept = F.col("is_common") | (F.col("place") == 0) | F.col("word").rlike(_VERSION_OR_SIZE)
     return (
         used.join(vocabulary, "word")
@@ -134,3 +136,7 @@ def _signatures(offers: DataFrame) -> DataFrame:
         .where(F.size("words") > 1)
         .select(*reading, F.array_join("words", " ").alias("signature"))
     )
+
+
+def _has_several_providers() -> Column:
+    return F.min("provider") != F.max("provider")

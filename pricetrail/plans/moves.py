@@ -33,15 +33,17 @@ def recent_price_cuts(changes: DataFrame, last_day: Column, days: int = 7) -> Da
     in_period = F.datediff(last_day, "changed_on").between(0, days - 1)
     cuts = changes.where(in_period & (F.col("change_type") == "price_cut"))
     deepest_first = [F.asc_nulls_last("input_price_change_pct"), "price_change_id"]
-    ranked = with_position(cuts.select("price_change_id", *_MODEL_AND_DAY, *_BOTH_SIDES), deepest_first)
-    return ranked.select("price_change_id", "position", *_MODEL_AND_DAY, *_BOTH_SIDES)
+    shown = [*_MODEL_AND_DAY, *_BOTH_SIDES]
+    ranked = with_position(cuts.select("price_change_id", *shown), deepest_first)
+    return ranked.select("price_change_id", "position", *shown)
 
 
 def latest_price_moves(changes: DataFrame, count: int = 100) -> DataFrame:
     """The newest cuts and increases."""
     moves = changes.where(F.col("change_type").isin("price_cut", "price_increase"))
     newest = top_rows(moves, [F.desc("changed_on"), "price_change_id"], count)
-    return newest.select("position", "price_change_id", *_MODEL_AND_DAY, "change_type", *_BOTH_SIDES)
+    shown = ["price_change_id", *_MODEL_AND_DAY, "change_type", *_BOTH_SIDES]
+    return newest.select("position", *shown)
 
 
 def biggest_moves(changes: DataFrame, count: int = 10) -> DataFrame:

@@ -35,7 +35,7 @@ def grade_responses(responses: DataFrame, min_records: int = MIN_RECORDS) -> Dat
     """Each distinct response with a `verdict`, `record_count` and `bad_records` for its body.
 
     The verdict is `ok` or the first guard that fails: `http_error`, `no_data_list`,
-    `too_few_records` or `missing_fields`. Bodies are graded where they are read, and never shuffled.
+    `too_few_records` or `missing_fields`. Bodies are graded where they are read, with no shuffle.
     """
     bad_records = F.filter("records", lambda record: _lacks_id(record) | _lacks_pricing(record))
     verdict = (

@@ -64,7 +64,7 @@ def frequent_models(lookups: DataFrame, share: float = 0.01) -> DataFrame:
         .select("lookup_id", "model_id", week_start(utc_day("asked_at")).alias("week_start"))
         .distinct()
         .groupBy("week_start")
-        .agg(F.count("*").alias("week_lookups"), leaders.alias("leaders"))
-        .select("week_start", F.inline("leaders").alias("model_id", "estimated_lookups"), "week_lookups")
+        .agg(F.count("*").alias("week_lookups"), leaders.alias("top"))
+        .selectExpr("week_start", "inline(top) AS (model_id, estimated_lookups)", "week_lookups")
         .where(F.col("estimated_lookups") >= F.col("week_lookups") * cut)
     )

@@ -69,7 +69,9 @@ def monthly_average_prices(history: DataFrame) -> DataFrame:
         .where(f"valid_to > valid_from AND {INPUT_PRICE} >= 0 AND {OUTPUT_PRICE} >= 0")
     )
     months = F.sequence(
-        F.trunc(utc_day("valid_from"), "month"), day_ending_by("valid_to"), F.expr("INTERVAL 1 MONTH")
+        F.trunc(utc_day("valid_from"), "month"),
+        day_ending_by("valid_to"),
+        F.expr("INTERVAL 1 MONTH"),
     )
     start = F.greatest("valid_from", day_start("month_start"))
     end = F.least("valid_to", day_start(F.add_months("month_start", 1)))

@@ -109,7 +109,7 @@ def provider_price_percentiles(daily: DataFrame) -> DataFrame:
 
 
 def tier_price_quantiles(daily: DataFrame) -> DataFrame:
-    """Approximate quantiles of the paid prices per day and context tier, from mergeable sketches."""
+    """Quantiles of the paid prices per day and context tier, estimated from mergeable sketches."""
     wanted = {"p25_price": 0.25, "p50_price": 0.5, "p75_price": 0.75, "p95_price": 0.95}
     quantiles = F.percentile_approx(BLENDED_PRICE, list(wanted.values()), SKETCH_ACCURACY)
     return (

@@ -67,5 +67,5 @@ def cheapest_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_provider_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed models that several providers offer, with each offer's premium over the cheapest."""
+    """The models that several providers offer, with each offer's premium over the cheapest."""
     return identity.cross_provider_offers(Inputs(spark, data_dir).listed("tokenizer"))

@@ -12,11 +12,16 @@ from importlib.resources import files
 
 from pricetrail import schemas
 
+_FOLDER = files(__package__) / "sql"
 _TIMED_INPUTS = (schemas.RAW, schemas.RESPONSES, schemas.PENDING, schemas.HISTORY, schemas.LOOKUPS)
 
 
+def has_statement(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
-    """One SELECT over views named after the input tables. Its timestamps are UTC, without a zone."""
+    """One SELECT over views named after the input tables. Its timestamps are UTC, with no zone."""
     body = _with_uses(name)
     in_utc = {}
     for table in _TIMED_INPUTS:
@@ -28,7 +33,7 @@ def statement(name: str) -> str:
 
 
 def _with_uses(name: str) -> str:
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     tables = {}
     for line in re.findall(r"^-- uses:(.*)$", text, re.MULTILINE):
         for entry in line.split(","):

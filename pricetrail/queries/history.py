@@ -14,7 +14,7 @@ from pricetrail.session import checkpoint, concurrently
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest day into the stored history: open new versions, close changed and removed."""
+    """Merge the newest day into the stored history, opening and closing versions as needed."""
     inputs = Inputs(spark, data_dir)
     return jobs.merge_latest_snapshot(inputs.new_table(HISTORY, inputs.history), inputs.raw)
 

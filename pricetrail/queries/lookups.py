@@ -16,7 +16,7 @@ def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each model that was asked about cost on that day, or on the last loaded day before it."""
+    """What each model that was asked about cost on that day, or on the last loaded one before."""
     inputs = Inputs(spark, data_dir)
     return lookups.price_on_day(inputs.lookups, inputs.daily())
 

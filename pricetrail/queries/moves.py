@@ -12,7 +12,7 @@ from pricetrail.queries.inputs import Inputs
 
 
 def weekly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which models got cheaper in the last seven days, and by how much, from the raw table alone."""
+    """Which models got cheaper in the last seven days, and by how much, from raw days alone."""
     inputs = Inputs(spark, data_dir)
     changes = price_changes(price_history(inputs.raw), hot=())
     return moves.recent_price_cuts(changes, newest_day(inputs.raw, "snapshot_date"))

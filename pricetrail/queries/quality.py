@@ -106,7 +106,7 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the newest load was at each daily check: a warning after two days, an error after four."""
+    """The newest load's age at each daily check: a warning after two days, an error after four."""
     return monitoring.freshness_timeline(Inputs(spark, data_dir).raw)
 
 

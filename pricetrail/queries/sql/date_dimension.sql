@@ -1,7 +1,8 @@
 -- The calendar of both tables.
 -- uses: loaded_days
 WITH days AS (
-    SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE AS d
+    SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE
+        AS d
     FROM (SELECT snapshot_date FROM model_snapshots UNION SELECT snapshot_date FROM pricing_history)
 )
 SELECT d AS calendar_date, year(d)::INT AS calendar_year, quarter(d)::INT AS calendar_quarter,

@@ -14,5 +14,6 @@ WITH marked AS (
     GROUP BY ALL
 )
 SELECT *,
-    (first_date - lag(removed_on) OVER (PARTITION BY model_id ORDER BY first_date))::INT AS days_away
+    (first_date - lag(removed_on) OVER (PARTITION BY model_id ORDER BY first_date))::INT
+        AS days_away
 FROM spells

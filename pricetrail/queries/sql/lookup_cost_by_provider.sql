@@ -1,7 +1,8 @@
 -- Token volumes at past and latest prices.
 -- uses: answered_lookups, latest_models
 WITH priced AS (
-    SELECT provider, cost, coalesce(input_tokens, 0) AS sent, coalesce(output_tokens, 0) AS received,
+    SELECT provider, cost,
+        coalesce(input_tokens, 0) AS sent, coalesce(output_tokens, 0) AS received,
         sent * input_price_per_1m_tokens::DECIMAL(38, 6)
             + received * output_price_per_1m_tokens::DECIMAL(38, 6) AS latest_cost
     FROM answered_lookups JOIN latest_models USING (model_id)

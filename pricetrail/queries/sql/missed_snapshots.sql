@@ -1,3 +1,4 @@
 -- The raw days that begin after every stored version.
 SELECT * FROM model_snapshots
-WHERE snapshot_date::TIMESTAMP > (SELECT coalesce(max(valid_from), '-infinity') FROM pricing_history)
+WHERE snapshot_date::TIMESTAMP
+    > (SELECT coalesce(max(valid_from), '-infinity') FROM pricing_history)

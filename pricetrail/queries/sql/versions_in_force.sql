@@ -2,7 +2,8 @@
 SELECT *
 FROM (
     SELECT * REPLACE (
-        least(valid_to, lead(valid_from) OVER (PARTITION BY model_id ORDER BY valid_from)) AS valid_to
+        least(valid_to, lead(valid_from) OVER (PARTITION BY model_id ORDER BY valid_from))
+            AS valid_to
     )
     FROM pricing_history
 )

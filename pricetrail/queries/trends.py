@@ -41,7 +41,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, then estimate the models and providers of the last week and to date."""
+    """Store a sketch per day, then estimate the models and providers of each week and to date."""
     inputs = Inputs(spark, data_dir)
     stored = inputs.new_table(sketches.DAILY_SKETCHES).replace(sketches.daily_sketches(inputs.raw))
     return sketches.distinct_over_time(stored)

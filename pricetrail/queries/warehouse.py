@@ -86,7 +86,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily fact, apply the load batches to raw, and refresh only the days they changed."""
+    """Store the daily fact, apply the load batches to raw, and refresh only the changed days."""
     inputs = Inputs(spark, data_dir)
     raw = inputs.new_warehouse().raw
     fact = DailyFact(spark, scratch_folder(spark, "daily-fact"))
@@ -116,7 +116,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"Nothing was published, because tests failed: {failed}")
 
     def controlled(name: str, rows: DataFrame, price=INPUT_PRICE, day="snapshot_date") -> DataFrame:
-        return rows.selectExpr(f"'{name}' AS table_name", "provider", f"{price} AS price", f"{day} AS day")
+        label = F.lit(name).alias("table_name")
+        return rows.select(label, "provider", F.col(price).alias("price"), F.col(day).alias("day"))
 
     def mart(table: Table, **columns: str) -> DataFrame:
         return controlled(table.name, warehouse.published(table), **columns)
@@ -154,7 +155,7 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     for raw in (inputs.raw, with_pending):
         build = build_in_full(warehouse, raw)
         staging = [item for item in build.outcomes if item.table_name == schemas.STAGED.name]
-        verdict = (count_status(staging, "error"), count_status(staging, "warn"), build.is_published)
+        verdict = count_status(staging, "error"), count_status(staging, "warn"), build.is_published
         visible = warehouse.releases.current()
         sizes = row_counts([warehouse.published(mart) for mart in schemas.MARTS])
         report += [

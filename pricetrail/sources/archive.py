@@ -108,5 +108,6 @@ class Archive:
         )
 
     def _documents_as(self, column: str, kind: str) -> DayTable:
-        table = Table("documents", {"snapshot_date": "date", column: kind}, day_column="snapshot_date")
+        columns = {"snapshot_date": "date", column: kind}
+        table = Table("documents", columns, day_column="snapshot_date")
         return DayTable(self.spark, self.documents_path, table)

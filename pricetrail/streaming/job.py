@@ -32,7 +32,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Work one batch into the stored tables. Applying the latest batch again changes nothing."""
+        """Work one batch into the stored tables. Repeating the latest batch changes nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:

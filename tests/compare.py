@@ -32,6 +32,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def assert_near_rank(value: object, values: Iterable, rank: float, slack: float) -> None:
+    """`value` stands among the sorted `values`, counted from 1, within `slack` of `rank`."""
+    positions = [place for place, other in enumerate(sorted(values), 1) if other == value]
+    assert any(abs(place - rank) <= slack for place in positions), (value, positions, rank)
+
+
 def duckdb_result(folder: Path, name: str) -> duckdb.DuckDBPyRelation:
     """Run one of the library's DuckDB statements over the tables in a folder."""
     connection = duckdb.connect()
@@ -43,7 +49,7 @@ def duckdb_result(folder: Path, name: str) -> duckdb.DuckDBPyRelation:
 
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
     if isinstance(value, (list, tuple)):

@@ -1,41 +1,63 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from pricetrail.session import configure
+import pricetrail
+from pricetrail.session import start_session
+from tests import awkward_tables
+
+# Test queries are too short for the JVM's optimizing compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.executorEnv.PYTHONPATH": str(Path(pricetrail.__file__).parents[1]),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
-    yield configure(session)
+    yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> Path:
+    """The smallest copy of the shared tables."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Input tables full of odd rows, in which one key holds a third of everything."""
+    return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.generate())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Input tables without any rows."""
+    return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture
-def setting(spark: SparkSession) -> Iterator:
+def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
     before = {}
 

@@ -1,16 +1,22 @@
 """Every query that has a DuckDB statement returns exactly what the statement does."""
 
-from importlib.resources import files
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from pricetrail.operators.joins import BROADCAST_SETTING
+from pricetrail.operators.windows import HOT_KEY_SETTING
 from pricetrail.queries.catalog import QUERIES
+from pricetrail.queries.duckdb_sql import has_statement
 from tests.compare import assert_same_rows, duckdb_result, rows_of
 
-STATED = [name for name in QUERIES if (files("pricetrail.queries") / f"sql/{name}.sql").is_file()]
+STATED = [name for name in QUERIES if has_statement(name)]
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
 
+# With these, small tables take the paths that are otherwise reserved for very large ones.
+AS_IF_LARGE = {HOT_KEY_SETTING: "20", BROADCAST_SETTING: "0"}
+
 
 def assert_matches_sql(spark, folder, name):
     result = QUERIES[name](spark, str(folder))
@@ -20,9 +26,23 @@ def assert_matches_sql(spark, folder, name):
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """All comparisons on one set of tables. They run side by side, since each uses few cores."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        session = spark.newSession()
+        if request.param == "awkward":
+            for key, value in AS_IF_LARGE.items():
+                session.conf.set(key, value)
+        assert_matches_sql(session, folder, name)
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in STATED}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_query_matches_its_statement(spark, data_root, scale, name):
-    if not (data_root / scale).is_dir():
-        pytest.skip(f"There is no {scale} copy of the tables.")
-    assert_matches_sql(spark, data_root / scale, name)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
