@@ -12,15 +12,15 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetrail import schemas
 from pricetrail.jobs.build import build_in_full, build_new_days
-from pricetrail.jobs.daily import run_day
+from pricetrail.jobs.daily import check_freshness, run_day
 from pricetrail.jobs.extract import extract_day
 from pricetrail.jobs.fetch import HttpGet, fetch_day
 from pricetrail.jobs.load import apply_batches, backfill
-from pricetrail.plans.monitoring import freshness_at
+from pricetrail.plans.history import replay_days
+from pricetrail.plans.history_audit import without_issues
 from pricetrail.plans.quality import QUALITY_REPORT
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.catalog import QUERIES
@@ -38,6 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:28}{_summary(function)}")
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pricetrail").setLevel(logging.INFO)
     return 0 if options.command(start_session(), options) else 1
 
 
@@ -69,21 +70,27 @@ def load(spark: SparkSession, options: Namespace) -> bool:
 def batches(spark: SparkSession, options: Namespace) -> bool:
     """Replace days of the raw table with late or corrected load batches."""
     pending = schemas.PENDING.read(spark, options.pending)
-    report = apply_batches(_warehouse(spark, options).raw, pending)
+    report = apply_batches(_warehouse(spark, options), pending)
     _show(report.orderBy("batch_id"))
     return report.where("status != 'accepted'").isEmpty()
 
 
 def freshness(spark: SparkSession, options: Namespace) -> bool:
     """Grade the age of the newest load: a warning after two days, a failure after four."""
-    grade = freshness_at(_warehouse(spark, options).raw.read(), F.lit(options.clock)).first()
-    print(f"{grade.status}: the newest load is from {grade.max_loaded_at}")
-    return grade.status != "error"
+    status = check_freshness(_warehouse(spark, options).raw, options.clock)
+    print(status)
+    return status != "error"
 
 
 def build(spark: SparkSession, options: Namespace) -> bool:
     """Merge the history, build and test the marts, and publish them if they pass."""
-    attempt = (build_in_full if options.full else build_new_days)(_warehouse(spark, options))
+    warehouse, history = _warehouse(spark, options), None
+    if options.replay_from:
+        replayed = [day for day in warehouse.raw.days() if day >= options.replay_from]
+        history = replay_days(warehouse.published(schemas.HISTORY), warehouse.raw.read(replayed))
+    elif options.mend_history:
+        history = without_issues(warehouse.published(schemas.HISTORY))
+    attempt = (build_in_full if options.full else build_new_days)(warehouse, history=history)
     _show(attempt.release.read(QUALITY_REPORT))
     return attempt.is_published
 
@@ -175,7 +182,11 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--multi-line", action="store_true", help="each file is one document")
     add(batches, stored).add_argument("pending", help="Parquet raw rows with a batch_id")
     add(freshness, stored, timed)
-    add(build, stored).add_argument("--full", action="store_true", help="rebuild from all raw days")
+    building = add(build, stored)
+    building.add_argument("--full", action="store_true", help="rebuild the marts from all raw days")
+    redo = building.add_mutually_exclusive_group()
+    redo.add_argument("--replay-from", type=date.fromisoformat, help="redo the history from a day")
+    redo.add_argument("--mend-history", action="store_true", help="mend overlaps and other flaws")
     add(sql, stored, shown).add_argument("statement")
     querying = add(query, shown)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="see `list`")

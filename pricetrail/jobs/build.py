@@ -53,14 +53,19 @@ class Build:
         return not count_status(self.outcomes, "error")
 
 
-def build_in_full(warehouse: Warehouse, raw: DataFrame | None = None) -> Build:
-    """Rebuild the marts from the warehouse's raw table, or from `raw`, and publish if they pass."""
+def build_in_full(
+    warehouse: Warehouse, raw: DataFrame | None = None, history: DataFrame | None = None
+) -> Build:
+    """Rebuild the marts from all raw days and publish them if they pass.
+
+    `raw` stands in for the warehouse's raw table, and `history` for its published history.
+    """
     if raw is not None:
-        return _attempt(warehouse, raw, raw_days={})
-    return _attempt(warehouse, warehouse.raw.read(), warehouse.raw.stamps())
+        return _attempt(warehouse, raw, history, raw_days={})
+    return _attempt(warehouse, warehouse.raw.read(), history, warehouse.raw.stamps())
 
 
-def build_new_days(warehouse: Warehouse) -> Build:
+def build_new_days(warehouse: Warehouse, history: DataFrame | None = None) -> Build:
     """Publish the tables that a full build would, at the cost of the days that changed.
 
     The build continues the newest release whose raw days are still, unchanged, the first days of
@@ -73,30 +78,35 @@ def build_new_days(warehouse: Warehouse) -> Build:
         covered = list(base.notes["raw_days"].items())
         if 0 < len(covered) < len(writes) and writes[: len(covered)] == covered:
             days = [date.fromisoformat(day) for day, _ in writes[len(covered) :]]
-            return _attempt(warehouse, warehouse.raw.read(days), raw_days, base)
-    return _attempt(warehouse, warehouse.raw.read(), raw_days)
+            return _attempt(warehouse, warehouse.raw.read(days), history, raw_days, base)
+    return _attempt(warehouse, warehouse.raw.read(), history, raw_days)
 
 
 def dry_run(raw: DataFrame, history: DataFrame) -> list[Outcome]:
     """The test results that a full build would have, without writing a release."""
 
     def keep(table: Table, rows: DataFrame) -> DataFrame:
-        # Marts stay lazy, so that only their tested columns are ever computed.
-        return checkpoint(rows) if table is HISTORY else rows
+        # The daily fact is as large as staging and only a projection of it.
+        return rows if table is DAILY_PRICES else checkpoint(rows)
 
     return _build_and_test(raw, history, None, keep)
 
 
 def _attempt(
-    warehouse: Warehouse, raw: DataFrame, raw_days: dict[str, str], base: Release | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    history: DataFrame | None,
+    raw_days: dict[str, str],
+    base: Release | None = None,
 ) -> Build:
+    history = warehouse.published(HISTORY) if history is None else checkpoint(history)
     release = warehouse.releases.begin()
 
     def keep(table: Table, rows: DataFrame) -> DataFrame:
         return release.write(table, rows, onto=base if table in _DAY_BY_DAY else None)
 
     known_models = base.read(MODEL_DIMENSION) if base else None
-    build = Build(release, _build_and_test(raw, warehouse.published(HISTORY), known_models, keep))
+    build = Build(release, _build_and_test(raw, history, known_models, keep))
     release.write(QUALITY_REPORT, QUALITY_REPORT.from_rows(warehouse.spark, build.outcomes))
     for outcome in build.outcomes:
         if outcome.failures:

@@ -12,6 +12,7 @@ from pricetrail.jobs.build import build_new_days
 from pricetrail.jobs.extract import extract_day
 from pricetrail.jobs.load import load_days
 from pricetrail.plans.monitoring import freshness_at
+from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,9 +35,17 @@ def run_day(warehouse: Warehouse, responses: DataFrame, day: date, clock: dateti
 
 def build_if_fresh(warehouse: Warehouse, clock: datetime) -> str:
     """Build and publish, unless the newest load is too old to be shown as current."""
-    freshness = freshness_at(warehouse.raw.read(), F.lit(clock)).first()
-    if freshness.status != "pass":
-        logger.warning("The newest load is from %s", freshness.max_loaded_at)
-    if freshness.status == "error":
+    if check_freshness(warehouse.raw, clock) == "error":
         return "stale"
     return "published" if build_new_days(warehouse).is_published else "tests_failed"
+
+
+def check_freshness(raw: DayTable, clock: datetime) -> str:
+    """Grade the newest load of any day as `pass`, `warn` or `error`."""
+    # The newest day nearly always settles it, which saves reading the others.
+    if freshness_at(raw.read(raw.days()[-1:]), F.lit(clock)).first().status == "pass":
+        return "pass"
+    grade = freshness_at(raw.read(), F.lit(clock)).first()
+    if grade.status != "pass":
+        logger.warning("The raw table was last loaded at: %s", grade.max_loaded_at or "never")
+    return grade.status

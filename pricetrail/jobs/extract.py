@@ -44,4 +44,11 @@ def archive_responses(
         archive.spark,
         lambda: archive.replace_days(documents.distinct()),
         lambda: archive.log.replace_days(log.fillna({"is_archived": False})),
+        lambda: _report_failures(graded),
     )
+
+
+def _report_failures(graded: DataFrame) -> None:
+    failed = graded.where("verdict != 'ok'").groupBy("snapshot_date", "verdict").count()
+    for day, verdict, count in sorted(failed.collect()):
+        logger.warning("%s: %d responses were not archived: %s", day, count, verdict)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ Answer = tuple[int | None, str | None]
 # The seconds to wait before each try, so there are at most four.
 WAITS = (0, 2, 4, 8)
 
-_TRIES = "array<struct<fetched_at: timestamp, http_status: int, body: string>>"
+_ANSWERS = (
+    "shard_id bigint, source string, "
+    "attempt int, fetched_at timestamp, http_status int, body string"
+)
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ def fetch_day(
     shards: DataFrame,
     day: date,
     send: Callable[[str], Answer] = HttpGet(),
-    waits: tuple[float, ...] = WAITS,
+    waits: Sequence[float] = WAITS,
     connections: int = 8,
 ) -> None:
     """Ask the `source` address of each `shard_id`, and add a row to `responses` for every try.
@@ -62,19 +66,22 @@ def fetch_day(
     `connections` requests are open at a time.
     """
 
-    def tries(address: str) -> Iterator[tuple]:
-        for wait in waits:
-            time.sleep(wait)
-            status, body = send(address)
-            yield datetime.now(timezone.utc), status, body
-            if status is not None and status not in TRANSIENT_STATUSES:
-                return
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard in batch.itertuples(index=False):
+                yield pd.DataFrame((*shard, *tried) for tried in _tries(shard.source, send, waits))
 
-    ask = F.udf(lambda address: list(tries(address)), _TRIES).asNondeterministic()
+    spread = shards.select("shard_id", "source").repartition(connections)
     # The answers are stored at once, so that a later failure never sends the requests again.
-    answered = checkpoint(shards.repartition(connections).withColumn("tries", ask("source")))
-    responses.append(
-        answered.select("shard_id", "source", F.posexplode("tries").alias("number", "answer"))
-        .select("*", "answer.*", F.lit(day).alias("snapshot_date"))
-        .withColumn("response_id", F.xxhash64("snapshot_date", "shard_id", "fetched_at", "number"))
-    )
+    answers = checkpoint(spread.mapInPandas(ask, _ANSWERS)).withColumn("snapshot_date", F.lit(day))
+    response_id = F.xxhash64("snapshot_date", "shard_id", "fetched_at", "attempt")
+    responses.append(answers.withColumn("response_id", response_id))
+
+
+def _tries(address: str, send: Callable[[str], Answer], waits: Sequence[float]) -> Iterator[tuple]:
+    for attempt, wait in enumerate(waits):
+        time.sleep(wait)
+        status, body = send(address)
+        yield attempt, datetime.now(timezone.utc), status, body
+        if status is not None and status not in TRANSIENT_STATUSES:
+            return

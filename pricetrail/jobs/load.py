@@ -15,6 +15,7 @@ from pricetrail.session import cached, checkpoint
 from pricetrail.sources.archive import Archive
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.table import Table
+from pricetrail.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +69,9 @@ def load_days(
             raw.replace_days(rows.withColumn("loaded_at", stamp))
 
     for load in loads:
-        if not load.is_loaded:
+        if load.is_loaded:
+            logger.info("%s was loaded with %d rows", load.snapshot_date, load.records)
+        else:
             logger.error("%s was not loaded: %s", load.snapshot_date, load.status)
     return loads
 
@@ -113,15 +116,16 @@ def backfill(
     return report.join(changes, "snapshot_date", "left").fillna(0)
 
 
-def apply_batches(raw: DayTable, pending: DataFrame) -> DataFrame:
+def apply_batches(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     """Let the last accepted batch of each day replace that day of the raw table.
 
-    Returns every batch with its `status`, which gives the reason for a rejection, and its
-    `rows_written`.
+    Stores and returns a report of every batch, with a `status` that gives the reason for a
+    rejection, and the `rows_written` to its day.
     """
-    raw.create()
     graded = checkpoint(grade_batches(pending))
     winners = winning_batches(graded)
-    raw.replace_days(winning_rows(pending, winners))
+    warehouse.raw.create()
+    warehouse.raw.replace_days(winning_rows(pending, winners))
     written = winners.select("batch_id", F.col("row_count").alias("rows_written"))
-    return graded.join(written, "batch_id", "left").fillna({"rows_written": 0})
+    report = graded.join(written, "batch_id", "left").fillna({"rows_written": 0})
+    return warehouse.batch_reports.replace(report)

@@ -6,6 +6,7 @@ So the result is repeatable and never fits worse than that plain split.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,13 +88,13 @@ def _mean() -> Column:
 
 
 def _distances(centres: list[Centre]) -> Column:
-    squared = [
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre))
-        for centre in centres
-    ]
-    return F.expr(f"array({', '.join(squared)})")
+    # With the centres as a value and not as code, Spark compiles one class for all the steps.
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.transform(
+        listed, lambda centre: sum((centre[i] - F.col(axis)) ** 2 for i, axis in enumerate(_AXES))
+    )
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbered = F.transform(_distances(centres), lambda far, at: F.struct(far, at.alias("index")))
+    return F.array_min(numbered)["index"]

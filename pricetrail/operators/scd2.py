@@ -100,6 +100,12 @@ class Type2History:
         closed = history.where("valid_to IS NOT NULL")
         return closed.unionByName(pairs.select(spliced).select("version.*"))
 
+    @staticmethod
+    def rewind(history: DataFrame, at: Column) -> DataFrame:
+        """The history as it stood just before an instant."""
+        valid_to = F.when(F.col("valid_to") < at, F.col("valid_to"))
+        return history.where(F.col("valid_from") < at).withColumn("valid_to", valid_to)
+
     def compact(self, history: DataFrame, hot: Sequence | None = None) -> DataFrame:
         """Merge each version that changes nothing into the one that it follows without a gap.
 

@@ -18,6 +18,7 @@ from pricetrail.operators.quantiles import MEDIAN, exact_quantiles
 from pricetrail.operators.windows import top_rows
 from pricetrail.plans.marts import unpack_cheapest, with_blended_price
 from pricetrail.schemas import BLENDED_PRICE, INPUT_PRICE, OUTPUT_PRICE
+from pricetrail.session import checkpoint
 
 
 def market_kpis(listed: DataFrame) -> DataFrame:
@@ -36,10 +37,11 @@ def filtered_kpis(listed: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _kpis(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Both readers of the cells need every column, which lets Spark share one shuffle between them.
     is_free = (F.col("pricing_class") == "free").alias("is_free")
     price = paid(INPUT_PRICE).alias("price")
-    cells = models.groupBy(*keys, "provider", is_free, price).agg(F.count("*").alias("models"))
+    cells = checkpoint(
+        models.groupBy(*keys, "provider", is_free, price).agg(F.count("*").alias("models"))
+    )
     free_models = F.sum(F.when(F.col("is_free"), F.col("models")))
     medians = exact_quantiles(cells, keys, F.col("price"), {"median": MEDIAN}, weight="models")
     return (

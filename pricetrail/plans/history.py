@@ -32,6 +32,18 @@ def price_history(raw: DataFrame) -> DataFrame:
     return PRICE_HISTORY.compact(_record_versions(raw, LATEST.names), hot=())
 
 
+def replay_days(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """The history as if every day of `raw` had been merged in turn, worked out in a single pass.
+
+    Whatever it has recorded since the first of those days is replaced, and older versions stay.
+    """
+    first_day = raw.agg(F.min("snapshot_date")).first()[0]
+    if first_day is None:
+        return history
+    start = day_start(F.lit(first_day))
+    return PRICE_HISTORY.splice(PRICE_HISTORY.rewind(history, start), price_history(raw), start)
+
+
 def snapshot_changes(raw: DataFrame) -> DataFrame:
     """The models added, removed or changed in any staged value since the previous loaded day."""
     versions = _record_versions(raw, ["model_id", *_DETAIL_HISTORY.tracked])

@@ -67,11 +67,12 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
             "model_id", "provider", "model_name", "tokenizer", BLENDED_PRICE
         )
     )
-    readings = _signatures(offers)
+    readings = checkpoint(_signatures(offers))
     shared = (
         readings.groupBy("signature")
         .agg(
             _has_several_providers().alias("is_shared"),
+            F.mode("spelling", deterministic=True).alias("underlying_model"),
             F.mode("tokenizer", deterministic=True).alias("usual_tokenizer"),
         )
         .where("is_shared")
@@ -81,12 +82,12 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
     chosen = (
         readings.join(shared, "signature")
         .groupBy("model_id")
-        .agg(F.min(F.struct("matched_on", "signature", tokenizer)).alias("match"))
+        .agg(F.min(F.struct("matched_on", "underlying_model", tokenizer)).alias("match"))
     )
     matched = checkpoint(
         offers.drop("tokenizer")
         .join(chosen, "model_id")
-        .withColumn("model", F.struct("match.signature", "match.tokenizer"))
+        .withColumn("model", F.struct("match.underlying_model", "match.tokenizer"))
     )
     markets = matched.groupBy("model").agg(
         F.count_distinct("provider").alias("provider_count"),
@@ -94,7 +95,7 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
     )
     premium = percent_change(F.col("cheapest_paid_blended_price"), paid(BLENDED_PRICE))
     return matched.join(unpack_cheapest(markets).where("provider_count > 1"), "model").select(
-        "model.signature",
+        "model.underlying_model",
         "model.tokenizer",
         "model_id",
         "provider",
@@ -109,7 +110,7 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
 
 
 def _signatures(offers: DataFrame) -> DataFrame:
-    """The telling words of each offer's id and of its name, sorted and joined.
+    """The telling words of each offer's id and name, as its `spelling` and sorted as `signature`.
 
     A word that only one provider uses is a build tag or branding, and is dropped, unless it comes
     first, where it names the family, or gives a version or size. One word alone identifies nothing.
@@ -132,9 +133,13 @@ def _signatures(offers: DataFrame) -> DataFrame:
         used.join(vocabulary, "word")
         .where(is_kept)
         .groupBy(*reading)
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
         .where(F.size("words") > 1)
-        .select(*reading, F.array_join("words", " ").alias("signature"))
+        .select(
+            *reading,
+            F.array_join("words", " ").alias("spelling"),
+            F.array_join(F.sort_array("words"), " ").alias("signature"),
+        )
     )
 
 

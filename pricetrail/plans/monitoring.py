@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_ending_by, day_start, utc_day
 from pricetrail.functions.json_values import json_type, member, parse_strictly
+from pricetrail.functions.keys import provider_of
 from pricetrail.functions.prices import per_million_tokens, sign_of
 from pricetrail.operators.calendar import along_calendar, days_between, fill_forward
 from pricetrail.operators.joins import keep_matching
 from pricetrail.operators.json_fields import JsonField, with_json_fields
-from pricetrail.operators.snapshots import newest_day
+from pricetrail.operators.snapshots import newest_day, with_adjacent_days
 from pricetrail.plans.responses import MIN_RECORDS
 from pricetrail.plans.staging import QUOTE_FIELDS, RECORD_FIELDS
 from pricetrail.session import checkpoint
@@ -97,6 +98,23 @@ def load_calendar(raw: DataFrame) -> DataFrame:
     )
 
 
+def brief_absences(raw: DataFrame) -> DataFrame:
+    """The days and providers that lost models which were back on the very next loaded day.
+
+    The history counts these as removals, but many at once point to a snapshot with records missing.
+    """
+    rows = with_adjacent_days(raw, "model_id", "snapshot_date", ["snapshot_date"])
+    by_day = Window.partitionBy("model_id").orderBy("snapshot_date")
+    is_brief = F.lead("previous_day").over(by_day) == F.col("removed_on")
+    return (
+        rows.withColumns({"provider": provider_of("model_id"), "is_brief": is_brief})
+        .where("removed_on IS NOT NULL")
+        .groupBy(F.col("removed_on").alias("snapshot_date"), "provider")
+        .agg(F.count("*").alias("removed_models"), F.count_if("is_brief").alias("back_next_day"))
+        .where("back_next_day > 0")
+    )
+
+
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Per day and typed field, how many values were never sent, were parsed, and were lost."""
     fields = RECORD_FIELDS | QUOTE_FIELDS

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetrail.functions.labels import CHANGE_TYPES
 from pricetrail.operators.checks import (
@@ -17,10 +18,12 @@ from pricetrail.operators.checks import (
     not_null,
     relationships,
     run_checks,
+    stacked,
     unique,
 )
 from pricetrail.schemas import (
     DAILY_PRICES,
+    HISTORY,
     INPUT_PRICE,
     LATEST,
     MODEL_DIMENSION,
@@ -77,6 +80,17 @@ DOWNSTREAM_CHECKS = (
     *_primary_key(PROVIDER_SUMMARY, "provider_day_id"),
 )
 
+# For each table's control totals: its label, the price to sum, and the day to take the newest of.
+_CONTROLLED = {
+    STAGED.name: (STAGED.name, INPUT_PRICE, "snapshot_date"),
+    LATEST.name: (LATEST.name, INPUT_PRICE, "snapshot_date"),
+    HISTORY.name: ("history", INPUT_PRICE, "snapshot_date"),
+    MODEL_DIMENSION.name: (MODEL_DIMENSION.name, INPUT_PRICE, "last_seen_date"),
+    DAILY_PRICES.name: (DAILY_PRICES.name, INPUT_PRICE, "snapshot_date"),
+    PRICE_CHANGES.name: (PRICE_CHANGES.name, "new_input_price", "changed_on"),
+    PROVIDER_SUMMARY.name: (PROVIDER_SUMMARY.name, "cheapest_paid_blended_price", "snapshot_date"),
+}
+
 
 def run_suite(staged: DataFrame, build_downstream: Callable[[], Tables]) -> list[Outcome]:
     """Test staging, then build and test the other tables.
@@ -88,3 +102,20 @@ def run_suite(staged: DataFrame, build_downstream: Callable[[], Tables]) -> list
     if count_status(outcomes, "error"):
         return outcomes + [Outcome.of(check, None) for check in DOWNSTREAM_CHECKS]
     return outcomes + run_checks(build_downstream(), DOWNSTREAM_CHECKS)
+
+
+def control_totals(tables: Tables) -> DataFrame:
+    """Rows, a price sum and the newest day per table and provider, for comparing two builds."""
+    measured = {
+        label: tables[name].selectExpr("provider", f"{price} AS price", f"{day} AS day")
+        for name, (label, price, day) in _CONTROLLED.items()
+    }
+    return (
+        stacked(measured, "table_name", ["provider", "price", "day"])
+        .groupBy("table_name", "provider")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("price").cast("decimal(38,6)").alias("price_sum"),
+            F.max("day").alias("newest_day"),
+        )
+    )

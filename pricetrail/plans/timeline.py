@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import SECONDS_PER_HOUR, day_ending_by, day_start, utc_day
 from pricetrail.functions.prices import mean_price, paid
 from pricetrail.operators.calendar import along_calendar, days_between
+from pricetrail.operators.joins import as_of_join
+from pricetrail.operators.windows import hot_keys
 from pricetrail.plans.history import in_force
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE
 
@@ -90,3 +94,36 @@ def monthly_average_prices(history: DataFrame) -> DataFrame:
             F.count("*").alias("version_count"),
         )
     )
+
+
+def launch_cohorts(history: DataFrame, ages: Sequence[int] = (30, 90, 180)) -> DataFrame:
+    """What had become of each month's paid launches after some `ages`, in days.
+
+    A model counts at an age only if the history reaches that far. `price_ratio` is the geometric
+    mean of input price over launch price, among the models that are still listed and paid.
+    """
+    last_recorded = history.agg(F.max(F.greatest("valid_from", "valid_to"))).scalar()
+    launches = history.groupBy("model_id").agg(
+        F.min("valid_from").alias("launched_at"),
+        F.min_by(INPUT_PRICE, "valid_from").alias("launch_price"),
+    )
+    aged = (
+        launches.where("launch_price > 0")
+        .withColumn("age_days", F.explode(F.lit(list(ages))))
+        .withColumn("moment", F.col("launched_at") + F.make_dt_interval("age_days"))
+        .where(F.col("moment") <= last_recorded)
+    )
+    hot = hot_keys(history, "model_id")
+    found = as_of_join(aged, history, "model_id", "moment", ["valid_to", INPUT_PRICE], hot)
+
+    is_listed = F.coalesce(F.col("version.valid_to") > F.col("moment"), F.lit(True))
+    quoted, launch_price = F.col("version")[INPUT_PRICE], F.col("launch_price")
+    price = F.when(is_listed & (quoted >= 0), quoted)
+    launch_month = F.trunc(utc_day("launched_at"), "month").alias("launch_month")
+    return found.groupBy(launch_month, "age_days").agg(
+        F.count("*").alias("launched"),
+        F.count_if(is_listed).alias("still_listed"),
+        F.count_if(price < launch_price).alias("cheaper"),
+        F.count_if(price > launch_price).alias("dearer"),
+        F.exp(F.avg(F.log(price) - F.log(launch_price))).alias("price_ratio"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.labels import context_tier
 from pricetrail.functions.prices import mean_price, paid
-from pricetrail.operators.calendar import fill_forward, join_calendar
+from pricetrail.operators.calendar import along_calendar, fill_forward, join_calendar
 from pricetrail.operators.json_fields import where_parsed
 from pricetrail.operators.quantiles import MEDIAN, exact_quantiles
 from pricetrail.operators.snapshots import newest_day, with_adjacent_days
@@ -101,6 +101,36 @@ def provider_price_index(daily: DataFrame) -> DataFrame:
     )
 
 
+def typical_price_bridge(daily: DataFrame) -> DataFrame:
+    """Each day's geometric mean paid price, and why it moved since the previous loaded day.
+
+    The three factors multiply to the whole move. They stand for models that stopped being paid or
+    listed, for new prices of those that stayed, and for newcomers. They are null if none stayed.
+    """
+    level = F.col("level")
+    levels = daily.select("model_id", "snapshot_date", F.log(paid(BLENDED_PRICE)).alias("level"))
+    stayed = level.isNotNull() & F.isnotnull("before.level")
+    previous_mean = F.lag("mean").over(along_calendar("snapshot_date"))
+    return (
+        with_adjacent_days(levels, "model_id", "snapshot_date", ["level"])
+        .groupBy("snapshot_date")
+        .agg(
+            F.count(level).alias("paid_models"),
+            F.avg(level).alias("mean"),
+            F.avg(F.when(stayed, F.col("before.level"))).alias("stayers_before"),
+            F.avg(F.when(stayed, level)).alias("stayers_after"),
+        )
+        .select(
+            "snapshot_date",
+            "paid_models",
+            F.exp("mean").alias("typical_price"),
+            F.exp(F.col("stayers_before") - previous_mean).alias("exit_factor"),
+            F.exp(F.col("stayers_after") - F.col("stayers_before")).alias("repricing_factor"),
+            F.exp(F.col("mean") - F.col("stayers_after")).alias("entry_factor"),
+        )
+    )
+
+
 def provider_price_percentiles(daily: DataFrame) -> DataFrame:
     """The exact 10th, 50th and 90th percentile of each provider's paid prices on each day."""
     wanted = {"p10_price": Fraction(1, 10), "median_price": MEDIAN, "p90_price": Fraction(9, 10)}

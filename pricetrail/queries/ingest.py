@@ -75,10 +75,10 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the raw table after each accepted load batch has replaced its day."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.new_warehouse().raw
-    raw.replace_days(inputs.raw)
-    apply_batches(raw, inputs.pending)
-    return raw.read()
+    warehouse = inputs.new_warehouse()
+    warehouse.raw.replace_days(inputs.raw)
+    apply_batches(warehouse, inputs.pending)
+    return warehouse.raw.read()
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.snapshots import newest_day
-from pricetrail.plans import moves
+from pricetrail.plans import competition, identity, moves
 from pricetrail.plans.history import price_history
 from pricetrail.plans.marts import price_changes
 from pricetrail.queries.inputs import Inputs
@@ -44,6 +44,13 @@ def price_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.price_reversals(Inputs(spark, data_dir).history)
 
 
+def price_follow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For models that several providers offer, how many days after a rival's cut each cut came."""
+    inputs = Inputs(spark, data_dir)
+    offers = identity.cross_provider_offers(inputs.listed("tokenizer"))
+    return competition.cut_reactions(offers, inputs.history)
+
+
 def weekly_market_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches, removals, returns, cuts and increases per provider and week."""
     return moves.weekly_digest(Inputs(spark, data_dir).history)

@@ -115,6 +115,11 @@ def load_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.load_calendar(Inputs(spark, data_dir).raw)
 
 
+def brief_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removals that were undone on the next loaded day, a sign of records lost from a snapshot."""
+    return monitoring.brief_absences(Inputs(spark, data_dir).raw)
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields that the source sends, with their types and when each came or went."""
     return monitoring.schema_drift(Inputs(spark, data_dir).raw)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.plans import sketches, trends
+from pricetrail.plans import competition, sketches, timeline, trends
 from pricetrail.queries.inputs import Inputs
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE
+from pricetrail.session import scratch_folder
+from pricetrail.sources.day_table import DayTable
 
 
 def daily_prices_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,21 @@ def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.provider_price_index(Inputs(spark, data_dir).daily())
 
 
+def typical_price_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the market's typical price moved each day: exits, repricing or newcomers."""
+    return trends.typical_price_bridge(Inputs(spark, data_dir).daily())
+
+
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's largest provider, and how concentrated the market is."""
+    return competition.concentration(Inputs(spark, data_dir).staged("provider"))
+
+
+def launch_cohort_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the prices of each month's launches had changed after 30, 90 and 180 days."""
+    return timeline.launch_cohorts(Inputs(spark, data_dir).history)
+
+
 def provider_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and spread of each provider's paid prices on each day."""
     return trends.provider_price_percentiles(Inputs(spark, data_dir).daily())
@@ -43,5 +60,6 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, then estimate the models and providers of each week and to date."""
     inputs = Inputs(spark, data_dir)
-    stored = inputs.new_table(sketches.DAILY_SKETCHES).replace(sketches.daily_sketches(inputs.raw))
-    return sketches.distinct_over_time(stored)
+    stored = DayTable(spark, scratch_folder(spark, "sketches"), sketches.DAILY_SKETCHES)
+    stored.replace_days(sketches.daily_sketches(inputs.raw))
+    return sketches.distinct_over_time(stored.read())

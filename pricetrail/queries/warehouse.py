@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,9 @@ from pricetrail.jobs.daily_fact import DailyFact
 from pricetrail.jobs.load import apply_batches
 from pricetrail.operators.checks import count_status, row_counts
 from pricetrail.plans import marts
+from pricetrail.plans.quality import control_totals
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.inputs import Inputs
-from pricetrail.schemas import INPUT_PRICE
 from pricetrail.session import cached, scratch_folder
 from pricetrail.sources.table import Table
 
@@ -88,12 +86,12 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily fact, apply the load batches to raw, and refresh only the changed days."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.new_warehouse().raw
+    warehouse = inputs.new_warehouse()
     fact = DailyFact(spark, scratch_folder(spark, "daily-fact"))
-    raw.replace_days(inputs.raw)
-    fact.refresh(raw)
-    apply_batches(raw, inputs.pending)
-    refreshed = fact.refresh(raw)
+    warehouse.raw.replace_days(inputs.raw)
+    fact.refresh(warehouse.raw)
+    apply_batches(warehouse, inputs.pending)
+    refreshed = fact.refresh(warehouse.raw)
     return fact.table.read().withColumn("refreshed", F.col("snapshot_date").isin(refreshed))
 
 
@@ -114,32 +112,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     if not build.is_published:
         failed = [outcome for outcome in build.outcomes if outcome.status == "error"]
         raise ValueError(f"Nothing was published, because tests failed: {failed}")
-
-    def controlled(name: str, rows: DataFrame, price=INPUT_PRICE, day="snapshot_date") -> DataFrame:
-        label = F.lit(name).alias("table_name")
-        return rows.select(label, "provider", F.col(price).alias("price"), F.col(day).alias("day"))
-
-    def mart(table: Table, **columns: str) -> DataFrame:
-        return controlled(table.name, warehouse.published(table), **columns)
-
-    tables = [
-        controlled(schemas.STAGED.name, spark.table(schemas.STAGED.name)),
-        controlled(schemas.LATEST.name, spark.table(schemas.LATEST.name)),
-        controlled("history", warehouse.published(schemas.HISTORY)),
-        mart(schemas.MODEL_DIMENSION, day="last_seen_date"),
-        mart(schemas.DAILY_PRICES),
-        mart(schemas.PRICE_CHANGES, price="new_input_price", day="changed_on"),
-        mart(schemas.PROVIDER_SUMMARY, price="cheapest_paid_blended_price"),
-    ]
-    return (
-        reduce(DataFrame.union, tables)
-        .groupBy("table_name", "provider")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("price").cast("decimal(38,6)").alias("price_sum"),
-            F.max("day").alias("newest_day"),
-        )
-    )
+    views = {view.name: spark.table(view.name) for view in (schemas.STAGED, schemas.LATEST)}
+    return control_totals(views | warehouse.published_tables())
 
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,19 @@ RAW = Table(
 
 PENDING = Table("pending_rows", {"batch_id": "bigint", **RAW.columns})
 
+BATCH_REPORT = Table(
+    "batch_report",
+    {
+        **PENDING.pick("batch_id", "snapshot_date"),
+        "row_count": "bigint",
+        "incomplete_rows": "bigint",
+        "day_count": "bigint",
+        "duplicate_ids": "bigint",
+        "status": "string",
+        "rows_written": "bigint",
+    },
+)
+
 LOOKUPS = Table(
     "price_lookups",
     {

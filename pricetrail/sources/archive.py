@@ -7,7 +7,7 @@ with its verdict, fetch time and source.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +57,7 @@ class Archive:
         lines = responses.select("snapshot_date", _on_one_line("body").alias("value"))
         self._lines.save(lines.write.partitionBy("snapshot_date").format("text"))
 
-    def records(self, days: Iterable[date], multi_line: bool = False) -> DataFrame:
+    def records(self, days: Collection[date], multi_line: bool = False) -> DataFrame:
         """One row per element of each document's `data`: its id, its JSON text and its file.
 
         A document that cannot be read, or lists nothing, gives one row without an id. Set
@@ -71,14 +71,14 @@ class Archive:
         )
         return records.select("*", F.json_tuple("raw_json", "id").alias("model_id"))
 
-    def manifest(self) -> DataFrame:
+    def manifest(self, days: Collection[date] | None = None) -> DataFrame:
         """One row per archived document, with the file in which it was actually found."""
         found = (
-            self._lines.scan(self.spark.read.format("text"))
+            self._lines.scan(self.spark.read.format("text"), days)
             .groupBy("snapshot_date", F.xxhash64("value").alias("digest"))
             .agg(F.min("file_path").alias("path"))
         )
-        archived = self.log.read().where("is_archived")
+        archived = self.log.read(days).where("is_archived")
         return archived.join(found, ["snapshot_date", "digest"]).select(
             "snapshot_date",
             "shard_id",
@@ -93,7 +93,7 @@ class Archive:
         """The responses that failed a guard, with the `verdict` that says which."""
         return self.log.read().where("verdict != 'ok'").drop("is_archived", "digest")
 
-    def coverage(self, days: Iterable[date] | None = None) -> DataFrame:
+    def coverage(self, days: Collection[date] | None = None) -> DataFrame:
         """Per logged day: the shards left without a document, and the records that are archived."""
         archived_records = F.max(F.when(F.col("is_archived"), F.col("record_count")))
         return (

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.schemas import HISTORY, MARTS, RAW, RESPONSES
+from pricetrail.schemas import BATCH_REPORT, HISTORY, MARTS, RAW, RESPONSES
 from pricetrail.session import configure
 from pricetrail.sources.archive import Archive
 from pricetrail.sources.day_table import DayTable
-from pricetrail.sources.releases import Release, Releases
+from pricetrail.sources.releases import Release, Releases, VersionedTable
 from pricetrail.sources.table import Table
 
 
@@ -23,6 +23,7 @@ class Warehouse:
         self.responses = DayTable(spark, f"{root}/responses", RESPONSES)
         self.archive = Archive(spark, f"{root}/archive")
         self.raw = DayTable(spark, f"{root}/raw", RAW)
+        self.batch_reports = VersionedTable(spark, f"{root}/batch_reports", BATCH_REPORT)
         self.releases = Releases(spark, f"{root}/releases")
         self._starting_history = starting_history
 

@@ -46,8 +46,8 @@ _INTEGERS = [32_000, 200_000, 31_999, 1_000_000, 0, -5, "8192", "+7", 1.5, "many
 _NAMES = ["One", "Two", " one ", "ÉCOLE", "école", "", "100%_[x]", "{curly}", None, 7, {"en": "x"}]
 _LISTS = [["text"], ["text", "image"], [], ["Text", "text", "text", None], ["smell"], "text", None]
 _FIELDS = {
-    "created": [1_700_000_000, 1_750_000_000, "1700000000", 1_700_000_000_000, -1, None],
-    "knowledge_cutoff": ["2024-06-30", "2025-3-9", "2025-03", "2025-02-30", "", None, 2025],
+    "created": [1_700_000_000, 1_750_000_000, "1700000000", 10**12, -62_135_596_800, None],
+    "knowledge_cutoff": ["2024-06-30", "2025-3-9", "2025-03", "2025-02-30", "1582-10-10", "", None],
     "context_length": _INTEGERS,
     "top_provider.max_completion_tokens": _INTEGERS,
     "top_provider.is_moderated": [True, False, "TRUE", "yes", 1, None],

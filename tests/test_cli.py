@@ -27,8 +27,8 @@ def test_two_days_from_fetch_to_price_changes(spark, tmp_path, command):
     assert command("extract", "--day=2026-10-01") == 0
     assert command("load", "--day=2026-10-01", "--clock=2026-10-01T14:00") == 0
     assert command("freshness", "--clock=2026-10-04T14:00") == 0
-    assert command("build", "--full") == 0
     assert command("run", "--day=2026-10-02") == 0
+    assert command("build", "--full", "--replay-from=2026-10-01") == 0
 
     question = "SELECT change_type, input_price_change_pct, count(*) FROM price_changes"
     assert command("sql", f"{question} GROUP BY ALL", "--output", tmp_path / "answer") == 0

@@ -131,7 +131,7 @@ def test_the_last_accepted_batch_of_a_day_wins(spark, warehouse):
     ]
     pending = [(number, *row) for number, rows in enumerate(batches) for row in rows]
     for _ in range(2):
-        report = apply_batches(warehouse.raw, PENDING.from_rows(spark, pending))
+        report = apply_batches(warehouse, PENDING.from_rows(spark, pending))
         assert rows_of(warehouse.raw.read()) == raw_rows({1: {"a": 1}, 2: {"a": 3, "c": 3}})
     assert rows_of(report, "batch_id", "status", "rows_written") == [
         (0, "accepted", 0),

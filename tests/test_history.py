@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.jobs import history as jobs
 from pricetrail.operators.scd2 import RepairScope
-from pricetrail.plans.history import PRICE_HISTORY, price_history, snapshot_changes
+from pricetrail.plans.history import PRICE_HISTORY, price_history, replay_days, snapshot_changes
 from pricetrail.plans.history_audit import integrity_issues, reconcile, without_issues
 from pricetrail.plans.lookups import price_as_of
 from pricetrail.plans.staging import stage
@@ -85,6 +85,13 @@ def test_a_repair_equals_a_replay_of_the_corrected_days(spark, stored, replaced,
     assert_same_rows(rows_of(stored.read()), replayed(days))
 
 
+def test_replaying_takes_in_late_days_and_keeps_versions_whose_raw_days_are_gone(spark):
+    days = random_days(6, [1, 2, 4, 5, 7])
+    history = HISTORY.from_rows(spark, replayed({n: days[n] for n in (1, 2, 5, 7)}))
+    recent = raw_table(spark, {n: days[n] for n in (4, 5, 7)})
+    assert_same_rows(rows_of(replay_days(history, recent)), replayed(days))
+
+
 def test_a_repair_needs_only_the_neighbours_of_a_changed_day():
     scope = RepairScope.around([day(10)], [day(number) for number in range(2, 30, 2)])
     assert scope.needed == {day(8), day(10), day(12)}

@@ -1,10 +1,16 @@
 """Recognizing one model under several ids."""
 
+from random import Random
+
+import pytest
+
+from pricetrail.operators.windows import HOT_KEY_SETTING
+from pricetrail.plans.competition import cut_reactions
 from pricetrail.plans.identity import cross_provider_offers, identity_groups
 from pricetrail.plans.staging import stage
 from pricetrail.queries.dashboard import cross_provider_matching
 from pricetrail.schemas import HISTORY, RAW
-from tests.builders import at, raw_row, record, version
+from tests.builders import at, frame, raw_row, record, version
 from tests.compare import rows_of
 
 
@@ -64,10 +70,8 @@ def test_planted_models_are_recovered_exactly_even_if_one_has_a_third_of_the_off
     for number in range(300):
         model = models[0 if number % 3 == 0 else number % len(models)]
         truth[f"maker{number % 40}/{model}-tag{number}"] = model
-    found = rows_of(matches(spark, *map(offer, truth)), "model_id", "signature")
-    assert [model_id for model_id, _ in found] == sorted(truth)
-    pairs = {(truth[model_id], signature) for model_id, signature in found}
-    assert len(pairs) == len(set(truth.values())) == len({signature for _, signature in pairs})
+    found = rows_of(matches(spark, *map(offer, truth)), "model_id", "underlying_model")
+    assert {model_id: model.replace(" ", "-") for model_id, model in found} == truth
 
 
 def test_an_offer_is_listed_once_and_only_beside_other_providers(spark, awkward):
@@ -76,3 +80,30 @@ def test_an_offer_is_listed_once_and_only_beside_other_providers(spark, awkward)
     for row in found:
         rivals = {other.provider for other in found if other[:2] == row[:2]}
         assert row.provider_count == len(rivals) > 1
+
+
+@pytest.mark.parametrize("hot_key_rows", [10, 10**6])
+def test_each_cut_is_paired_with_the_latest_earlier_cut_of_a_rival(spark, setting, hot_key_rows):
+    setting(HOT_KEY_SETTING, hot_key_rows)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sold_as = {"a/1": "heron", "a/2": "heron", "b/1": "heron", "c/1": "heron"}
+    sold_as |= {"a/3": "egret", "b/3": "egret"}
+    random, history, cuts = Random(1), [], []
+    for model_id in [*sold_as, "d/unmatched"]:
+        starts = sorted(random.sample(range(40), 12))
+        prices = [random.choice([1, 2, 3, None]) for _ in starts]
+        history += [version(model_id, price, at(start)) for start, price in zip(starts, prices)]
+        changes = zip(starts[1:], prices, prices[1:])
+        cuts += [(start, model_id) for start, old, new in changes if old and new and new < old]
+
+    expected = []
+    for start, model_id in cuts:
+        model = sold_as.get(model_id)
+        rivals = [cut for cut in cuts if sold_as.get(cut[1]) == model and cut[1][0] != model_id[0]]
+        if earlier := [cut for cut in rivals if cut < (start, model_id)]:
+            then, rival = max(earlier)
+            expected.append((model, model_id, at(start), rival, at(then), start - then))
+
+    schema = "model_id string; underlying_model string; tokenizer string"
+    offers = frame(spark, schema, [(*pair, None) for pair in sold_as.items()])
+    assert rows_of(cut_reactions(offers, HISTORY.from_rows(spark, history))) == sorted(expected)
