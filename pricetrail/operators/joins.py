@@ -23,12 +23,14 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return size <= int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values are among `keys`, for wide rows that are best not shuffled.
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a frame of keys, and mark it for broadcast if it fits. Else the join will shuffle."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
-    The keys are broadcast only if they prove to be small, so they are read twice.
-    """
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values are among `keys`, for wide rows that are best not shuffled."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def star_join(

@@ -118,26 +118,21 @@ def sliced_window(
 
     `slice_number` must never fall along `order`. `rows` is read twice.
     """
-    sliced = rows.withColumn(_SLICE, slice_number)
-    cell = [*keys, _SLICE]
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    within = Window.partitionBy(*cell).orderBy(*order)
+    # As one struct, the cell lets null keys match and lets the window reuse the join's shuffle.
+    sliced = rows.withColumn("_cell", F.struct(*keys, slice_number.alias(_SLICE)))
+    cell = F.col("_cell")
+    across = Window.partitionBy(*[cell[key] for key in keys]).orderBy(cell[_SLICE])
+    within = Window.partitionBy(cell).orderBy(*order)
 
-    summaries = sliced.groupBy(*cell).agg(
+    summaries = sliced.groupBy(cell).agg(
         *[part.summarize(part.value, order).alias(name) for name, part in functions.items()]
     )
-    outside = summaries.select(
-        *[F.col(name).alias(f"_outside_{name}") for name in cell],
-        *[
-            part.over(F.col(name), across).alias(f"_outside_{name}")
-            for name, part in functions.items()
-        ],
-    )
-    same_cell = [F.col(name).eqNullSafe(F.col(f"_outside_{name}")) for name in cell]
-    return sliced.join(outside, same_cell).select(
+    from_others = [part.over(F.col(name), across).alias(name) for name, part in functions.items()]
+    outside = summaries.select(cell, F.struct(*from_others).alias("_outside"))
+    return sliced.join(outside, "_cell").select(
         *[name for name in rows.columns if name != _SLICE],
         *[
-            part.combine(part.over(part.value, within), F.col(f"_outside_{name}")).alias(name)
+            part.combine(part.over(part.value, within), F.col("_outside")[name]).alias(name)
             for name, part in functions.items()
         ],
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.keys import folded
 from pricetrail.functions.labels import CONTEXT_TIERS, PRICING_CLASSES, context_tier, pricing_class
 from pricetrail.functions.prices import mean_price, paid, paid_offer
+from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.operators.quantiles import MEDIAN, exact_quantiles
 from pricetrail.operators.windows import top_rows
 from pricetrail.plans.marts import unpack_cheapest, with_blended_price
@@ -103,6 +104,7 @@ def catalog_search(listed: DataFrame, filters: DataFrame) -> DataFrame:
         .withColumn("wanted_class", allowed("pricing_classes", F.lit(list(PRICING_CLASSES))))
         .withColumn("wanted_tier", allowed("context_tiers", F.lit(list(CONTEXT_TIERS))))
         .withColumn("text", folded("search_text"))
+        .select("filter_id", "wanted_provider", "wanted_class", "wanted_tier", "text")
     )
     models = listed.withColumns(
         {
@@ -117,7 +119,7 @@ def catalog_search(listed: DataFrame, filters: DataFrame) -> DataFrame:
         " AND context_tier = wanted_tier"
         " AND (text IS NULL OR contains(lower_id, text) OR contains(lower_name, text))"
     )
-    return models.join(cells, matches).select(
+    return models.join(broadcast_if_small(cells), matches).select(
         "filter_id",
         "model_id",
         "provider",

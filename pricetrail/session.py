@@ -39,6 +39,9 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a configured session. Master and resources come from `spark-submit`."""
@@ -50,7 +53,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in DEFAULT_SETTINGS.items():
+    # Spark estimates a table's size from its files, in which repetitive JSON is some 25 times
+    # smaller than in memory. So its limit for broadcasts is applied to measured sizes only.
+    measured_broadcasts = {
+        _MEASURED_BROADCAST_LIMIT: spark.conf.get(_ESTIMATED_BROADCAST_LIMIT),
+        _ESTIMATED_BROADCAST_LIMIT: "-1",
+    }
+    for key, value in (DEFAULT_SETTINGS | measured_broadcasts).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

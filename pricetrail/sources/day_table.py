@@ -17,6 +17,8 @@ class DayTable:
     """A table stored under `path/<day column>=YYYY-MM-DD/`. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, table: Table):
+        if table.day_column is None:
+            raise ValueError(f"{table.name} has no day column, so its days cannot be replaced.")
         self.spark = spark
         self.table = table
         self.folder = Folder(spark, path)

@@ -48,7 +48,7 @@ class Table:
         return reader.parquet(*paths).selectExpr(self.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Cast to the table's columns. A null in a required column fails the job that meets it."""
+        """Cast to the table's columns. A null in the day or a required column fails the job."""
         return rows.selectExpr([f"{self._conformed(name)} AS {name}" for name in self.columns])
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -68,6 +68,6 @@ class Table:
 
     def _conformed(self, name: str) -> str:
         value = f"CAST({name} AS {self.columns[name]})"
-        if name not in self.required:
+        if name not in (*self.required, self.day_column):
             return value
         return f"coalesce({value}, raise_error('{self.name}.{name} is required but is null'))"

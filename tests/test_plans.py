@@ -16,8 +16,7 @@ from tests.builders import raw_table
 
 @pytest.fixture
 def plan_of(capsys, setting):
-    """A frame's plan when no table is small enough for Spark to broadcast it unasked."""
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    """A frame's physical plan as text."""
     setting("spark.sql.debug.maxToStringFields", 1_000)
 
     def explain(rows):
@@ -56,6 +55,10 @@ def test_the_latest_view_prunes_the_older_days(spark, tmp_path, plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date#\d+ = Subquery", plan)
 
 
+def test_the_daily_fact_is_not_broadcast_just_because_its_files_are_small(spark, sample, plan_of):
+    assert "SortMergeJoin [model_id" in plan_of(QUERIES["price_on_day"](spark, sample))
+
+
 def test_point_in_time_lookups_never_pair_lookups_with_versions(spark, sample, plan_of):
     assert "Join" not in plan_of(QUERIES["price_as_of"](spark, sample))
 
