@@ -136,14 +136,16 @@ class Type2History:
 
     def repair(self, history: DataFrame, nearby: DataFrame, scope: RepairScope) -> DataFrame:
         """The history that all days would now give. `nearby` is that of the scope's needed days."""
+        is_settled = (utc_day("valid_to") < min(scope.redrawn)).eqNullSafe(True)
         redrawn = utc_day("valid_from").isin(sorted(scope.redrawn))
-        kept = self._boundaries(history).where(~redrawn)
+        kept = self._boundaries(history.where(~is_settled)).where(~redrawn)
         boundaries = kept.unionByName(self._boundaries(nearby).where(redrawn))
         in_order = Window.partitionBy(self.key).orderBy("valid_from", "_opens")
         return (
             boundaries.withColumn("valid_to", F.lead("valid_from").over(in_order))
             .where("_opens")
             .select(history.columns)
+            .unionByName(history.where(is_settled))
         )
 
     def change_feed(self, history: DataFrame) -> DataFrame:

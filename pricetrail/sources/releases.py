@@ -34,7 +34,7 @@ class Release:
     continues: dict[str, list[int]] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
-        return self._read_parts(table, self._parts(table))
+        return self._read_parts(table, self.parts(table))
 
     def write(self, table: Table, rows: DataFrame, onto: Release | None = None) -> DataFrame:
         """Store `rows` as the whole table, or as an addition `onto` that of an earlier release.
@@ -43,7 +43,7 @@ class Release:
         """
         table.writer(rows).parquet(self._path(table, self.number), mode="errorifexists")
         if onto:
-            self.continues[table.name] = onto._parts(table)
+            self.continues[table.name] = onto.parts(table)
         return self._read_parts(table, [self.number])
 
     def publish(self, **notes: Any) -> None:
@@ -52,7 +52,8 @@ class Release:
         marker = json.dumps({"notes": notes, "continues": self.continues})
         self.root.write_text(f"release={self.number}/{_MARKER}", marker)
 
-    def _parts(self, table: Table) -> list[int]:
+    def parts(self, table: Table) -> list[int]:
+        """The numbers of the releases that hold a table's rows."""
         return [*self.continues.get(table.name, []), self.number]
 
     def _path(self, table: Table, number: int) -> str:

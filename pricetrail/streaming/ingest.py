@@ -11,7 +11,8 @@ from pricetrail.schemas import HISTORY, RAW, RESPONSES
 from pricetrail.sources.archive import Archive
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.releases import VersionedTable
-from pricetrail.streaming.job import BatchLog, StreamJob
+from pricetrail.streaming.job import StreamJob
+from pricetrail.streaming.state import BatchLog
 
 
 class IncrementalIngest(StreamJob):

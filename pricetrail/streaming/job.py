@@ -1,22 +1,13 @@
-"""What the streaming jobs share: the file source, the checkpoint and a replay-safe log.
-
-No row may be dropped for being late, so no watermark could ever clear a state store. The jobs keep
-their state in stored tables instead, and each makes a replayed batch harmless.
-"""
+"""What the streaming jobs share: the file source, the trigger and the checkpoint."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.session import configure
-from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.folder import Folder
 from pricetrail.sources.table import Table
 
@@ -63,22 +54,3 @@ class StreamJob(ABC):
         """Process the files that have arrived so far and return the result."""
         self.start(landing, files_per_batch).awaitTermination()
         return self.result()
-
-
-class BatchLog:
-    """What each batch contributed, stored by day and batch so that a replay replaces its own."""
-
-    def __init__(self, spark: SparkSession, path: str, table: Table):
-        self._days = DayTable(
-            spark, path, replace(table, columns={**table.columns, "batch_id": "bigint"})
-        )
-
-    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store a batch's rows and return the days that they touch."""
-        table = self._days.table
-        writer = table.writer(rows.withColumn("batch_id", F.lit(batch_id)))
-        self._days.save(writer.partitionBy(table.day_column, "batch_id").format("parquet"))
-        return self._days.days_with(f"batch_id={batch_id}")
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        return self._days.read(days).drop("batch_id")

@@ -11,7 +11,8 @@ from pricetrail.plans.lookups import price_as_of, token_cost
 from pricetrail.schemas import LOOKUPS
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.table import Table
-from pricetrail.streaming.job import BatchLog, StreamJob
+from pricetrail.streaming.job import StreamJob
+from pricetrail.streaming.state import BatchLog
 
 PRICED_LOOKUPS = Table(
     "priced_lookups",

@@ -19,9 +19,9 @@ from pricetrail.plans.staging import stage
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE, PRICE, PROVIDER_SUMMARY, RAW, STAGED
 from pricetrail.session import cached
 from pricetrail.sources.day_table import DayTable
-from pricetrail.sources.releases import VersionedTable
 from pricetrail.sources.table import Table
-from pricetrail.streaming.job import BatchLog, StreamJob
+from pricetrail.streaming.job import StreamJob
+from pricetrail.streaming.state import BatchLog, KeyedTable
 
 LAST_PRICES = Table(
     "last_prices", STAGED.pick("model_id", "snapshot_date", "provider", INPUT_PRICE, OUTPUT_PRICE)
@@ -76,11 +76,6 @@ PROVIDER_TOTALS = Table(
 )
 
 
-def _includes(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a batch is already part of a table. Its id is published together with its rows."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
 class PriceAlerts(StreamJob):
     """Raises an alert when a price differs by over half from the same model's previous row.
 
@@ -91,15 +86,16 @@ class PriceAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._last_prices = VersionedTable(spark, f"{path}/last_prices", LAST_PRICES)
+        self._last_prices = KeyedTable(spark, f"{path}/last_prices", LAST_PRICES, "model_id")
         self._alerts = BatchLog(spark, f"{path}/alerts", PRICE_ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if _includes(self._last_prices, batch_id):
+        if self._last_prices.includes(batch_id):
             return
         arrived = stage(batch, LAST_PRICES.names).withColumn("is_new", F.lit(True))
         by_day = Window.partitionBy("model_id").orderBy("snapshot_date")
-        rows = arrived.unionByName(self._last_prices.read(), allowMissingColumns=True).select(
+        known = self._last_prices.read(matching=batch)
+        rows = arrived.unionByName(known, allowMissingColumns=True).select(
             "*",
             F.lag(F.struct("snapshot_date", *SIDES.values())).over(by_day).alias("before"),
             F.lead("snapshot_date").over(by_day).isNull().alias("is_last"),
@@ -110,7 +106,7 @@ class PriceAlerts(StreamJob):
         with cached(rows.where("is_last OR size(alerts) > 0")) as notable:
             alerts = notable.select("*", F.inline("alerts"))
             self._alerts.append(alerts, batch_id)
-            self._last_prices.replace(notable.where("is_last"), batch_id=batch_id)
+            self._last_prices.upsert(notable.where("is_last"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -137,15 +133,15 @@ class ModelUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._models = VersionedTable(spark, f"{path}/models", MODEL_DETAILS)
+        self._models = KeyedTable(spark, f"{path}/models", MODEL_DETAILS, "model_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if _includes(self._models, batch_id):
+        if self._models.includes(batch_id):
             return
-        details = list(_DETAILS)
+        details, known = list(_DETAILS), self._models.read(matching=batch)
         staged = stage(batch, ["model_id", "snapshot_date", *details])
-        merged = latest_per_key(staged, "model_id", "snapshot_date", details, self._models.read())
-        self._models.replace(merged, batch_id=batch_id)
+        merged = latest_per_key(staged, "model_id", "snapshot_date", details, known)
+        self._models.upsert(merged, batch_id)
 
     def result(self) -> DataFrame:
         return self._models.read()

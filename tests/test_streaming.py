@@ -9,9 +9,11 @@ from pricetrail.queries.inputs import Inputs
 from pricetrail.schemas import LOOKUPS, RAW, RESPONSES
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.releases import Release
+from pricetrail.sources.table import Table
 from pricetrail.streaming.ingest import IncrementalIngest
 from pricetrail.streaming.lookups import LookupPricing
 from pricetrail.streaming.snapshots import ModelUpsert, PriceAlerts, ProviderSummary
+from pricetrail.streaming.state import KeyedTable
 from tests import awkward_tables
 from tests.builders import at, catalogue, day, response
 from tests.compare import assert_same_rows, duckdb_result, rows_of
@@ -99,3 +101,17 @@ def test_a_day_is_withdrawn_while_one_of_its_shards_has_only_failed(spark, tmp_p
     assert after(0, response(1, 1, 0, catalogue(0)), response(2, 2, 0, catalogue(0, 5))) == loaded
     assert after(1, response(3, 2, 1, None, status=500)) == ("incomplete", [(at(1), None)])
     assert after(2, response(4, 2, 1, catalogue(1))) == loaded
+
+
+def test_an_upsert_writes_only_its_own_rows_until_the_table_is_rewritten(spark, tmp_path):
+    table = Table("counts", {"key": "string", "value": "int"})
+    state, expected = KeyedTable(spark, str(tmp_path), table, "key", max_parts=2), {}
+    for batch_id, rows in enumerate([{"a": 1, "b": 1}, {"b": None}, {"a": 3, "c": 3}, {"d": 4}]):
+        assert not state.includes(batch_id)
+        state.upsert(table.from_rows(spark, rows.items()), batch_id)
+        expected |= rows
+        assert state.includes(batch_id) and rows_of(state.read()) == sorted(expected.items())
+
+    written = spark.read.parquet(str(tmp_path)).groupBy("release").count()
+    assert rows_of(written) == [(1, 2), (2, 1), (3, 3), (4, 1)]
+    assert rows_of(state.read(matching=table.from_rows(spark, [("a", 0), ("z", 0)]))) == [("a", 3)]
