@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_start, utc_day
+from pricetrail.operators.skew import hot_keys
 from pricetrail.operators.snapshots import with_adjacent_days
-from pricetrail.operators.windows import hot_keys, keyed_window, next_row, previous_row
+from pricetrail.operators.windows import keyed_window, next_row, previous_row
 
 
 @dataclass(frozen=True)

@@ -13,14 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricetrail.operators.skew import hot_keys, split_off
 from pricetrail.session import checkpoint
 
-HOT_KEY_SETTING = "spark.pricetrail.hotKeyRows"
-HOT_KEY_ROWS = 50_000
-
-# Any key past this many holds under a thousandth of the rows, which one task can take.
-_MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
 _BANDS_PER_DOUBLING = 16
 _SLICE = "_slice"
 
@@ -138,18 +133,6 @@ def sliced_window(
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more rows than `spark.pricetrail.hotKeyRows`, estimated from a sample.
-
-    The answer only chooses between two exact plans, so a wrong estimate changes no result.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(_MAX_HOT_KEYS)]
-
-
 def keyed_window(
     rows: DataFrame,
     key: str,
@@ -167,10 +150,9 @@ def keyed_window(
     plain = [part.over(part.value, window).alias(name) for name, part in functions.items()]
     if not hot:
         return rows.select("*", *plain)
-    named = [value for value in hot if value is not None]
-    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(named))
-    sliced = _range_sliced_window(rows.where(is_hot), [key], order, functions)
-    return rows.where(~is_hot).select("*", *plain).unionByName(sliced)
+    large, small = split_off(rows, key, hot)
+    sliced = _range_sliced_window(large, [key], order, functions)
+    return small.select("*", *plain).unionByName(sliced)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import utc_day
-from pricetrail.operators.windows import hot_keys, keyed_window, max_before, previous_row
+from pricetrail.operators.skew import hot_keys
+from pricetrail.operators.windows import keyed_window, max_before, previous_row
 from pricetrail.plans.history import with_change_type
 from pricetrail.session import checkpoint
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import utc_day
 from pricetrail.operators.calendar import join_calendar
+from pricetrail.operators.skew import hot_keys
 from pricetrail.operators.snapshots import newest_day
-from pricetrail.operators.windows import hot_keys, max_before, next_row, previous_row
+from pricetrail.operators.windows import max_before, next_row, previous_row
 from pricetrail.plans.history import PRICE_HISTORY, along_versions, in_force
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE, TRACKED
 

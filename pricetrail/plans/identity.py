@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.keys import folded, provider_of
 from pricetrail.functions.prices import paid, paid_offer, percent_change
 from pricetrail.operators.components import smallest_connected
+from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.operators.snapshots import newest_day
 from pricetrail.plans.marts import unpack_cheapest, with_blended_price
 from pricetrail.schemas import BLENDED_PRICE
@@ -128,9 +129,10 @@ def _signatures(offers: DataFrame) -> DataFrame:
     telling = F.array_except(words("text"), F.lit(list(SALES_WORDS)))
     used = texts.select(*reading, F.posexplode(telling).alias("place", "word"))
     vocabulary = used.groupBy("word").agg(_has_several_providers().alias("is_common"))
+    common = broadcast_if_small(checkpoint(vocabulary.where("is_common")))
     is_kept = F.col("is_common") | (F.col("place") == 0) | F.col("word").rlike(_VERSION_OR_SIZE)
     return (
-        used.join(vocabulary, "word")
+        used.join(common, "word", "left")
         .where(is_kept)
         .groupBy(*reading)
         .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))

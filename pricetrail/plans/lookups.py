@@ -10,8 +10,8 @@ from pricetrail.functions.prices import microdollars, to_dollars
 from pricetrail.operators.calendar import fill_forward, join_calendar
 from pricetrail.operators.joins import as_of_join
 from pricetrail.operators.json_fields import where_parsed
+from pricetrail.operators.skew import hot_keys
 from pricetrail.operators.snapshots import newest_day, newest_snapshot
-from pricetrail.operators.windows import hot_keys
 from pricetrail.plans.marts import price_comparison
 from pricetrail.schemas import BLENDED_PRICE, INPUT_PRICE, OUTPUT_PRICE
 

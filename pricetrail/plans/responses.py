@@ -12,6 +12,7 @@ from pricetrail.functions.json_values import (
     member,
     parse_strictly,
 )
+from pricetrail.operators.skew import thin_out_copies
 
 # A shorter list is taken for a broken answer, not for a smaller catalogue.
 MIN_RECORDS = 50
@@ -147,7 +148,8 @@ def _with_records(responses: DataFrame) -> DataFrame:
     despite_flaws = member(parse_strictly(body), "$.data", _RECORDS)
     records = F.when(is_flawless(decoded), decoded_value(decoded)["data"]).otherwise(despite_flaws)
     return (
-        responses.withColumn("decoded", decode(body, f"struct<data: {_RECORDS}>"))
+        thin_out_copies(responses, "response_id")
+        .withColumn("decoded", decode(body, f"struct<data: {_RECORDS}>"))
         .withColumn("records", records)
         .drop("body", "decoded")
     )

@@ -11,7 +11,7 @@ from pricetrail.functions.dates import SECONDS_PER_HOUR, day_ending_by, day_star
 from pricetrail.functions.prices import mean_price, paid
 from pricetrail.operators.calendar import along_calendar, days_between
 from pricetrail.operators.joins import as_of_join
-from pricetrail.operators.windows import hot_keys
+from pricetrail.operators.skew import hot_keys
 from pricetrail.plans.history import in_force
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE
 

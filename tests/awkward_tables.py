@@ -179,7 +179,7 @@ def _responses() -> list[tuple]:
         response(16, 26, 0, '{"data": {}}', status=200),
         response(17, 26, 0, [], status=429),
     ]
-    return rows + [rows[2]] * 8
+    return rows + [rows[2]] * 120
 
 
 def _filters(random: Random) -> list[tuple]:

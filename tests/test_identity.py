@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from pricetrail.operators.windows import HOT_KEY_SETTING
+from pricetrail.operators.skew import HOT_KEY_SETTING
 from pricetrail.plans.competition import cut_reactions
 from pricetrail.plans.identity import cross_provider_offers, identity_groups
 from pricetrail.plans.staging import stage

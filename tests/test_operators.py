@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.operators import windows
+from pricetrail.operators import skew, windows
 from pricetrail.operators.components import smallest_connected
 from pricetrail.operators.dominance import pareto_front, with_better_offers
 from pricetrail.operators.joins import BROADCAST_SETTING, as_of_join, fits_broadcast, star_join
@@ -56,13 +56,18 @@ def test_slicing_a_key_changes_no_window_function(spark, hot):
 
 
 def test_hot_keys_are_found_from_a_sample(spark, setting):
-    setting(windows.HOT_KEY_SETTING, 10_000)
+    setting(skew.HOT_KEY_SETTING, 10_000)
     rows = spark.range(150_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    assert set(windows.hot_keys(rows, "key")) == {-1, None}
+    assert set(skew.hot_keys(rows, "key")) == {-1, None}
+
+
+def test_only_rows_with_very_many_copies_are_thinned_out(spark):
+    rows = frame(spark, "key int; body string", [(1, "often")] * 500 + [(2, "twice")] * 2)
+    assert rows_of(skew.thin_out_copies(rows, "key")) == [(1, "often"), (2, "twice"), (2, "twice")]
 
 
 def test_a_hot_key_is_spread_over_many_tasks(spark, setting):
-    setting(windows.HOT_KEY_SETTING, 1_000)
+    setting(skew.HOT_KEY_SETTING, 1_000)
     rows = spark.range(8_000).withColumn("key", F.lit("hot"))
     result = windows.keyed_window(rows, "key", ["id"], {"before": windows.previous_row("id")})
     sizes = result.groupBy(F.spark_partition_id()).agg(F.count("before").alias("size"))

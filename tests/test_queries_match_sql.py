@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from pricetrail.operators.joins import BROADCAST_SETTING
-from pricetrail.operators.windows import HOT_KEY_SETTING
+from pricetrail.operators.skew import HOT_KEY_SETTING
 from pricetrail.queries.catalog import QUERIES
 from pricetrail.queries.duckdb_sql import has_statement
 from tests.compare import assert_same_rows, duckdb_result, rows_of
