@@ -24,12 +24,24 @@ from pricetrail.plans.history_audit import without_issues
 from pricetrail.plans.quality import QUALITY_REPORT
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.catalog import QUERIES
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.session import start_session
 from pricetrail.sources.warehouse import Warehouse
+from pricetrail.streaming.ingest import IncrementalIngest
+from pricetrail.streaming.lookups import LookupPricing
+from pricetrail.streaming.snapshots import ModelUpsert, PriceAlerts, ProviderSummary
 
 # A command says whether it succeeded.
 Command = Callable[[SparkSession, Namespace], bool]
 
+STREAM_JOBS = {
+    "history": IncrementalIngest,
+    "alerts": PriceAlerts,
+    "models": ModelUpsert,
+    "providers": ProviderSummary,
+    "lookups": LookupPricing,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -103,6 +115,16 @@ def run(spark: SparkSession, options: Namespace) -> bool:
     return status == "published"
 
 
+def stream(spark: SparkSession, options: Namespace) -> bool:
+    """Keep a table current from a folder in which files arrive, resuming where it last stopped."""
+    if options.job is LookupPricing:
+        job = LookupPricing(spark, options.path, open_inputs(spark, options.history).history)
+    else:
+        job = options.job(spark, options.path)
+    job.start(options.landing, options.files_per_batch, options.every).awaitTermination()
+    return _deliver(job.result(), options)
+
+
 def sql(spark: SparkSession, options: Namespace) -> bool:
     """Run Spark SQL over the raw table, the two views, and the published history and marts."""
     warehouse = _warehouse(spark, options)
@@ -115,7 +137,7 @@ def sql(spark: SparkSession, options: Namespace) -> bool:
 
 
 def query(spark: SparkSession, options: Namespace) -> bool:
-    """Run a ready-made query over a folder of input tables."""
+    """Run a ready-made query over a warehouse or a folder of input tables."""
     return _deliver(QUERIES[options.name](spark, options.data), options)
 
 
@@ -190,6 +212,20 @@ def _parser() -> ArgumentParser:
     add(sql, stored, shown).add_argument("statement")
     querying = add(query, shown)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="see `list`")
-    querying.add_argument("--data", required=True, help="folder of input tables")
+    querying.add_argument("--data", required=True, help="warehouse, or folder of input tables")
+    _add_stream_jobs(add(stream), shown)
     commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(command=None)
     return parser
+
+
+def _add_stream_jobs(parser: ArgumentParser, shown: ArgumentParser) -> None:
+    jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    for name, job in STREAM_JOBS.items():
+        added = jobs.add_parser(name, parents=[shown], help=_summary(job), description=job.__doc__)
+        added.set_defaults(job=job)
+        added.add_argument("--landing", required=True, help=f"Parquet files of {job.source.name}")
+        added.add_argument("--path", required=True, help="folder for its tables and checkpoint")
+        added.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
+        added.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        if job is LookupPricing:
+            added.add_argument("--history", required=True, help="warehouse or folder to price by")

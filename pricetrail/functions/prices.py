@@ -65,7 +65,7 @@ def percent_change(old: Column, new: Column) -> Column:
 def mean_price(total: Column, count: Column) -> Column:
     """The mean of non-negative prices from their sum and count; null if there are none.
 
-    It is worked out in whole millionths, because `avg` rounds twice on the way to six decimals.
+    It is computed in whole millionths, because `avg` is rounded twice on the way to six decimals.
     """
     millionths = (total.cast("decimal(30,6)") * 1_000_000).cast("decimal(30,0)")
     rounded = F.call_function("div", millionths * 2 + count, count * 2)

@@ -124,11 +124,11 @@ def incomplete_records(responses: DataFrame) -> DataFrame:
     records = _with_records(responses).select(
         *identity, F.posexplode_outer("records").alias("index", "record")
     )
-    judged = records.withColumns(
+    checked = records.withColumns(
         {"missing_id": _lacks_id(record), "missing_pricing": _lacks_pricing(record)}
     )
     return (
-        judged.where("index IS NOT NULL AND (missing_id OR missing_pricing)")
+        checked.where("index IS NOT NULL AND (missing_id OR missing_pricing)")
         .select(
             "response_id",
             (F.col("index") + 1).alias("position"),

@@ -5,67 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans import dashboard, identity, value
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models listed, free models, providers and the median paid input price."""
-    return dashboard.market_kpis(Inputs(spark, data_dir).listed())
+    return dashboard.market_kpis(open_inputs(spark, data_dir).listed())
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures under every saved filter."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return dashboard.filtered_kpis(inputs.listed(), inputs.filters)
 
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed models that match each saved filter."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return dashboard.catalog_search(inputs.listed(), inputs.filters)
 
 
 def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten providers with the most listed models."""
-    return dashboard.top_providers(Inputs(spark, data_dir).listed())
+    return dashboard.top_providers(open_inputs(spark, data_dir).listed())
 
 
 def pricing_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed models split into paid, free and variable pricing."""
-    return dashboard.pricing_mix(Inputs(spark, data_dir).listed())
+    return dashboard.pricing_mix(open_inputs(spark, data_dir).listed())
 
 
 def provider_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of the listed models."""
-    return dashboard.provider_share(Inputs(spark, data_dir).listed())
+    return dashboard.provider_share(open_inputs(spark, data_dir).listed())
 
 
 def context_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed models counted by the size of their context window."""
-    return dashboard.context_tiers(Inputs(spark, data_dir).listed())
+    return dashboard.context_tiers(open_inputs(spark, data_dir).listed())
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and prices for every combination of provider, pricing class and context tier."""
-    return dashboard.market_cube(Inputs(spark, data_dir).daily())
+    return dashboard.market_cube(open_inputs(spark, data_dir).daily())
 
 
 def modality_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listed models turn each input modality into each output, and which is cheapest."""
-    listed = Inputs(spark, data_dir).listed("input_modalities", "output_modalities")
+    listed = open_inputs(spark, data_dir).listed("input_modalities", "output_modalities")
     return dashboard.modality_coverage(listed)
 
 
 def price_context_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's best-value models, which none beats on both price and context size."""
-    return value.price_context_frontier(Inputs(spark, data_dir).daily())
+    return value.price_context_frontier(open_inputs(spark, data_dir).daily())
 
 
 def cheapest_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed paid model, the cheapest one of its modality with at least its context."""
-    return value.cheapest_alternatives(Inputs(spark, data_dir).listed("modality"))
+    return value.cheapest_alternatives(open_inputs(spark, data_dir).listed("modality"))
 
 
 def cross_provider_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that several providers offer, with each offer's premium over the cheapest."""
-    return identity.cross_provider_offers(Inputs(spark, data_dir).listed("tokenizer"))
+    return identity.cross_provider_offers(open_inputs(spark, data_dir).listed("tokenizer"))

@@ -8,32 +8,32 @@ from pricetrail.jobs import history as jobs
 from pricetrail.operators.snapshots import presence_spells
 from pricetrail.plans import batches, history_audit, identity, timeline
 from pricetrail.plans.history import snapshot_changes, version_edits
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import HISTORY, TRACKED
 from pricetrail.session import checkpoint, concurrently
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest day into the stored history, opening and closing versions as needed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return jobs.merge_latest_snapshot(inputs.new_table(HISTORY, inputs.history), inputs.raw)
 
 
 def scd2_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive and store the whole history from the raw days alone."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return jobs.rebuild(inputs.new_table(HISTORY), inputs.raw)
 
 
 def scd2_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored history up to date with every raw day that it has missed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return jobs.catch_up(inputs.new_table(HISTORY, inputs.history), inputs.raw)
 
 
 def late_day_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a rebuilt history after late and corrected days, and list the versions affected."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     history = inputs.new_table(HISTORY)
     old, winners = concurrently(
         spark,
@@ -47,42 +47,42 @@ def late_day_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions that overlap, were left open, are empty, change nothing or are negative."""
-    return history_audit.integrity_issues(Inputs(spark, data_dir).history)
+    return history_audit.integrity_issues(open_inputs(spark, data_dir).history)
 
 
 def history_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with every finding of the integrity audit mended."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return jobs.clean_up(inputs.new_table(HISTORY, inputs.history))
 
 
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored history agrees with each raw day, which reveals days never merged."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return history_audit.reconcile(inputs.history, inputs.staged(*TRACKED))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models added, removed or altered from one loaded day to the next, and in which fields."""
-    return snapshot_changes(Inputs(spark, data_dir).raw)
+    return snapshot_changes(open_inputs(spark, data_dir).raw)
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each model was listed."""
-    return presence_spells(Inputs(spark, data_dir).raw, "model_id", "snapshot_date")
+    return presence_spells(open_inputs(spark, data_dir).raw, "model_id", "snapshot_date")
 
 
 def history_daily_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's size and mean price on every past day, from the history alone."""
-    return timeline.daily_market(Inputs(spark, data_dir).history)
+    return timeline.daily_market(open_inputs(spark, data_dir).history)
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly mean prices, weighted by how long each version was in force."""
-    return timeline.monthly_average_prices(Inputs(spark, data_dir).history)
+    return timeline.monthly_average_prices(open_inputs(spark, data_dir).history)
 
 
 def model_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids under which one model was listed over time, linked through shared names."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return identity.identity_groups(inputs.staged("model_name"), inputs.history)

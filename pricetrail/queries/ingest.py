@@ -13,7 +13,7 @@ from pricetrail.jobs.load import apply_batches, backfill, load_days
 from pricetrail.operators.calendar import days_between
 from pricetrail.operators.checks import row_counts
 from pricetrail.operators.snapshots import newest_day
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import HISTORY, MARTS
 from pricetrail.session import concurrently
 from pricetrail.sources.table import Table
@@ -39,7 +39,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the last passing response of each day and shard, and list the stored documents."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     archive = inputs.new_warehouse().archive
     archive_responses(archive, inputs.responses)
     return archive.manifest()
@@ -50,7 +50,7 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `field_count`, the number of top-level keys in a stored record, shows that none was dropped.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     archive_responses(warehouse.archive, inputs.responses)
     load_days(warehouse.archive, warehouse.raw, warehouse.archive.days())
@@ -60,7 +60,7 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every day that the responses span into a copy of the raw table, and report on each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     span = days_between(inputs.responses, F.min("snapshot_date"), F.max("snapshot_date"), "day")
     days, _, _ = concurrently(
@@ -74,7 +74,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the raw table after each accepted load batch has replaced its day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     warehouse.raw.replace_days(inputs.raw)
     apply_batches(warehouse, inputs.pending)
@@ -86,7 +86,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run's clock is the time of its day's last fetch.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(inputs.history)
     warehouse.raw.replace_days(inputs.raw)
 

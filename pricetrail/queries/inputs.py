@@ -1,4 +1,4 @@
-"""A folder of input tables, and the unstored views derived from them."""
+"""What the ready-made queries read: a folder of input tables, or a warehouse."""
 
 from __future__ import annotations
 
@@ -11,13 +11,20 @@ from pricetrail.operators.snapshots import newest_snapshot
 from pricetrail.plans import marts
 from pricetrail.plans.staging import stage, stage_last_seen
 from pricetrail.session import configure, scratch_folder
-from pricetrail.sources.releases import VersionedTable
+from pricetrail.sources.releases import Release, VersionedTable
 from pricetrail.sources.table import Table
 from pricetrail.sources.warehouse import Warehouse
 
 
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The inputs in a folder. If it is a warehouse with a release, its stored marts are used."""
+    warehouse = Warehouse(spark, str(folder))
+    release = warehouse.releases.current()
+    return PublishedInputs(warehouse, release) if release else Inputs(spark, folder)
+
+
 class Inputs:
-    """Reads `<folder>/<table name>.parquet`, which may be a file or a folder of files."""
+    """Reads `<folder>/<table name>.parquet`, and derives the marts anew without storing them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
@@ -58,7 +65,7 @@ class Inputs:
         return stage(self.raw, list(dict.fromkeys(["snapshot_date", "model_id", *columns])))
 
     def listed(self, *extra: str) -> DataFrame:
-        """The models of the newest day, with the latest view's columns and any `extra` ones."""
+        """The models of the newest day, with names, limits, prices and any `extra` columns."""
         return newest_snapshot(self.staged(*schemas.LATEST.names, *extra), "snapshot_date")
 
     def as_last_seen(self, *columns: str) -> DataFrame:
@@ -75,7 +82,42 @@ class Inputs:
         return marts.model_dimension_from_raw(self.raw, self.history)
 
     def new_table(self, table: Table, initial: DataFrame | None = None) -> VersionedTable:
+        """A place in the shared folder for a query to store a table, away from its inputs."""
         return VersionedTable(self.spark, scratch_folder(self.spark, table.name), table, initial)
 
     def new_warehouse(self, starting_history: DataFrame | None = None) -> Warehouse:
+        """An empty warehouse in the shared folder, for a query that runs whole jobs."""
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), starting_history)
+
+
+class PublishedInputs(Inputs):
+    """Reads a warehouse, and parses JSON only for what the marts of one release do not hold."""
+
+    def __init__(self, warehouse: Warehouse, release: Release):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._release = release
+        self._by_day = {days.table.name: days for days in (warehouse.raw, warehouse.responses)}
+
+    def path_of(self, table: Table) -> str:
+        days = self._by_day.get(table.name)
+        return days.path if days else super().path_of(table)
+
+    def read(self, table: Table) -> DataFrame:
+        if table is schemas.HISTORY:
+            return self._release.read(table)
+        days = self._by_day.get(table.name)
+        return days.read() if days else super().read(table)
+
+    def listed(self, *extra: str) -> DataFrame:
+        if set(extra) <= set(schemas.MODEL_DIMENSION.names):
+            return self.dimension().where("is_active")
+        return super().listed(*extra)
+
+    def daily(self) -> DataFrame:
+        return self._release.read(schemas.DAILY_PRICES)
+
+    def changes(self) -> DataFrame:
+        return self._release.read(schemas.PRICE_CHANGES)
+
+    def dimension(self) -> DataFrame:
+        return self._release.read(schemas.MODEL_DIMENSION)

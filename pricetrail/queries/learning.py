@@ -13,42 +13,42 @@ from pricetrail.learning import (
     segments,
     survival,
 )
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import INPUT_PRICE
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's daily price level with each model's own level taken out."""
-    return price_level.like_for_like_index(Inputs(spark, data_dir).daily())
+    return price_level.like_for_like_index(open_inputs(spark, data_dir).daily())
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of models that is still listed after each number of days."""
-    return survival.listing_survival(Inputs(spark, data_dir).history)
+    return survival.listing_survival(open_inputs(spark, data_dir).history)
 
 
 def price_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How context size, extra modalities and moderation bear on a model's input price."""
     described = (INPUT_PRICE, "context_length", "modality", "is_moderated")
-    return regression.price_factors(Inputs(spark, data_dir).as_last_seen(*described))
+    return regression.price_factors(open_inputs(spark, data_dir).as_last_seen(*described))
 
 
 def fair_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model should cost, learned from the other models."""
-    models = Inputs(spark, data_dir).as_last_seen(INPUT_PRICE, *fair_price.DESCRIBED_BY)
+    models = open_inputs(spark, data_dir).as_last_seen(INPUT_PRICE, *fair_price.DESCRIBED_BY)
     return fair_price.fair_prices(models)
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed paid models in four segments of similar prices and context size."""
-    return segments.market_segments(Inputs(spark, data_dir).listed())
+    return segments.market_segments(open_inputs(spark, data_dir).listed())
 
 
 def price_cut_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's chance of a cut within 60 days, tested on the last 60 days of the history."""
-    return cut_likelihood.cut_backtest(Inputs(spark, data_dir).history)
+    return cut_likelihood.cut_backtest(open_inputs(spark, data_dir).history)
 
 
 def provider_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's typical paid price over the next seven days, if its trend holds."""
-    return forecast.provider_price_forecast(Inputs(spark, data_dir).daily())
+    return forecast.provider_price_forecast(open_inputs(spark, data_dir).daily())

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans import lookups, sketches
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 
 
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model that was asked about cost at that moment, by the history."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     questions = inputs.lookups.select("lookup_id", "model_id", "price_at")
     return lookups.price_as_of(questions, inputs.history)
 
 
 def price_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model that was asked about cost on that day, or on the last loaded one before."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return lookups.price_on_day(inputs.lookups, inputs.daily())
 
 
 def price_two_weeks_ago(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed model's prices beside those of two weeks earlier."""
-    return lookups.prices_then_and_now(Inputs(spark, data_dir).daily())
+    return lookups.prices_then_and_now(open_inputs(spark, data_dir).daily())
 
 
 def lookup_cost_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The looked-up token volumes per provider, at the rates of their moment and at the latest."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return lookups.cost_by_provider(inputs.lookups, inputs.history, inputs.listed())
 
 
 def frequent_lookup_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that draw at least one percent of a week's lookups."""
-    return sketches.frequent_models(Inputs(spark, data_dir).lookups)
+    return sketches.frequent_models(open_inputs(spark, data_dir).lookups)

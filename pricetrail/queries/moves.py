@@ -8,49 +8,49 @@ from pricetrail.operators.snapshots import newest_day
 from pricetrail.plans import competition, identity, moves
 from pricetrail.plans.history import price_history
 from pricetrail.plans.marts import price_changes
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 
 
 def weekly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which models got cheaper in the last seven days, and by how much, from raw days alone."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     changes = price_changes(price_history(inputs.raw), hot=())
     return moves.recent_price_cuts(changes, newest_day(inputs.raw, "snapshot_date"))
 
 
 def latest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest price cuts and increases."""
-    return moves.latest_price_moves(Inputs(spark, data_dir).changes())
+    return moves.latest_price_moves(open_inputs(spark, data_dir).changes())
 
 
 def biggest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest percentage rises and falls of input and of output prices."""
-    return moves.biggest_moves(Inputs(spark, data_dir).changes())
+    return moves.biggest_moves(open_inputs(spark, data_dir).changes())
 
 
 def price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that changed by more than 50 percent."""
-    return moves.price_change_alerts(Inputs(spark, data_dir).changes())
+    return moves.price_change_alerts(open_inputs(spark, data_dir).changes())
 
 
 def price_changes_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change beside its model's latest name, status and price."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return moves.enriched_changes(inputs.changes(), inputs.dimension())
 
 
 def price_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price cuts that were only temporary."""
-    return moves.price_reversals(Inputs(spark, data_dir).history)
+    return moves.price_reversals(open_inputs(spark, data_dir).history)
 
 
 def price_follow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For models that several providers offer, how many days after a rival's cut each cut came."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     offers = identity.cross_provider_offers(inputs.listed("tokenizer"))
     return competition.cut_reactions(offers, inputs.history)
 
 
 def weekly_market_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches, removals, returns, cuts and increases per provider and week."""
-    return moves.weekly_digest(Inputs(spark, data_dir).history)
+    return moves.weekly_digest(open_inputs(spark, data_dir).history)

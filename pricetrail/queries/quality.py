@@ -16,7 +16,7 @@ from pricetrail.plans import monitoring, responses
 from pricetrail.plans.batches import grade_batches
 from pricetrail.plans.quality import QUALITY_REPORT, STAGED_NULL_SEVERITIES
 from pricetrail.plans.staging import stage
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import HISTORY, INPUT_PRICE, OUTPUT_PRICE, STAGED
 from pricetrail.session import concurrently
 from pricetrail.sources.table import Table
@@ -26,7 +26,7 @@ SUITE_RESULTS = Table("suite_results", {"raw_input": "string", **QUALITY_REPORT.
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 23 tests of a build, once for the raw table and once for the unchecked load batches."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     sources = {"loaded": inputs.raw, "pending": inputs.pending}
     runs = concurrently(spark, *[partial(dry_run, raw, inputs.history) for raw in sources.values()])
     results = [(name, *outcome) for name, outcomes in zip(sources, runs) for outcome in outcomes]
@@ -36,48 +36,50 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetched response may be archived, and if not, which guard it fails."""
     identity = ["response_id", "snapshot_date", "shard_id"]
-    fetched = Inputs(spark, data_dir).responses.select(*identity, "http_status", "body")
+    fetched = open_inputs(spark, data_dir).responses.select(*identity, "http_status", "body")
     graded = responses.grade_responses(fetched)
     return graded.select(*identity, "verdict", "record_count", "bad_records")
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many shards answered well at once, on a retry or never, and why tries failed."""
-    return responses.fetch_reliability(responses.grade_responses(Inputs(spark, data_dir).responses))
+    graded = responses.grade_responses(open_inputs(spark, data_dir).responses)
+    return responses.fetch_reliability(graded)
 
 
 def unanswered_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards without a passing response, each of which keeps its day from being loaded."""
-    return responses.unanswered_shards(responses.grade_responses(Inputs(spark, data_dir).responses))
+    graded = responses.grade_responses(open_inputs(spark, data_dir).responses)
+    return responses.unanswered_shards(graded)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records inside fetched responses that lack an id or a pricing key."""
-    return responses.incomplete_records(Inputs(spark, data_dir).responses)
+    return responses.incomplete_records(open_inputs(spark, data_dir).responses)
 
 
 def check_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load batch has its required columns, a single day and no repeated id."""
-    return grade_batches(Inputs(spark, data_dir).pending)
+    return grade_batches(open_inputs(spark, data_dir).pending)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat within a load batch, telling plain copies from conflicting records."""
     key = surrogate_key("model_id", "snapshot_date")
-    keyed = Inputs(spark, data_dir).pending.withColumn("model_snapshot_id", key)
+    keyed = open_inputs(spark, data_dir).pending.withColumn("model_snapshot_id", key)
     return checks.repeated_keys(keyed, ["batch_id", "model_snapshot_id"], content="raw_json")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of load batches that would fail a not-null test of staging."""
     shown = ["batch_id", "snapshot_date", "model_id"]
-    staged = stage(Inputs(spark, data_dir).pending, ["batch_id", *STAGED_NULL_SEVERITIES])
+    staged = stage(open_inputs(spark, data_dir).pending, ["batch_id", *STAGED_NULL_SEVERITIES])
     return checks.null_cells(staged, STAGED_NULL_SEVERITIES, shown)
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model ids that the facts or the lookups use but the model dimension lacks."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     children = {
         "daily_prices": inputs.daily(),
         "price_changes": inputs.changes(),
@@ -90,7 +92,7 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change labels and modalities that are not among the known ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     modalities = dict.fromkeys(["input_modalities", "output_modalities"], KNOWN_MODALITIES)
     labels = checks.unexpected_values(inputs.changes(), {"change_type": CHANGE_TYPES})
     return labels.union(checks.unexpected_values(inputs.staged(*modalities), modalities))
@@ -98,7 +100,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of staging and of the stored history that hold a price below zero."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     prices = [INPUT_PRICE, OUTPUT_PRICE]
     tables = {STAGED.name: inputs.staged(*prices), HISTORY.name: inputs.history}
     rows = checks.stacked(tables, "table_name", ["model_id", "snapshot_date", *prices])
@@ -107,24 +109,24 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest load's age at each daily check: a warning after two days, an error after four."""
-    return monitoring.freshness_timeline(Inputs(spark, data_dir).raw)
+    return monitoring.freshness_timeline(open_inputs(spark, data_dir).raw)
 
 
 def load_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table day by day: missed runs, late loads, thin snapshots and missing lineage."""
-    return monitoring.load_calendar(Inputs(spark, data_dir).raw)
+    return monitoring.load_calendar(open_inputs(spark, data_dir).raw)
 
 
 def brief_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removals that were undone on the next loaded day, a sign of records lost from a snapshot."""
-    return monitoring.brief_absences(Inputs(spark, data_dir).raw)
+    return monitoring.brief_absences(open_inputs(spark, data_dir).raw)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields that the source sends, with their types and when each came or went."""
-    return monitoring.schema_drift(Inputs(spark, data_dir).raw)
+    return monitoring.schema_drift(open_inputs(spark, data_dir).raw)
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the values that lenient parsing turned into nulls, apart from those never sent."""
-    return monitoring.parse_failures(Inputs(spark, data_dir).raw)
+    return monitoring.parse_failures(open_inputs(spark, data_dir).raw)

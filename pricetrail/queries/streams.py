@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.session import scratch_folder
 from pricetrail.streaming.ingest import IncrementalIngest
 from pricetrail.streaming.job import StreamJob
@@ -34,9 +34,9 @@ def stream_provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts and costs of arriving lookups, with redelivered ones counted once."""
-    history = Inputs(spark, data_dir).history
+    history = open_inputs(spark, data_dir).history
     return _caught_up(LookupPricing(spark, scratch_folder(spark, "lookups"), history), data_dir)
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(Inputs(job.spark, data_dir).path_of(job.source))
+    return job.catch_up(open_inputs(job.spark, data_dir).path_of(job.source))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans import competition, sketches, timeline, trends
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE
 from pricetrail.session import scratch_folder
 from pricetrail.sources.day_table import DayTable
@@ -13,53 +13,53 @@ from pricetrail.sources.day_table import DayTable
 
 def daily_prices_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price series for charts, with the days of missed runs filled from the last loaded day."""
-    return trends.gap_filled_prices(Inputs(spark, data_dir).daily())
+    return trends.gap_filled_prices(open_inputs(spark, data_dir).daily())
 
 
 def price_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a price is ten times off the model's usual one, as after a unit error."""
-    return trends.price_spikes(Inputs(spark, data_dir).daily())
+    return trends.price_spikes(open_inputs(spark, data_dir).daily())
 
 
 def capability_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and prices by the models' latest modality and whether they are still listed."""
-    staged = Inputs(spark, data_dir).staged("modality", INPUT_PRICE, OUTPUT_PRICE, "is_free")
+    staged = open_inputs(spark, data_dir).staged("modality", INPUT_PRICE, OUTPUT_PRICE, "is_free")
     return trends.capability_price_trend(staged)
 
 
 def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained daily index of each provider's prices that launches and removals do not distort."""
-    return trends.provider_price_index(Inputs(spark, data_dir).daily())
+    return trends.provider_price_index(open_inputs(spark, data_dir).daily())
 
 
 def typical_price_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the market's typical price moved each day: exits, repricing or newcomers."""
-    return trends.typical_price_bridge(Inputs(spark, data_dir).daily())
+    return trends.typical_price_bridge(open_inputs(spark, data_dir).daily())
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's largest provider, and how concentrated the market is."""
-    return competition.concentration(Inputs(spark, data_dir).staged("provider"))
+    return competition.concentration(open_inputs(spark, data_dir).staged("provider"))
 
 
 def launch_cohort_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices of each month's launches had changed after 30, 90 and 180 days."""
-    return timeline.launch_cohorts(Inputs(spark, data_dir).history)
+    return timeline.launch_cohorts(open_inputs(spark, data_dir).history)
 
 
 def provider_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and spread of each provider's paid prices on each day."""
-    return trends.provider_price_percentiles(Inputs(spark, data_dir).daily())
+    return trends.provider_price_percentiles(open_inputs(spark, data_dir).daily())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the market's paid prices per day and context tier."""
-    return trends.tier_price_quantiles(Inputs(spark, data_dir).daily())
+    return trends.tier_price_quantiles(open_inputs(spark, data_dir).daily())
 
 
 def approx_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, then estimate the models and providers of each week and to date."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     stored = DayTable(spark, scratch_folder(spark, "sketches"), sketches.DAILY_SKETCHES)
     stored.replace_days(sketches.daily_sketches(inputs.raw))
     return sketches.distinct_over_time(stored.read())

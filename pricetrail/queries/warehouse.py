@@ -13,7 +13,7 @@ from pricetrail.operators.checks import count_status, row_counts
 from pricetrail.plans import marts
 from pricetrail.plans.quality import control_totals
 from pricetrail.plans.staging import publish_views
-from pricetrail.queries.inputs import Inputs
+from pricetrail.queries.inputs import open_inputs
 from pricetrail.session import cached, scratch_folder
 from pricetrail.sources.table import Table
 
@@ -33,59 +33,59 @@ PUBLICATION_REPORT = Table(
 
 def staged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned columns for each model and day, also published as a view of this name."""
-    publish_views(Inputs(spark, data_dir).raw)
+    publish_views(open_inputs(spark, data_dir).raw)
     return spark.table(schemas.STAGED.name)
 
 
 def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue on the newest loaded day, also published as a view of this name."""
-    publish_views(Inputs(spark, data_dir).raw)
+    publish_views(open_inputs(spark, data_dir).raw)
     return spark.table(schemas.LATEST.name)
 
 
 def model_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every model ever listed, with its latest details, lifespan and number of versions."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return inputs.new_table(schemas.MODEL_DIMENSION).replace(inputs.dimension())
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each model's prices per day, partitioned by day and clustered by provider and model."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     with cached(inputs.daily()) as daily:
         return inputs.new_table(schemas.DAILY_PRICES).replace(daily)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every change of price or limits, with old and new values and a label."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return inputs.new_table(schemas.PRICE_CHANGES).replace(inputs.changes())
 
 
 def provider_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each provider's daily counts, largest context, and median and cheapest paid price."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     summary = marts.provider_daily_summary(inputs.daily())
     return inputs.new_table(schemas.PROVIDER_SUMMARY).replace(summary)
 
 
 def provider_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each provider's lifespan, model counts and price range."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     providers = marts.provider_dimension(inputs.dimension())
     return inputs.new_table(schemas.PROVIDER_DIMENSION).replace(providers)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a calendar over the whole span of the facts, marking the loaded days."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     calendar = marts.date_dimension(inputs.raw, inputs.history)
     return inputs.new_table(schemas.DATE_DIMENSION).replace(calendar)
 
 
 def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily fact, apply the load batches to raw, and refresh only the changed days."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     fact = DailyFact(spark, scratch_folder(spark, "daily-fact"))
     warehouse.raw.replace_days(inputs.raw)
@@ -97,7 +97,7 @@ def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the stored daily fact, the last 14 days of the providers that saved filters name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     fact = DailyFact(spark, scratch_folder(spark, "daily-fact"))
     fact.replace_days(inputs.raw)
     providers = inputs.filters.select(F.explode("providers").alias("provider"))
@@ -106,7 +106,7 @@ def price_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, test and publish, then read control totals per provider back from all seven tables."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(inputs.history)
     build = build_in_full(warehouse, inputs.raw)
     if not build.is_published:
@@ -121,7 +121,7 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports what readers see of each mart after each attempt.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(inputs.history)
     with_pending = inputs.raw.unionByName(inputs.pending.drop("batch_id"))
 

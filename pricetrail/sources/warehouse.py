@@ -20,6 +20,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, starting_history: DataFrame | None = None):
         self.spark = configure(spark)
+        self.root = root
         self.responses = DayTable(spark, f"{root}/responses", RESPONSES)
         self.archive = Archive(spark, f"{root}/archive")
         self.raw = DayTable(spark, f"{root}/raw", RAW)

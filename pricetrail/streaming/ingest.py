@@ -16,10 +16,11 @@ from pricetrail.streaming.state import BatchLog
 
 
 class IncrementalIngest(StreamJob):
-    """Reconsiders each day that a batch touches, from all the responses seen for it so far.
+    """Checks arriving responses, loads whole days, and keeps the price history current.
 
-    The tables therefore depend on which responses have arrived and not on their order. A day may
-    be loaded, corrected, or withdrawn again when a shard turns up that has only failed.
+    Each day that a batch touches is reconsidered from all the responses seen for it so far, so the
+    tables do not depend on the order of arrival. A day may be loaded, corrected, or withdrawn again
+    when a shard turns up that has only failed.
     """
 
     source = RESPONSES

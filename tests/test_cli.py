@@ -1,6 +1,7 @@
 """The command line, from a fetch to a question about the published tables."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +52,25 @@ def test_a_ready_made_query_is_printed(spark, sample, capsys):
     assert "|paid" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "job, table, column",
+    [("models", "model_snapshots", "days_listed"), ("lookups", "price_lookups", "total_cost")],
+)
+def test_a_streaming_job_catches_up_and_shows_its_table(
+    spark, awkward, tmp_path, capsys, job, table, column
+):
+    folders = [f"--landing={awkward}/{table}.parquet", f"--path={tmp_path}"]
+    history = [f"--history={awkward}"] if job == "lookups" else []
+    assert main(["stream", job, *folders, *history, "--rows=3"]) == 0
+    shown = capsys.readouterr().out
+    assert column in shown and "only showing top 3 rows" in shown
+
+
+def test_the_guide_covers_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
