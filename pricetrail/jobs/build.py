@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from pricetrail.operators.checks import Outcome, count_status
 from pricetrail.plans import marts
-from pricetrail.plans.history import merge_newest_day
+from pricetrail.plans.history import day_to_merge, merge_day
 from pricetrail.plans.quality import QUALITY_REPORT, run_suite
 from pricetrail.plans.staging import latest_models, publish_views, stage
 from pricetrail.schemas import (
@@ -136,7 +136,8 @@ def _derive_tables(
         return tables[table.name]
 
     def add_history_and_its_marts() -> None:
-        merged = add(HISTORY, merge_newest_day(history, staged))
+        day = day_to_merge(history, staged)
+        merged = add(HISTORY, merge_day(history, staged, day) if day else history)
         concurrently(
             spark,
             lambda: add(MODEL_DIMENSION, marts.model_dimension(staged, merged, known_models)),

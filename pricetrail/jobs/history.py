@@ -12,7 +12,8 @@ from pricetrail.functions.dates import day_start
 from pricetrail.operators.scd2 import RepairScope
 from pricetrail.plans.history import (
     PRICE_HISTORY,
-    merge_newest_day,
+    day_to_merge,
+    merge_day,
     newest_opening_day,
     price_history,
 )
@@ -24,14 +25,16 @@ from pricetrail.sources.releases import VersionedTable
 
 def merge_latest_snapshot(history: VersionedTable, raw: DataFrame) -> DataFrame:
     """Merge the newest raw day. An empty or already merged snapshot writes nothing."""
-    stored = history.read()
-    merged = merge_newest_day(stored, stage(raw, LATEST.names))
-    return stored if merged is stored else history.replace(merged)
+    stored, staged = history.read(), stage(raw, LATEST.names)
+    day = day_to_merge(stored, staged)
+    if day is None or day <= _merged_through(history):
+        return stored
+    return _store(history, merge_day(stored, staged, day), day)
 
 
 def rebuild(history: VersionedTable, raw: DataFrame) -> DataFrame:
     """Replace the history with the one that all raw days give."""
-    return history.replace(price_history(raw))
+    return _store(history, price_history(raw), raw.agg(F.max("snapshot_date")).first()[0])
 
 
 def catch_up(history: VersionedTable, raw: DataFrame, through: date | None = None) -> DataFrame:
@@ -40,20 +43,16 @@ def catch_up(history: VersionedTable, raw: DataFrame, through: date | None = Non
     The result is that of merging them one by one, but all are handled in a single pass.
     """
     stored = history.read()
-    # A day of removals alone opens no version, so the release also notes how far it has come.
-    noted = history.notes().get("merged_through")
-    seen = [newest_opening_day(stored), noted and date.fromisoformat(noted)]
-
-    day, missed = F.col("snapshot_date"), raw
-    if any(seen):
-        missed = missed.where(day > max(filter(None, seen)))
+    last_seen = max(newest_opening_day(stored) or date.min, _merged_through(history))
+    day = F.col("snapshot_date")
+    missed = raw.where(day > F.lit(last_seen.isoformat()).cast("date"))
     if through:
         missed = missed.where(day <= through)
     first_day, last_day = missed.agg(F.min(day), F.max(day)).first()
     if first_day is None:
         return stored
     caught_up = PRICE_HISTORY.splice(stored, price_history(missed), day_start(F.lit(first_day)))
-    return history.replace(caught_up, merged_through=last_day.isoformat())
+    return _store(history, caught_up, last_day)
 
 
 def repair(history: VersionedTable, raw: DataFrame, changed_days: Collection[date]) -> DataFrame:
@@ -66,9 +65,20 @@ def repair(history: VersionedTable, raw: DataFrame, changed_days: Collection[dat
     loaded_days = raw.agg(F.collect_set("snapshot_date")).first()[0]
     scope = RepairScope.around(changed_days, loaded_days)
     nearby = price_history(raw.where(F.col("snapshot_date").isin(sorted(scope.needed))))
-    return history.replace(PRICE_HISTORY.repair(history.read(), nearby, scope))
+    repaired = PRICE_HISTORY.repair(history.read(), nearby, scope)
+    return _store(history, repaired, max(loaded_days, default=None))
 
 
 def clean_up(history: VersionedTable) -> DataFrame:
     """Mend whatever the integrity audit would find. The flawed release stays, for inspection."""
-    return history.replace(without_issues(history.read()), **history.notes())
+    return _store(history, without_issues(history.read()), _merged_through(history))
+
+
+def _store(history: VersionedTable, versions: DataFrame, last_day: date | None) -> DataFrame:
+    # A day of removals alone opens no version, so the rows cannot tell how far they have come.
+    return history.replace(versions, merged_through=(last_day or date.min).isoformat())
+
+
+def _merged_through(history: VersionedTable) -> date:
+    noted = history.notes().get("merged_through")
+    return date.fromisoformat(noted) if noted else date.min

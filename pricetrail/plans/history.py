@@ -18,6 +18,7 @@ from pricetrail.operators.scd2 import Type2History
 from pricetrail.operators.windows import SliceableFunction, keyed_window, next_row, previous_row
 from pricetrail.plans.staging import PRICING_COLUMNS, RECORD_FIELDS, stage
 from pricetrail.schemas import INPUT_PRICE, LATEST, OUTPUT_PRICE, TRACKED
+from pricetrail.session import concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -72,18 +73,24 @@ def newest_opening_day(history: DataFrame) -> date | None:
     return history.agg(utc_day(F.max("valid_from"))).first()[0]
 
 
-def merge_newest_day(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """The history after the newest loaded day. Versions change at that day's 00:00 UTC.
+def day_to_merge(history: DataFrame, staged: DataFrame) -> date | None:
+    """The newest loaded day, unless the history has seen it already.
 
-    `history` itself comes back if there is nothing to merge: an empty snapshot would look like the
-    removal of every model, and a day that is not newer than the history has been seen already.
+    An empty snapshot is refused too, because it would look like the removal of every model.
     """
-    day = staged.agg(F.max("snapshot_date")).first()[0]
+    day, last_opened = concurrently(
+        history.sparkSession,
+        lambda: staged.agg(F.max("snapshot_date")).first()[0],
+        lambda: newest_opening_day(history),
+    )
     if day is None:
         logger.warning("The snapshot is empty, so the history is left as it is.")
-        return history
-    if day <= (newest_opening_day(history) or date.min):
-        return history
+        return None
+    return day if last_opened is None or day > last_opened else None
+
+
+def merge_day(history: DataFrame, staged: DataFrame, day: date) -> DataFrame:
+    """The history after one day's snapshot. Versions open and close at that day's 00:00 UTC."""
     snapshot = staged.where(F.col("snapshot_date") == day).selectExpr(LATEST.names)
     return PRICE_HISTORY.merge(history, snapshot, day_start(F.lit(day)))
 

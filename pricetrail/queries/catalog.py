@@ -1,4 +1,4 @@
-"""All ready-made queries by name."""
+"""All ready-made queries by name: every public function of the query modules."""
 
 from __future__ import annotations
 
@@ -38,6 +38,8 @@ _MODULES = (
 QUERIES: dict[str, Query] = {
     name: function
     for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and function.__module__ == module.__name__
+    and not name.startswith("_")
 }

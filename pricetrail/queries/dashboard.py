@@ -9,18 +9,27 @@ from pricetrail.queries.inputs import open_inputs
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models listed, free models, providers and the median paid input price."""
+    """Models listed, free models, providers and the median paid input price.
+
+    The median is exact. With an even number of prices it is the lower of the middle two.
+    """
     return dashboard.market_kpis(open_inputs(spark, data_dir).listed())
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures under every saved filter."""
+    """The headline figures under every saved filter.
+
+    A filter that matches nothing keeps its row, with zeros.
+    """
     inputs = open_inputs(spark, data_dir)
     return dashboard.filtered_kpis(inputs.listed(), inputs.filters)
 
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed models that match each saved filter."""
+    """The listed models that match each saved filter.
+
+    An empty list allows everything. Text is searched for literally in ids and names, ignoring case.
+    """
     inputs = open_inputs(spark, data_dir)
     return dashboard.catalog_search(inputs.listed(), inputs.filters)
 
@@ -31,7 +40,10 @@ def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed models split into paid, free and variable pricing."""
+    """The listed models split into paid, free and variable pricing.
+
+    A model whose price is unknown counts as paid.
+    """
     return dashboard.pricing_mix(open_inputs(spark, data_dir).listed())
 
 
@@ -41,12 +53,18 @@ def provider_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed models counted by the size of their context window."""
+    """The listed models counted by the size of their context window.
+
+    The tiers begin at 32,000, 200,000 and 1,000,000 tokens.
+    """
     return dashboard.context_tiers(open_inputs(spark, data_dir).listed())
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts and prices for every combination of provider, pricing class and context tier."""
+    """Daily counts and prices for every combination of provider, pricing class and context tier.
+
+    A dashboard can answer any setting of those filters from one row. `*` stands for all values.
+    """
     return dashboard.market_cube(open_inputs(spark, data_dir).daily())
 
 
@@ -57,15 +75,25 @@ def modality_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_context_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's best-value models, which none beats on both price and context size."""
+    """Each day's best-value models, which none beats on both price and context size.
+
+    Models that tie on both do not beat each other.
+    """
     return value.price_context_frontier(open_inputs(spark, data_dir).daily())
 
 
 def cheapest_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each listed paid model, the cheapest one of its modality with at least its context."""
+    """For each listed paid model, the cheapest one of its modality with at least its context.
+
+    `alternative_count` is the number of such models that are strictly cheaper.
+    """
     return value.cheapest_alternatives(open_inputs(spark, data_dir).listed("modality"))
 
 
 def cross_provider_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models that several providers offer, with each offer's premium over the cheapest."""
+    """The models that several providers offer, with each offer's premium over the cheapest.
+
+    Offers match if their ids or names share family, version, size and variant, whatever their case,
+    word order or build tags.
+    """
     return identity.cross_provider_offers(open_inputs(spark, data_dir).listed("tokenizer"))

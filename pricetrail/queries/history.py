@@ -14,25 +14,37 @@ from pricetrail.session import checkpoint, concurrently
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest day into the stored history, opening and closing versions as needed."""
+    """Merge the newest day into the stored history, opening and closing versions as needed.
+
+    A changed model gets a new version and a removed one is closed. Older raw days are ignored.
+    """
     inputs = open_inputs(spark, data_dir)
     return jobs.merge_latest_snapshot(inputs.new_table(HISTORY, inputs.history), inputs.raw)
 
 
 def scd2_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive and store the whole history from the raw days alone."""
+    """Derive and store the whole history from the raw days alone.
+
+    A day that was never loaded removes no model, and a model that returns starts a new version.
+    """
     inputs = open_inputs(spark, data_dir)
     return jobs.rebuild(inputs.new_table(HISTORY), inputs.raw)
 
 
 def scd2_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored history up to date with every raw day that it has missed."""
+    """Bring the stored history up to date with every raw day that it has missed.
+
+    Unlike a merge of the newest day, this also records prices that changed and changed back.
+    """
     inputs = open_inputs(spark, data_dir)
     return jobs.catch_up(inputs.new_table(HISTORY, inputs.history), inputs.raw)
 
 
 def late_day_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a rebuilt history after late and corrected days, and list the versions affected."""
+    """Repair a rebuilt history after late and corrected days, and list the versions affected.
+
+    Only the days around each accepted load batch are read again.
+    """
     inputs = open_inputs(spark, data_dir)
     history = inputs.new_table(HISTORY)
     old, winners = concurrently(
@@ -46,12 +58,18 @@ def late_day_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored versions that overlap, were left open, are empty, change nothing or are negative."""
+    """Stored versions that overlap, were left open, are empty, change nothing or are negative.
+
+    Edits by hand cause these, and they can make one model count twice. Gaps are not a flaw.
+    """
     return history_audit.integrity_issues(open_inputs(spark, data_dir).history)
 
 
 def history_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with every finding of the integrity audit mended."""
+    """Store the history with every finding of the integrity audit mended.
+
+    Every model stays listed at the same moments as before.
+    """
     inputs = open_inputs(spark, data_dir)
     return jobs.clean_up(inputs.new_table(HISTORY, inputs.history))
 
@@ -63,26 +81,42 @@ def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models added, removed or altered from one loaded day to the next, and in which fields."""
+    """The models added, removed or altered from one loaded day to the next, and in which fields.
+
+    All staged values count here, not only those that the history tracks.
+    """
     return snapshot_changes(open_inputs(spark, data_dir).raw)
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods in which each model was listed."""
+    """The unbroken periods in which each model was listed.
+
+    A missed run breaks no spell. `days_away` is the length of the absence before a return.
+    """
     return presence_spells(open_inputs(spark, data_dir).raw, "model_id", "snapshot_date")
 
 
 def history_daily_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's size and mean price on every past day, from the history alone."""
+    """The market's size and mean price on every past day, from the history alone.
+
+    Each day is taken at its close. This reaches back to days whose raw rows are gone.
+    """
     return timeline.daily_market(open_inputs(spark, data_dir).history)
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's monthly mean prices, weighted by how long each version was in force."""
+    """Each model's monthly mean prices, weighted by how long each version was in force.
+
+    Time without a listing or without both prices carries no weight.
+    """
     return timeline.monthly_average_prices(open_inputs(spark, data_dir).history)
 
 
 def model_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids under which one model was listed over time, linked through shared names."""
+    """The ids under which one model was listed over time, linked through shared names.
+
+    Names are compared in lower case and within one provider. `current_model_id` is an id of the
+    group that is still listed.
+    """
     inputs = open_inputs(spark, data_dir)
     return identity.identity_groups(inputs.staged("model_name"), inputs.history)

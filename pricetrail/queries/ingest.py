@@ -38,7 +38,10 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the last passing response of each day and shard, and list the stored documents."""
+    """Archive the last passing response of each day and shard, and list the stored documents.
+
+    The source keeps no history, so bodies are stored uncleaned: any table can be rebuilt from them.
+    """
     inputs = open_inputs(spark, data_dir)
     archive = inputs.new_warehouse().archive
     archive_responses(archive, inputs.responses)
@@ -59,7 +62,10 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload every day that the responses span into a copy of the raw table, and report on each."""
+    """Reload every day that the responses span into a copy of the raw table, and report on each.
+
+    A day that is `missing`, `incomplete` or has `duplicate_ids` keeps the rows it had.
+    """
     inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     span = days_between(inputs.responses, F.min("snapshot_date"), F.max("snapshot_date"), "day")
@@ -73,7 +79,11 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the raw table after each accepted load batch has replaced its day."""
+    """A copy of the raw table after each accepted load batch has replaced its day.
+
+    A batch is accepted if it has one day, no repeated id and no null in a required column. Of
+    several for one day, the last wins.
+    """
     inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     warehouse.raw.replace_days(inputs.raw)

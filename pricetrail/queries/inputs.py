@@ -113,6 +113,11 @@ class PublishedInputs(Inputs):
             return self.dimension().where("is_active")
         return super().listed(*extra)
 
+    def as_last_seen(self, *columns: str) -> DataFrame:
+        if set(columns) <= set(schemas.MODEL_DIMENSION.names):
+            return self.dimension()
+        return super().as_last_seen(*columns)
+
     def daily(self) -> DataFrame:
         return self._release.read(schemas.DAILY_PRICES)
 

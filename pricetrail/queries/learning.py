@@ -18,34 +18,53 @@ from pricetrail.schemas import INPUT_PRICE
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's daily price level with each model's own level taken out."""
+    """The market's daily price level with each model's own level taken out.
+
+    The first day is 100. Unlike a chained index, it also compares prices across gaps in a listing.
+    """
     return price_level.like_for_like_index(open_inputs(spark, data_dir).daily())
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of models that is still listed after each number of days."""
+    """The share of models that is still listed after each number of days.
+
+    Models that are still listed count as unfinished, so recent launches do not shorten the
+    estimate.
+    """
     return survival.listing_survival(open_inputs(spark, data_dir).history)
 
 
 def price_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How context size, extra modalities and moderation bear on a model's input price."""
+    """How context size, extra modalities and moderation bear on a model's input price.
+
+    It is a least-squares fit of the log price, with each model as it was last seen.
+    """
     described = (INPUT_PRICE, "context_length", "modality", "is_moderated")
     return regression.price_factors(open_inputs(spark, data_dir).as_last_seen(*described))
 
 
 def fair_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each model should cost, learned from the other models."""
+    """What each model should cost, learned from the other models.
+
+    An estimate far above the actual price marks a bargain. Models without a price get one too.
+    """
     models = open_inputs(spark, data_dir).as_last_seen(INPUT_PRICE, *fair_price.DESCRIBED_BY)
     return fair_price.fair_prices(models)
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed paid models in four segments of similar prices and context size."""
+    """The listed paid models in four segments of similar prices and context size.
+
+    Segment 1 is the cheapest.
+    """
     return segments.market_segments(open_inputs(spark, data_dir).listed())
 
 
 def price_cut_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's chance of a cut within 60 days, tested on the last 60 days of the history."""
+    """Each model's chance of a cut within 60 days, tested on the last 60 days of the history.
+
+    The prediction uses only what was known before those days, and `was_cut` is what then happened.
+    """
     return cut_likelihood.cut_backtest(open_inputs(spark, data_dir).history)
 
 

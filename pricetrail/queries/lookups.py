@@ -9,29 +9,44 @@ from pricetrail.queries.inputs import open_inputs
 
 
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each model that was asked about cost at that moment, by the history."""
+    """What each model that was asked about cost at that moment, by the history.
+
+    `status` is `listed`, or says why there is no price: `not_listed`, `unknown_model` or `invalid`.
+    """
     inputs = open_inputs(spark, data_dir)
     questions = inputs.lookups.select("lookup_id", "model_id", "price_at")
     return lookups.price_as_of(questions, inputs.history)
 
 
 def price_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each model that was asked about cost on that day, or on the last loaded one before."""
+    """What each model that was asked about cost on that day, or on the last loaded one before.
+
+    A model that is absent from that loaded day has no price, even if it had one earlier.
+    """
     inputs = open_inputs(spark, data_dir)
     return lookups.price_on_day(inputs.lookups, inputs.daily())
 
 
 def price_two_weeks_ago(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed model's prices beside those of two weeks earlier."""
+    """Each listed model's prices beside those of two weeks earlier.
+
+    If that day was never loaded, the last loaded day before it is used.
+    """
     return lookups.prices_then_and_now(open_inputs(spark, data_dir).daily())
 
 
 def lookup_cost_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The looked-up token volumes per provider, at the rates of their moment and at the latest."""
+    """The looked-up token volumes per provider, at the rates of their moment and at the latest.
+
+    A lookup counts only if its model has both prices at both times.
+    """
     inputs = open_inputs(spark, data_dir)
     return lookups.cost_by_provider(inputs.lookups, inputs.history, inputs.listed())
 
 
 def frequent_lookup_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models that draw at least one percent of a week's lookups."""
+    """The models that draw at least one percent of a week's lookups.
+
+    Counts come from a sketch, so a model just under one percent may appear too.
+    """
     return sketches.frequent_models(open_inputs(spark, data_dir).lookups)

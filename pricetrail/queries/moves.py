@@ -12,7 +12,10 @@ from pricetrail.queries.inputs import open_inputs
 
 
 def weekly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which models got cheaper in the last seven days, and by how much, from raw days alone."""
+    """Which models got cheaper in the last seven days, and by how much, from raw days alone.
+
+    The deepest cut of an input price comes first. Cuts that were undone since are kept.
+    """
     inputs = open_inputs(spark, data_dir)
     changes = price_changes(price_history(inputs.raw), hot=())
     return moves.recent_price_cuts(changes, newest_day(inputs.raw, "snapshot_date"))
@@ -29,18 +32,27 @@ def biggest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price that changed by more than 50 percent."""
+    """Every price that changed by more than 50 percent.
+
+    A price that was zero or unknown has no percentage, and so raises no alert.
+    """
     return moves.price_change_alerts(open_inputs(spark, data_dir).changes())
 
 
 def price_changes_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change beside its model's latest name, status and price."""
+    """Each change beside its model's latest name, status and price.
+
+    Changes of models that the dimension lacks are kept, with `in_dimension` false.
+    """
     inputs = open_inputs(spark, data_dir)
     return moves.enriched_changes(inputs.changes(), inputs.dimension())
 
 
 def price_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price cuts that were only temporary."""
+    """The price cuts that were only temporary.
+
+    A cut counts if the very next version restores both earlier prices.
+    """
     return moves.price_reversals(open_inputs(spark, data_dir).history)
 
 
@@ -52,5 +64,8 @@ def price_follow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_market_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Launches, removals, returns, cuts and increases per provider and week."""
+    """Launches, removals, returns, cuts and increases per provider and week.
+
+    Weeks begin on Monday.
+    """
     return moves.weekly_digest(open_inputs(spark, data_dir).history)

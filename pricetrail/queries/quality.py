@@ -25,7 +25,10 @@ SUITE_RESULTS = Table("suite_results", {"raw_input": "string", **QUALITY_REPORT.
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 23 tests of a build, once for the raw table and once for the unchecked load batches."""
+    """All 23 tests of a build, once for the raw table and once for the unchecked load batches.
+
+    Nothing is published. After an error in staging, the tests of the other tables are `skipped`.
+    """
     inputs = open_inputs(spark, data_dir)
     sources = {"loaded": inputs.raw, "pending": inputs.pending}
     runs = concurrently(spark, *[partial(dry_run, raw, inputs.history) for raw in sources.values()])
@@ -34,7 +37,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetched response may be archived, and if not, which guard it fails."""
+    """Whether each fetched response may be archived, and if not, which guard it fails.
+
+    A response needs status 200 and a `data` list of at least 50 records, all with id and pricing.
+    """
     identity = ["response_id", "snapshot_date", "shard_id"]
     fetched = open_inputs(spark, data_dir).responses.select(*identity, "http_status", "body")
     graded = responses.grade_responses(fetched)
@@ -48,13 +54,19 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unanswered_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shards without a passing response, each of which keeps its day from being loaded."""
+    """The shards without a passing response, each of which keeps its day from being loaded.
+
+    The result can be handed to the fetch job to ask again for just these.
+    """
     graded = responses.grade_responses(open_inputs(spark, data_dir).responses)
     return responses.unanswered_shards(graded)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records inside fetched responses that lack an id or a pricing key."""
+    """The records inside fetched responses that lack an id or a pricing key.
+
+    One such record is enough to keep its whole response out of the archive.
+    """
     return responses.incomplete_records(open_inputs(spark, data_dir).responses)
 
 
@@ -64,21 +76,30 @@ def check_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that repeat within a load batch, telling plain copies from conflicting records."""
+    """The keys that repeat within a load batch, telling plain copies from conflicting records.
+
+    `distinct_records` is 1 for plain copies, which are safe to drop.
+    """
     key = surrogate_key("model_id", "snapshot_date")
     keyed = open_inputs(spark, data_dir).pending.withColumn("model_snapshot_id", key)
     return checks.repeated_keys(keyed, ["batch_id", "model_snapshot_id"], content="raw_json")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of load batches that would fail a not-null test of staging."""
+    """The rows of load batches that would fail a not-null test of staging.
+
+    A missing key is an `error`, while a missing name or context length only warns.
+    """
     shown = ["batch_id", "snapshot_date", "model_id"]
     staged = stage(open_inputs(spark, data_dir).pending, ["batch_id", *STAGED_NULL_SEVERITIES])
     return checks.null_cells(staged, STAGED_NULL_SEVERITIES, shown)
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model ids that the facts or the lookups use but the model dimension lacks."""
+    """The model ids that the facts or the lookups use but the model dimension lacks.
+
+    These are mostly models that left before the raw table begins, and mistyped ids.
+    """
     inputs = open_inputs(spark, data_dir)
     children = {
         "daily_prices": inputs.daily(),
@@ -91,7 +112,10 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change labels and modalities that are not among the known ones."""
+    """The change labels and modalities that are not among the known ones.
+
+    Case and spaces matter, because they matter to every report that groups by these values.
+    """
     inputs = open_inputs(spark, data_dir)
     modalities = dict.fromkeys(["input_modalities", "output_modalities"], KNOWN_MODALITIES)
     labels = checks.unexpected_values(inputs.changes(), {"change_type": CHANGE_TYPES})
@@ -108,7 +132,11 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest load's age at each daily check: a warning after two days, an error after four."""
+    """The newest load's age at each daily check: a warning after two days, an error after four.
+
+    Checks are at 14:00 UTC and go on for ten days past the newest snapshot. Reloading any day
+    counts as fresh.
+    """
     return monitoring.freshness_timeline(open_inputs(spark, data_dir).raw)
 
 
@@ -123,10 +151,17 @@ def brief_absences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields that the source sends, with their types and when each came or went."""
+    """The JSON fields that the source sends, with their types and when each came or went.
+
+    It looks two levels deep and needs no list of known fields, so it shows what staging might add
+    or lose.
+    """
     return monitoring.schema_drift(open_inputs(spark, data_dir).raw)
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the values that lenient parsing turned into nulls, apart from those never sent."""
+    """Per day, the values that lenient parsing turned into nulls, apart from those never sent.
+
+    A jump in `failed_rows` means that the source has changed a format.
+    """
     return monitoring.parse_failures(open_inputs(spark, data_dir).raw)

@@ -13,12 +13,18 @@ from pricetrail.streaming.snapshots import ModelUpsert, PriceAlerts, ProviderSum
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history kept from arriving responses, of which only whole, sound days count."""
+    """The price history kept from arriving responses, of which only whole, sound days count.
+
+    It does not depend on the order of arrival: late and corrected days are worked into it.
+    """
     return _caught_up(IncrementalIngest(spark, scratch_folder(spark, "ingest")), data_dir)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each price that moves by more than 50 percent as snapshots arrive."""
+    """One alert for each price that moves by more than 50 percent as snapshots arrive.
+
+    Each row is compared with the same model's previous one, however long ago that was.
+    """
     return _caught_up(PriceAlerts(spark, scratch_folder(spark, "price-alerts")), data_dir)
 
 

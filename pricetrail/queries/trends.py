@@ -28,7 +28,10 @@ def capability_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained daily index of each provider's prices that launches and removals do not distort."""
+    """A chained daily index of each provider's prices that launches and removals do not distort.
+
+    Every provider starts at 100.
+    """
     return trends.provider_price_index(open_inputs(spark, data_dir).daily())
 
 
@@ -48,17 +51,26 @@ def launch_cohort_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and spread of each provider's paid prices on each day."""
+    """The exact median and spread of each provider's paid prices on each day.
+
+    Each percentile is a real price, never an interpolation.
+    """
     return trends.provider_price_percentiles(open_inputs(spark, data_dir).daily())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of the market's paid prices per day and context tier."""
+    """Approximate quantiles of the market's paid prices per day and context tier.
+
+    Each is a real price whose rank is off by at most a thousandth of its group.
+    """
     return trends.tier_price_quantiles(open_inputs(spark, data_dir).daily())
 
 
 def approx_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, then estimate the models and providers of each week and to date."""
+    """Store a sketch per day, then estimate the models and providers of each week and to date.
+
+    Any range of days can be answered from the sketches without reading the raw table again.
+    """
     inputs = open_inputs(spark, data_dir)
     stored = DayTable(spark, scratch_folder(spark, "sketches"), sketches.DAILY_SKETCHES)
     stored.replace_days(sketches.daily_sketches(inputs.raw))

@@ -32,59 +32,86 @@ PUBLICATION_REPORT = Table(
 
 
 def staged_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, cleaned columns for each model and day, also published as a view of this name."""
+    """Typed, cleaned columns for each model and day, also published as a view of this name.
+
+    A value that cannot be parsed becomes null and the row survives. Prices are per million tokens.
+    """
     publish_views(open_inputs(spark, data_dir).raw)
     return spark.table(schemas.STAGED.name)
 
 
 def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue on the newest loaded day, also published as a view of this name."""
+    """The catalogue on the newest loaded day, also published as a view of this name.
+
+    Removed models are left out, which is how the history learns of removals.
+    """
     publish_views(open_inputs(spark, data_dir).raw)
     return spark.table(schemas.LATEST.name)
 
 
 def model_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every model ever listed, with its latest details, lifespan and number of versions."""
+    """Store every model ever listed, with its latest details, lifespan and number of versions.
+
+    Removed models stay, with `is_active` false, so that old facts still find their model.
+    """
     inputs = open_inputs(spark, data_dir)
     return inputs.new_table(schemas.MODEL_DIMENSION).replace(inputs.dimension())
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each model's prices per day, partitioned by day and clustered by provider and model."""
+    """Store each model's prices per day, partitioned by day and clustered by provider and model.
+
+    The blended price weighs input to output three to one, giving one number to compare models by.
+    """
     inputs = open_inputs(spark, data_dir)
     with cached(inputs.daily()) as daily:
         return inputs.new_table(schemas.DAILY_PRICES).replace(daily)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every change of price or limits, with old and new values and a label."""
+    """Store every change of price or limits, with old and new values and a label.
+
+    A model's first version is not a change, and neither is its removal.
+    """
     inputs = open_inputs(spark, data_dir)
     return inputs.new_table(schemas.PRICE_CHANGES).replace(inputs.changes())
 
 
 def provider_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each provider's daily counts, largest context, and median and cheapest paid price."""
+    """Store each provider's daily counts, largest context, and median and cheapest paid price.
+
+    The median is estimated, but is always one of the provider's real prices.
+    """
     inputs = open_inputs(spark, data_dir)
     summary = marts.provider_daily_summary(inputs.daily())
     return inputs.new_table(schemas.PROVIDER_SUMMARY).replace(summary)
 
 
 def provider_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each provider's lifespan, model counts and price range."""
+    """Store each provider's lifespan, model counts and price range.
+
+    Free models and the price range cover only the models that are still listed.
+    """
     inputs = open_inputs(spark, data_dir)
     providers = marts.provider_dimension(inputs.dimension())
     return inputs.new_table(schemas.PROVIDER_DIMENSION).replace(providers)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a calendar over the whole span of the facts, marking the loaded days."""
+    """Store a calendar over the whole span of the facts, marking the loaded days.
+
+    `latest_loaded_date` tells a report which snapshot to use for a day on which none was taken.
+    """
     inputs = open_inputs(spark, data_dir)
     calendar = marts.date_dimension(inputs.raw, inputs.history)
     return inputs.new_table(schemas.DATE_DIMENSION).replace(calendar)
 
 
 def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily fact, apply the load batches to raw, and refresh only the changed days."""
+    """Store the daily fact, apply the load batches to raw, and refresh only the changed days.
+
+    The result equals a full rebuild. `refreshed` marks the rows that were written again.
+    """
     inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     fact = DailyFact(spark, scratch_folder(spark, "daily-fact"))
@@ -96,7 +123,10 @@ def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the stored daily fact, the last 14 days of the providers that saved filters name."""
+    """From the stored daily fact, the last 14 days of the providers that saved filters name.
+
+    Other days are never listed, and clustering lets the scan skip most other providers.
+    """
     inputs = open_inputs(spark, data_dir)
     fact = DailyFact(spark, scratch_folder(spark, "daily-fact"))
     fact.replace_days(inputs.raw)
@@ -105,7 +135,10 @@ def price_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, test and publish, then read control totals per provider back from all seven tables."""
+    """Build, test and publish, then read control totals per provider back from all seven tables.
+
+    Raises an error if a test blocks the release.
+    """
     inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(inputs.history)
     build = build_in_full(warehouse, inputs.raw)

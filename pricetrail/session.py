@@ -104,8 +104,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the column expressions that a function builds, for as long as Spark is running.
 
-    Each step of an expression is several calls into the JVM, which adds up to most of the time
-    that a small query takes.
+    Each step of an expression is several calls into the JVM, and staging has hundreds of steps.
     """
     remembered = lru_cache(maxsize=256)(lambda context, *arguments: build(*arguments))
     return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

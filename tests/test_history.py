@@ -65,11 +65,13 @@ def test_catching_up_in_stages_equals_the_replay(spark, stored):
     assert stored.releases.current().number == 3
 
 
-def test_a_day_of_removals_alone_is_not_caught_up_twice(spark, stored):
-    raw = raw_table(spark, {1: {"a": 1, "b": 1}, 2: {"a": 1}})
-    jobs.catch_up(stored, raw)
-    jobs.catch_up(stored, raw)
-    assert stored.releases.current().number == 1
+@pytest.mark.parametrize("job", [jobs.catch_up, jobs.merge_latest_snapshot])
+def test_catching_up_never_goes_back_behind_a_day_of_removals_alone(spark, stored, job):
+    raw = raw_table(spark, {1: {"a": 1, "b": 1}, 2: {"a": 1, "b": 1}, 3: {"a": 1}})
+    jobs.catch_up(stored, raw, through=day(1))
+    job(stored, raw)
+    expected = [version("a", 1, at(1)), version("b", 1, at(1), at(3))]
+    assert rows_of(jobs.catch_up(stored, raw)) == expected
 
 
 @pytest.mark.parametrize(
