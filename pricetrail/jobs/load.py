@@ -126,6 +126,5 @@ def apply_batches(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     winners = winning_batches(graded)
     warehouse.raw.create()
     warehouse.raw.replace_days(winning_rows(pending, winners))
-    written = winners.select("batch_id", F.col("row_count").alias("rows_written"))
-    report = graded.join(written, "batch_id", "left").fillna({"rows_written": 0})
-    return warehouse.batch_reports.replace(report)
+    written = F.when(F.col("batch_id").isin(*winners.values()), F.col("row_count")).otherwise(0)
+    return warehouse.batch_reports.replace(graded.withColumn("rows_written", written))

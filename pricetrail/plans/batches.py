@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.calendar import join_calendar
 from pricetrail.schemas import RAW
 
 
@@ -31,26 +33,18 @@ def grade_batches(pending: DataFrame) -> DataFrame:
     )
 
 
-def winning_batches(graded: DataFrame) -> DataFrame:
-    """For each day, the accepted batch that was handed in last, and its `row_count`."""
-    return (
-        graded.where("status = 'accepted'")
-        .groupBy("snapshot_date")
-        .agg(
-            F.max("batch_id").alias("batch_id"),
-            F.max_by("row_count", "batch_id").alias("row_count"),
-        )
-    )
+def winning_batches(graded: DataFrame) -> dict[date, int]:
+    """For each day, the id of the accepted batch that was handed in last."""
+    accepted = graded.where("status = 'accepted'")
+    return dict(accepted.groupBy("snapshot_date").max("batch_id").collect())
 
 
-def winning_rows(pending: DataFrame, winners: DataFrame) -> DataFrame:
+def winning_rows(pending: DataFrame, winners: Mapping[date, int]) -> DataFrame:
     """The raw rows that the winning batches bring."""
-    per_day = winners.select("snapshot_date", F.col("batch_id").alias("winner"))
-    rows = join_calendar(pending, per_day, "snapshot_date")
-    return rows.where("batch_id = winner").selectExpr(RAW.names)
+    return pending.where(F.col("batch_id").isin(*winners.values())).select(RAW.names)
 
 
-def raw_after_batches(raw: DataFrame, pending: DataFrame, winners: DataFrame) -> DataFrame:
+def raw_after_batches(raw: DataFrame, pending: DataFrame, winners: Mapping[date, int]) -> DataFrame:
     """The raw table as it reads once the winning batches have replaced their days."""
-    untouched = join_calendar(raw, winners.select("snapshot_date"), "snapshot_date", "left_anti")
+    untouched = raw.where(~F.col("snapshot_date").isin(*winners))
     return untouched.unionByName(winning_rows(pending, winners))

@@ -10,7 +10,7 @@ from pricetrail.plans import batches, history_audit, identity, timeline
 from pricetrail.plans.history import snapshot_changes, version_edits
 from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import HISTORY, TRACKED
-from pricetrail.session import checkpoint, concurrently
+from pricetrail.session import concurrently
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +50,10 @@ def late_day_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     old, winners = concurrently(
         spark,
         lambda: jobs.rebuild(history, inputs.raw),
-        lambda: checkpoint(batches.winning_batches(batches.grade_batches(inputs.pending))),
+        lambda: batches.winning_batches(batches.grade_batches(inputs.pending)),
     )
     corrected = batches.raw_after_batches(inputs.raw, inputs.pending, winners)
-    changed_days = [winner.snapshot_date for winner in winners.collect()]
-    return version_edits(old, jobs.repair(history, corrected, changed_days))
+    return version_edits(old, jobs.repair(history, corrected, changed_days=list(winners)))
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
