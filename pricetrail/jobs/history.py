@@ -20,6 +20,7 @@ from pricetrail.plans.history import (
 from pricetrail.plans.history_audit import without_issues
 from pricetrail.plans.staging import stage
 from pricetrail.schemas import LATEST
+from pricetrail.session import checkpoint
 from pricetrail.sources.releases import VersionedTable
 
 
@@ -29,7 +30,8 @@ def merge_latest_snapshot(history: VersionedTable, raw: DataFrame) -> DataFrame:
     day = day_to_merge(stored, staged)
     if day is None or day <= _merged_through(history):
         return stored
-    return _store(history, merge_day(stored, staged, day), day)
+    snapshot = checkpoint(staged.where(F.col("snapshot_date") == day))
+    return _store(history, merge_day(stored, snapshot, day), day)
 
 
 def rebuild(history: VersionedTable, raw: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def catch_up(history: VersionedTable, raw: DataFrame, through: date | None = Non
     first_day, last_day = missed.agg(F.min(day), F.max(day)).first()
     if first_day is None:
         return stored
-    caught_up = PRICE_HISTORY.splice(stored, price_history(missed), day_start(F.lit(first_day)))
+    later = checkpoint(price_history(missed))
+    caught_up = PRICE_HISTORY.splice(stored, later, day_start(F.lit(first_day)))
     return _store(history, caught_up, last_day)
 
 

@@ -71,7 +71,7 @@ class Type2History:
         """The history after one snapshot, taken at an instant after every stored `valid_from`.
 
         An empty snapshot would close every version, so callers must refuse one. With
-        `close_removed` off, keys that the snapshot lacks stay open.
+        `close_removed` off, keys that the snapshot lacks stay open. The snapshot is read twice.
         """
         versions = snapshot.withColumns(
             {"valid_from": at, "valid_to": F.lit(None).cast("timestamp")}
@@ -83,23 +83,27 @@ class Type2History:
         return absent.unionByName(self.splice(present, versions, at)).select(history.columns)
 
     def splice(self, history: DataFrame, later: DataFrame, at: Column) -> DataFrame:
-        """Continue a history with a `later` one that starts at `at`.
+        """Continue a history with a `later` one that starts at `at`. `later` is read twice.
 
         An open version that agrees with its key's version at `at` takes that version's place, and
-        any other open version ends at `at`. Closed versions are never shuffled.
+        any other open version ends at `at`. Closed versions are never shuffled. Spark can split
+        both joins if a key has very many open versions, which it cannot do for one full join.
         """
-        stored, fresh = F.col("stored"), F.col("fresh")
-        whole = F.struct(*history.columns)
-        agree = [stored[name].eqNullSafe(fresh[name]) for name in (self.key, *self.tracked)]
-        pairs = (
-            history.where("valid_to IS NULL")
-            .select(whole.alias("stored"))
-            .join(later.select(whole.alias("fresh")), [*agree, fresh["valid_from"] == at], "full")
+        state = F.struct(self.key, *self.tracked)
+        still_open = history.where("valid_to IS NULL").withColumn("_state", state)
+        later = later.withColumn("_state", state).withColumn("_is_first", F.col("valid_from") == at)
+
+        ends = later.where("_is_first").selectExpr("_state", "_is_first", "valid_to AS _end")
+        ended = still_open.join(ends, "_state", "left").withColumn(
+            "valid_to", F.when(F.col("_is_first"), F.col("_end")).otherwise(at)
+        )
+        covered = still_open.selectExpr("_state", "true AS _is_first").distinct()
+        opened = later.join(covered, ["_state", "_is_first"], "left_anti")
+        return (
+            history.where("valid_to IS NOT NULL")
+            .union(ended.select(history.columns))
+            .union(opened.select(history.columns))
         )
-        valid_to = F.when(fresh.isNull(), at).otherwise(fresh["valid_to"])
-        spliced = F.coalesce(stored, fresh).withField("valid_to", valid_to).alias("version")
-        closed = history.where("valid_to IS NOT NULL")
-        return closed.unionByName(pairs.select(spliced).select("version.*"))
 
     @staticmethod
     def rewind(history: DataFrame, at: Column) -> DataFrame:

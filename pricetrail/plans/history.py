@@ -18,7 +18,7 @@ from pricetrail.operators.scd2 import Type2History
 from pricetrail.operators.windows import SliceableFunction, keyed_window, next_row, previous_row
 from pricetrail.plans.staging import PRICING_COLUMNS, RECORD_FIELDS, stage
 from pricetrail.schemas import INPUT_PRICE, LATEST, OUTPUT_PRICE, TRACKED
-from pricetrail.session import concurrently
+from pricetrail.session import checkpoint, concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ def replay_days(history: DataFrame, raw: DataFrame) -> DataFrame:
     first_day = raw.agg(F.min("snapshot_date")).first()[0]
     if first_day is None:
         return history
-    start = day_start(F.lit(first_day))
-    return PRICE_HISTORY.splice(PRICE_HISTORY.rewind(history, start), price_history(raw), start)
+    start, later = day_start(F.lit(first_day)), checkpoint(price_history(raw))
+    return PRICE_HISTORY.splice(PRICE_HISTORY.rewind(history, start), later, start)
 
 
 def snapshot_changes(raw: DataFrame) -> DataFrame:

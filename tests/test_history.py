@@ -125,6 +125,22 @@ def test_open_versions_are_judged_one_by_one(spark, close_removed, end):
     assert_same_rows(rows_of(merged), expected)
 
 
+def test_very_many_open_versions_of_one_model_are_merged_by_several_tasks(spark, setting):
+    setting("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    history = (
+        HISTORY.from_rows(spark, [version("a", 1, at(1))])
+        .withColumn("valid_from", F.explode(F.expr("sequence(1, 8000)").cast("array<timestamp>")))
+        .repartition(8)
+    )
+    snapshot = stage(raw_table(spark, {3: {"a": 1}}), LATEST.names)
+    merged = PRICE_HISTORY.merge(history, snapshot, F.lit(at(3)))
+    sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
+    assert merged.where("valid_to IS NOT NULL").isEmpty()
+
+
 FLAWED = [
     version("a", 1, at(1), at(9)),
     version("a", 2, at(3)),
