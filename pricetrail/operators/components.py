@@ -6,24 +6,18 @@ a number of passes that grows with the logarithm of a chain's length, and never
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.session import scratch_folder
+from pricetrail.session import materialize
 
 
 def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each `node` with the smallest node of its component, `root`. Roots themselves get no row."""
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "components")
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    for number in count():
+    while True:
         # A written table cuts the lineage and gives the next pass true sizes to plan its joins by.
-        links = links.where("node != root").distinct()
-        links.write.parquet(f"{folder}/{number}")
-        links = spark.read.schema(links.schema).parquet(f"{folder}/{number}")
+        links = materialize(links.where("node != root").distinct(), "links")
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))

@@ -151,13 +151,13 @@ def keyed_window(
     if not hot:
         return rows.select("*", *plain)
     large, small = split_off(rows, key, hot)
-    sliced = _range_sliced_window(large, [key], order, functions)
+    sliced = range_sliced_window(large, [key], order, functions)
     return small.select("*", *plain).unionByName(sliced)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number any quantity of rows from 1, in a `position` column."""
-    counted = _range_sliced_window(rows, [], order, {"position": sum_before(F.lit(1))})
+    counted = range_sliced_window(rows, [], order, {"position": sum_before(F.lit(1))})
     return counted.withColumn("position", F.col("position") + 1)
 
 
@@ -174,12 +174,13 @@ def top_rows(
     return best.withColumn("position", F.col("position").cast("bigint"))
 
 
-def _range_sliced_window(
+def range_sliced_window(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     functions: Mapping[str, SliceableFunction],
 ) -> DataFrame:
+    """Add window functions per `keys`, slicing the groups by a range sort. Rows are read twice."""
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     ranges = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     return sliced_window(checkpoint(ranges), keys, order, F.col(_SLICE), functions)

@@ -24,12 +24,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These only affect speed, so a value that the session already has is kept.
-DEFAULT_SETTINGS = {
+# These only affect speed. `start_session` applies them, and no query or job does.
+TUNED_SETTINGS = {
     # This is also the smallest split, and 4 MB of Parquet can hold 100 MB of JSON to parse.
     "spark.sql.files.openCostInBytes": "256k",
     # Spark's INT96 timestamps carry no statistics, so filters on them skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark estimates a table's size from its files, in which repetitive JSON is some 25 times
+    # smaller than in memory. So only measured sizes lead to a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
 # These cannot be changed once Spark is running.
@@ -39,29 +43,21 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
-
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a configured session. Master and resources come from `spark-submit`."""
+    """Get or create a tuned session. Values from `settings` or `spark-submit` are kept."""
     builder = SparkSession.builder.appName("pricetrail")
-    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in TUNED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a running session and return it."""
+    """Apply the settings that results depend on, and no others, to a running session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # Spark estimates a table's size from its files, in which repetitive JSON is some 25 times
-    # smaller than in memory. So its limit for broadcasts is applied to measured sizes only.
-    measured_broadcasts = {
-        _MEASURED_BROADCAST_LIMIT: spark.conf.get(_ESTIMATED_BROADCAST_LIMIT),
-        _ESTIMATED_BROADCAST_LIMIT: "-1",
-    }
-    for key, value in (DEFAULT_SETTINGS | measured_broadcasts).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
     return spark
 
 
@@ -91,6 +87,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a new Parquet table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed and can be read by column. It is removed when the
+    application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder, compression="zstd")
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. Lineage stays, so lost blocks are recomputed."""
