@@ -40,11 +40,16 @@ def assert_near_rank(value: object, values: Iterable, rank: float, slack: float)
 
 def duckdb_result(folder: Path, name: str) -> duckdb.DuckDBPyRelation:
     """Run one of the library's DuckDB statements over the tables in a folder."""
+    return duckdb_tables(folder).sql(statement(name))
+
+
+def duckdb_tables(folder: Path) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of each table in a folder."""
     connection = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
         files = f"{table}/*.parquet" if table.is_dir() else table
         connection.sql(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-    return connection.sql(statement(name))
+    return connection
 
 
 def _plain(value: object) -> object:
