@@ -1,9 +1,9 @@
 """A quality classifier that weighs a document's own text against the record of its site.
 
 A logistic model of text statistics gives each document a likelihood ratio. Its prior comes from the
-other documents under the same path, shrunk toward those of the host, which are shrunk toward the
-corpus. How hard each level shrinks is estimated from the spread between sites (empirical Bayes),
-so a site with few documents, or a corpus whose sites do not differ, falls back on the global rate.
+other documents under the same path, shrunk toward the host's other paths, which are shrunk toward
+the corpus. How hard each level shrinks is estimated from the spread between sites (empirical
+Bayes), so a sparse site, or a corpus whose sites do not differ, falls back on the global rate.
 """
 
 from __future__ import annotations
@@ -164,14 +164,13 @@ def with_site_posteriors(
         F.sum(F.col("chance") ** 2).alias("squares"),
     )
     paths = materialize(paths.where("path_count > 0"), "paths")
-    hosts = paths.groupBy("host").agg(
-        F.sum("path_count").alias("host_count"), F.sum("path_sum").alias("host_sum")
-    )
-    sites = materialize(paths.join(hosts, "host"), "sites")
-    shrinkage = estimate_shrinkage(sites)
+    shrinkage = estimate_shrinkage(paths)
+    sites = materialize(_with_host_priors(paths, shrinkage), "sites")
 
-    host_prior = _shrunk("host", F.lit(shrinkage.rate), shrinkage.host_strength)
-    path_prior = _shrunk("path", host_prior, shrinkage.path_strength)
+    # Each document is left out of its own prior, so that its text is not counted twice.
+    host_prior, strength = F.coalesce("host_prior", F.lit(shrinkage.rate)), F.col("strength")
+    others, their_sum = F.col("path_count") - 1, F.col("path_sum") - F.col("chance")
+    path_prior = F.coalesce((their_sum + host_prior * strength) / (others + strength), host_prior)
     score = _sigmoid(F.col("log_odds") - prior_log_odds + _logit(path_prior))
     added = {
         "text_score": F.coalesce("chance", F.lit(0.0)),
@@ -187,9 +186,12 @@ def with_site_posteriors(
     )
 
 
-def estimate_shrinkage(sites: DataFrame) -> Shrinkage:
+def estimate_shrinkage(paths: DataFrame) -> Shrinkage:
     """Split the variance of the scores between hosts, paths and documents, by nested ANOVA."""
-    sums = sites.selectExpr(
+    hosts = paths.groupBy("host").agg(
+        F.sum("path_count").alias("host_count"), F.sum("path_sum").alias("host_sum")
+    )
+    sums = paths.join(hosts, "host").selectExpr(
         "sum(path_count) AS documents",
         "count(*) AS paths",
         "sum(path_count / host_count) AS hosts",
@@ -228,10 +230,28 @@ def _strength(within: float, between: float) -> float:
     return min(max(within / between, 1.0), _MAX_STRENGTH) if between else _MAX_STRENGTH
 
 
-def _shrunk(level: str, toward: Column, strength: float) -> Column:
-    """The posterior mean of a level's other documents, so that none is its own evidence twice."""
-    others = F.col(f"{level}_sum") - F.col("chance")
-    return F.coalesce((others + toward * strength) / (F.col(f"{level}_count") - 1 + strength), toward)
+def _with_host_priors(paths: DataFrame, shrinkage: Shrinkage) -> DataFrame:
+    """Add what the host's other paths predict for each path, and its `strength` in documents."""
+
+    def discounted(documents: Column) -> Column:
+        # Paths differ, so no number of documents says more than so much about another level.
+        return 1 / (1 / documents + 1 / shrinkage.path_strength)
+
+    weight = discounted(F.col("path_count"))
+    evidence = weight * F.col("path_sum") / F.col("path_count")
+    hosts = paths.groupBy("host").agg(
+        (F.sum(weight) + shrinkage.host_strength).alias("host_weight"),
+        (F.sum(evidence) + shrinkage.host_strength * shrinkage.rate).alias("host_evidence"),
+    )
+    other_weight = F.col("host_weight") - weight
+    return paths.join(hosts, "host").select(
+        "host",
+        "path",
+        "path_count",
+        "path_sum",
+        ((F.col("host_evidence") - evidence) / other_weight).alias("host_prior"),
+        discounted(other_weight).alias("strength"),
+    )
 
 
 def _sigmoid(log_odds: Column) -> Column:
