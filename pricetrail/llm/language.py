@@ -47,8 +47,8 @@ class SlicedFilters:
             rates[number] = bits.mean() ** len(_HASH_FACTORS)
         return cls(slices, rates)
 
-    def shares(self, grams: Ragged) -> np.ndarray:
-        """Per row and filter, the share of n-grams that it truly contains, as estimated."""
+    def hits(self, grams: Ragged) -> np.ndarray:
+        """Per row and filter, an unbiased estimate of how many n-grams it truly contains."""
         slots = _slots(grams.values, self.slices.shape[1].bit_length() - 1)
         cells = np.repeat(np.arange(len(grams)) * 256, grams.sizes)
         hits = []
@@ -57,8 +57,8 @@ class SlicedFilters:
             tally = np.bincount(cells + masks, minlength=len(grams) * 256).reshape(-1, 256)
             hits.append(tally @ _BITS_OF_BYTE)
         accidental = self.false_positive_rates
-        seen = np.hstack(hits)[:, : len(accidental)] / np.maximum(grams.sizes, 1)[:, None]
-        return (seen - accidental) / np.maximum(1 - accidental, 1e-9)
+        beyond_chance = np.hstack(hits)[:, : len(accidental)] - np.outer(grams.sizes, accidental)
+        return beyond_chance / np.maximum(1 - accidental, 1e-9)
 
 
 def _slots(grams: np.ndarray, slot_bits: int) -> list[np.ndarray]:
@@ -94,8 +94,9 @@ class LanguageIdentifier:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             letters, filters = letters_only(texts), self.filters.value
-            by_length = [filters.shares(byte_grams(letters, n)) for n in self.gram_lengths]
-            shares = np.mean(by_length, axis=0)
+            grams = [byte_grams(letters, length) for length in self.gram_lengths]
+            total = np.maximum(sum(of_length.sizes for of_length in grams), 1)
+            shares = sum(map(filters.hits, grams)) / total[:, None]
             lettered = np.asarray(pc.match_substring_regex(texts, r"\pL"))
             best[lettered] = shares.argmax(axis=1)[lettered]
             score[lettered] = shares.max(axis=1).clip(0, 1)[lettered]

@@ -41,6 +41,7 @@ def test_short_unseen_texts_are_identified(spark, identifier):
     found = guesses(spark, identifier, [prose(random, 3, lang).upper() for lang in truth])
     assert identifier.languages == sorted(SYLLABLES)
     assert [lang for lang, _ in found] == truth and min(score for _, score in found) > 0.6
+    assert guesses(spark, identifier, ["Ka."]) == [("ka", pytest.approx(1))]
 
 
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, identifier):
@@ -68,6 +69,6 @@ def test_crowded_filters_of_many_languages_are_corrected_for_false_positives(spa
 
 def test_a_tie_goes_to_the_first_language_and_no_rows_teach_none(spark):
     twins = fit_languages(documents(spark, [(1, "same text", "b"), (2, "same text", "a")]))
-    assert guesses(spark, twins, ["same text"]) == [("a", 1.0)]
+    assert guesses(spark, twins, ["same text"]) == [("a", pytest.approx(1))]
     assert guesses(spark, twins, []) == []
     assert guesses(spark, fit_languages(documents(spark, [])), ["text"]) == [("und", 0.0)]
