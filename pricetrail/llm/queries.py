@@ -34,6 +34,9 @@ URL_RULES = (
     ListedRule(BLOCK, "net", "/fr/"),
 )
 
+# Words in a host's name that mark gambling, drug, adult, advertising and spam sites.
+SUSPECT_HOST_WORDS = "ads adult bets betting casino pills poker porn spam viagra xxx".split()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -77,16 +80,21 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by `URL_RULES` or else by rules mined from labelled pages.
 
-    A page is labelled by the list if that decides it. Otherwise, if the last number in its path is
-    the id of a labelled document, it counts as blocked when that document is bad or toxic.
+    For mining, a page is labelled by the first of these that applies: `SUSPECT_HOST_WORDS`, the
+    list, and the labels of the document whose id is the last number in its path, where bad or toxic
+    means blocked.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     labels = read_table(spark, data_dir, "labels")
-    unwanted = labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS unwanted")
     doc_id = F.regexp_extract("path", r"/(\d+)\D*$", 1).try_cast("bigint")
-    known = judge_urls(pages, URL_RULES).withColumn("doc_id", doc_id).join(unwanted, "doc_id", "left")
-    blocked = F.when(F.isnull("rule"), F.col("unwanted")).otherwise(F.col("verdict") == BLOCK)
-    judged = judge_urls(pages, URL_RULES, mine_rules(known.select("url", blocked.alias("blocked"))))
+    listed = judge_urls(pages, URL_RULES).withColumn("doc_id", doc_id)
+    blocked = (
+        F.when(F.arrays_overlap(F.split("host", r"\W"), F.lit(SUSPECT_HOST_WORDS)), True)
+        .when(F.isnotnull("rule"), F.col("verdict") == BLOCK)
+        .otherwise(F.expr("quality = 0 OR toxic = 1"))
+    )
+    labelled = listed.join(labels.select("doc_id", "quality", "toxic"), "doc_id", "left")
+    judged = judge_urls(pages, URL_RULES, mine_rules(labelled.withColumn("blocked", blocked)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
