@@ -6,6 +6,9 @@ text inside a list with a marker behind it, which makes the parser read to its e
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,30 +18,79 @@ _STRICT_SYNTAX = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# No text can know this in advance, so none can close the list early and still look whole.
+_MARKER = uuid.uuid4().hex[-12:]
+
+# Cuts a text into bare numbers and what lies between them. A number used as a key keeps its colon.
+_PIECE = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)++|[\d-][\d.eE+-]*+(?:\s*+:)?|.+'
+_NUMBER = r"\A(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
+
 
-def decode(text: Column | str, struct_type: str) -> Column:
-    """Parse just the fields of a struct type, for `decoded_value` and `is_flawless` to look at."""
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
-    schema = f"values array<{struct_type}>, end boolean, flaw string"
+def decode(text: Column | str, fields: str) -> Column:
+    """Parse just some `name: type` fields, for `decoded_value` and `is_flawless` to look at."""
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    schema = f"values array<struct<{fields}, `{_MARKER}`: boolean>>, flaw string"
     return F.from_json(wrapped, schema, _STRICT_SYNTAX)
 
 
 def decoded_value(decoded: Column) -> Column:
-    """The fields that could be decoded, even from a text with flaws."""
-    return F.get(decoded["values"], 0)
+    """The decoded fields, which can be trusted only if the text `is_flawless`."""
+    return F.get(decoded["values"], 0).dropFields(f"`{_MARKER}`")
 
 
 def is_flawless(decoded: Column) -> Column:
     """False after broken syntax, but also after a single value of the wrong shape."""
-    is_whole = decoded["end"] & (F.array_size(decoded["values"]) == 1)
-    return decoded["flaw"].isNull() & is_whole.eqNullSafe(True)
+    return decoded["flaw"].isNull() & F.get(decoded["values"], 1)[_MARKER].isNotNull()
 
 
 def parse_strictly(text: Column | str) -> Column:
     """The text's JSON value as a variant, or null unless all of the text is exactly one value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    is_whole = (member(wrapped, "$[1]", "string") == "end") & member(wrapped, "$[2]").isNull()
-    return F.when(is_whole, member(wrapped, "$[0]"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+
+    def unwrap(values: Column) -> Column:
+        return F.when(member(values, "$[1]", "string") == _MARKER, member(values, "$[0]"))
+
+    return _once(wrapped, unwrap)
+
+
+def quote_numbers(text: Column | str) -> Column:
+    """The same JSON with each bare number in quotes, so that no parser rounds or respells it."""
+    return _rewrite_numbers(text, lambda number: number)
+
+
+def value_digest(text: Column | str) -> Column:
+    """A digest that two texts share just if they spell the same JSON value; null if it is invalid.
+
+    Key order, spacing and escapes play no part, the last of a repeated key counts, and numbers
+    compare by their exact value.
+    """
+    canonical = F.to_json(parse_strictly(_rewrite_numbers(text, _canonical_number)))
+    return F.unhex(F.sha2(canonical, 256))
+
+
+def _rewrite_numbers(text: Column | str, spell: Callable[[Column], Column]) -> Column:
+    """Replace each bare number with a string. Invalid JSON stays invalid."""
+
+    def rewritten(piece: Column) -> Column:
+        quoted = F.concat(F.lit('"'), spell(piece), F.lit('"'))
+        return F.when(piece.rlike(_NUMBER), quoted).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), rewritten), "")
+
+
+def _canonical_number(number: Column) -> Column:
+    """The sign, significant digits and order of magnitude, marked so as to equal no real string."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)")
+    magnitude = (power + F.length(digits) - F.length(fraction)).cast("string")
+    spelled = F.coalesce(F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("@"), magnitude), number)
+    return F.concat(F.lit(_MARKER), F.when(digits == "", "0").otherwise(spelled))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` worked out once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def member(value: Column | str, path: str, kind: str = "variant") -> Column:

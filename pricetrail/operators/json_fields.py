@@ -18,9 +18,14 @@ from pricetrail.functions.json_values import (
     is_flawless,
     member,
     parse_strictly,
+    quote_numbers,
 )
 from pricetrail.session import built_once
 
+# The quick parser passes a bare number through a double. It comes out in one of these spellings,
+# which the source's usual quoted prices, such as "0.0000015", do not have.
+_RESPELLED_NUMBER = r"\|-?(?!0\.000)\d{1,7}\.\d++(?:E-?\d++)?(?:\||\z)|Infinity"
+
 _CASTS = {
     "any": lambda text: text,
     "integer": lenient.to_integer,
@@ -82,14 +87,17 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
 @built_once
 def _parsing_steps(column: str, fields: tuple[JsonField, ...]) -> list[Column]:
     record, flawless = decoded_value(F.col("_decoded")), is_flawless(F.col("_decoded"))
-    # An object or list in place of text arrives as its JSON, which begins with a bracket.
-    texts = F.concat_ws("|", F.lit(""), *[_sent(record, f) for f in fields if f.is_text])
-    is_doubtful = ~flawless | texts.contains("|{") | texts.contains("|[")
+    everything = F.concat_ws("|", F.lit(""), *[_sent(record, field) for field in fields])
+    texts = F.concat_ws("|", F.lit(""), *[_sent(record, f) for f in fields if f.is_text], F.lit(""))
+    # An object or list in place of text arrives as its JSON, and a bare -0 without its sign.
+    is_odd_text = texts.contains("|{") | texts.contains("|[") | texts.contains("|0|")
+    is_doubtful = ~flawless | is_odd_text | everything.rlike(_RESPELLED_NUMBER)
+    # Broken syntax voids the record, while a value of the wrong shape voids only itself.
+    reread = member("_in_full", "$", f"struct<{_field_types(fields)}>")
     return [
-        decode(column, _record_type(fields)).alias("_decoded"),
-        F.when(is_doubtful, parse_strictly(column)).alias("_in_full"),
-        # Broken syntax voids the record, while a value of the wrong shape voids only itself.
-        F.when(flawless | F.isnotnull("_in_full"), record).alias("_record"),
+        decode(column, _field_types(fields)).alias("_decoded"),
+        F.when(is_doubtful, parse_strictly(quote_numbers(column))).alias("_in_full"),
+        F.coalesce(reread, F.when(flawless, record)).alias("_record"),
     ]
 
 
@@ -110,16 +118,17 @@ def _sent(record: Column, field: JsonField) -> Column:
     return reduce(getitem, field.keys, record)
 
 
-def _record_type(fields: Iterable[JsonField]) -> str:
+def _field_types(fields: Iterable[JsonField]) -> str:
     tree: dict = {}
     for field in fields:
         *parents, leaf = field.keys
         branch = reduce(lambda node, key: node.setdefault(key, {}), parents, tree)
         branch[leaf] = "array<string>" if field.kind == "text_list" else "string"
-    return _type_of(tree)
+    return _members(tree)
 
 
-def _type_of(node: dict | str) -> str:
-    if isinstance(node, str):
-        return node
-    return "struct<" + ", ".join(f"`{key}`: {_type_of(node[key])}" for key in node) + ">"
+def _members(tree: dict) -> str:
+    return ", ".join(
+        f"`{key}`: {node if isinstance(node, str) else f'struct<{_members(node)}>'}"
+        for key, node in tree.items()
+    )

@@ -149,7 +149,7 @@ def _with_records(responses: DataFrame) -> DataFrame:
     records = F.when(is_flawless(decoded), decoded_value(decoded)["data"]).otherwise(despite_flaws)
     return (
         thin_out_copies(responses, "response_id")
-        .withColumn("decoded", decode(body, f"struct<data: {_RECORDS}>"))
+        .withColumn("decoded", decode(body, f"data: {_RECORDS}"))
         .withColumn("records", records)
         .drop("body", "decoded")
     )

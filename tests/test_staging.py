@@ -106,6 +106,18 @@ def test_prices_are_exact_and_rounded_half_up(spark):
     assert_reads(spark, '{"pricing": {"prompt": ?}}', INPUT_PRICE, exact | dict.fromkeys(refused))
 
 
+def test_bare_numbers_keep_every_digit(spark):
+    prices = {
+        "0.00000000000049999999999999999999": 0,
+        "123456.123456789012": Decimal("123456123456.789012"),
+    }
+    assert_reads(spark, '{"note": "\\" 1.0", "pricing": {"prompt": ?}}', INPUT_PRICE, prices)
+    assert_reads(spark, '{"name": ?}', "model_name", {sent: sent for sent in ("3.10", "1e3", "-0")})
+    template = '{"pricing": {"prompt": ?, "completion": 0}}'
+    assert_reads(spark, template, "is_free", {"1e-400": False, "0.0": True})
+    assert_reads(spark, template, "is_variable_pricing", {"-1e400": True, "-1e-400": True})
+
+
 def test_flags_look_at_the_quotes_before_rounding(spark):
     quotes = [("0", "0.0"), ("-0", 0), ("0", "1e-40"), ("0", None), ("-1e-40", "1e-6"), ("x", "-2")]
     texts = [json.dumps({"pricing": {"prompt": a, "completion": b}}) for a, b in quotes]
@@ -123,6 +135,7 @@ def test_invalid_json_voids_every_field(spark):
     text = json.dumps(record("a/b"))
     broken = [text[:-1], text + "}", text + " x", f"{text},{text}", f"[{text}]", "", "7", None]
     broken += [text.replace('"', "'"), text[:-1] + ', "more": NaN}', text[:-1] + ",}"]
+    broken += [text + '],"z":[1', text + ',"end"]', text[:-1] + ", 1.5: 2}"]
     values = staged_values(spark, broken, "model_name", INPUT_PRICE, "is_free")
     assert values == [(None, None, False)] * len(broken)
 
