@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.skew import HotKeys
 from pricetrail.operators.windows import keyed_window, max_before, max_overall
 
 BROADCAST_SETTING = "spark.pricetrail.maxBroadcastBytes"
@@ -51,7 +52,7 @@ def as_of_join(
     key: str,
     at: str,
     columns: Sequence[str],
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each probe the latest version of its key that began no later than its moment, `at`.
 

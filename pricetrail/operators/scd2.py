@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_start, utc_day
-from pricetrail.operators.skew import hot_keys
+from pricetrail.operators.skew import HotKeys, hot_keys
 from pricetrail.operators.snapshots import with_adjacent_days
 from pricetrail.operators.windows import keyed_window, next_row, previous_row
 
@@ -111,7 +111,7 @@ class Type2History:
         valid_to = F.when(F.col("valid_to") < at, F.col("valid_to"))
         return history.where(F.col("valid_from") < at).withColumn("valid_to", valid_to)
 
-    def compact(self, history: DataFrame, hot: Sequence | None = None) -> DataFrame:
+    def compact(self, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Merge each version that changes nothing into the one that it follows without a gap.
 
         Pass `hot=()` for a history with at most one version per key and day.

@@ -7,29 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.session import checkpoint
+
 HOT_KEY_SETTING = "spark.pricetrail.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
-# Any key past this many holds under a thousandth of the rows, which one task can take.
-_MAX_HOT_KEYS = 1_000
+# A short list of keys, or a frame with one column if there are more than `MAX_LISTED_KEYS`.
+HotKeys = Sequence | DataFrame
+MAX_LISTED_KEYS = 1_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MANY_COPIES = 100
 
 
-def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
-    """The keys with more rows than `limit` or `spark.pricetrail.hotKeyRows`, going by a sample.
+def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> HotKeys:
+    """All keys with more rows than `limit` or `spark.pricetrail.hotKeyRows`, going by a sample.
 
     The answer only chooses between two exact plans, so a wrong estimate changes no result.
     """
     limit = limit or int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(_MAX_HOT_KEYS)]
+    heavy = sizes.where(F.col("count") > limit * fraction).select(key)
+    listed = [row[key] for row in heavy.take(MAX_LISTED_KEYS + 1)]
+    return listed if len(listed) <= MAX_LISTED_KEYS else checkpoint(heavy)
 
 
-def split_off(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+def split_off(rows: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """The rows of the `hot` keys, which may include null, and all other rows."""
+    if isinstance(hot, DataFrame):
+        keys, same_key = hot.toDF("_hot_key"), F.col(key).eqNullSafe(F.col("_hot_key"))
+        return rows.join(keys, same_key, "left_semi"), rows.join(keys, same_key, "left_anti")
     named = [value for value in hot if value is not None]
     is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(named))
     return rows.where(is_hot), rows.where(~is_hot)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetrail.operators.skew import hot_keys, split_off
+from pricetrail.operators.skew import HotKeys, hot_keys, split_off
 from pricetrail.session import checkpoint
 
 _BANDS_PER_DOUBLING = 16
@@ -138,7 +138,7 @@ def keyed_window(
     key: str,
     order: Sequence[str],
     functions: Mapping[str, SliceableFunction],
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add window functions per key: a plain window for most keys, and slices for the `hot` ones.
 

@@ -74,6 +74,16 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, setting):
     assert max(row.size for row in sizes.collect()) < 4_000
 
 
+def test_hot_keys_are_sliced_even_if_too_many_to_list(spark, setting, monkeypatch):
+    setting(skew.HOT_KEY_SETTING, 50)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    rows = spark.range(410).selectExpr("id", "if(id < 400, nullif(id % 4, 0), id) AS key")
+    hot, cold = skew.split_off(rows, "key", skew.hot_keys(rows, "key"))
+    assert (hot.count(), cold.count()) == (400, 10)
+    result = windows.keyed_window(rows, "key", ["id"], {"before": windows.sum_before(F.lit(1))})
+    assert rows_of(result, "id", "before") == [(n, n // 4 if n < 400 else 0) for n in range(410)]
+
+
 def test_positions_count_across_slices(spark):
     numbered = windows.with_position(spark.range(500).repartition(5), [F.desc("id")])
     assert rows_of(numbered) == [(number, 500 - number) for number in range(500)]
