@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_start
-from pricetrail.operators.scd2 import RepairScope
 from pricetrail.plans.history import (
     PRICE_HISTORY,
     day_to_merge,
     merge_day,
     newest_opening_day,
     price_history,
+    repair_days,
 )
 from pricetrail.plans.history_audit import without_issues
 from pricetrail.plans.staging import stage
@@ -66,9 +66,7 @@ def repair(history: VersionedTable, raw: DataFrame, changed_days: Collection[dat
     if not changed_days:
         return history.read()
     loaded_days = raw.agg(F.collect_set("snapshot_date")).first()[0]
-    scope = RepairScope.around(changed_days, loaded_days)
-    nearby = price_history(raw.where(F.col("snapshot_date").isin(sorted(scope.needed))))
-    repaired = PRICE_HISTORY.repair(history.read(), nearby, scope)
+    repaired = repair_days(history.read(), raw, changed_days, loaded_days)
     return _store(history, repaired, max(loaded_days, default=None))
 
 

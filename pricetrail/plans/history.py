@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
@@ -14,7 +14,8 @@ from pricetrail.functions.dates import day_start, utc_day
 from pricetrail.functions.keys import provider_of
 from pricetrail.functions.labels import change_type
 from pricetrail.operators.calendar import join_calendar, loaded_days
-from pricetrail.operators.scd2 import Type2History
+from pricetrail.operators.scd2 import RepairScope, Type2History
+from pricetrail.operators.skew import HotKeys
 from pricetrail.operators.windows import SliceableFunction, keyed_window, next_row, previous_row
 from pricetrail.plans.staging import PRICING_COLUMNS, RECORD_FIELDS, stage
 from pricetrail.schemas import INPUT_PRICE, LATEST, OUTPUT_PRICE, TRACKED
@@ -24,13 +25,12 @@ logger = logging.getLogger(__name__)
 
 PRICE_HISTORY = Type2History(key="model_id", day="snapshot_date", tracked=TRACKED)
 
-_RECORD_HISTORY = replace(PRICE_HISTORY, tracked=["raw_json"])
 _DETAIL_HISTORY = replace(PRICE_HISTORY, tracked=[*RECORD_FIELDS, *PRICING_COLUMNS])
 
 
 def price_history(raw: DataFrame) -> DataFrame:
     """The history that these raw days give on their own. Versions change at 00:00 UTC."""
-    return PRICE_HISTORY.compact(_record_versions(raw, LATEST.names), hot=())
+    return PRICE_HISTORY.rebuild(stage(raw, LATEST.names))
 
 
 def replay_days(history: DataFrame, raw: DataFrame) -> DataFrame:
@@ -45,9 +45,19 @@ def replay_days(history: DataFrame, raw: DataFrame) -> DataFrame:
     return PRICE_HISTORY.splice(PRICE_HISTORY.rewind(history, start), later, start)
 
 
+def repair_days(
+    history: DataFrame, raw: DataFrame, changed: Collection[date], loaded: Collection[date]
+) -> DataFrame:
+    """A rebuilt history after days were `changed`. Only they and their neighbours are parsed."""
+    scope = RepairScope.around(changed, loaded)
+    nearby = price_history(raw.where(F.col("snapshot_date").isin(sorted(scope.needed))))
+    return PRICE_HISTORY.repair(history, nearby, scope)
+
+
 def snapshot_changes(raw: DataFrame) -> DataFrame:
     """The models added, removed or changed in any staged value since the previous loaded day."""
-    versions = _record_versions(raw, ["model_id", *_DETAIL_HISTORY.tracked])
+    details = stage(raw, ["model_id", "snapshot_date", *_DETAIL_HISTORY.tracked])
+    versions = _DETAIL_HISTORY.rebuild(details)
     later_days = loaded_days(raw, "snapshot_date").where("previous_day IS NOT NULL")
     return join_calendar(_DETAIL_HISTORY.change_feed(versions), later_days, "snapshot_date").select(
         "snapshot_date",
@@ -59,15 +69,6 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _record_versions(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Staged `columns` for each period in which a model's record kept the same text.
-
-    Few records differ from the day before, and comparing text costs far less than parsing it.
-    """
-    versions = _RECORD_HISTORY.rebuild(raw.select("model_id", "snapshot_date", "raw_json"))
-    return stage(versions, [*columns, "valid_from", "valid_to"])
-
-
 def newest_opening_day(history: DataFrame) -> date | None:
     """The last day on which a version opened. Only later days can still be merged."""
     return history.agg(utc_day(F.max("valid_from"))).first()[0]
@@ -96,14 +97,14 @@ def merge_day(history: DataFrame, staged: DataFrame, day: date) -> DataFrame:
 
 
 def along_versions(
-    history: DataFrame, hot: Sequence[str] | None = None, **functions: SliceableFunction
+    history: DataFrame, hot: HotKeys | None = None, **functions: SliceableFunction
 ) -> DataFrame:
     """Add window functions over each model's versions in order, slicing very long histories."""
     return keyed_window(history, "model_id", ["valid_from"], functions, hot)
 
 
 def with_change_type(
-    history: DataFrame, hot: Sequence[str] | None = None, **functions: SliceableFunction
+    history: DataFrame, hot: HotKeys | None = None, **functions: SliceableFunction
 ) -> DataFrame:
     """Add the `previous` version, the `change_type` from it, and any further window functions."""
     previous = previous_row(*TRACKED, "valid_to")
@@ -111,7 +112,7 @@ def with_change_type(
     return versions.withColumn("change_type", change_type("previous"))
 
 
-def in_force(history: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
+def in_force(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The time for which each version really applies, whatever flaws the history has.
 
     A version ends no later than the next one starts, and those left with no time are dropped.
