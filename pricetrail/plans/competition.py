@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import utc_day
 from pricetrail.operators.skew import hot_keys
-from pricetrail.operators.windows import keyed_window, max_before, previous_row
+from pricetrail.operators.windows import keyed_window, max_before
 from pricetrail.plans.history import with_change_type
 from pricetrail.session import checkpoint
 
@@ -36,20 +36,27 @@ def cut_reactions(offers: DataFrame, history: DataFrame) -> DataFrame:
     """Each price cut beside the latest earlier cut of the same model by another provider.
 
     `offers` comes from `identity.cross_provider_offers`. A cut that follows no rival's gets no row.
+    Cuts at the same instant do not follow each other, and of such rivals the larger id is named.
     """
     market = F.to_json(F.struct("underlying_model", "tokenizer")).alias("market")
     markets = offers.select("model_id", "underlying_model", market)
     cuts = with_change_type(history).where("change_type = 'price_cut'")
-    cut, order = ["valid_from", "model_id", "provider"], ["valid_from", "model_id"]
+    cut = ["valid_from", "model_id", "provider"]
     cuts = checkpoint(cuts.select(cut).join(markets, "model_id"))
     hot = hot_keys(cuts, "market")
 
-    # The rival's cut is the one just before this provider's current run of cuts began.
-    before_run = F.when(F.col("previous.provider") != F.col("provider"), F.col("previous"))
-    cuts = keyed_window(cuts, "market", order, {"previous": previous_row(*cut)}, hot)
+    # Each cut first looks back, and becomes known only after all cuts of its instant have looked.
+    timeline = cuts.withColumn("is_known", F.explode(F.lit([False, True])))
+    order, is_known = ["valid_from", "is_known", "model_id"], F.col("is_known")
+    latest = {"latest": max_before(F.when(is_known, F.struct(*cut)))}
+    # If the latest cut is the provider's own, the rival's is the one before that run of cuts began.
+    by_rival = F.when(F.col("latest.provider") != F.col("provider"), F.col("latest"))
+    before_run = {"before_run": max_before(F.when(is_known, by_rival))}
+    timeline = keyed_window(timeline, "market", order, latest, hot)
     return (
-        keyed_window(cuts, "market", order, {"carried": max_before(before_run)}, hot)
-        .withColumn("rival", F.coalesce(before_run, "carried"))
+        keyed_window(timeline, "market", order, before_run, hot)
+        .where(~is_known)
+        .withColumn("rival", F.coalesce(by_rival, "before_run"))
         .where("rival IS NOT NULL")
         .select(
             "underlying_model",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pricetrail.functions.keys import folded, provider_of
 from pricetrail.functions.prices import paid, paid_offer, percent_change
 from pricetrail.operators.components import smallest_connected
-from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.operators.snapshots import newest_day
 from pricetrail.plans.marts import unpack_cheapest, with_blended_price
 from pricetrail.schemas import BLENDED_PRICE
@@ -20,8 +19,11 @@ SALES_WORDS = ("free", "preview", "beta", "latest", "experimental")
 # Runs of letters and digits. A dot between digits, as in 3.5, stays inside the word.
 _WORD = r"[\p{L}\p{N}]++(?:(?<=\d)\.\d[\p{L}\p{N}]*+)*+"
 
-# Versions and sizes, such as 3, v2.5, 70b or 8x7b.
-_VERSION_OR_SIZE = r"\Av?(?:\d{1,2}x)?\d{1,3}(?:\.\d+)*[kmbt]?\z"
+# Versions and sizes, such as 3, v2.5, 20240715, 70b or 8x7b.
+_VERSION_OR_SIZE = r"\Av?(?:\d+x)?\d+(?:\.\d+)*[kmbt]?\z"
+
+# Build tags: five or more characters without a vowel, a commit hash, or a numbered build.
+_BUILD_TAG = r"\A(?:[b-df-hj-np-tv-z\d]{5,}|(?=[a-f]*\d)[a-f\d]{7,}|(?:build|rev|tag)\d+)\z"
 
 
 def identity_groups(staged: DataFrame, history: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
     """The offers of every model that several providers sell, each beside the cheapest of them.
 
     Two offers are the same model if their ids, or failing that their names, come down to the same
-    words and their tokenizers agree. Offers meet by grouping on those words, never in pairs.
+    words and their tokenizers agree. Each offer is read on its own, so the rest of the catalogue has
+    no bearing on a match, and offers meet by grouping on those words, never in pairs.
     `premium_pct` is how much more an offer costs than the cheapest paid one.
     """
     offers = checkpoint(
@@ -68,11 +71,11 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
             "model_id", "provider", "model_name", "tokenizer", BLENDED_PRICE
         )
     )
-    readings = checkpoint(_signatures(offers))
+    readings = _signatures(offers)
     shared = (
         readings.groupBy("signature")
         .agg(
-            _has_several_providers().alias("is_shared"),
+            (F.min("provider") != F.max("provider")).alias("is_shared"),
             F.mode("spelling", deterministic=True).alias("underlying_model"),
             F.mode("tokenizer", deterministic=True).alias("usual_tokenizer"),
         )
@@ -111,39 +114,35 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
 
 
 def _signatures(offers: DataFrame) -> DataFrame:
-    """The telling words of each offer's id and name, as its `spelling` and sorted as `signature`.
+    """The telling words of each offer's id and name, as its `spelling` and its `signature`.
 
-    A word that only one provider uses is a build tag or branding, and is dropped, unless it comes
-    first, where it names the family, or gives a version or size. One word alone identifies nothing.
+    The signature ignores the order of plain words, but not that of numbers. A name is read only if
+    it has several words and the id hides its family, because names often leave the version out.
     """
+    id_words = _telling_words(F.substring_index("model_id", "/", -1))
+    read = offers.withColumns({"id_words": id_words, "name_words": _telling_words("model_name")})
+    name_tells_more = "size(name_words) > 1 AND NOT array_contains(id_words, get(name_words, 0))"
+    readings = read.selectExpr(
+        "model_id",
+        "provider",
+        "tokenizer",
+        f"stack(2, 'id', id_words, 'name', if({name_tells_more}, name_words, NULL))"
+        " AS (matched_on, words)",
+    )
+    plain = F.sort_array(F.filter("words", lambda word: ~word.rlike(r"\d")))
+    numbered = F.filter("words", lambda word: word.rlike(r"\d"))
+    spelled = {
+        "spelling": F.array_join("words", " "),
+        "signature": F.array_join(F.concat(plain, numbered), " "),
+    }
+    return readings.where(F.size("words") > 0).withColumns(spelled).drop("words")
 
-    def words(text: Column | str) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
-    reading = ["model_id", "provider", "tokenizer", "matched_on"]
-    texts = offers.selectExpr(
-        "*",
-        "stack(2, 'id', substring_index(model_id, '/', -1), 'name', model_name)"
-        " AS (matched_on, text)",
-    )
-    telling = F.array_except(words("text"), F.lit(list(SALES_WORDS)))
-    used = texts.select(*reading, F.posexplode(telling).alias("place", "word"))
-    vocabulary = used.groupBy("word").agg(_has_several_providers().alias("is_common"))
-    common = broadcast_if_small(checkpoint(vocabulary.where("is_common")))
-    is_kept = F.col("is_common") | (F.col("place") == 0) | F.col("word").rlike(_VERSION_OR_SIZE)
-    return (
-        used.join(common, "word", "left")
-        .where(is_kept)
-        .groupBy(*reading)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
-        .where(F.size("words") > 1)
-        .select(
-            *reading,
-            F.array_join("words", " ").alias("spelling"),
-            F.array_join(F.sort_array("words"), " ").alias("signature"),
-        )
-    )
+def _telling_words(text: Column | str) -> Column:
+    """All words but sales words and build tags. The first is never taken for a tag."""
 
+    def tells(word: Column, place: Column) -> Column:
+        is_tag = (place > 0) & word.rlike(_BUILD_TAG) & ~word.rlike(_VERSION_OR_SIZE)
+        return ~is_tag & ~word.isin(*SALES_WORDS)
 
-def _has_several_providers() -> Column:
-    return F.min("provider") != F.max("provider")
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), tells)

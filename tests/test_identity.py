@@ -64,6 +64,27 @@ def test_another_size_version_family_or_tokenizer_is_another_model(spark):
     ).isEmpty()
 
 
+def test_variants_long_versions_and_the_order_of_numbers_keep_models_apart(spark):
+    pairs = [
+        ("heron-70b", "heron-70b-vision"),
+        ("egret-large-2407", "egret-large-2411"),
+        ("crane-3-5", "crane-5-3"),
+        ("stork-3-3", "stork-3"),
+    ]
+    offers = [
+        offer(f"{provider}/{slug}", name=f"{slug[:5]} model")
+        for pair in pairs
+        for provider, slug in zip(("one", "two"), pair)
+    ]
+    assert matches(spark, *offers).isEmpty()
+
+
+def test_one_word_is_enough_and_an_unrelated_offer_changes_no_match(spark):
+    ids = ["one/heron-70b-x9k2q", "one/ibis2", "two/heron-70b", "two/ibis2"]
+    found = matches(spark, *map(offer, [*ids, "three/egret-8b-x9k2q"]))
+    assert rows_of(found, "model_id") == [(model_id,) for model_id in ids]
+
+
 def test_planted_models_are_recovered_exactly_even_if_one_has_a_third_of_the_offers(spark):
     models = [f"{family}-{size}b" for family in ("heron", "egret", "ibis") for size in (8, 70, 400)]
     truth = {}
@@ -100,7 +121,7 @@ def test_each_cut_is_paired_with_the_latest_earlier_cut_of_a_rival(spark, settin
     for start, model_id in cuts:
         model = sold_as.get(model_id)
         rivals = [cut for cut in cuts if sold_as.get(cut[1]) == model and cut[1][0] != model_id[0]]
-        if earlier := [cut for cut in rivals if cut < (start, model_id)]:
+        if earlier := [cut for cut in rivals if cut[0] < start]:
             then, rival = max(earlier)
             expected.append((model, model_id, at(start), rival, at(then), start - then))
 
