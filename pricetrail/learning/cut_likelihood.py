@@ -16,8 +16,6 @@ from pricetrail.session import checkpoint
 
 HORIZON = timedelta(days=60)
 
-# How many periods before the cutoff supply training examples.
-_TRAINING_PERIODS = 3
 _PENALTY = 0.001
 
 # Rates are per period. The constants pull those of young models towards a low rate.
@@ -34,8 +32,8 @@ _FEATURES = {
 def cut_backtest(history: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Predict cuts over the history's last `horizon` from what was known before, beside the truth.
 
-    A logistic regression learns from earlier periods of the same length, all of which had ended by
-    the cutoff.
+    A logistic regression learns from every earlier period of the same length, back to the start of
+    the history. All of them had ended by the cutoff.
     """
     examples = checkpoint(_examples(history, horizon))
     training, current = examples.where("period > 0"), examples.where("period = 0")
@@ -61,9 +59,12 @@ def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
     """
     length = horizon // timedelta(microseconds=1)
     latest = history.agg(F.unix_micros(F.max("valid_from"))).scalar()
+    # A version bears on the period in which it opened and on all later ones.
+    own_period = F.call_function("div", latest - F.unix_micros("valid_from"), F.lit(length))
     versions = (
         with_change_type(history)
-        .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_PERIODS))))
+        .withColumn("own_period", own_period)
+        .withColumn("period", F.explode(F.sequence(F.lit(0), "own_period")))
         .withColumn("start", latest - (F.col("period") + 1) * F.lit(length).cast("bigint"))
     )
     # Times are counted from the period's start.

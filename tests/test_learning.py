@@ -169,6 +169,15 @@ def test_cuts_are_predicted_from_what_was_known_at_the_cutoff(spark):
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in predicted], abs=1e-6)
 
 
+def test_even_the_oldest_outcomes_are_learned_from(spark):
+    def chance(*long_ago):
+        history = [version("a", 1, at(-100)), version("last", 1, at(0)), *long_ago]
+        return cut_backtest(HISTORY.from_rows(spark, history)).first().cut_probability
+
+    assert chance() == 1 / 2
+    assert chance(version("b", 2, at(-601), at(-590)), version("b", 1, at(-590), at(-580))) == 2 / 3
+
+
 def test_the_backtest_counts_the_cuts_of_a_flawed_history(spark, awkward):
     history = rows_of(HISTORY.read(spark, f"{awkward}/{HISTORY.name}.parquet"))
     cutoff = max(row[-2] for row in history) - (at(60) - at(0))
