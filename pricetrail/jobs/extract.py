@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import keep_matching
+from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.plans.responses import MIN_RECORDS, grade_responses, last_passing
-from pricetrail.session import checkpoint, concurrently
+from pricetrail.session import checkpoint, concurrently, materialize
 from pricetrail.sources.archive import Archive, document_digest
 
 logger = logging.getLogger(__name__)
@@ -32,23 +32,57 @@ def archive_responses(
 ) -> None:
     """Archive the last passing response of each day and shard, and log all with their verdicts.
 
-    `responses` must hold all responses of its days, because those days are replaced whole. Other
-    days stay as they are.
+    The days of `responses` are replaced, and other days stay as they are. But a failure never costs
+    a stored document: a shard that only failed this time keeps its own, and a day on which nothing
+    passed keeps them all.
     """
-    digested = responses.withColumn("digest", document_digest("body"))
-    graded = checkpoint(grade_responses(digested, min_records))
-    chosen = last_passing(graded)
-    documents = keep_matching(responses, chosen).select("response_id", "snapshot_date", "body")
-    log = graded.join(chosen.withColumn("is_archived", F.lit(True)), "response_id", "left")
-    concurrently(
+    archive_graded(archive, responses, checkpoint(grade_for_archive(responses, min_records)))
+
+
+def grade_for_archive(responses: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
+    """Each distinct response with its verdict, and a digest in place of its body."""
+    return grade_responses(responses.withColumn("digest", document_digest("body")), min_records)
+
+
+def archive_graded(archive: Archive, responses: DataFrame, graded: DataFrame) -> None:
+    """Do what `archive_responses` does, with the verdicts of `grade_for_archive` at hand."""
+    copies = responses.groupBy("response_id").agg(F.count("*").alias("copies"))
+    chosen, tally = concurrently(
         archive.spark,
-        lambda: archive.replace_days(documents.distinct()),
-        lambda: archive.log.replace_days(log.fillna({"is_archived": False})),
-        lambda: _report_failures(graded),
+        lambda: checkpoint(last_passing(graded).join(copies, "response_id")),
+        lambda: sorted(graded.groupBy("snapshot_date", "verdict").count().collect()),
     )
+    failures = [row for row in tally if row.verdict != "ok"]
+    for day, verdict, count in failures:
+        logger.warning("%s: %d responses were not archived: %s", day, count, verdict)
 
+    documents = chosen_bodies(responses, chosen)
+    log = graded.join(chosen, "response_id", "left").withColumn("is_archived", F.isnotnull("copies"))
+    if rerun := {row.snapshot_date for row in failures}.intersection(archive.days()):
+        kept = materialize(_spared_documents(archive, rerun, graded), "spared")
+        documents = documents.union(kept.select(documents.columns))
+        log = log.unionByName(kept.drop("body", "path"), allowMissingColumns=True)
+    archive.replace_days({row.snapshot_date for row in tally}, documents, log)
 
-def _report_failures(graded: DataFrame) -> None:
-    failed = graded.where("verdict != 'ok'").groupBy("snapshot_date", "verdict").count()
-    for day, verdict, count in sorted(failed.collect()):
-        logger.warning("%s: %d responses were not archived: %s", day, count, verdict)
+
+def chosen_bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The day and body of each chosen response. Only bodies with several `copies` are shuffled."""
+    marked = responses.join(broadcast_if_small(chosen), "response_id")
+    repeated = marked.where("copies > 1").select("response_id", "snapshot_date", "body").distinct()
+    single = marked.where("copies = 1").select(repeated.columns)
+    return single.union(repeated).drop("response_id")
+
+
+def _spared_documents(archive: Archive, days: set[date], graded: DataFrame) -> DataFrame:
+    """The stored documents that a rerun has nothing good to replace with, and their log entries."""
+
+    def passed(name: str, *grain: str) -> DataFrame:
+        return graded.groupBy(*grain).agg(F.bool_or(F.col("verdict") == "ok").alias(name))
+
+    stored = archive.log.read(days).where("is_archived")
+    spared = (
+        stored.join(passed("day_passed", "snapshot_date"), "snapshot_date")
+        .join(passed("passed", "snapshot_date", "shard_id"), ["snapshot_date", "shard_id"], "left")
+        .where("NOT day_passed OR NOT passed")
+    )
+    return archive.bodies(days, spared.select(stored.columns))

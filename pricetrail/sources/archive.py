@@ -2,7 +2,7 @@
 
 `documents/snapshot_date=YYYY-MM-DD/` holds JSON Lines files with one response body per line, which
 keeps files large and splittable however many shards a day has. `responses/` logs every response
-with its verdict, fetch time and source.
+with its verdict, fetch time and source, and the file that holds it if it was archived.
 """
 
 from __future__ import annotations
@@ -13,23 +13,31 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import keep_matching
 from pricetrail.schemas import RESPONSES
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.table import Table
 
-RESPONSE_LOG = Table(
-    "response_log",
+VERDICTS = Table(
+    "verdicts",
     {
         **{name: kind for name, kind in RESPONSES.columns.items() if name != "body"},
         "verdict": "string",
         "record_count": "bigint",
         "bad_records": "bigint",
-        "is_archived": "boolean",
         "digest": "bigint",
     },
     day_column="snapshot_date",
 )
 
+RESPONSE_LOG = Table(
+    "response_log",
+    {**VERDICTS.columns, "is_archived": "boolean", "path": "string"},
+    day_column="snapshot_date",
+)
+
+_DOCUMENT = ["snapshot_date", "digest"]
+
 
 def document_digest(body: Column | str) -> Column:
     """What ties a logged response to its line in the archive."""
@@ -52,10 +60,18 @@ class Archive:
         """The days with at least one document."""
         return self._lines.days()
 
-    def replace_days(self, responses: DataFrame) -> None:
-        """Make the bodies of these responses the only documents of their days."""
-        lines = responses.select("snapshot_date", _on_one_line("body").alias("value"))
+    def replace_days(self, days: Collection[date], documents: DataFrame, log: DataFrame) -> None:
+        """Store the `body` of these documents, then the `log` with the file that each went to."""
+        lines = documents.select("snapshot_date", _on_one_line("body").alias("value"))
         self._lines.save(lines.write.partitionBy("snapshot_date").format("text"))
+        files = self._stored(days).groupBy(_DOCUMENT).agg(F.min("file_path").alias("path"))
+        located = log.join(files, _DOCUMENT, "left")
+        self.log.replace_days(located.withColumn("path", F.expr("if(is_archived, path, NULL)")))
+
+    def bodies(self, days: Collection[date], entries: DataFrame) -> DataFrame:
+        """Add the stored `body` to some archived entries of these days' log."""
+        wanted = keep_matching(self._stored(days), entries.select(_DOCUMENT))
+        return entries.join(wanted.select(*_DOCUMENT, "body").distinct(), _DOCUMENT)
 
     def records(self, days: Collection[date], multi_line: bool = False) -> DataFrame:
         """One row per element of each document's `data`: its id, its JSON text and its file.
@@ -72,14 +88,9 @@ class Archive:
         return records.select("*", F.json_tuple("raw_json", "id").alias("model_id"))
 
     def manifest(self, days: Collection[date] | None = None) -> DataFrame:
-        """One row per archived document, with the file in which it was actually found."""
-        found = (
-            self._lines.scan(self.spark.read.format("text"), days)
-            .groupBy("snapshot_date", F.xxhash64("value").alias("digest"))
-            .agg(F.min("file_path").alias("path"))
-        )
+        """One row per archived document, with the file that holds it. Only the log is read."""
         archived = self.log.read(days).where("is_archived")
-        return archived.join(found, ["snapshot_date", "digest"]).select(
+        return archived.select(
             "snapshot_date",
             "shard_id",
             "response_id",
@@ -91,7 +102,7 @@ class Archive:
 
     def rejected_responses(self) -> DataFrame:
         """The responses that failed a guard, with the `verdict` that says which."""
-        return self.log.read().where("verdict != 'ok'").drop("is_archived", "digest")
+        return self.log.read().where("verdict != 'ok'").drop("is_archived", "digest", "path")
 
     def coverage(self, days: Collection[date] | None = None) -> DataFrame:
         """Per logged day: the shards left without a document, and the records that are archived."""
@@ -107,6 +118,10 @@ class Archive:
             )
         )
 
+    def _stored(self, days: Collection[date]) -> DataFrame:
+        lines = self._lines.scan(self.spark.read.format("text"), days)
+        return lines.withColumnRenamed("value", "body").withColumn("digest", F.xxhash64("body"))
+
     def _documents_as(self, column: str, kind: str) -> DayTable:
         columns = {"snapshot_date": "date", column: kind}
         table = Table("documents", columns, day_column="snapshot_date")

@@ -7,13 +7,13 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 
-from pricetrail.jobs.extract import archive_responses
+from pricetrail.jobs.extract import archive_responses, chosen_bodies
 from pricetrail.jobs.load import apply_batches, backfill, load_days
 from pricetrail.plans.responses import grade_responses
 from pricetrail.queries import ingest
 from pricetrail.schemas import PENDING, RESPONSES
 from pricetrail.sources.warehouse import Warehouse
-from tests.builders import at, catalogue, day, raw_rows, raw_table, response
+from tests.builders import at, catalogue, day, frame, raw_rows, raw_table, response
 from tests.compare import assert_same_rows, duckdb_result, rows_of
 
 
@@ -74,6 +74,24 @@ def test_a_rerun_replaces_its_day_and_leaves_the_others(warehouse):
     assert warehouse.archive.records([day(1), day(2)]).count() == 110
 
 
+@pytest.mark.parametrize("passing", [[], [response(4, 1, 1, catalogue(1, size=60))]])
+def test_a_failing_rerun_leaves_the_day_loadable(warehouse, passing):
+    archive(warehouse, response(1, 1, 0, catalogue(0)), response(2, 1, 1, catalogue(1)))
+    archive(warehouse, response(3, 1, 0, None, status=503, hours=20), *passing)
+    manifest = rows_of(warehouse.archive.manifest(), "response_id", "path")
+    assert [entry[0] for entry in manifest] == [1, 4 if passing else 2]
+    assert all(Path(unquote(urlparse(path).path)).is_file() for _, path in manifest)
+    (load,) = load_days(warehouse.archive, warehouse.raw, [day(1)])
+    assert (load.status, load.records) == ("loaded", 110 if passing else 100)
+    assert rows_of(warehouse.archive.rejected_responses(), "response_id") == [(3,)]
+
+
+def test_bodies_that_are_counted_once_are_written_without_being_compared(spark):
+    responses = RESPONSES.from_rows(spark, [response(1, 1, 0, "a"), response(2, 1, 1, "b")] * 2)
+    chosen = frame(spark, "response_id bigint; copies bigint", [(1, 1), (2, 2)])
+    assert rows_of(chosen_bodies(responses, chosen), "body") == [("a",), ("a",), ("b",)]
+
+
 def test_records_reach_the_raw_table_whole_and_only_once(warehouse):
     unusual = {"id": "É/ x", "pricing": None, "new": {"deep": [1, 0.1, None, 10**30]}}
     records = [*catalogue(0), unusual]
