@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricetrail.jobs.extract import archive_responses
-from pricetrail.jobs.history import repair
-from pricetrail.jobs.load import LOAD_REPORT, load_days
+from pricetrail.jobs.extract import archive_graded, grade_for_archive
+from pricetrail.jobs.load import LOAD_REPORT, DayLoad, load_days
+from pricetrail.plans.history import repair_days
 from pricetrail.schemas import HISTORY, RAW, RESPONSES
-from pricetrail.sources.archive import Archive
+from pricetrail.session import checkpoint
+from pricetrail.sources.archive import VERDICTS, Archive
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.releases import VersionedTable
 from pricetrail.streaming.job import StreamJob
@@ -18,15 +22,17 @@ from pricetrail.streaming.state import BatchLog
 class IncrementalIngest(StreamJob):
     """Checks arriving responses, loads whole days, and keeps the price history current.
 
-    Each day that a batch touches is reconsidered from all the responses seen for it so far, so the
-    tables do not depend on the order of arrival. A day may be loaded, corrected, or withdrawn again
-    when a shard turns up that has only failed.
+    Each response is graded once. A day that a batch touches is reconsidered from all its verdicts
+    so far, so the tables do not depend on the order of arrival. It may be loaded, corrected, or
+    withdrawn again when a shard turns up that has only failed. Bodies are read again only if the
+    day's choice of responses has changed, and the history is written only if a raw day has.
     """
 
     source = RESPONSES
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        self.verdicts = BatchLog(spark, f"{path}/verdicts", VERDICTS)
         self.archive = Archive(spark, f"{path}/archive")
         self.raw = DayTable(spark, f"{path}/raw", RAW)
         self.load_report = DayTable(spark, f"{path}/load_report", LOAD_REPORT)
@@ -34,12 +40,34 @@ class IncrementalIngest(StreamJob):
         self._inbox = BatchLog(spark, f"{path}/inbox", RESPONSES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._inbox.append(batch, batch_id)
-        archive_responses(self.archive, self._inbox.read(days))
-        loads = load_days(self.archive, self.raw, days)
+        touched = self._inbox.append(batch, batch_id)
+        self.verdicts.append(grade_for_archive(batch), batch_id)
+        choices = self._choices(touched)
+
+        # These notes are published with the history, so a batch that stopped is done again in full.
+        merged = self.history.notes().get("choices", {})
+        due = [day for day, choice in choices.items() if choice not in (None, merged.get(str(day)))]
+        loads = [DayLoad(day, "incomplete") for day, choice in choices.items() if choice is None]
+        if due:
+            graded = checkpoint(self.verdicts.read(due).distinct())
+            archive_graded(self.archive, self._inbox.read(due), graded)
+            loads += load_days(self.archive, self.raw, due)
         self.raw.withdraw(load.snapshot_date for load in loads if not load.is_loaded)
         self.load_report.replace_days(LOAD_REPORT.from_rows(self.spark, loads))
-        repair(self.history, self.raw.read(), days)
+
+        stored = self.raw.days()
+        current = {str(day): choices.get(day, merged.get(str(day))) for day in stored}
+        if changed := [day for day in touched if current.get(str(day)) != merged.get(str(day))]:
+            repaired = repair_days(self.history.read(), self.raw.read(), changed, stored)
+            self.history.replace(repaired, choices=current)
 
     def result(self) -> DataFrame:
         return self.history.read()
+
+    def _choices(self, days: list[date]) -> dict[date, int | None]:
+        """Per day, a checksum of the responses to load, or None while a shard has only failed."""
+        passing = F.when(F.col("verdict") == "ok", F.struct("fetched_at", "response_id"))
+        shards = self.verdicts.read(days).groupBy("snapshot_date", "shard_id")
+        checksum = F.when(F.every(F.isnotnull("last")), F.bit_xor(F.xxhash64("last")))
+        chosen = shards.agg(F.max(passing).alias("last"))
+        return dict(chosen.groupBy("snapshot_date").agg(checksum).collect())

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import hour_start, utc_day
 from pricetrail.functions.prices import to_dollars
+from pricetrail.operators.joins import keep_matching
 from pricetrail.plans.lookups import price_as_of, token_cost
 from pricetrail.schemas import LOOKUPS
+from pricetrail.session import checkpoint
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.table import Table
 from pricetrail.streaming.job import StreamJob
@@ -44,7 +46,7 @@ class LookupPricing(StreamJob):
     """Prices lookups against a fixed history and counts each once, however often it is delivered.
 
     Copies of a lookup share its time, so they meet in the same day of the log, and only the days
-    that a batch touches are totalled again.
+    that a batch touches are totalled again. Only the versions of its own models are shuffled.
     """
 
     source = LOOKUPS
@@ -56,7 +58,8 @@ class LookupPricing(StreamJob):
         self._totals = DayTable(spark, f"{path}/totals", HOURLY_TOTALS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        priced = price_as_of(batch, self._history).select(
+        versions = checkpoint(keep_matching(self._history, batch.select("model_id").distinct()))
+        priced = price_as_of(batch, versions).select(
             utc_day("asked_at").alias("asked_on"),
             hour_start("asked_at").alias("hour_start"),
             "lookup_id",

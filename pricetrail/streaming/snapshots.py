@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import paid_offer
+from pricetrail.operators.joins import keep_matching
 from pricetrail.operators.snapshots import latest_per_key
+from pricetrail.operators.windows import top_rows
 from pricetrail.plans.marts import (
     DAILY_SOURCE,
     SIDES,
@@ -17,7 +19,7 @@ from pricetrail.plans.marts import (
 from pricetrail.plans.moves import ALERT_PERCENT
 from pricetrail.plans.staging import stage
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE, PRICE, PROVIDER_SUMMARY, RAW, STAGED
-from pricetrail.session import cached
+from pricetrail.session import cached, checkpoint
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.table import Table
 from pricetrail.streaming.job import StreamJob
@@ -26,6 +28,7 @@ from pricetrail.streaming.state import BatchLog, KeyedTable
 LAST_PRICES = Table(
     "last_prices", STAGED.pick("model_id", "snapshot_date", "provider", INPUT_PRICE, OUTPUT_PRICE)
 )
+SEEN_PRICES = Table("seen_prices", LAST_PRICES.columns, day_column="snapshot_date")
 
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -36,6 +39,7 @@ PRICE_ALERTS = Table(
         "provider": "string",
         "old_price": PRICE,
         "new_price": PRICE,
+        "is_withdrawn": "boolean",
     },
     day_column="snapshot_date",
 )
@@ -79,51 +83,82 @@ PROVIDER_TOTALS = Table(
 class PriceAlerts(StreamJob):
     """Raises an alert when a price differs by over half from the same model's previous row.
 
-    Days must arrive in order, though a day may be split over batches.
+    Rows may arrive in any order. One that comes in order needs only its model's last prices. A late
+    one is slotted in among that model's logged prices, and the row after it is judged again, which
+    may raise, amend or withdraw an alert.
     """
 
     source = RAW
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        self._seen = BatchLog(spark, f"{path}/prices", SEEN_PRICES)
         self._last_prices = KeyedTable(spark, f"{path}/last_prices", LAST_PRICES, "model_id")
         self._alerts = BatchLog(spark, f"{path}/alerts", PRICE_ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._last_prices.includes(batch_id):
             return
-        arrived = stage(batch, LAST_PRICES.names).withColumn("is_new", F.lit(True))
-        by_day = Window.partitionBy("model_id").orderBy("snapshot_date")
-        known = self._last_prices.read(matching=batch)
-        rows = arrived.unionByName(known, allowMissingColumns=True).select(
-            "*",
-            F.lag(F.struct("snapshot_date", *SIDES.values())).over(by_day).alias("before"),
+        days = self._seen.append(stage(batch, SEEN_PRICES.names), batch_id)
+        arrived = self._seen.by_batch(days).where(F.col("batch_id") == batch_id)
+        rows = arrived.unionByName(self._known_rows(arrived, batch_id), allowMissingColumns=True)
+
+        is_new, prices = F.isnotnull("batch_id"), F.struct("snapshot_date", *SIDES.values())
+        by_day = Window.partitionBy("model_id").orderBy("snapshot_date", "batch_id")
+        earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+        last_known = F.last(F.when(~is_new, prices), ignorenulls=True).over(earlier)
+        rows = rows.select(
+            *LAST_PRICES.names,
+            F.lag(prices).over(by_day).alias("before"),
+            F.when(~is_new, last_known).alias("judged_against"),
             F.lead("snapshot_date").over(by_day).isNull().alias("is_last"),
         )
-        rows = rows.withColumn("alerts", F.when(F.col("is_new"), self._alerts_of_row()))
+        is_due = ~F.col("before").eqNullSafe(F.col("judged_against"))
+        rows = rows.withColumn("notices", F.when(is_due, self._notices_of_row()))
 
         # Alerts are written first: until the prices follow, a replay finds the same ones again.
-        with cached(rows.where("is_last OR size(alerts) > 0")) as notable:
-            alerts = notable.select("*", F.inline("alerts"))
-            self._alerts.append(alerts, batch_id)
+        with cached(rows.where("is_last OR size(notices) > 0")) as notable:
+            self._alerts.append(notable.select("*", F.inline("notices")), batch_id)
             self._last_prices.upsert(notable.where("is_last"), batch_id)
 
+    def notices(self) -> DataFrame:
+        """Everything that was raised, amended or withdrawn, with the `batch_id` that did so."""
+        return self._alerts.by_batch()
+
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        alert = ["model_id", "snapshot_date", "side"]
+        newest = top_rows(self.notices(), [F.desc("batch_id")], 1, per=alert)
+        return newest.where("NOT is_withdrawn").select(PRICE_ALERTS.names).drop("is_withdrawn")
+
+    def _known_rows(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The last earlier row of each arriving model, or all of them if one of its rows is late."""
+        last = checkpoint(self._last_prices.read(matching=arrived))
+        newest = last.selectExpr("model_id", "snapshot_date AS newest")
+        overtaken = arrived.join(newest, "model_id").where("snapshot_date < newest")
+        late = checkpoint(overtaken.select("model_id").distinct())
+        if late.isEmpty():
+            return last
+        logged = self._seen.by_batch().where(F.col("batch_id") < batch_id).drop("batch_id")
+        return last.join(late, "model_id", "left_anti").unionByName(keep_matching(logged, late))
 
     @staticmethod
-    def _alerts_of_row() -> Column:
-        alerts = []
+    def _notices_of_row() -> Column:
+        def is_sharp(old: Column, new: Column) -> Column:
+            return ((old > 0) & (F.abs(new - old) * 100 > old * ALERT_PERCENT)).eqNullSafe(True)
+
+        notices = []
         for side, price in SIDES.items():
             old, new = F.col("before")[price], F.col(price)
-            alert = F.struct(
+            notice = F.struct(
                 F.lit(side).alias("side"),
                 F.col("before.snapshot_date").alias("previous_date"),
                 old.alias("old_price"),
                 new.alias("new_price"),
+                (~is_sharp(old, new)).alias("is_withdrawn"),
             )
-            alerts.append(F.when((old > 0) & (F.abs(new - old) * 100 > old * ALERT_PERCENT), alert))
-        return F.array_compact(F.array(*alerts))
+            was_raised = is_sharp(F.col("judged_against")[price], new)
+            notices.append(F.when(is_sharp(old, new) | was_raised, notice))
+        return F.array_compact(F.array(*notices))
 
 
 class ModelUpsert(StreamJob):

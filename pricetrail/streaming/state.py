@@ -34,7 +34,11 @@ class BatchLog:
         return self._days.days_with(f"batch_id={batch_id}")
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        return self._days.read(days).drop("batch_id")
+        return self.by_batch(days).drop("batch_id")
+
+    def by_batch(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows with the `batch_id` that brought each."""
+        return self._days.read(days)
 
 
 class KeyedTable:

@@ -2,6 +2,7 @@
 
 import os
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -10,12 +11,13 @@ from pricetrail.schemas import LOOKUPS, RAW, RESPONSES
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.releases import Release
 from pricetrail.sources.table import Table
+from pricetrail.streaming import lookups
 from pricetrail.streaming.ingest import IncrementalIngest
 from pricetrail.streaming.lookups import LookupPricing
 from pricetrail.streaming.snapshots import ModelUpsert, PriceAlerts, ProviderSummary
 from pricetrail.streaming.state import KeyedTable
 from tests import awkward_tables
-from tests.builders import at, catalogue, day, response
+from tests.builders import at, catalogue, day, raw_table, response
 from tests.compare import assert_same_rows, duckdb_result, rows_of
 from tests.stops import stopped_before
 
@@ -68,16 +70,51 @@ def test_rows_may_arrive_in_any_order(spark, tmp_path, awkward, job_class, state
     assert_same_rows(result, duckdb_result(awkward, statement).fetchall())
 
 
-def test_each_alert_is_raised_once(spark, tmp_path, awkward):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_each_alert_is_raised_once(spark, tmp_path, awkward, in_order):
     result = result_after_trouble(
         lambda: PriceAlerts(spark, str(tmp_path / "job")),
         tmp_path / "landing",
-        sorted(shuffled(RAW), key=lambda row: row[0]),
+        sorted(shuffled(RAW), key=lambda row: row[0]) if in_order else shuffled(RAW),
         (Release, "publish"),
     )
     assert_same_rows(result, duckdb_result(awkward, "stream_price_alerts").fetchall())
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 8, None])
+def test_alerts_do_not_depend_on_the_size_of_batches(spark, tmp_path, awkward, files_per_batch):
+    raw = DayTable(spark, str(tmp_path / "raw"), RAW)
+    for late in (False, True):
+        raw.replace_days(Inputs(spark, awkward).raw.where(f"(day(snapshot_date) % 2 = 1) = {late}"))
+    result = PriceAlerts(spark, str(tmp_path / "job")).catch_up(raw.path, files_per_batch)
+    assert_same_rows(rows_of(result), duckdb_result(awkward, "stream_price_alerts").fetchall())
+
+
+def test_a_late_row_withdraws_the_alert_that_it_explains(spark, tmp_path):
+    job = PriceAlerts(spark, str(tmp_path))
+    job.apply(raw_table(spark, {1: {"a": 10}, 3: {"a": 18}}), 0)
+    job.apply(raw_table(spark, {2: {"a": 14}}), 1)
+    notices = job.notices().where("side = 'input'")
+    assert rows_of(notices, "batch_id", "old_price", "is_withdrawn") == [(0, 10, False), (1, 14, True)]
+    assert job.result().isEmpty()
+
+
+def test_a_batch_of_lookups_meets_only_the_versions_of_its_own_models(spark, tmp_path, awkward):
+    job = LookupPricing(spark, str(tmp_path), Inputs(spark, awkward).history)
+    with patch.object(lookups, "price_as_of", wraps=lookups.price_as_of) as pricing:
+        job.apply(LOOKUPS.from_rows(spark, [(1, at(1), "gone/model", at(1), 1, 1)]), 0)
+    assert set(rows_of(pricing.call_args.args[1], "model_id")) == {("gone/model",)}
+
+
+def test_a_batch_that_changes_no_raw_day_rewrites_nothing(spark, tmp_path):
+    job, sound = IncrementalIngest(spark, str(tmp_path)), response(1, 1, 0, catalogue(0))
+    job.apply(RESPONSES.from_rows(spark, [sound]), 0)
+    stamps = job.raw.stamps()
+    failures = [response(2, 1, 0, None, status=500, hours=20), response(3, 2, 0, "<html>")]
+    job.apply(RESPONSES.from_rows(spark, [sound, *failures]), 1)
+    assert job.raw.stamps() == stamps and job.history.releases.current().number == 1
+
+
 def test_a_redelivered_lookup_counts_once(spark, tmp_path, awkward):
     result = result_after_trouble(
         lambda: LookupPricing(spark, str(tmp_path / "job"), Inputs(spark, awkward).history),
