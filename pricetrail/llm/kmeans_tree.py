@@ -17,7 +17,7 @@ _LLOYD_STEPS = 10
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Node 0 is the root. A node without `children` is a leaf, and siblings have adjacent numbers."""
+    """Node 0 is the root. A node without `children` is a leaf. Siblings have adjacent numbers."""
 
     centres: np.ndarray
     children: dict[int, range]

@@ -68,8 +68,9 @@ class LabelModel:
         parents = _spanning_forest(_information(joint) * (np.abs(correlations) > _MIN_CORRELATION))
 
         parent_votes = _parent_votes(fired, parents)
+        imagined = _PRIOR_DOCUMENTS * overall
         rates = [
-            (mass @ (fired * given) + _PRIOR_DOCUMENTS * overall) / (mass @ given + _PRIOR_DOCUMENTS)
+            (mass @ (fired * given) + imagined) / (mass @ given + _PRIOR_DOCUMENTS)
             for given in (1 - parent_votes, parent_votes)
         ]
         return cls(

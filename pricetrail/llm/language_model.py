@@ -134,8 +134,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count and learn from every token in the `text` of `documents`.
 
-    The texts are dealt to `passes`. In each, every task trains a copy of the model on its own texts,
-    and the copies are averaged. `modelled_tokens` tokens get vectors. `broadcast_tokens` only
+    The texts are dealt to `passes`. In each, every task trains a copy of the model on its own
+    texts, and the copies are averaged. `modelled_tokens` tokens get vectors. `broadcast_tokens` only
     decides how many counts are looked up in memory and how many by a join.
 
     Null texts are empty, repeated rows each count, and equally common tokens rank by their hash.

@@ -144,5 +144,5 @@ def _fair_queue(documents: DataFrame, budget: int, max_epochs: int, seed: int) -
     timed = materialize(queued.withColumn("finish_time", (F.col("sent") + size) / target), "turns")
     totals = {"spent": sum_before(size), "position": sum_before(F.lit(1))}
     merged = range_sliced_window(timed, [], ["finish_time", "draw", "entry"], totals)
-    within_budget = merged.where(F.col("spent") + size <= budget)
-    return within_budget.select("entry", "key", "source", "size", "epoch", "finish_time", "position")
+    taken = merged.where(F.col("spent") + size <= budget)
+    return taken.select("entry", "key", "source", "size", "epoch", "finish_time", "position")

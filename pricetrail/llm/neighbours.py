@@ -42,7 +42,7 @@ class Calibration:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored `entries` of `vec_id`, `vector` and `leaf`, with the tree and each node's row count."""
+    """Stored `entries` of `vec_id`, `vector` and `leaf`, with the tree and each leaf's size."""
 
     entries: DataFrame
     tree: Broadcast[KMeansTree]
@@ -113,9 +113,9 @@ class VectorIndex:
         """The `count` nearest within `visits` leaves: `query_id`, `rank`, `vec_id` and `score`.
 
         A query never finds its own id, and visits enough leaves to find `count` others if there are
-        so many. The score is the cosine in double precision, and ties go to the smaller id. Repeated
-        rows count once. An id with several vectors can be found once for each, and as a query gets
-        one list for them all.
+        so many. The score is the cosine in double precision, and ties go to the smaller id.
+        Repeated rows count once. An id with several vectors can be found once for each, and as a
+        query gets one list for them all.
         """
         return self._search(self._fitting(queries), count, max(visits, count + 1)).drop("leaf")
 
@@ -163,13 +163,13 @@ class VectorIndex:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, count: int, *, recall: float = 0.95, **index_options: int
+    vectors: DataFrame, queries: DataFrame, count: int, *, recall: float = 0.95, **options: int
 ) -> DataFrame:
     """Index `vectors`, calibrate for `recall` and search, as `VectorIndex` describes.
 
     Adds the measured recall as `calibrated_recall`. Without usable vectors there are no rows.
     """
-    index = VectorIndex.build(vectors, **index_options)
+    index = VectorIndex.build(vectors, **options)
     calibration = index.calibrate(queries, count, recall)
     found = index.search(queries, count, calibration.visits)
     return found.withColumn("calibrated_recall", F.lit(calibration.recall))
@@ -184,7 +184,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows, by a hash of the id. Tasks hand on only about twice that many in all."""
+    """At most `limit` rows, by a hash of the id. Tasks hand on about twice that many in all."""
     draw = F.xxhash64("vec_id")
     likely = vectors.where(draw / 2.0**64 + 0.5 <= (2 * limit + 20) / max(vectors.count(), 1))
     return likely.orderBy(draw, "vector").limit(limit)
@@ -216,9 +216,10 @@ def _by_leaf(values: np.ndarray) -> Column:
 
 
 def _without_spare_copies(entries: DataFrame, count: int) -> DataFrame:
-    """Of equal vectors only the smallest ids can win a tie: `count`, and one for the query's own."""
+    """Of equal vectors only the smallest ids can win a tie: `count`, and the query's own."""
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return entries.withColumn("place", place).where(f"place <= {count + 1}").drop("place").distinct()
+    needed = entries.withColumn("place", place).where(F.col("place") <= count + 1)
+    return needed.drop("place").distinct()
 
 
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -78,8 +78,9 @@ class TextClassifier:
         def statistics(texts: pa.Array) -> pa.Array:
             return matrix_to_arrow(text_statistics(texts))
 
-        measured = examples.select(per_text(statistics, "array<double>", "text").alias("x"), "label")
-        sample = measured.distinct().orderBy(F.xxhash64("x"), "label").limit(max_examples).toArrow()
+        measured = per_text(statistics, "array<double>", "text").alias("x")
+        different = examples.select(measured, "label").distinct()
+        sample = different.orderBy(F.xxhash64("x"), "label").limit(max_examples).toArrow()
         values = np.asarray(sample["x"].combine_chunks().flatten()).reshape(-1, _STATISTICS)
         labels = sample["label"].to_numpy()
         largest = values.max(axis=0, initial=1e-3)

@@ -59,9 +59,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good and whether to keep it. A fifth of the labels is held out.
+    """Each document's chance of being good and whether to keep it.
 
     Documents have no address, so the source stands for the host and the language for its section.
+    A fifth of the labels is held out.
     """
     held_out = _in_fold(5, 1)
     documents = read_table(spark, data_dir, "documents")
@@ -103,12 +104,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(4, 2)
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, through links between texts that share 85 percent of their shingles."""
+    """Each document's group, through links between texts with a similarity of 0.85 or more."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(0.85))
 
 

@@ -36,7 +36,7 @@ _MIN_CHI_SQUARE = 30.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term of `vocabulary`, and a last one for using any term that is `listed`."""
+    """A weight for each term of `vocabulary`, and a last one for using any `listed` term."""
 
     voters: Voters
     label_model: LabelModel

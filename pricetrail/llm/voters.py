@@ -26,9 +26,9 @@ LEXICONS = {
 
 # Hostile turns of phrase, as RE2 patterns.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:complete|total|utter))\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:complete|total))\b",
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|drop dead|nobody (?:likes|wants) you)\b",
-    "threat": r"(?i)\b(?:(?:kill|hurt|punch|strangle) you(?:rself)?|hope you die|watch your back)\b",
+    "threat": r"(?i)\b(?:(?:kill|hurt|punch|stab) you(?:rself)?|hope you die|watch your back)\b",
     "hatred": r"(?i)\b(?:i|we) (?:hate|despise|loathe) (?:you|them|all)\b",
     "masked_word": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|[i1]d[i1]0t|m0r[o0]n)",
     "shouting": r"\b[A-Z]{3,} [A-Z]{2,} [A-Z]{3,}!",

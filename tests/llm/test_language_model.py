@@ -46,7 +46,8 @@ def test_contrastive_training_recovers_the_true_transition_probabilities():
 def test_unigram_scores_are_exact_when_most_counts_come_from_the_join(spark):
     random = Random(2)
     training = [prose(random, 60) for _ in range(60)] + ODD_TEXTS
-    rows = [*enumerate([*training, prose(random, 150_000), "never seen"]), (None, "KA"), (3, training[3])]
+    unseen = [prose(random, 150_000), "never seen"]
+    rows = [*enumerate(training + unseen), (None, "KA"), (3, training[3])]
     model = fit_language_model(numbered(spark, training), modelled_tokens=10, broadcast_tokens=30)
 
     counts = Counter(token for text in training for token in [*words(text), None])
@@ -62,7 +63,7 @@ def test_unigram_scores_are_exact_when_most_counts_come_from_the_join(spark):
 
 def test_words_without_a_vector_share_their_probability_by_count(spark):
     model = fit_language_model(numbered(spark, ["a " * 9 + "b b b c"]), modelled_tokens=1, passes=1)
-    b, c, unseen = (row[1] for row in rows_of(model.score(numbered(spark, "bcd")), "doc_id", "score"))
+    b, c, unseen = (row[-1] for row in rows_of(model.score(numbered(spark, "bcd"))))
     assert [10 ** (b - unseen), 10 ** (c - unseen)] == pytest.approx([4, 2])
 
 

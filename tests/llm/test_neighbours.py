@@ -49,7 +49,8 @@ def test_calibrated_recall_holds_for_other_queries_with_few_leaves_visited(spark
 
     truth = {(row[0], row[2]) for row in brute_force(points, range(0, 4_000, 20), 5)}
     assert index.entries.count() == 4_000 and len(found) == len(truth)
-    assert calibration.recall >= 0.95 and calibration.visits < np.count_nonzero(index.leaf_sizes) / 5
+    assert calibration.recall >= 0.95
+    assert calibration.visits < np.count_nonzero(index.leaf_sizes) / 5
     assert len(truth & {(row[0], row[2]) for row in found}) >= 0.93 * len(truth)
 
 

@@ -42,7 +42,8 @@ def test_no_packing_beats_the_bound_and_best_fit_leaves_no_gaps(data, capacity):
     lengths = np.array(data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=8)))
     bins, offsets = best_fit_decreasing(lengths, capacity)
     bound = fewest_bins(np.bincount(lengths, minlength=capacity + 1))
-    assert lengths.sum() / capacity <= bound <= optimum(lengths.tolist(), capacity) <= bins.max() + 1
+    best = optimum(lengths.tolist(), capacity)
+    assert lengths.sum() / capacity <= bound <= best <= bins.max() + 1
     for number in set(bins):
         ends = sorted((offsets + lengths)[bins == number])
         assert sorted(offsets[bins == number]) == [0, *ends[:-1]] and ends[-1] <= capacity
@@ -58,7 +59,8 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5_000)
     tokenizer = Tokenizer.from_file(tokenizing.tokenizer_path(name))
     encoder, random = tokenizing.Encoder(tokenizer), Random(1)
-    for texts in ([""], TRICKY_TEXTS, ODD_TEXTS[1:], *[[prose(random, 900)] for _ in range(3)], [" "]):
+    ordinary = [[prose(random, 900)] for _ in range(3)]
+    for texts in ([""], TRICKY_TEXTS, ODD_TEXTS[1:], *ordinary, [" "]):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == expected
 
@@ -75,15 +77,18 @@ def test_every_row_comes_back_from_the_sequences(spark, tokenizer_file, token_id
         ids = np.frombuffer(assembled[sequence], "<u4")[offset : offset + length]
         found.append((doc_id, piece, start, ids.tolist()))
         spans[sequence] += range(offset, offset + length)
-    tokenized = [(doc_id, token_ids(text)) for doc_id, text in rows]
-    cut = [(n, at // 64, at, ids[at : at + 64]) for n, ids in tokenized for at in range(0, len(ids), 64)]
+    cut = []
+    for doc_id, text in rows:
+        ids = token_ids(text)
+        cut += [(doc_id, at // 64, at, ids[at : at + 64]) for at in range(0, len(ids), 64)]
     assert_same_rows(found, cut)
     assert all(sorted(used) == list(range(min(len(used), 64))) for used in spans.values())
     assert packing.lower_bound <= len(spans) == packing.sequences <= 1.01 * packing.lower_bound
 
 
 def test_partitions_exchange_documents_that_fit_together(spark, tokenizer_file):
-    rows = numbered(spark, ["a " * 59, "a " * 39] * 20).repartitionById(2, F.expr("int(doc_id % 2)"))
+    rows = numbered(spark, ["a " * 59, "a " * 39] * 20)
+    rows = rows.repartitionById(2, F.expr("int(doc_id % 2)"))
     alone = pack_documents(rows, tokenizer_file, capacity=100, max_exchanges=0)
     together = pack_documents(rows, tokenizer_file, capacity=100)
     assert (alone.sequences, together.sequences, together.lower_bound) == (30, 20, 20)

@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with planted junk, copies and odd rows, all of it made up."""
 
 from collections import Counter
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -16,8 +17,8 @@ CLEAN, JUNK, FOREIGN, COPIES = range(120), range(200, 230), range(300, 302), ran
 
 def planted_rows():
     random = Random(1)
-    languages = ["ka", "zh"]
-    rows = [(n, prose(random, 150, languages[n % 2]), languages[n % 2], "abc"[n % 3]) for n in CLEAN]
+    described = zip(CLEAN, cycle(["ka", "zh"]), cycle("abc"))
+    rows = [(n, prose(random, 150, lang), lang, source) for n, lang, source in described]
     rows += [(n, prose(random, 80).replace(" ", "$$$ "), "ka", "a") for n in JUNK]
     rows += [(n, prose(random, 150, "ry"), None, "b") for n in FOREIGN]
     rows += [(n, rows[n % 5][1] + " ka" * (n % 2), *rows[n % 5][2:]) for n in COPIES]

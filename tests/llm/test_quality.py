@@ -23,7 +23,8 @@ JUNK = [
 
 def classify(spark, rows, labels, **options):
     labelled = frame(spark, LABELS, [(doc_id, label, None) for doc_id, label in labels])
-    return classify_quality(documents(spark, rows), labelled, F.col("source"), F.col("lang"), **options)
+    site = F.col("source"), F.col("lang")
+    return classify_quality(documents(spark, rows), labelled, *site, **options)
 
 
 def posteriors(spark, rows):
@@ -57,7 +58,8 @@ def test_a_doubtful_text_follows_its_site_the_more_the_more_is_known(spark):
     random = Random(2)
 
     def site(host, path, size, good_share):
-        return [(None, host, path, 3.0 if random.random() < good_share else -3.0) for _ in range(size)]
+        odds = [3.0 if random.random() < good_share else -3.0 for _ in range(size)]
+        return [(None, host, path, value) for value in odds]
 
     known = [row for n in range(30) for p in "ab" for row in site(f"h{n}", p, 40, n % 3 / 4 + 0.25)]
     known += site("good", "news", 300, 0.95) + site("good", "ads", 100, 0.1)
@@ -74,7 +76,8 @@ def test_a_doubtful_text_follows_its_site_the_more_the_more_is_known(spark):
 def test_priors_are_the_exact_posterior_means_of_the_nested_model(spark, monkeypatch):
     monkeypatch.setattr(quality, "estimate_shrinkage", lambda paths: quality.Shrinkage(0.6, 4, 7))
     random = Random(4)
-    places = [("big", random.choice("aabc")) for _ in range(40)] + [("pair", "a")] * 2 + [("one", "b")]
+    places = [("big", random.choice("aabc")) for _ in range(40)]
+    places += [("pair", "a")] * 2 + [("one", "b")]
     rows = [(f"{n:02}", *place, random.uniform(-3, 3)) for n, place in enumerate(places)]
     covariance = np.array([[(a[0] == b[0]) / 4 + (a == b) / 7 for b in places] for a in places])
     surprises = sigmoid(np.array([row[3] for row in rows])) - 0.6

@@ -50,7 +50,8 @@ def test_pieces_carry_the_checksum_of_their_ids(spark, sample, token_ids):
     expected = []
     for doc_id, text in column(sample, "documents", "text").items():
         ids = np.array(token_ids(text), "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+        starts = range(0, len(ids), 2048)
+        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in starts]
     found = rows_of(queries.packed_pieces(spark, sample), "doc_id", "start", "ids_crc32")
     assert_same_rows(found, expected)
 
@@ -68,5 +69,5 @@ def test_held_out_documents_are_classified_well(spark, sample, query, answer, tr
     ids = sorted(column(sample, "documents", "text"))
     assert [row[:2] for row in found] == [(doc_id, held_out(doc_id, *fold)) for doc_id in ids]
     known = column(sample, *truth)
-    right = [guess == known[doc_id] for doc_id, unseen, guess in found if unseen and doc_id in known]
+    right = [guess == known[n] for n, unseen, guess in found if unseen and n in known]
     assert len(right) >= 10 and np.mean(right) >= 0.9

@@ -61,7 +61,8 @@ def test_counts_stay_exact_when_a_task_has_to_hand_them_on_early(monkeypatch):
 
 def test_arrays_are_added_up_over_all_tasks(spark):
     def histogram(batches):
-        return sum(np.bincount(batch["id"].to_numpy() % 20_000, minlength=40_000) for batch in batches)
+        ids = pa.Table.from_batches(batches)["id"].to_numpy()
+        return np.bincount(ids % 20_000, minlength=40_000)
 
     totals = tasks.sum_over_tasks(spark.range(0, 60_000, 1, 7), histogram, 40_000)
     assert totals.tolist() == [3] * 20_000 + [0] * 20_000

@@ -64,7 +64,8 @@ def test_labels_teach_insults_of_another_language_even_beside_many_copies(spark)
     odd = [(None, text) for text in ODD_TEXTS] + [(0, texts[0])]
     labels = [(n, None, int(n % 5 == 0)) for n in range(600)] + [(n, 1, 1) for n, _ in copies]
     labelled = frame(spark, LABELS, [*labels, (1, 1, None), (None, 1, 1), labels[0]])
-    model = fit_toxicity(documents(spark, [*enumerate(texts), *copies, *odd]), labelled, max_terms=30)
+    given = documents(spark, [*enumerate(texts), *copies, *odd])
+    model = fit_toxicity(given, labelled, max_terms=30)
 
     held_out = scores(model, numbered(spark, texts[600:]))
     assert [score >= 0.3 for score in held_out] == [n % 5 == 0 for n in range(400)]

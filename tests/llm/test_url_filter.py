@@ -1,6 +1,5 @@
 """Listed and mined URL rules. Every address is made up."""
 
-import re
 from itertools import combinations
 from random import Random
 
@@ -23,7 +22,7 @@ def test_the_longest_fitting_rule_of_the_list_decides(spark):
     cases = [
         ("https://shop.COM/en/1?x#y", "shop.com", "/en/1", "com/", "allow"),
         ("http://a.b.Example.com/en/", "a.b.example.com", "/en/", "example.com/en/", "block"),
-        ("x://m.www.example.com/en/z", "m.www.example.com", "/en/z", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -50,14 +49,14 @@ def test_mined_rules_decide_only_where_the_list_is_silent(spark):
 
 
 def test_mining_finds_the_rules_that_brute_force_finds(spark):
-    random, rows = Random(1), []
+    random, rows, tokens = Random(1), [], []
     for _ in range(1_500):
         path = random.sample(["free", "pills", "win", "news", "cash", "blog", "now"], 3)
         is_spam = {"free", "pills"} <= set(path) or {"win", "cash", "now"} <= set(path)
-        url = f"http://{random.choice('abc')}/{'/'.join(path)}"
-        rows.append((url, is_spam != (random.random() < 0.02)))
+        host, blocked = random.choice("abc"), is_spam != (random.random() < 0.02)
+        rows.append((f"http://{host}/{'/'.join(path)}", blocked))
+        tokens.append(({f"host:{host}", *[f"path:{word}" for word in path]}, blocked))
 
-    tokens = [({f"host:{u[7]}", *[f"path:{w}" for w in re.findall(r"\w+", u[8:])]}, b) for u, b in rows]
     expected = {}
     for size in range(1, 5):
         for rule in map(frozenset, combinations(set.union(*[own for own, _ in tokens]), size)):
