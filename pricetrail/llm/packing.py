@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.bins import best_fit_decreasing, fewest_bins
-from pricetrail.llm.tasks import Batches, as_text, per_task, text_chunks
+from pricetrail.llm.tasks import BATCH_BYTES, Batches, as_text, per_task, text_chunks
 from pricetrail.llm.text import Ragged
 from pricetrail.llm.tokenizing import Encoder, encoder_for, packed_ids
 from pricetrail.session import materialize
@@ -28,7 +28,6 @@ PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "token_ids", "sequence_id
 
 _PLACE = "sequence_id bigint, offset bigint, offered boolean"
 _SEQUENCES_PER_TASK = 2**36
-_TEXT_BYTES_PER_CHUNK = 6 * 1024**2
 _PIECES_PER_EXCHANGE = 20_000
 
 # A certified pool cannot gain alone, but pieces of other pools may fit this share of free room.
@@ -100,7 +99,7 @@ def pack_documents(
 
 
 def _cut_pieces(batches: Batches, encoder: Encoder, capacity: int, end_id: int) -> Batches:
-    for batch in text_chunks(batches, _TEXT_BYTES_PER_CHUNK):
+    for batch in text_chunks(batches, BATCH_BYTES):
         ids = encoder.encode(batch["text"])
         ended, sizes = np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1
         numbers = Ragged.ranges(0, -(-sizes // capacity))

@@ -19,17 +19,25 @@ Batches = Iterable[pa.RecordBatch]
 # Work on this much text makes arrays that fit a core's cache.
 CHUNK_BYTES = 512 * 1024
 
+# Spark's default is eight times this, and each task holds several copies outside its heap.
+BATCH_BYTES = 8 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SHARD_VALUES = 8192
 _TASKS_PER_SUM = 1024
 _MAX_HELD_KEYS = 1_500_000
 
 
-def expose_package() -> None:
-    """Let a local session's Python workers import the library even if it is not installed.
+def _prepare_workers() -> None:
+    """Bound the batches that Python gets, unless the session has a bound of its own.
 
-    On a cluster, install it or ship it with `--py-files`.
+    A local session's workers are also shown where the library is. On a cluster, install it or ship
+    it with `--py-files`.
     """
-    context = SparkSession.active().sparkContext
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:
@@ -59,14 +67,14 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
 
-    expose_package()
+    _prepare_workers()
     by_chunk.__name__ = compute.__name__
     return F.arrow_udf(by_chunk, returns)(as_text(text))
 
 
 def per_task(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that `compute` makes from the batches of each partition."""
-    expose_package()
+    _prepare_workers()
     return rows.mapInArrow(compute, schema)
 
 
