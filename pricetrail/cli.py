@@ -14,18 +14,20 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail import schemas
+from pricetrail.jobs.audit import compare_with_archive
 from pricetrail.jobs.build import build_in_full, build_new_days
 from pricetrail.jobs.daily import check_freshness, run_day
 from pricetrail.jobs.extract import extract_day
 from pricetrail.jobs.fetch import HttpGet, fetch_day
 from pricetrail.jobs.load import apply_batches, backfill
+from pricetrail.jobs.restate import restate_marts
 from pricetrail.plans.history import replay_days
 from pricetrail.plans.history_audit import without_issues
-from pricetrail.plans.quality import QUALITY_REPORT
+from pricetrail.plans.quality import QUALITY_FAILURES, QUALITY_REPORT
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.catalog import QUERIES
 from pricetrail.queries.inputs import open_inputs
-from pricetrail.session import start_session
+from pricetrail.session import checkpoint, start_session
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.ingest import IncrementalIngest
 from pricetrail.streaming.lookups import LookupPricing
@@ -59,8 +61,7 @@ def fetch(spark: SparkSession, options: Namespace) -> bool:
     token = options.token_variable and os.environ[options.token_variable]
     send = HttpGet({"Authorization": f"Bearer {token}"} if token else {})
     shards = schemas.SHARDS.from_rows(spark, enumerate(options.addresses))
-    fetch_day(_warehouse(spark, options).responses, shards, options.day, send)
-    return True
+    return fetch_day(_warehouse(spark, options).responses, shards, options.day, send)
 
 
 def extract(spark: SparkSession, options: Namespace) -> bool:
@@ -104,9 +105,25 @@ def build(spark: SparkSession, options: Namespace) -> bool:
         history = without_issues(warehouse.published(schemas.HISTORY))
     attempt = (build_in_full if options.full else build_new_days)(warehouse, history=history)
     _show(attempt.release.read(QUALITY_REPORT))
+    if not attempt.is_published:
+        _show(attempt.release.read(QUALITY_FAILURES).where("severity = 'error'"))
     return attempt.is_published
 
 
+def restate(spark: SparkSession, options: Namespace) -> bool:
+    """Carry late and corrected raw days into the history and the marts, and list what changes."""
+    attempt, differences = restate_marts(_warehouse(spark, options))
+    return _deliver(differences, options) and attempt.is_published
+
+
+def audit(spark: SparkSession, options: Namespace) -> bool:
+    """Compare the raw table with the archive, and fail if a day that both have differs."""
+    warehouse = _warehouse(spark, options)
+    days = checkpoint(compare_with_archive(warehouse.archive, warehouse.raw.read()))
+    _deliver(days.orderBy("snapshot_date"), options)
+    return days.where("status = 'out_of_sync'").isEmpty()
+
+
 def run(spark: SparkSession, options: Namespace) -> bool:
     """The daily job: extract, load, freshness and build, stopping at the first failure."""
     warehouse = _warehouse(spark, options)
@@ -144,7 +161,7 @@ def query(spark: SparkSession, options: Namespace) -> bool:
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     adopted = options.starting_history
     history = schemas.HISTORY.read(spark, adopted) if adopted else None
-    return Warehouse(spark, options.warehouse, history)
+    return Warehouse(spark, options.warehouse, history, options.database)
 
 
 def _responses(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -179,6 +196,7 @@ def _parser() -> ArgumentParser:
     stored, dated, timed, fetched, shown = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder that holds all stored tables")
     stored.add_argument("--starting-history", help="Parquet history for a first build to continue")
+    stored.add_argument("--database", help="catalog database in which builds name the marts")
     dated.add_argument("--day", type=date.fromisoformat, default=now.date(), help="default: today")
     timed.add_argument("--clock", type=_instant, default=now, help="in UTC; default: now")
     fetched.add_argument("--responses", help="Parquet responses to use instead of those of `fetch`")
@@ -209,6 +227,8 @@ def _parser() -> ArgumentParser:
     redo = building.add_mutually_exclusive_group()
     redo.add_argument("--replay-from", type=date.fromisoformat, help="redo the history from a day")
     redo.add_argument("--mend-history", action="store_true", help="mend overlaps and other flaws")
+    add(restate, stored, shown)
+    add(audit, stored, shown)
     add(sql, stored, shown).add_argument("statement")
     querying = add(query, shown)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="see `list`")

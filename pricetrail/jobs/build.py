@@ -7,7 +7,7 @@ and the next build still see the previous release.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,17 +16,25 @@ from pyspark.sql import DataFrame
 from pricetrail.operators.checks import Outcome, count_status
 from pricetrail.plans import marts
 from pricetrail.plans.history import day_to_merge, merge_day
-from pricetrail.plans.quality import QUALITY_REPORT, run_suite
+from pricetrail.plans.quality import (
+    QUALITY_FAILURES,
+    QUALITY_REPORT,
+    SuiteResult,
+    run_suite,
+    with_earlier_days,
+)
 from pricetrail.plans.staging import latest_models, publish_views, stage
 from pricetrail.schemas import (
     DAILY_PRICES,
     HISTORY,
     LATEST,
+    MARTS,
     MODEL_DIMENSION,
     PRICE_CHANGES,
     PROVIDER_SUMMARY,
 )
-from pricetrail.session import cached, checkpoint, concurrently
+from pricetrail.session import checkpoint, concurrently, materialize
+from pricetrail.sources.catalog import name_tables
 from pricetrail.sources.releases import Release
 from pricetrail.sources.table import Table
 from pricetrail.sources.warehouse import Warehouse
@@ -36,14 +44,14 @@ logger = logging.getLogger(__name__)
 Keep = Callable[[Table, DataFrame], DataFrame]
 
 # A row of these marts depends on its own day alone, so new days only add rows.
-_DAY_BY_DAY = (DAILY_PRICES, PROVIDER_SUMMARY)
+DAY_BY_DAY = (DAILY_PRICES, PROVIDER_SUMMARY)
 
 _STAGED_COLUMNS = list(dict.fromkeys([*marts.DAILY_SOURCE, *marts.DIMENSION_DETAILS]))
 
 
 @dataclass(frozen=True)
 class Build:
-    """One attempt to publish. Its release holds the test report even if it was blocked."""
+    """One attempt to publish. Even a blocked release holds the test report and the failing keys."""
 
     release: Release
     outcomes: list[Outcome]
@@ -78,10 +86,25 @@ def build_new_days(warehouse: Warehouse, history: DataFrame | None = None) -> Bu
         covered = list(base.notes["raw_days"].items())
         if 0 < len(covered) < len(writes) and writes[: len(covered)] == covered:
             days = [date.fromisoformat(day) for day, _ in writes[len(covered) :]]
-            return _attempt(warehouse, warehouse.raw.read(days), history, raw_days, base)
+            return add_days(warehouse, base, days, history)
     return _attempt(warehouse, warehouse.raw.read(), history, raw_days)
 
 
+def add_days(
+    warehouse: Warehouse, base: Release, days: Collection[date], history: DataFrame | None = None
+) -> Build:
+    """Publish a release that adds later raw `days` to `base`. No other raw day is read.
+
+    Its tables and its test report are those of a full build over the days of both.
+    """
+    covered = base.notes["raw_days"]
+    if not covered or not days or min(days).isoformat() <= max(covered):
+        raise ValueError("Only days after a release's own raw days can be added to it.")
+    stamps = warehouse.raw.stamps()
+    added = {day: stamp for day, stamp in stamps.items() if date.fromisoformat(day) in days}
+    return _attempt(warehouse, warehouse.raw.read(days), history, covered | added, base)
+
+
 def dry_run(raw: DataFrame, history: DataFrame) -> list[Outcome]:
     """The test results that a full build would have, without writing a release."""
 
@@ -89,7 +112,7 @@ def dry_run(raw: DataFrame, history: DataFrame) -> list[Outcome]:
         # The daily fact is as large as staging and only a projection of it.
         return rows if table is DAILY_PRICES else checkpoint(rows)
 
-    return _build_and_test(raw, history, None, keep)
+    return _build_and_test(raw, history, None, keep).outcomes
 
 
 def _attempt(
@@ -103,26 +126,35 @@ def _attempt(
     release = warehouse.releases.begin()
 
     def keep(table: Table, rows: DataFrame) -> DataFrame:
-        return release.write(table, rows, onto=base if table in _DAY_BY_DAY else None)
+        return release.write(table, rows, onto=base if table in DAY_BY_DAY else None)
 
     known_models = base.read(MODEL_DIMENSION) if base else None
-    build = Build(release, _build_and_test(raw, history, known_models, keep))
-    release.write(QUALITY_REPORT, QUALITY_REPORT.from_rows(warehouse.spark, build.outcomes))
+    outcomes, failures = _build_and_test(raw, history, known_models, keep)
+    if base:
+        outcomes = with_earlier_days(outcomes, base.read(QUALITY_REPORT))
+    concurrently(
+        warehouse.spark,
+        lambda: release.write(QUALITY_REPORT, QUALITY_REPORT.from_rows(warehouse.spark, outcomes)),
+        lambda: release.write(QUALITY_FAILURES, failures, onto=base),
+    )
+    build = Build(release, outcomes)
     for outcome in build.outcomes:
         if outcome.failures:
             logger.log(logging.ERROR if outcome.status == "error" else logging.WARNING, outcome)
     if build.is_published:
         release.publish(raw_days=raw_days)
         publish_views(warehouse.raw.read() if base else raw)
+        if warehouse.database:
+            name_tables(release, MARTS, warehouse.database)
     return build
 
 
 def _build_and_test(
     raw: DataFrame, history: DataFrame, known_models: DataFrame | None, keep: Keep
-) -> list[Outcome]:
+) -> SuiteResult:
     # Every table and test reads staging, so the JSON is parsed once for all of them.
-    with cached(stage(raw, _STAGED_COLUMNS)) as staged:
-        return run_suite(staged, lambda: _derive_tables(staged, history, known_models, keep))
+    staged = materialize(stage(raw, _STAGED_COLUMNS), "staging")
+    return run_suite(staged, lambda: _derive_tables(staged, history, known_models, keep))
 
 
 def _derive_tables(

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.keys import provider_of
 from pricetrail.plans.marts import DAILY_SOURCE, daily_prices
 from pricetrail.plans.staging import stage
 from pricetrail.schemas import BLENDED_PRICE, DAILY_PRICES, INPUT_PRICE, OUTPUT_PRICE
@@ -62,3 +63,27 @@ class DailyFact:
         if len(named) > MAX_PUSHED_PROVIDERS:
             return rows.join(wanted, "provider", "left_semi").select(rows.columns)
         return rows.where(F.col("provider").isin(named))
+
+    def model_series(self, model_id: str | None, raw: DayTable) -> DataFrame:
+        """One model's row of every day, with the `source_file` and `loaded_at` of its raw row.
+
+        The provider is named too, because the fact's files are sorted by that first.
+        """
+        is_model = F.col("model_id") == F.lit(model_id).cast("string")
+        provider = provider_of(F.lit(model_id).cast("string"))
+        points = self.table.read().where(is_model & (F.col("provider") == provider))
+        lineage = raw.read().where(is_model).select("snapshot_date", "source_file", "loaded_at")
+        return points.join(lineage, "snapshot_date", "left").select(
+            "model_id",
+            "snapshot_date",
+            "provider",
+            "context_length",
+            "max_completion_tokens",
+            INPUT_PRICE,
+            OUTPUT_PRICE,
+            BLENDED_PRICE,
+            "is_variable_pricing",
+            "is_free",
+            "source_file",
+            "loaded_at",
+        )

@@ -57,7 +57,8 @@ def archive_graded(archive: Archive, responses: DataFrame, graded: DataFrame) ->
         logger.warning("%s: %d responses were not archived: %s", day, count, verdict)
 
     documents = chosen_bodies(responses, chosen)
-    log = graded.join(chosen, "response_id", "left").withColumn("is_archived", F.isnotnull("copies"))
+    log = graded.join(chosen, "response_id", "left")
+    log = log.withColumn("is_archived", F.isnotnull("copies"))
     if rerun := {row.snapshot_date for row in failures}.intersection(archive.days()):
         kept = materialize(_spared_documents(archive, rerun, graded), "spared")
         documents = documents.union(kept.select(documents.columns))

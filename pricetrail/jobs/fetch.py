@@ -59,11 +59,11 @@ def fetch_day(
     send: Callable[[str], Answer] = HttpGet(),
     waits: Sequence[float] = WAITS,
     connections: int = 8,
-) -> None:
+) -> bool:
     """Ask the `source` address of each `shard_id`, and add a row to `responses` for every try.
 
     Timeouts, rate limits and server errors are tried again after a growing pause. At most
-    `connections` requests are open at a time.
+    `connections` requests are open at a time. Says whether every shard was answered in the end.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,6 +76,7 @@ def fetch_day(
     answers = checkpoint(spread.mapInPandas(ask, _ANSWERS)).withColumn("snapshot_date", F.lit(day))
     response_id = F.xxhash64("snapshot_date", "shard_id", "fetched_at", "attempt")
     responses.append(answers.withColumn("response_id", response_id))
+    return shards.join(answers.where("http_status = 200"), "shard_id", "left_anti").isEmpty()
 
 
 def _tries(address: str, send: Callable[[str], Answer], waits: Sequence[float]) -> Iterator[tuple]:

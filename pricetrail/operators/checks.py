@@ -72,7 +72,7 @@ class Check:
     """One test of a table.
 
     It has either `bad_row`, a SQL condition that marks offending rows, or `findings`, a query
-    whose rows each stand for a number of `failures`.
+    for the offending values of `column`, each of which stands for a number of `failures`.
     """
 
     table: str
@@ -82,6 +82,11 @@ class Check:
     bad_row: str | None = None
     findings: Callable[[Tables], DataFrame] | None = None
 
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        if self.bad_row:
+            return tables[self.table].where(self.bad_row)
+        return tables[self.table].join(self.findings(tables), self.column, "left_semi")
+
 
 class Outcome(NamedTuple):
     """One line of a test report. `status` is `pass`, `skipped` or the check's severity."""
@@ -115,7 +120,7 @@ def unique(table: str, column: str) -> Check:
     """Fails once for each value that repeats."""
 
     def findings(tables: Tables) -> DataFrame:
-        return repeated_keys(tables[table], [column]).selectExpr("1 AS failures")
+        return repeated_keys(tables[table], [column]).selectExpr(column, "1 AS failures")
 
     return Check(table, column, "unique", findings=findings)
 
@@ -124,7 +129,8 @@ def accepted_values(table: str, column: str, values: Sequence[str]) -> Check:
     """Fails once for each value that is not among `values`."""
 
     def findings(tables: Tables) -> DataFrame:
-        return unexpected_values(tables[table], {column: values}).selectExpr("1 AS failures")
+        unexpected = unexpected_values(tables[table], {column: values})
+        return unexpected.selectExpr(f"bad_value AS {column}", "1 AS failures")
 
     return Check(table, column, "accepted_values", findings=findings)
 
@@ -134,7 +140,7 @@ def relationships(table: str, column: str, parent: str) -> Check:
 
     def findings(tables: Tables) -> DataFrame:
         orphans = orphan_keys(tables[table], tables[parent], column)
-        return orphans.selectExpr("orphan_rows AS failures")
+        return orphans.selectExpr(column, "orphan_rows AS failures")
 
     return Check(table, column, "relationships", findings=findings)
 

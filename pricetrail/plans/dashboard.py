@@ -21,6 +21,16 @@ from pricetrail.plans.marts import unpack_cheapest, with_blended_price
 from pricetrail.schemas import BLENDED_PRICE, INPUT_PRICE, OUTPUT_PRICE
 from pricetrail.session import checkpoint
 
+# What a saved filter looks at, besides the model's id.
+SEARCHED_COLUMNS = ("provider", "model_name", "context_length", "is_variable_pricing", "is_free")
+
+# The column by which each panel counts models.
+_PANELS = {
+    "pricing_mix": "pricing_class",
+    "provider_share": "provider",
+    "context_tiers": "context_tier",
+}
+
 
 def market_kpis(listed: DataFrame) -> DataFrame:
     """One row: models, free models, providers and the exact median of the paid input prices."""
@@ -87,8 +97,37 @@ def context_tiers(listed: DataFrame) -> DataFrame:
     return listed.groupBy(tier).agg(F.count("*").alias("model_count"))
 
 
+def filtered_panels(listed: DataFrame, filters: DataFrame) -> DataFrame:
+    """The pricing mix, provider shares and context tiers under each saved filter."""
+    cells = matching_filters(listed, filters).groupBy("filter_id", *_PANELS.values()).count()
+    cells = checkpoint(cells.withColumnsRenamed({by: panel for panel, by in _PANELS.items()}))
+    totals = cells.groupBy("filter_id").agg(F.sum("count").alias("total"))
+    counts = (
+        cells.unpivot(["filter_id", "count"], list(_PANELS), "panel", "label")
+        .groupBy("filter_id", "panel", "label")
+        .agg(F.sum("count").alias("model_count"))
+    )
+    share = (F.col("model_count") / F.col("total")).alias("share")
+    return counts.join(totals, "filter_id").select(*counts.columns, share)
+
+
 def catalog_search(listed: DataFrame, filters: DataFrame) -> DataFrame:
-    """The models that each saved filter selects. An empty list or search text allows everything.
+    """The models that each saved filter selects. An empty list or search text allows everything."""
+    return matching_filters(listed, filters).select(
+        "filter_id",
+        "model_id",
+        "provider",
+        "model_name",
+        "pricing_class",
+        "context_tier",
+        "context_length",
+        INPUT_PRICE,
+        OUTPUT_PRICE,
+    )
+
+
+def matching_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row once for every `filter_id` that its `model_id` and `SEARCHED_COLUMNS` pass.
 
     A filter is unfolded into the (provider, class, tier) cells that it allows, with a null provider
     for "any". That makes the match an equi-join, and text is searched only within matching cells.
@@ -106,7 +145,7 @@ def catalog_search(listed: DataFrame, filters: DataFrame) -> DataFrame:
         .withColumn("text", folded("search_text"))
         .select("filter_id", "wanted_provider", "wanted_class", "wanted_tier", "text")
     )
-    models = listed.withColumns(
+    models = rows.withColumns(
         {
             "pricing_class": pricing_class(),
             "context_tier": context_tier(),
@@ -119,17 +158,8 @@ def catalog_search(listed: DataFrame, filters: DataFrame) -> DataFrame:
         " AND context_tier = wanted_tier"
         " AND (text IS NULL OR contains(lower_id, text) OR contains(lower_name, text))"
     )
-    return models.join(broadcast_if_small(cells), matches).select(
-        "filter_id",
-        "model_id",
-        "provider",
-        "model_name",
-        "pricing_class",
-        "context_tier",
-        "context_length",
-        INPUT_PRICE,
-        OUTPUT_PRICE,
-    )
+    matched = models.join(broadcast_if_small(cells), matches)
+    return matched.select("filter_id", *rows.columns, "pricing_class", "context_tier")
 
 
 def market_cube(daily: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def cross_provider_offers(listed: DataFrame) -> DataFrame:
     """The offers of every model that several providers sell, each beside the cheapest of them.
 
     Two offers are the same model if their ids, or failing that their names, come down to the same
-    words and their tokenizers agree. Each offer is read on its own, so the rest of the catalogue has
-    no bearing on a match, and offers meet by grouping on those words, never in pairs.
+    words and their tokenizers agree. Each offer is read on its own, so the rest of the catalogue
+    has no bearing on a match, and offers meet by grouping on those words, never in pairs.
     `premium_pct` is how much more an offer costs than the cheapest paid one.
     """
     offers = checkpoint(

@@ -42,6 +42,14 @@ def price_as_of(lookups: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def most_asked_model(lookups: DataFrame, known: DataFrame) -> str | None:
+    """The `known` model id with the most distinct lookups, ties going to the smaller id."""
+    asked = lookups.groupBy("model_id").agg(F.count_distinct("lookup_id").alias("lookups"))
+    candidates = asked.join(known.select("model_id").distinct(), "model_id")
+    best = candidates.orderBy(F.desc("lookups"), "model_id").first()
+    return best.model_id if best else None
+
+
 def token_cost() -> Column:
     """A row's tokens at its prices, in millionths of a dollar; null unless both are at least 0."""
     input_price, output_price = F.col(INPUT_PRICE), F.col(OUTPUT_PRICE)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import utc_day, week_start
 from pricetrail.operators.joins import star_join
 from pricetrail.operators.windows import next_row, top_rows, with_position
+from pricetrail.plans.dashboard import SEARCHED_COLUMNS, matching_filters
 from pricetrail.plans.history import with_change_type
 from pricetrail.plans.marts import SIDES
 from pricetrail.schemas import INPUT_PRICE, OUTPUT_PRICE
+from pricetrail.session import checkpoint
 
 # A price that moves by more than this many percent raises an alert.
 ALERT_PERCENT = 50
@@ -26,6 +28,7 @@ _BOTH_SIDES = (
     "new_output_price",
     "output_price_change_pct",
 )
+_MOVE = ("price_change_id", *_MODEL_AND_DAY, "change_type", *_BOTH_SIDES)
 
 
 def recent_price_cuts(changes: DataFrame, last_day: Column, days: int = 7) -> DataFrame:
@@ -34,16 +37,42 @@ def recent_price_cuts(changes: DataFrame, last_day: Column, days: int = 7) -> Da
     cuts = changes.where(in_period & (F.col("change_type") == "price_cut"))
     deepest_first = [F.asc_nulls_last("input_price_change_pct"), "price_change_id"]
     shown = [*_MODEL_AND_DAY, *_BOTH_SIDES]
-    ranked = with_position(cuts.select("price_change_id", *shown), deepest_first)
+    # Numbering samples its input first, so the few cuts are stored and not worked out twice.
+    ranked = with_position(checkpoint(cuts.select("price_change_id", *shown)), deepest_first)
     return ranked.select("price_change_id", "position", *shown)
 
 
 def latest_price_moves(changes: DataFrame, count: int = 100) -> DataFrame:
     """The newest cuts and increases."""
-    moves = changes.where(F.col("change_type").isin("price_cut", "price_increase"))
-    newest = top_rows(moves, [F.desc("changed_on"), "price_change_id"], count)
-    shown = ["price_change_id", *_MODEL_AND_DAY, "change_type", *_BOTH_SIDES]
-    return newest.select("position", *shown)
+    return _newest_moves(_cuts_and_increases(changes), count, per=[])
+
+
+def filtered_price_moves(
+    changes: DataFrame, models: DataFrame, history: DataFrame, filters: DataFrame, count: int = 100
+) -> DataFrame:
+    """The newest cuts and increases under each saved filter.
+
+    A model is judged by its row in the dimension `models`, or failing that by its last version.
+    Moves are matched with the filters where they lie, and each task keeps only its newest.
+    """
+    details = F.struct(*SEARCHED_COLUMNS)
+    unlisted = history.join(models, "model_id", "left_anti").groupBy("model_id")
+    described = models.select("model_id", details.alias("details")).union(
+        unlisted.agg(F.max_by(details, "valid_from"))
+    )
+    moves = _cuts_and_increases(changes).select("model_id", F.struct(*_MOVE).alias("move"))
+    judged = moves.join(described, "model_id").select("model_id", "details.*", "move")
+    matched = matching_filters(judged, filters).select("filter_id", "move.*")
+    return _newest_moves(matched, count, per=["filter_id"])
+
+
+def _cuts_and_increases(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("change_type").isin("price_cut", "price_increase"))
+
+
+def _newest_moves(moves: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
+    newest = top_rows(moves, [F.desc("changed_on"), "price_change_id"], count, per)
+    return newest.select(*per, "position", *_MOVE)
 
 
 def biggest_moves(changes: DataFrame, count: int = 10) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,26 @@ QUALITY_REPORT = Table(
     },
 )
 
+QUALITY_FAILURES = Table(
+    "quality_failures",
+    {
+        **QUALITY_REPORT.pick("table_name", "column_name", "check_name", "severity"),
+        "row_key": "string",
+        **STAGED.pick("model_id", "snapshot_date"),
+        "row_count": "bigint",
+    },
+)
+
+# The column that identifies a row of each tested table.
+ROW_KEYS = {
+    STAGED.name: "model_snapshot_id",
+    LATEST.name: "model_id",
+    MODEL_DIMENSION.name: "model_id",
+    DAILY_PRICES.name: "model_snapshot_id",
+    PRICE_CHANGES.name: "price_change_id",
+    PROVIDER_SUMMARY.name: "provider_day_id",
+}
+
 # How serious a null is in each tested column of staging.
 STAGED_NULL_SEVERITIES = {
     "model_snapshot_id": "error",
@@ -57,7 +79,8 @@ STAGED_NULL_SEVERITIES = {
 }
 
 
-def _primary_key(table: Table, column: str) -> list[Check]:
+def _primary_key(table: Table) -> list[Check]:
+    column = ROW_KEYS[table.name]
     return [unique(table.name, column), not_null(table.name, column)]
 
 
@@ -68,54 +91,106 @@ STAGING_CHECKS = (
 )
 
 DOWNSTREAM_CHECKS = (
-    *_primary_key(LATEST, "model_id"),
-    *_primary_key(MODEL_DIMENSION, "model_id"),
+    *_primary_key(LATEST),
+    *_primary_key(MODEL_DIMENSION),
     not_null(MODEL_DIMENSION.name, "provider"),
     not_null(MODEL_DIMENSION.name, "is_active"),
-    *_primary_key(DAILY_PRICES, "model_snapshot_id"),
+    *_primary_key(DAILY_PRICES),
     not_null(DAILY_PRICES.name, "model_id"),
     relationships(DAILY_PRICES.name, "model_id", MODEL_DIMENSION.name),
-    *_primary_key(PRICE_CHANGES, "price_change_id"),
+    *_primary_key(PRICE_CHANGES),
     accepted_values(PRICE_CHANGES.name, "change_type", CHANGE_TYPES),
-    *_primary_key(PROVIDER_SUMMARY, "provider_day_id"),
+    *_primary_key(PROVIDER_SUMMARY),
 )
 
-# For each table's control totals: its label, the price to sum, and the day to take the newest of.
-_CONTROLLED = {
-    STAGED.name: (STAGED.name, INPUT_PRICE, "snapshot_date"),
-    LATEST.name: (LATEST.name, INPUT_PRICE, "snapshot_date"),
-    HISTORY.name: ("history", INPUT_PRICE, "snapshot_date"),
-    MODEL_DIMENSION.name: (MODEL_DIMENSION.name, INPUT_PRICE, "last_seen_date"),
-    DAILY_PRICES.name: (DAILY_PRICES.name, INPUT_PRICE, "snapshot_date"),
-    PRICE_CHANGES.name: (PRICE_CHANGES.name, "new_input_price", "changed_on"),
-    PROVIDER_SUMMARY.name: (PROVIDER_SUMMARY.name, "cheapest_paid_blended_price", "snapshot_date"),
+ALL_CHECKS = (*STAGING_CHECKS, *DOWNSTREAM_CHECKS)
+
+
+class _Controls(NamedTuple):
+    """What a table's control totals are taken of, as SQL."""
+
+    price: str = INPUT_PRICE
+    first_day: str = "snapshot_date"
+    last_day: str = "snapshot_date"
+    is_current: str = "CAST(NULL AS boolean)"
+
+
+_CONTROLS = {
+    HISTORY.name: _Controls(is_current="valid_to IS NULL"),
+    MODEL_DIMENSION.name: _Controls(INPUT_PRICE, "first_seen_date", "last_seen_date", "is_active"),
+    PRICE_CHANGES.name: _Controls(
+        "new_input_price", "changed_on", "changed_on", "is_current_version"
+    ),
+    PROVIDER_SUMMARY.name: _Controls("cheapest_paid_blended_price"),
 }
 
 
-def run_suite(staged: DataFrame, build_downstream: Callable[[], Tables]) -> list[Outcome]:
+class SuiteResult(NamedTuple):
+    """An outcome for each of `ALL_CHECKS`, and the `QUALITY_FAILURES` behind those that failed."""
+
+    outcomes: list[Outcome]
+    failures: DataFrame
+
+
+def run_suite(staged: DataFrame, build_downstream: Callable[[], Tables]) -> SuiteResult:
     """Test staging, then build and test the other tables.
 
     They all depend on staging, so after an error there they are not built and their checks are
     reported as skipped.
     """
-    outcomes = run_checks({STAGED.name: staged}, STAGING_CHECKS)
+    tables = {STAGED.name: staged}
+    outcomes = run_checks(tables, STAGING_CHECKS)
     if count_status(outcomes, "error"):
-        return outcomes + [Outcome.of(check, None) for check in DOWNSTREAM_CHECKS]
-    return outcomes + run_checks(build_downstream(), DOWNSTREAM_CHECKS)
-
-
-def control_totals(tables: Tables) -> DataFrame:
-    """Rows, a price sum and the newest day per table and provider, for comparing two builds."""
-    measured = {
-        label: tables[name].selectExpr("provider", f"{price} AS price", f"{day} AS day")
-        for name, (label, price, day) in _CONTROLLED.items()
-    }
+        outcomes += [Outcome.of(check, None) for check in DOWNSTREAM_CHECKS]
+    else:
+        tables |= build_downstream()
+        outcomes += run_checks(tables, DOWNSTREAM_CHECKS)
+    failed = [check for check, outcome in zip(ALL_CHECKS, outcomes) if outcome.failures]
+    keys = [_offending_keys(check, tables) for check in failed]
+    nothing = QUALITY_FAILURES.empty(staged.sparkSession)
+    return SuiteResult(outcomes, reduce(DataFrame.union, keys, nothing))
+
+
+def _offending_keys(check: Check, tables: Tables) -> DataFrame:
+    rows = check.offending_rows(tables)
+    located = [
+        (F.col(name) if name in rows.columns else F.lit(None).cast(kind)).alias(name)
+        for name, kind in STAGED.pick("model_id", "snapshot_date").items()
+    ]
+    counted = rows.groupBy(F.col(ROW_KEYS[check.table]).alias("row_key"), *located).count()
+    return counted.select(*map(F.lit, (check.table, check.column, check.name, check.severity)), "*")
+
+
+def with_earlier_days(outcomes: Sequence[Outcome], earlier: DataFrame) -> list[Outcome]:
+    """The outcomes for all days, from those for the new days and the stored report of the others.
+
+    Only tables with rows per day were tested in part. Their keys hold the day, so failures add up.
+    """
+    in_part = F.col("table_name").isin(STAGED.name, DAILY_PRICES.name, PROVIDER_SUMMARY.name)
+    before = {row[:3]: row.failures for row in earlier.where(in_part).collect()}
+    return [
+        outcome
+        if outcome.failures is None
+        else Outcome.of(check, outcome.failures + before.get(outcome[:3], 0))
+        for check, outcome in zip(ALL_CHECKS, outcomes)
+    ]
+
+
+def control_totals(tables: Tables, by: Sequence[str] = ("provider",)) -> DataFrame:
+    """Rows, a price sum, the span of days and the current rows per table, for comparing builds."""
+    measured = {}
+    for name, rows in tables.items():
+        controls = _CONTROLS.get(name, _Controls())._asdict().items()
+        label = "history" if name == HISTORY.name else name
+        measured[label] = rows.selectExpr(*by, *[f"{value} AS {role}" for role, value in controls])
     return (
-        stacked(measured, "table_name", ["provider", "price", "day"])
-        .groupBy("table_name", "provider")
+        stacked(measured, "table_name", [*by, *_Controls._fields])
+        .groupBy("table_name", *by)
         .agg(
             F.count("*").alias("row_count"),
             F.sum("price").cast("decimal(38,6)").alias("price_sum"),
-            F.max("day").alias("newest_day"),
+            F.min("first_day").alias("oldest_day"),
+            F.max("last_day").alias("newest_day"),
+            F.sum(F.col("is_current").cast("int")).alias("current_rows"),
         )
     )

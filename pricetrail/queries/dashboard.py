@@ -25,6 +25,15 @@ def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.filtered_kpis(inputs.listed(), inputs.filters)
 
 
+def filtered_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pricing mix, provider shares and context tiers under every saved filter.
+
+    Within a filter and panel the shares add up to 1. A filter that matches nothing has no rows.
+    """
+    inputs = open_inputs(spark, data_dir)
+    return dashboard.filtered_panels(inputs.listed(), inputs.filters)
+
+
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed models that match each saved filter.
 
@@ -94,6 +103,6 @@ def cross_provider_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that several providers offer, with each offer's premium over the cheapest.
 
     Offers match if their ids or names share family, version, size and variant, whatever their case,
-    word order or build tags.
+    build tags or order of words. Numbers must come in the same order.
     """
     return identity.cross_provider_offers(open_inputs(spark, data_dir).listed("tokenizer"))

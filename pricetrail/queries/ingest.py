@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.jobs.audit import compare_with_archive
 from pricetrail.jobs.daily import run_day
 from pricetrail.jobs.extract import archive_responses
 from pricetrail.jobs.load import apply_batches, backfill, load_days
@@ -78,6 +79,18 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(warehouse.archive, warehouse.raw, days)
 
 
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the responses, then compare each day's records with those of the raw table.
+
+    A day that is `out_of_sync` or `not_loaded` needs a load, and one that is `not_archived` could
+    not be rebuilt. Records compare as JSON values, so formatting makes no difference.
+    """
+    inputs = open_inputs(spark, data_dir)
+    archive = inputs.new_warehouse().archive
+    archive_responses(archive, inputs.responses)
+    return compare_with_archive(archive, inputs.raw)
+
+
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the raw table after each accepted load batch has replaced its day.
 

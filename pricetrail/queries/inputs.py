@@ -85,9 +85,12 @@ class Inputs:
         """A place in the shared folder for a query to store a table, away from its inputs."""
         return VersionedTable(self.spark, scratch_folder(self.spark, table.name), table, initial)
 
-    def new_warehouse(self, starting_history: DataFrame | None = None) -> Warehouse:
+    def new_warehouse(
+        self, starting_history: DataFrame | None = None, database: str | None = None
+    ) -> Warehouse:
         """An empty warehouse in the shared folder, for a query that runs whole jobs."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), starting_history)
+        root = scratch_folder(self.spark, "warehouse")
+        return Warehouse(self.spark, root, starting_history, database)
 
 
 class PublishedInputs(Inputs):

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.snapshots import newest_day
 from pricetrail.plans import competition, identity, moves
+from pricetrail.plans.dashboard import SEARCHED_COLUMNS
 from pricetrail.plans.history import price_history
 from pricetrail.plans.marts import price_changes
 from pricetrail.queries.inputs import open_inputs
+from pricetrail.session import checkpoint
 
 
 def weekly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,16 @@ def latest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.latest_price_moves(open_inputs(spark, data_dir).changes())
 
 
+def filtered_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 newest price cuts and increases under every saved filter.
+
+    A model is judged by its latest details, whether or not it is still listed.
+    """
+    inputs = open_inputs(spark, data_dir)
+    models = checkpoint(inputs.as_last_seen(*SEARCHED_COLUMNS))
+    return moves.filtered_price_moves(inputs.changes(), models, inputs.history, inputs.filters)
+
+
 def biggest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest percentage rises and falls of input and of output prices."""
     return moves.biggest_moves(open_inputs(spark, data_dir).changes())

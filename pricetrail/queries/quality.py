@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.keys import surrogate_key
 from pricetrail.functions.labels import CHANGE_TYPES, KNOWN_MODALITIES
-from pricetrail.jobs.build import dry_run
+from pricetrail.jobs.build import build_in_full, dry_run
 from pricetrail.operators import checks
 from pricetrail.operators.json_fields import where_parsed
 from pricetrail.plans import monitoring, responses
 from pricetrail.plans.batches import grade_batches
-from pricetrail.plans.quality import QUALITY_REPORT, STAGED_NULL_SEVERITIES
+from pricetrail.plans.quality import QUALITY_FAILURES, QUALITY_REPORT, STAGED_NULL_SEVERITIES
 from pricetrail.plans.staging import stage
 from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import HISTORY, INPUT_PRICE, OUTPUT_PRICE, STAGED
@@ -36,6 +36,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return SUITE_RESULTS.from_rows(spark, results)
 
 
+def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys behind every failed test, for the raw table and for the unchecked load batches.
+
+    They are read back from each build's release, which keeps them even if it was blocked.
+    """
+    inputs = open_inputs(spark, data_dir)
+    failures = {}
+    for name, raw in {"pending": inputs.pending, "loaded": inputs.raw}.items():
+        build = build_in_full(inputs.new_warehouse(inputs.history), raw)
+        failures[name] = build.release.read(QUALITY_FAILURES)
+    return checks.stacked(failures, "raw_input", QUALITY_FAILURES.names)
+
+
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetched response may be archived, and if not, which guard it fails.
 

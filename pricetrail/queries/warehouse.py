@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail import schemas
-from pricetrail.jobs.build import build_in_full
+from pricetrail.jobs.build import Build, build_in_full, build_new_days
 from pricetrail.jobs.daily_fact import DailyFact
 from pricetrail.jobs.load import apply_batches
+from pricetrail.jobs.restate import restate_marts
 from pricetrail.operators.checks import count_status, row_counts
 from pricetrail.plans import marts
-from pricetrail.plans.quality import control_totals
+from pricetrail.plans.lookups import most_asked_model
+from pricetrail.plans.quality import QUALITY_REPORT, control_totals
 from pricetrail.plans.staging import publish_views
 from pricetrail.queries.inputs import open_inputs
-from pricetrail.session import cached, scratch_folder
+from pricetrail.session import cached, concurrently, scratch_folder
 from pricetrail.sources.table import Table
 
 PUBLICATION_REPORT = Table(
@@ -30,6 +34,17 @@ PUBLICATION_REPORT = Table(
     },
 )
 
+READER_REPORT = Table(
+    "reader_report",
+    {
+        **PUBLICATION_REPORT.pick("attempt", "table_name", "published"),
+        "row_count": "bigint",
+        "price_sum": "decimal(38,6)",
+        "newest_day": "date",
+        "column_names": "string",
+    },
+)
+
 
 def staged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned columns for each model and day, also published as a view of this name.
@@ -134,6 +149,22 @@ def price_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.price_series(fact.last_days(14), providers)
 
 
+def model_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole price series of the most asked-for model, with the raw file behind each point.
+
+    Both stored tables are asked for that model alone, so their clustering skips most other rows.
+    """
+    inputs = open_inputs(spark, data_dir)
+    raw, fact = inputs.new_warehouse().raw, DailyFact(spark, scratch_folder(spark, "daily-fact"))
+    model_id, _, _ = concurrently(
+        spark,
+        lambda: most_asked_model(inputs.lookups, inputs.raw),
+        lambda: raw.replace_days(inputs.raw),
+        lambda: fact.replace_days(inputs.raw),
+    )
+    return fact.model_series(model_id, raw)
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, test and publish, then read control totals per provider back from all seven tables.
 
@@ -141,12 +172,66 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = open_inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(inputs.history)
-    build = build_in_full(warehouse, inputs.raw)
-    if not build.is_published:
-        failed = [outcome for outcome in build.outcomes if outcome.status == "error"]
-        raise ValueError(f"Nothing was published, because tests failed: {failed}")
+    _require_published(build_in_full(warehouse, inputs.raw))
     views = {view.name: spark.table(view.name) for view in (schemas.STAGED, schemas.LATEST)}
-    return control_totals(views | warehouse.published_tables())
+    return control_totals(views | warehouse.published_tables()).drop("oldest_day", "current_rows")
+
+
+def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all days but the newest, add that day alone, and read totals and test results back.
+
+    The update reads no older raw day, yet its tables and its report are those of a full build.
+    """
+    inputs = open_inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse(inputs.history)
+    older, newest = _split_off_newest_day(inputs.raw)
+    warehouse.raw.replace_days(older)
+    if warehouse.raw.days():
+        _require_published(build_in_full(warehouse))
+    warehouse.raw.replace_days(newest)
+    update = _require_published(build_new_days(warehouse))
+
+    checks = update.release.read(QUALITY_REPORT).select(
+        F.lit(QUALITY_REPORT.name).alias("table_name"),
+        F.concat_ws("|", "table_name", "column_name", "check_name").alias("item"),
+        F.col("failures").alias("row_count"),
+    )
+    totals = control_totals(warehouse.published_tables()).withColumnRenamed("provider", "item")
+    return totals.unionByName(checks, allowMissingColumns=True)
+
+
+def warehouse_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts, apply the load batches, publish again, and list every row that changed.
+
+    The history is derived from the raw days, so late and corrected days also reach the change fact.
+    """
+    inputs = open_inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    warehouse.raw.replace_days(inputs.raw)
+    _require_published(restate_marts(warehouse)[0])
+    apply_batches(warehouse, inputs.pending)
+    build, differences = restate_marts(warehouse)
+    _require_published(build)
+    return differences
+
+
+def named_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish into a new catalog database three times, and report what plain SQL then finds there.
+
+    The attempts take the raw table without its newest day, whole, and with the unchecked load
+    batches added. After a blocked one, the names still show the last good data.
+    """
+    inputs = open_inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse(inputs.history, database=f"marts_{uuid.uuid4().hex}")
+    with_pending = inputs.raw.unionByName(inputs.pending.drop("batch_id"))
+    attempts = _split_off_newest_day(inputs.raw)[0], inputs.raw, with_pending
+
+    report, reader = [], spark.newSession()
+    for attempt, raw in enumerate(attempts, 1):
+        published = not raw.isEmpty() and build_in_full(warehouse, raw).is_published
+        seen = _seen_by_name(reader, warehouse.database)
+        report += [(attempt, name, published, *figures) for name, figures in seen.items()]
+    return READER_REPORT.from_rows(spark, report)
 
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +255,29 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             for mart, size in zip(schemas.MARTS, sizes)
         ]
     return PUBLICATION_REPORT.from_rows(spark, report)
+
+
+def _require_published(build: Build) -> Build:
+    if not build.is_published:
+        failed = [outcome for outcome in build.outcomes if outcome.status == "error"]
+        raise ValueError(f"Nothing was published, because tests failed: {failed}")
+    return build
+
+
+def _split_off_newest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    newest = F.lit(raw.agg(F.max("snapshot_date")).first()[0])
+    return raw.where(F.col("snapshot_date") < newest), raw.where(F.col("snapshot_date") == newest)
+
+
+def _seen_by_name(reader: SparkSession, database: str) -> dict[str, tuple]:
+    """Each mart's rows, price sum, newest day and columns, as found by its name alone."""
+    names = [mart.name for mart in schemas.MARTS]
+    if not reader.catalog.databaseExists(database):
+        return dict.fromkeys(names, (0, None, None, None))
+    tables = {name: reader.sql(f"SELECT * FROM {database}.{name}") for name in names}
+    totals = control_totals(tables, by=()).collect()
+    figures = {row.table_name: (row.row_count, row.price_sum, row.newest_day) for row in totals}
+    return {
+        name: (*figures.get(name, (0, None, None)), ",".join(sorted(rows.columns)))
+        for name, rows in tables.items()
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -11,6 +12,7 @@ from pricetrail.sources.folder import Folder
 from pricetrail.sources.table import Table
 
 _WITHDRAWN = "_WITHDRAWN"
+_LISTINGS_AT_ONCE = 16
 
 
 class DayTable:
@@ -70,12 +72,15 @@ class DayTable:
     def stamps(self) -> dict[str, str]:
         """For each day in order, as YYYY-MM-DD, a text that changes whenever the day is replaced.
 
-        Spark puts an id of the write into each file name, so one name identifies the write.
+        Spark puts an id of the write into each file name, so one name identifies the write. Days
+        are listed side by side, since even a single glob would list them one after the other.
         """
-        return {
-            day.isoformat(): next(self.folder.find(f"{self._folder_of(day)}/[^_.]*"), "")
-            for day in self.days()
-        }
+
+        def first_file(day: date) -> tuple[str, str]:
+            return day.isoformat(), next(self.folder.find(f"{self._folder_of(day)}/[^_.]*"), "")
+
+        with ThreadPoolExecutor(_LISTINGS_AT_ONCE) as pool:
+            return dict(pool.map(first_file, self.days()))
 
     def _folder_of(self, day: date) -> str:
         return f"{self.table.day_column}={day.isoformat()}"

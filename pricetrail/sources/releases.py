@@ -41,7 +41,7 @@ class Release:
 
         Returns just these rows, as stored.
         """
-        table.writer(rows).parquet(self._path(table, self.number), mode="errorifexists")
+        table.writer(rows).parquet(self.path_of(table, self.number), mode="errorifexists")
         if onto:
             self.continues[table.name] = onto.parts(table)
         return self._read_parts(table, [self.number])
@@ -56,11 +56,12 @@ class Release:
         """The numbers of the releases that hold a table's rows."""
         return [*self.continues.get(table.name, []), self.number]
 
-    def _path(self, table: Table, number: int) -> str:
+    def path_of(self, table: Table, number: int) -> str:
+        """The folder of one of a table's `parts`."""
         return f"{self.root.path}/release={number}/table={table.name}"
 
     def _read_parts(self, table: Table, numbers: Sequence[int]) -> DataFrame:
-        paths = [self._path(table, number) for number in numbers]
+        paths = [self.path_of(table, number) for number in numbers]
         return table.read(self.root.spark, *paths, basePath=self.root.path)
 
 

@@ -15,12 +15,20 @@ from pricetrail.sources.table import Table
 class Warehouse:
     """Fetched responses, the archive, the raw table, and releases of the history and the marts.
 
-    `starting_history` is a history kept elsewhere, which the first release continues.
+    `starting_history` is a history kept elsewhere, which the first release continues. Given a
+    `database`, each published build also gives the marts fixed names there, in Spark's catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, starting_history: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        starting_history: DataFrame | None = None,
+        database: str | None = None,
+    ):
         self.spark = configure(spark)
         self.root = root
+        self.database = database
         self.responses = DayTable(spark, f"{root}/responses", RESPONSES)
         self.archive = Archive(spark, f"{root}/archive")
         self.raw = DayTable(spark, f"{root}/raw", RAW)

@@ -131,7 +131,7 @@ class PriceAlerts(StreamJob):
         return newest.where("NOT is_withdrawn").select(PRICE_ALERTS.names).drop("is_withdrawn")
 
     def _known_rows(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The last earlier row of each arriving model, or all of them if one of its rows is late."""
+        """The last earlier row of each arriving model, or all of them if a row of it is late."""
         last = checkpoint(self._last_prices.read(matching=arrived))
         newest = last.selectExpr("model_id", "snapshot_date AS newest")
         overtaken = arrived.join(newest, "model_id").where("snapshot_date < newest")

@@ -30,6 +30,8 @@ def test_two_days_from_fetch_to_price_changes(spark, tmp_path, command):
     assert command("freshness", "--clock=2026-10-04T14:00") == 0
     assert command("run", "--day=2026-10-02") == 0
     assert command("build", "--full", "--replay-from=2026-10-01") == 0
+    assert command("audit") == 0
+    assert command("restate") == 0
 
     question = "SELECT change_type, input_price_change_pct, count(*) FROM price_changes"
     assert command("sql", f"{question} GROUP BY ALL", "--output", tmp_path / "answer") == 0
@@ -41,6 +43,11 @@ def test_a_job_without_its_input_exits_with_a_failure(command, name):
     assert command(name) == 1
 
 
+def test_a_fetch_without_an_answer_exits_with_a_failure(command, monkeypatch):
+    monkeypatch.setattr("pricetrail.cli.HttpGet", lambda headers: lambda address: (404, None))
+    assert command("fetch", "https://catalogue.invalid/0") == 1
+
+
 def test_a_rejected_batch_is_shown_with_its_reason(tmp_path, command, capsys):
     write_file(tmp_path / "pending.parquet", PENDING, [(1, *raw_rows({1: {"a": 1}})[0])] * 2)
     assert command("batches", tmp_path / "pending.parquet") == 1

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pricetrail.plans.history import price_history
+from pricetrail.plans.history import price_history, snapshot_changes
 from pricetrail.plans.marts import daily_prices, price_changes, provider_daily_summary
 from pricetrail.plans.staging import latest_models, stage
 from pricetrail.queries.catalog import QUERIES
@@ -42,6 +42,27 @@ def test_history_and_its_changes_share_one_shuffle_besides_the_calendars(spark,
     assert shuffle_keys(plan_of(changes)) == ["model_id", "snapshot_date"]
 
 
+@pytest.mark.parametrize("derive", [price_history, snapshot_changes])
+def test_records_are_parsed_before_they_are_shuffled(spark, sample, capsys, derive):
+    derive(Inputs(spark, sample).raw).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("raw_json" in columns for columns in shuffled)
+
+
+def test_a_models_id_reaches_the_scans_of_both_stored_tables(spark, sample, plan_of, setting):
+    setting("spark.sql.maxMetadataStringLength", 1_000)
+    plan = plan_of(QUERIES["model_price_series"](spark, sample))
+    assert plan.count("EqualTo(model_id,") == plan.count("FileScan") >= 2
+    assert "EqualTo(provider," in plan
+
+
+def test_a_query_leaves_the_callers_broadcast_limit_alone(spark, sample):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    QUERIES["pricing_mix"](own, sample)
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
 def test_the_summary_is_combined_before_its_only_shuffle(spark, sample, plan_of):
     plan = plan_of(provider_daily_summary(Inputs(spark, sample).daily()))
     assert shuffle_keys(plan) == ["snapshot_date, provider"]

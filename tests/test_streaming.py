@@ -94,8 +94,8 @@ def test_a_late_row_withdraws_the_alert_that_it_explains(spark, tmp_path):
     job = PriceAlerts(spark, str(tmp_path))
     job.apply(raw_table(spark, {1: {"a": 10}, 3: {"a": 18}}), 0)
     job.apply(raw_table(spark, {2: {"a": 14}}), 1)
-    notices = job.notices().where("side = 'input'")
-    assert rows_of(notices, "batch_id", "old_price", "is_withdrawn") == [(0, 10, False), (1, 14, True)]
+    notices = job.notices().where("side = 'input'").select("batch_id", "old_price", "is_withdrawn")
+    assert rows_of(notices) == [(0, 10, False), (1, 14, True)]
     assert job.result().isEmpty()
 
 
