@@ -62,9 +62,10 @@ class LogBilinear:
     """
 
     def __init__(self, shape: Shape, parameters: np.ndarray):
-        self.shape, self.parameters = shape, parameters
+        # An unpickled array has its own copy of the type, with which `add.at` is many times slower.
+        self.shape, self.parameters = shape, parameters.view(np.float32)
         ends = np.cumsum([rows * columns for rows, columns in shape.tables])
-        tables = map(np.reshape, np.split(parameters, ends[:-1]), shape.tables)
+        tables = map(np.reshape, np.split(self.parameters, ends[:-1]), shape.tables)
         self.inputs, self.mixing, self.outputs, self.class_outputs = tables
 
     @classmethod
