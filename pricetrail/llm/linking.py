@@ -1,8 +1,10 @@
 """Confirming the links inside groups of candidate texts, without listing a group's pairs.
 
 Groups are rows of `bucket`, `node`, `size` and the bucket's `pivot`. Bodies are rows of `node` and
-`text`. Every link returned is confirmed on the full shingle sets, and together they connect exactly
-the nodes that all links within the buckets would.
+`text`. Comparing each member with its pivot settles a bucket of near copies in linear time. Members
+that this leaves outside their bucket's main component are strays, and are compared with the rest of
+the bucket in blocks. All links are confirmed on full shingle sets, and the two steps together
+connect exactly the nodes that all links within the buckets would.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pricetrail.llm.text import Ragged, signed
 from pricetrail.session import materialize
 
 _COUNTERS = 2**20
+_LINK = "node bigint, other bigint"
 
 
 def rare_shingle_groups(bodies: DataFrame, similarity: Similarity) -> DataFrame:
@@ -70,30 +73,9 @@ def rare_shingle_groups(bodies: DataFrame, similarity: Similarity) -> DataFrame:
     return joined.where(possible).select("bucket", "node", "size", "pivot")
 
 
-def confirmed_links(
-    groups: DataFrame, bodies: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Rows of `node` and `other`.
-
-    Each member is first compared with its pivot, which settles a bucket of near copies in linear
-    time. Members that fail are strays, and are compared with the rest of their bucket in blocks of
-    about `block_shingles` a side.
-    """
-    followers = materialize(groups.where("node != pivot"), "groups")
-    tried = materialize(_compare_with_pivots(followers, bodies, similarity), "pairs")
-    members = materialize(followers.join(tried, ["node", "pivot"]), "members")
-
-    def link_strays(block: pa.Table) -> pa.Table:
-        return _spanning_links(block, similarity)
-
-    blocks = _stray_blocks(members, block_shingles).join(bodies, "node")
-    late = blocks.groupBy("bucket", "row", "column").applyInArrow(
-        link_strays, "node bigint, other bigint"
-    )
-    return tried.where("linked").select("node", F.col("pivot").alias("other")).union(late)
+def pivot_links(groups: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with every pivot that it is linked to, as `other`. A pair is compared once."""
 
-
-def _compare_with_pivots(groups: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
     def compare_sets(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
             for pairs in (batch[rows] for rows in chunks(batch["pivot_text"])):
@@ -103,53 +85,73 @@ def _compare_with_pivots(groups: DataFrame, bodies: DataFrame, similarity: Simil
                     for row in range(len(pairs))
                 ]
                 linked = similarity.reached(np.array(shared), own.sizes, theirs.sizes)
-                yield pairs.select(["node", "pivot"]).append_column("linked", pa.array(linked))
+                yield pairs.select(["node", "other"]).filter(linked)
+
+    pivots = bodies.selectExpr("node AS other", "text AS pivot_text")
+    pairs = groups.selectExpr("node", "pivot AS other").where("node != other").distinct()
+    return per_task(pairs.join(pivots, "other").join(bodies, "node"), compare_sets, _LINK)
 
-    pivots = bodies.selectExpr("node AS pivot", "text AS pivot_text")
-    pairs = groups.select("node", "pivot").distinct().join(pivots, "pivot").join(bodies, "node")
-    return per_task(pairs, compare_sets, "node bigint, pivot bigint, linked boolean")
+
+def stray_links(
+    groups: DataFrame,
+    roots: DataFrame,
+    bodies: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+) -> DataFrame:
+    """The links between components that the buckets still hold, given each node's `root` so far.
+
+    Each link names the two roots. A block has about `block_shingles` on either side.
+    """
+
+    def link_strays(block: pa.Table) -> pa.Table:
+        return _spanning_links(block, similarity)
+
+    rooted = groups.where("node != pivot").join(roots, "node", "left")
+    members = rooted.select("bucket", "node", "size", F.coalesce("root", "node").alias("root"))
+    blocks = _stray_blocks(materialize(members, "members"), block_shingles).join(bodies, "node")
+    return blocks.groupBy("bucket", "row", "column").applyInArrow(link_strays, _LINK)
 
 
 def _stray_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Lay each bucket out as a grid, with its strays along the rows and all members across."""
-    size = F.col("size")
-    grids = members.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.ceil(F.sum(F.when(~F.col("linked"), size)) / block_shingles).alias("rows"),
-        F.ceil(F.sum(size) / block_shingles).alias("columns"),
+    components = members.groupBy("bucket", "root").agg(F.sum("size").alias("shingles"))
+    grids = components.groupBy("bucket").agg(
+        F.max(F.struct("shingles", "root"))["root"].alias("main"),
+        F.ceil((F.sum("shingles") - F.max("shingles")) / block_shingles).alias("rows"),
+        F.ceil(F.sum("shingles") / block_shingles).alias("columns"),
     )
-    unsettled = members.join(grids.where("members > 1 AND rows > 0"), "bucket")
-    own_row = F.when(~F.col("linked"), F.pmod(F.xxhash64("node"), F.col("rows")))
+    is_stray = F.col("root") != F.col("main")
+    own_row = F.when(is_stray, F.pmod(F.xxhash64("node"), F.col("rows")))
     own_column = F.pmod(F.xxhash64("node"), F.col("columns"))
     down = F.transform(F.expr("sequence(0, rows - 1)"), lambda row: F.array(row, own_column))
     along = F.transform(F.expr("sequence(0, columns - 1)"), lambda column: F.array(own_row, column))
-    cells = F.when(F.col("linked"), down).otherwise(F.array_union(down, along))
-    row, column = F.col("cell")[0], F.col("cell")[1]
-    return unsettled.withColumn("cell", F.explode(cells)).select(
+    cell = F.explode(F.when(is_stray, F.array_union(down, along)).otherwise(down))
+    placed = members.join(grids.where("rows > 0"), "bucket").withColumn("cell", cell)
+    return placed.select(
         "bucket",
-        row.alias("row"),
-        column.alias("column"),
+        F.col("cell")[0].alias("row"),
+        F.col("cell")[1].alias("column"),
         "node",
-        own_row.eqNullSafe(row).alias("asks"),
+        "root",
+        own_row.eqNullSafe(F.col("cell")[0]).alias("asks"),
     )
 
 
 def _spanning_links(block: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare each asking text with the block, and keep one link per two components it joins."""
-    nodes = block["node"].to_numpy()
     sets = similarity.sets(block["text"].combine_chunks())
     vocabulary, numbers = np.unique(sets.values, return_inverse=True)
     sets, sizes = Ragged(numbers, sets.bounds), sets.sizes
-    component = np.arange(len(nodes))
+    component = block["root"].to_numpy().copy()
     links = []
     for asking in np.flatnonzero(block["asks"].to_numpy()):
         own = np.zeros(len(vocabulary), bool)
         own[sets[asking]] = True
         linked = similarity.reached(sets.sums(own[numbers]), sizes, sizes[asking])
-        new = np.flatnonzero(linked & (component != component[asking]))
-        if len(new):
-            joined, firsts = np.unique(component[new], return_index=True)
-            links += [(nodes[asking], other) for other in nodes[new[firsts]]]
+        joined = np.unique(component[linked & (component != component[asking])])
+        if len(joined):
+            links += [(component[asking], other) for other in joined]
             component[np.isin(component, joined)] = component[asking]
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"node": ends[:, 0], "other": ends[:, 1]})

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.linking import confirmed_links, rare_shingle_groups
+from pricetrail.llm.linking import pivot_links, rare_shingle_groups, stray_links
 from pricetrail.llm.rows import fetch_rows, text_digest
 from pricetrail.llm.similarity import Similarity
 from pricetrail.llm.tasks import as_text, per_text
@@ -74,13 +74,7 @@ def _with_leaders(
 
     banded = materialize(_shared_buckets(nodes, crowded_bucket), "buckets")
     bodies = materialize(_candidate_texts(documents, nodes, banded), "candidates")
-    groups = banded.where("NOT crowded").drop("crowded")
-    crowded = bodies.where("crowded").drop("crowded")
-    if not crowded.isEmpty():
-        groups = groups.unionByName(rare_shingle_groups(crowded, similarity))
-    links = confirmed_links(groups, bodies.drop("crowded"), similarity, block_shingles)
-
-    leaders = _leaders(nodes, smallest_connected(links, "node", "other"))
+    leaders = _leaders(nodes, _components(banded, bodies, similarity, block_shingles))
     leader = F.coalesce("leader", F.struct("doc_id", "digest"))
     return rows.join(leaders, "digest", "left").select("doc_id", "size", leader.alias("leader"))
 
@@ -111,6 +105,21 @@ def _candidate_texts(documents: DataFrame, nodes: DataFrame, banded: DataFrame)
     return found.select("node", "crowded", "text").dropDuplicates(["node"])
 
 
+def _components(
+    banded: DataFrame, bodies: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Each linked `node` with the `root` of its component."""
+    groups = banded.where("NOT crowded").drop("crowded")
+    crowded, bodies = bodies.where("crowded").drop("crowded"), bodies.drop("crowded")
+    if not crowded.isEmpty():
+        groups = groups.unionByName(materialize(rare_shingle_groups(crowded, similarity), "groups"))
+    # The crowded buckets' pivots are tried too, since one good pivot joins a whole family.
+    with_pivots = groups.unionByName(banded.where("crowded").drop("crowded"))
+    roots = smallest_connected(pivot_links(with_pivots, bodies, similarity), "node", "other")
+    late = materialize(stray_links(groups, roots, bodies, similarity, block_shingles), "strays")
+    return roots if late.isEmpty() else smallest_connected(late.union(roots), "node", "other")
+
+
 def _leaders(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """The `leader` of each `digest`."""
     root = F.coalesce("root", "node").alias("root")

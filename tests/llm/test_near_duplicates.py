@@ -3,12 +3,13 @@
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricetrail.llm.linking import rare_shingle_groups
+from pricetrail.llm import linking
 from pricetrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pricetrail.llm.similarity import Similarity, min_max_signatures
 from tests.builders import frame
@@ -84,7 +85,20 @@ def test_texts_that_only_share_boilerplate_never_meet(spark):
     random = Random(3)
     boilerplate = prose(random, 100)
     bodies = [(n, " ".join([boilerplate, *[f"w{n}-{k}" for k in range(30)]])) for n in range(500)]
-    assert rare_shingle_groups(frame(spark, "node bigint; text string", bodies), Similarity()).isEmpty()
+    given = frame(spark, "node bigint; text string", bodies)
+    assert linking.rare_shingle_groups(given, Similarity()).isEmpty()
+
+
+def test_a_large_family_is_settled_without_blocks_even_if_a_cut_copy_is_a_pivot(spark):
+    random = Random(5)
+    original = prose(random, 400)
+    cut = [" ".join(original.split()[start : start + 290]) for start in range(0, 110, 10)]
+    texts = cut + [edited(random, original, 1) for _ in range(600)]
+    with patch.object(linking, "_stray_blocks", wraps=linking._stray_blocks) as lay_out:
+        found = near_duplicate_groups(numbered(spark, texts))
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 11), (11, 600)]
+    strays = linking._stray_blocks(*lay_out.call_args.args).where("asks")
+    assert strays.select("node").distinct().count() <= 50
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
