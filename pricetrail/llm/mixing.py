@@ -69,8 +69,8 @@ def mix_sources(
     `documents` needs `doc_id`, `text` and `source`; other columns are only carried along. `weights`
     maps sources to weights, and a source that it lacks is left out. A plain sequence is dealt to
     the sources in their order, repeating, with null last. No target exceeds `max_epochs` times its
-    source's size: the excess is shared among the others by weight. Each source ends within about a
-    document of its target.
+    source's size: the excess is shared among the others by weight. Each source ends less than one
+    of its own documents away from its target.
 
     A null source is a source like any other. A null or blank text has size 0 and is never taken.
     Every row counts as a document, whether its id is null or the whole row is repeated. Ties in
@@ -141,7 +141,9 @@ def _fair_queue(documents: DataFrame, budget: int, max_epochs: int, seed: int) -
     # Both running sums are sliced by range, so a source of any size is spread over all tasks.
     sent = {"sent": sum_before(size)}
     queued = range_sliced_window(turns, ["source"], ["epoch", "draw", "entry"], sent)
-    timed = materialize(queued.withColumn("finish_time", (F.col("sent") + size) / target), "turns")
+    # A queue closes at its target, so one source's very long document cannot swell the others.
+    waiting = queued.where(F.col("sent") < target)
+    timed = materialize(waiting.withColumn("finish_time", (F.col("sent") + size) / target), "turns")
     totals = {"spent": sum_before(size), "position": sum_before(F.lit(1))}
     merged = range_sliced_window(timed, [], ["finish_time", "draw", "entry"], totals)
     taken = merged.where(F.col("spent") + size <= budget)

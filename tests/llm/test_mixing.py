@@ -38,7 +38,7 @@ def test_the_mix_is_fair_all_along_and_ends_at_the_budget(spark):
         assert finish_time == pytest.approx(sent[source] / targets[source])
         assert all(-1e-6 <= finish_time * targets[name] - sent[name] <= 20 for name in "bc")
     assert budget - 20 < sent.total() <= budget
-    assert all(abs(sent[name] - target) <= 40 for name, target in targets.items())
+    assert all(abs(sent[name] - target) < 20 for name, target in targets.items())
 
     turns = Counter(turn[4] for turn in schedule)
     taken = [(n, turns[n] * len(words(text))) for n, text, _, _ in rows]
@@ -57,6 +57,12 @@ def test_the_mix_follows_from_the_seed_and_not_from_the_partitioning(spark):
     assert order(rows.repartition(5, "text"), 0) == first != order(rows, 1)
 
 
+def test_a_document_too_long_to_fit_does_not_swell_the_other_sources(spark):
+    rows = [(n, "a b", None, "notes") for n in range(400)] + [(400, "a " * 5_000, None, "books")]
+    mix = mix_sources(documents(spark, rows), [1], budget=1_000)
+    assert rows_of(mix.usage().groupBy("source").sum("taken")) == [("books", 0), ("notes", 500)]
+
+
 def test_a_budget_beyond_all_caps_takes_each_odd_row_as_often_as_allowed(spark):
     rows = [(n, text, None, "a") for n, text in enumerate([*ODD_TEXTS, "long " * 100_000])]
     rows += [(None, "no id", None, None), (20, "twice", None, "b"), (20, "twice", None, "b")]
