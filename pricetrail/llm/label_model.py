@@ -43,12 +43,14 @@ class LabelModel:
         cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, voters: int
     ) -> LabelModel:
         """Fit to `counts` documents per bit mask of `votes`. `known` is their label, or NaN."""
-        fired = _unpack(votes, voters)
+        fired, is_known = _unpack(votes, voters), ~np.isnan(known)
         guess = 1 - 0.5 ** fired.sum(axis=1)
+        # Given labels of both kinds, the first step goes by them alone.
+        weights = counts * is_known if {0, 1} <= set(known[is_known]) else counts
         for _ in range(_STEPS):
-            positive = np.where(np.isnan(known), guess, known)
-            model = cls._maximize(fired, np.stack([1 - positive, positive]) * counts)
-            guess = model.posterior(votes)
+            positive = np.where(is_known, known, guess)
+            model = cls._maximize(fired, np.stack([1 - positive, positive]) * weights)
+            guess, weights = model.posterior(votes), counts
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:

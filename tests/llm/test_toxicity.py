@@ -49,6 +49,12 @@ def test_the_label_model_learns_accuracies_and_echoes_without_any_label():
     assert model.posterior(np.array([0b110000, 0b000011])).round().tolist() == [0, 1]
 
 
+def test_a_few_labels_overrule_voters_that_agree_on_the_wrong_thing():
+    votes, counts = np.array([0b011, 0b100, 0] * 2), np.array([9, 9, 30, 900, 900, 3_000])
+    model = LabelModel.fit(votes, counts, np.array([0, 1, 0, np.nan, np.nan, np.nan]), 3)
+    assert model.posterior(votes[:3]).round().tolist() == [0, 1, 0]
+
+
 def test_the_classifier_learns_a_word_that_no_voter_knows(spark):
     texts = corpus(["idiot", "loser", "scum", "vile", "clown", "grobnik"])
     model = fit_toxicity(numbered(spark, texts))
