@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.kmeans_tree import KMeansTree
+from pricetrail.llm.rows import hash_sample
 from pricetrail.llm.tasks import Batches, per_task
 from pricetrail.llm.text import Ragged
 from pricetrail.session import materialize
@@ -184,10 +185,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows, by a hash of the id. Tasks hand on about twice that many in all."""
-    draw = F.xxhash64("vec_id")
-    likely = vectors.where(draw / 2.0**64 + 0.5 <= (2 * limit + 20) / max(vectors.count(), 1))
-    return likely.orderBy(draw, "vector").limit(limit)
+    return hash_sample(vectors, F.xxhash64("vec_id"), limit)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.tasks import as_text
+from pricetrail.session import checkpoint
 
 
 def text_digest() -> Column:
@@ -25,15 +26,25 @@ def label_shares(labels: DataFrame, column: str) -> DataFrame:
     return given.groupBy("doc_id").agg(F.avg("label").alias("label"))
 
 
+def hash_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """Up to `limit` rows, those with the lowest 64-bit hash `draw`. The rows are read twice.
+
+    A plain top-k would take `limit` rows from every task. Here all tasks together hand on about
+    twice that many.
+    """
+    share = (2 * limit + 20) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(limit)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """`text` and `label` of up to `limit` ids of `label_shares`, chosen by a hash of the id."""
     present = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    chosen = hash_sample(present, F.xxhash64("doc_id"), limit)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
 def distinct_texts(documents: DataFrame, limit: int) -> DataFrame:
     """Up to `limit` different texts, chosen by their hash. Only the chosen ones are shuffled."""
     drawn = documents.select("text", F.xxhash64("text").alias("draw"))
-    chosen = drawn.select("draw").distinct().orderBy("draw").limit(limit)
+    chosen = hash_sample(checkpoint(drawn.select("draw").distinct()), F.col("draw"), limit)
     return drawn.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).drop("draw")
