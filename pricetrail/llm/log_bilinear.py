@@ -194,6 +194,6 @@ class Trainer:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """`table[rows] += amounts`, where rows may repeat. NumPy does this fast only in one dimension."""
+    """`table[rows] += amounts`, where rows may repeat. NumPy is fast only in one dimension."""
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), cells.reshape(-1), amounts.reshape(-1))
