@@ -19,7 +19,8 @@ from pricetrail.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_table
 from pricetrail.llm.tokenizing import tokenizer_path
 from pricetrail.session import configure, materialize
 
-MIN_LANGUAGE_SCORE = 0.4
+# One language must account for this share of a text's n-grams.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are not written in any of the corpus's languages, or have no letter.
+    """Drop texts that are not mostly in one of the corpus's languages, or have no letter.
 
     The languages are learned from `lang`, but each row is judged by its text alone, so a null
     `lang` does no harm and repeated rows stay or go together. If no row names a language, every
