@@ -46,6 +46,9 @@ Keep = Callable[[Table, DataFrame], DataFrame]
 # A row of these marts depends on its own day alone, so new days only add rows.
 DAY_BY_DAY = (DAILY_PRICES, PROVIDER_SUMMARY)
 
+# Each run of this many additions is merged into one part, so every row is rewritten at most once.
+ADDITIONS_PER_PART = 30
+
 _STAGED_COLUMNS = list(dict.fromkeys([*marts.DAILY_SOURCE, *marts.DIMENSION_DETAILS]))
 
 
@@ -84,7 +87,9 @@ def build_new_days(warehouse: Warehouse, history: DataFrame | None = None) -> Bu
     writes = list(raw_days.items())
     for base in warehouse.releases.published():
         covered = list(base.notes["raw_days"].items())
-        if 0 < len(covered) < len(writes) and writes[: len(covered)] == covered:
+        is_prefix = 0 < len(covered) < len(writes) and writes[: len(covered)] == covered
+        # Releases from before failing keys were stored lack this note and cannot be continued.
+        if is_prefix and "loose_parts" in base.notes:
             days = [date.fromisoformat(day) for day, _ in writes[len(covered) :]]
             return add_days(warehouse, base, days, history)
     return _attempt(warehouse, warehouse.raw.read(), history, raw_days)
@@ -124,9 +129,12 @@ def _attempt(
 ) -> Build:
     history = warehouse.published(HISTORY) if history is None else checkpoint(history)
     release = warehouse.releases.begin()
+    loose_parts = (base.notes["loose_parts"] + 1) % ADDITIONS_PER_PART if base else 0
+    absorb = 0 if loose_parts else ADDITIONS_PER_PART - 1
 
     def keep(table: Table, rows: DataFrame) -> DataFrame:
-        return release.write(table, rows, onto=base if table in DAY_BY_DAY else None)
+        grows = table in (*DAY_BY_DAY, QUALITY_FAILURES)
+        return release.write(table, rows, base if grows else None, absorb)
 
     known_models = base.read(MODEL_DIMENSION) if base else None
     outcomes, failures = _build_and_test(raw, history, known_models, keep)
@@ -134,15 +142,15 @@ def _attempt(
         outcomes = with_earlier_days(outcomes, base.read(QUALITY_REPORT))
     concurrently(
         warehouse.spark,
-        lambda: release.write(QUALITY_REPORT, QUALITY_REPORT.from_rows(warehouse.spark, outcomes)),
-        lambda: release.write(QUALITY_FAILURES, failures, onto=base),
+        lambda: keep(QUALITY_REPORT, QUALITY_REPORT.from_rows(warehouse.spark, outcomes)),
+        lambda: keep(QUALITY_FAILURES, failures),
     )
     build = Build(release, outcomes)
     for outcome in build.outcomes:
         if outcome.failures:
             logger.log(logging.ERROR if outcome.status == "error" else logging.WARNING, outcome)
     if build.is_published:
-        release.publish(raw_days=raw_days)
+        release.publish(raw_days=raw_days, loose_parts=loose_parts)
         publish_views(warehouse.raw.read() if base else raw)
         if warehouse.database:
             name_tables(release, MARTS, warehouse.database)

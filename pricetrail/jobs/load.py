@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetrail.plans.batches import grade_batches, winning_batches, winning_rows
-from pricetrail.session import cached, checkpoint
+from pricetrail.session import checkpoint, materialize
 from pricetrail.sources.archive import Archive
 from pricetrail.sources.day_table import DayTable
 from pricetrail.sources.table import Table
@@ -53,20 +53,21 @@ def load_days(
     """
     days = sorted(set(days))
     raw.create()
-    with cached(archive.records(days, multi_line)) as records:
-        found = records.groupBy("snapshot_date").agg(
-            F.count("model_id").alias("records"),
-            F.count_if(F.isnull("model_id")).alias("unreadable"),
-            (F.count("model_id") - F.count_distinct("model_id")).alias("duplicate_ids"),
-        )
-        per_day = found.join(archive.coverage(days), "snapshot_date", "left").collect()
-        facts = {row.snapshot_date: row for row in per_day}
-        loads = [_grade(day, facts.get(day)) for day in days]
-
-        if accepted := [load.snapshot_date for load in loads if load.is_loaded]:
-            stamp = F.lit(loaded_at or datetime.now(timezone.utc))
-            rows = records.where(F.col("snapshot_date").isin(accepted))
-            raw.replace_days(rows.withColumn("loaded_at", stamp))
+    # The documents are parsed once, and the checks then read only the ids.
+    records = materialize(archive.records(days, multi_line), "records")
+    found = records.groupBy("snapshot_date").agg(
+        F.count("model_id").alias("records"),
+        F.count_if(F.isnull("model_id")).alias("unreadable"),
+        (F.count("model_id") - F.count_distinct("model_id")).alias("duplicate_ids"),
+    )
+    per_day = found.join(archive.coverage(days), "snapshot_date", "left").collect()
+    facts = {row.snapshot_date: row for row in per_day}
+    loads = [_grade(day, facts.get(day)) for day in days]
+
+    if accepted := [load.snapshot_date for load in loads if load.is_loaded]:
+        stamp = F.lit(loaded_at or datetime.now(timezone.utc))
+        rows = records.where(F.col("snapshot_date").isin(accepted))
+        raw.replace_days(rows.withColumn("loaded_at", stamp))
 
     for load in loads:
         if load.is_loaded:

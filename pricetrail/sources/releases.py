@@ -36,14 +36,20 @@ class Release:
     def read(self, table: Table) -> DataFrame:
         return self._read_parts(table, self.parts(table))
 
-    def write(self, table: Table, rows: DataFrame, onto: Release | None = None) -> DataFrame:
+    def write(
+        self, table: Table, rows: DataFrame, onto: Release | None = None, absorb: int = 0
+    ) -> DataFrame:
         """Store `rows` as the whole table, or as an addition `onto` that of an earlier release.
 
-        Returns just these rows, as stored.
+        An addition may `absorb` that many of the latest parts, to keep the chain short. Returns
+        just the new part, as stored.
         """
-        table.writer(rows).parquet(self.path_of(table, self.number), mode="errorifexists")
         if onto:
-            self.continues[table.name] = onto.parts(table)
+            parts = onto.parts(table)
+            self.continues[table.name] = parts[: len(parts) - absorb]
+            if absorb:
+                rows = table.conform(rows).union(self._read_parts(table, parts[-absorb:]))
+        table.writer(rows).parquet(self.path_of(table, self.number), mode="errorifexists")
         return self._read_parts(table, [self.number])
 
     def publish(self, **notes: Any) -> None:

@@ -14,7 +14,7 @@ from pricetrail.plans.quality import QUALITY_FAILURES, QUALITY_REPORT
 from pricetrail.queries.ingest import archive_audit
 from pricetrail.queries.quality import quality_failures, quality_report
 from pricetrail.queries.warehouse import named_marts, warehouse_update
-from pricetrail.schemas import DAILY_PRICES, HISTORY, PENDING, RAW, RESPONSES
+from pricetrail.schemas import DAILY_PRICES, HISTORY, MARTS, PENDING, RAW, RESPONSES
 from pricetrail.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.builders import catalogue, day, frame, raw_row, raw_rows, raw_table, record, response
@@ -26,7 +26,9 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
-def test_an_update_parses_one_day_but_reports_like_a_full_build(spark, warehouse):
+def test_an_update_parses_one_day_but_equals_a_full_build(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(build_jobs, "ADDITIONS_PER_PART", 2)
+
     def load(number, **flaws):
         rows = [raw_row(number, record("a/x", number, **flaws)), raw_row(number, record("a/y"))]
         warehouse.raw.replace_days(RAW.from_rows(spark, rows))
@@ -41,7 +43,8 @@ def test_an_update_parses_one_day_but_reports_like_a_full_build(spark, warehouse
     assert all("2026-10-03" in path for path in stage.call_args.args[0].inputFiles())
 
     full = build_in_full(warehouse)
-    for table in (QUALITY_REPORT, QUALITY_FAILURES):
+    assert [b.release.parts(DAILY_PRICES) for b in (second, update)] == [[1, 2], [1, 3]]
+    for table in (QUALITY_REPORT, QUALITY_FAILURES, *MARTS):
         assert rows_of(update.release.read(table)) == rows_of(full.release.read(table))
     warned = [(outcome.column_name, outcome.failures) for outcome in update.outcomes]
     assert [entry for entry in warned if entry[1]] == [("model_name", 2), ("context_length", 1)]
