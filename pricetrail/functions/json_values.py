@@ -7,7 +7,6 @@ text inside a list with a marker behind it, which makes the parser read to its e
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +20,8 @@ _STRICT_SYNTAX = {
 # No text can know this in advance, so none can close the list early and still look whole.
 _MARKER = uuid.uuid4().hex[-12:]
 
-# Cuts a text into bare numbers and what lies between them. A number used as a key keeps its colon.
-_PIECE = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)++|[\d-][\d.eE+-]*+(?:\s*+:)?|.+'
-_NUMBER = r"\A(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
+_NUMBER = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?+(?:[eE]([+-]?\d++))?+"
+_BETWEEN_NUMBERS = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)'
 
 
 def decode(text: Column | str, fields: str) -> Column:
@@ -46,16 +44,13 @@ def is_flawless(decoded: Column) -> Column:
 def parse_strictly(text: Column | str) -> Column:
     """The text's JSON value as a variant, or null unless all of the text is exactly one value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-
-    def unwrap(values: Column) -> Column:
-        return F.when(member(values, "$[1]", "string") == _MARKER, member(values, "$[0]"))
-
-    return _once(wrapped, unwrap)
+    return F.when(member(wrapped, "$[1]", "string") == _MARKER, member(wrapped, "$[0]"))
 
 
 def quote_numbers(text: Column | str) -> Column:
     """The same JSON with each bare number in quotes, so that no parser rounds or respells it."""
-    return _rewrite_numbers(text, lambda number: number)
+    # Each match starts where the last ended, so none can start inside a string.
+    return F.regexp_replace(text, rf"\G({_BETWEEN_NUMBERS}*+)({_NUMBER})(?=\s*+[,\]}}])", '$1"$2"')
 
 
 def value_digest(text: Column | str) -> Column:
@@ -64,33 +59,26 @@ def value_digest(text: Column | str) -> Column:
     Key order, spacing and escapes play no part, the last of a repeated key counts, and numbers
     compare by their exact value.
     """
-    canonical = F.to_json(parse_strictly(_rewrite_numbers(text, _canonical_number)))
-    return F.unhex(F.sha2(canonical, 256))
-
 
-def _rewrite_numbers(text: Column | str, spell: Callable[[Column], Column]) -> Column:
-    """Replace each bare number with a string. Invalid JSON stays invalid."""
+    def canonical(piece: Column) -> Column:
+        return F.when(piece.rlike(rf"\A{_NUMBER}\z"), _canonical_number(piece)).otherwise(piece)
 
-    def rewritten(piece: Column) -> Column:
-        quoted = F.concat(F.lit('"'), spell(piece), F.lit('"'))
-        return F.when(piece.rlike(_NUMBER), quoted).otherwise(piece)
-
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), rewritten), "")
+    # A number that is used as a key keeps its colon, so that the text stays invalid.
+    pattern = rf"(?s){_BETWEEN_NUMBERS}++|[\d-][\d.eE+-]*+(?:\s*+:)?|.+"
+    pieces = F.regexp_extract_all(text, F.lit(pattern), 0)
+    rewritten = F.array_join(F.transform(pieces, canonical), "")
+    # As the argument of a lambda, the text is rewritten once however often it is mentioned.
+    return F.unhex(F.sha2(F.to_json(F.transform(F.array(rewritten), parse_strictly)[0]), 256))
 
 
 def _canonical_number(number: Column) -> Column:
-    """The sign, significant digits and order of magnitude, marked so as to equal no real string."""
+    """A string of the sign, significant digits and magnitude, marked to equal no real string."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in (1, 2, 3, 4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)")
     magnitude = (power + F.length(digits) - F.length(fraction)).cast("string")
     spelled = F.coalesce(F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("@"), magnitude), number)
-    return F.concat(F.lit(_MARKER), F.when(digits == "", "0").otherwise(spelled))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` worked out once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return F.concat(F.lit(f'"{_MARKER}'), F.when(digits == "", "0").otherwise(spelled), F.lit('"'))
 
 
 def member(value: Column | str, path: str, kind: str = "variant") -> Column:

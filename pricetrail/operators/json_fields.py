@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import getitem
+from operator import getitem, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,6 @@ from pricetrail.functions.json_values import (
 )
 from pricetrail.session import built_once
 
-# The quick parser passes a bare number through a double. It comes out in one of these spellings,
-# which the source's usual quoted prices, such as "0.0000015", do not have.
-_RESPELLED_NUMBER = r"\|-?(?!0\.000)\d{1,7}\.\d++(?:E-?\d++)?(?:\||\z)|Infinity"
-
 _CASTS = {
     "any": lambda text: text,
     "integer": lenient.to_integer,
@@ -87,11 +83,7 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
 @built_once
 def _parsing_steps(column: str, fields: tuple[JsonField, ...]) -> list[Column]:
     record, flawless = decoded_value(F.col("_decoded")), is_flawless(F.col("_decoded"))
-    everything = F.concat_ws("|", F.lit(""), *[_sent(record, field) for field in fields])
-    texts = F.concat_ws("|", F.lit(""), *[_sent(record, f) for f in fields if f.is_text], F.lit(""))
-    # An object or list in place of text arrives as its JSON, and a bare -0 without its sign.
-    is_odd_text = texts.contains("|{") | texts.contains("|[") | texts.contains("|0|")
-    is_doubtful = ~flawless | is_odd_text | everything.rlike(_RESPELLED_NUMBER)
+    is_doubtful = reduce(or_, _doubts(record, fields), ~flawless)
     # Broken syntax voids the record, while a value of the wrong shape voids only itself.
     reread = member("_in_full", "$", f"struct<{_field_types(fields)}>")
     return [
@@ -101,6 +93,21 @@ def _parsing_steps(column: str, fields: tuple[JsonField, ...]) -> list[Column]:
     ]
 
 
+def _doubts(record: Column, fields: tuple[JsonField, ...]) -> Iterator[Column]:
+    """Signs that the quick parser did not give a value as it was sent.
+
+    An object or list in place of text arrives as its JSON. A bare number passes through a double,
+    and is then spelled with a point, as `Infinity`, or as `0` for `-0`.
+    """
+    texts = F.concat_ws("|", F.lit(""), *[_sent(record, f) for f in fields if f.is_text], F.lit(""))
+    yield texts.rlike(r"\|(?:[{\[]|(?:0|-?\d+\.\d+(?:E-?\d+)?|\W+Infinity\W)\|)")
+    for field in fields:
+        if field.kind == "number_text":
+            # No double is spelled like the source's usual quoted prices, such as "0.0000015".
+            number = _sent(record, field)
+            yield ~number.startswith("0.000") & (number.contains(".") | number.contains("Infinity"))
+
+
 @built_once
 def _value(field: JsonField) -> Column:
     sent = _sent(F.col("_record"), field)

@@ -40,6 +40,8 @@ TUNED_SETTINGS = {
 STARTUP_SETTINGS = {
     # A build generates more classes than the 100 that Spark keeps, and would compile each anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(pricetrail.__file__).parents[1]),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
