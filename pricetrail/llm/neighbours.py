@@ -27,6 +27,7 @@ from pricetrail.llm.text import Ragged
 from pricetrail.session import materialize
 
 _VISITORS_AT_ONCE = 128
+_VISITS_PER_BATCH = 4096
 _WIDENING = 1.1
 
 # Matrix products round differently from row to row, so they only shortlist, within this margin.
@@ -94,7 +95,8 @@ class VectorIndex:
         Their true neighbours come from a search of every leaf, which is brute force in blocks.
         """
         sample = materialize(_sample(self._fitting(queries), sample_queries), "probes")
-        found = self._search(sample, count, len(self.leaf_sizes))
+        spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "vec_id")
+        found = self._search(spread, count, len(self.leaf_sizes))
         truth = dict(found.groupBy("query_id").agg(F.collect_list("leaf")).collect())
         probes = sample.toArrow()
         needed = []
@@ -139,11 +141,7 @@ class VectorIndex:
                 for row, query in enumerate(_unit(_matrix(batch["vector"], width))):
                     leaves = np.sort(np.int32(_route(tree.value, sizes, query, visits)))
                     stops = Ragged.ranges(first_block[leaves], blocks[leaves])
-                    reached, starts = np.unique(stops.values, return_index=True)
-                    there = Ragged(leaves[stops.owners], np.append(starts, len(stops.values)))
-                    copies = batch.take(np.full(len(reached), row))
-                    copies = copies.append_column("leaves", there.to_arrow())
-                    yield copies.append_column("block", pa.array(reached))
+                    yield from _visits(batch[row : row + 1], leaves[stops.owners], stops.values)
 
         def scan_blocks(batches: Batches) -> Batches:
             for _, runs in groupby(_runs(batches), key=lambda run: run["block"][0].as_py()):
@@ -209,6 +207,15 @@ def _lay_out(leaf_sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.nd
     return first, np.maximum(leaf_sizes // block_rows, 1)
 
 
+def _visits(query: pa.RecordBatch, leaves: np.ndarray, blocks: np.ndarray) -> Batches:
+    """One copy of a query for each of the sorted `blocks`, with the `leaves` it wants there."""
+    reached, starts = np.unique(blocks, return_index=True)
+    wanted = Ragged(leaves, np.append(starts, len(blocks))).to_arrow()
+    for stops in pa.table({"leaves": wanted, "block": reached}).to_batches(_VISITS_PER_BATCH):
+        copies = query.take(np.zeros(len(stops), np.int64))
+        yield copies.append_column("leaves", stops["leaves"]).append_column("block", stops["block"])
+
+
 def _by_leaf(values: np.ndarray) -> Column:
     return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("leaf")]
 
