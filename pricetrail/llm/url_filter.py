@@ -12,6 +12,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -138,7 +139,8 @@ def judge_urls(
     The longest listed rule that fits decides and is named in `rule`; of equally long ones, a block
     wins. Where none fits, the most confident mined rule that matches blocks, and else the URL is
     allowed. That includes a null or empty URL and one without `://`, whose host and path are empty.
-    Each row is judged alone, so repeated rows stay. Columns of the added names are replaced.
+    Each row is judged alone and on its whole URL, so repeated rows stay and no rows give no rows.
+    Columns of the added names are replaced, and all others are kept.
     """
     parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     decided = parsed.withColumn("rule", _longest_listed(F.col("host"), F.col("path"), listed))
@@ -176,11 +178,13 @@ def _telling_tokens(examples: DataFrame, needed: float, limit: int) -> dict[str,
 
 def _shortest(rules: Iterable[MinedRule]) -> list[MinedRule]:
     """Drop each rule that only narrows another."""
-    kept: list[MinedRule] = []
-    for rule in sorted(rules, key=lambda rule: len(rule.tokens)):
-        tokens = set(rule.tokens)
-        if not any(tokens.issuperset(shorter.tokens) for shorter in kept):
-            kept.append(rule)
+    by_tokens = {rule.tokens: rule for rule in rules}
+
+    def narrows_another(tokens: tuple[str, ...]) -> bool:
+        parts = (part for size in range(1, len(tokens)) for part in combinations(tokens, size))
+        return any(part in by_tokens for part in parts)
+
+    kept = [rule for tokens, rule in by_tokens.items() if not narrows_another(tokens)]
     return sorted(kept, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
