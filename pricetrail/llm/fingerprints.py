@@ -17,7 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricetrail.llm.tasks import per_text
-from pricetrail.llm.text import Ragged, matrix_to_arrow, scramble, shingle_hashes, word_hashes
+from pricetrail.llm.text import (
+    Ragged,
+    matrix_to_arrow,
+    scramble,
+    shingle_hashes,
+    signed,
+    word_hashes,
+)
 
 EMPTY_BIN = np.iinfo(np.uint64).max
 
@@ -27,8 +34,8 @@ class Fingerprinter:
     """Makes and compares fingerprints of `bins` times `bits` bits, 128 bytes by default.
 
     All methods give columns, so ids, repeated rows, other columns and empty tables play no part.
-    Texts with the same shingles have the same fingerprint, whatever their length. Null, empty and
-    blank texts share one, which is as unlike all others as those of unrelated texts are.
+    Texts of any length are read whole, and those with the same shingles have the same fingerprint.
+    Null, empty and blank texts share one, which is unlike all others.
     """
 
     bins: int = 256
@@ -50,7 +57,7 @@ class Fingerprinter:
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The estimated Jaccard similarity, from 0 to 1, less the bins that agree by chance."""
-        lowest_bits = F.lit(int(np.int64(np.sum(np.uint64(1) << self._shifts).view(np.int64))))
+        lowest_bits = F.lit(int(signed(np.uint64(1) << self._shifts).sum()))
 
         def differing_bins(one: Column, other: Column) -> Column:
             shifted = [F.shiftrightunsigned(one.bitwiseXOR(other), n) for n in range(self.bits)]
@@ -79,7 +86,7 @@ def as_hex(fingerprint: Column | str) -> Column:
 def bin_minima(shingles: Ragged, bins: int) -> np.ndarray:
     """Each row's smallest hash in each of `bins` equal ranges, or `EMPTY_BIN`."""
     half = np.uint64(32)
-    bin_numbers = ((shingles.values >> half) * np.uint64(bins) >> half).view(np.int64)
+    bin_numbers = signed((shingles.values >> half) * np.uint64(bins) >> half)
     minima = np.full(len(shingles) * bins, EMPTY_BIN, np.uint64)
     np.minimum.at(minima, shingles.owners * bins + bin_numbers, shingles.values)
     return minima.reshape(-1, bins)

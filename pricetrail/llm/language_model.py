@@ -96,7 +96,7 @@ class LanguageModel:
     counts: DataFrame
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Score the whole `text` of each row.
+        """Score the whole `text` of each row, however long.
 
         Returns `doc_id`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and two
         decimal log probabilities: `base_score` by add-one unigrams, and the model's `score`.
@@ -135,8 +135,9 @@ def fit_language_model(
     """Count and learn from every token in the `text` of `documents`.
 
     The texts are dealt to `passes`. In each, every task trains a copy of the model on its own
-    texts, and the copies are averaged. `modelled_tokens` tokens get vectors. `broadcast_tokens` only
-    decides how many counts are looked up in memory and how many by a join.
+    texts, and the copies are averaged. `modelled_tokens` tokens get vectors; with the one for all
+    others, the default fills 96 classes of 96. `broadcast_tokens` only decides how many counts are
+    looked up in memory and how many by a join.
 
     Null texts are empty, repeated rows each count, and equally common tokens rank by their hash.
     Without rows, every token is unseen and has probability 1.

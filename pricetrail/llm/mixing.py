@@ -73,8 +73,9 @@ def mix_sources(
     of its own documents away from its target.
 
     A null source is a source like any other. A null or blank text has size 0 and is never taken.
-    Every row counts as a document, whether its id is null or the whole row is repeated. Ties in
-    time go by the shuffle, which depends only on `seed` and the rows' values. No rows give no mix.
+    A text of any length is taken whole or not at all. Every row counts as a document, whether its
+    id is null or the whole row is repeated. Ties in time go by the shuffle, which depends only on
+    `seed` and the rows' values. No rows give no mix.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:

@@ -34,7 +34,8 @@ def near_duplicate_groups(
     """Each row's `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     `component_id` is the smallest id that links lead to, and the rows with that id are kept.
-    `crowded_bucket` and `block_shingles` only shape the work. A text with fewer words than a
+    `crowded_bucket` and `block_shingles` only shape the work. Texts of any length are compared
+    whole, and a similarity equal to the threshold links them. A text with fewer words than a
     shingle is one shingle. A null or blank text has none and is linked with nothing.
 
     Links join texts, not ids: two texts under one id are grouped apart, and repeated rows get the

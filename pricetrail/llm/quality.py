@@ -129,9 +129,10 @@ def classify_quality(
     most `max_examples` of them, and the sites' records come from all documents. `host` and `path`
     say where a document is from; `path` should be a section, not the address of one page.
 
-    A null or blank text scores 0 and is rejected. Null labels are skipped, and several for one id
-    are averaged. Without labels, every other text scores 0.5. A row with a null id is judged like
-    any other, repeated rows stay and are judged alike, and no rows give no rows.
+    Texts of any length are measured whole. A null or blank one scores 0 and is rejected. Null
+    labels are skipped, and several for one id are averaged. Without labels, every other text scores
+    0.5, and a score equal to `threshold` is kept. A row with a null id is judged like any other,
+    repeated rows stay and are judged alike, and no rows give no rows.
     """
     examples = labelled_texts(documents, label_shares(labels, "quality"), max_examples)
     model = TextClassifier.fit(examples, max_examples)

@@ -73,7 +73,8 @@ def fit_toxicity(
 
     Null texts are empty, null labels are skipped and several labels for one id are averaged. Rows
     with null ids count as unlabelled. A repeated text votes each time but is one training example.
-    Other columns are ignored. Without rows, the model scores everything 0.5.
+    Texts of any length are read whole, equally telling terms rank alphabetically, and other columns
+    are ignored. Without rows, the model scores everything 0.5.
     """
     if labels is None:
         labels = documents.select("doc_id", F.lit(None).alias("toxic"))
