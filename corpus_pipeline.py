@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input
 tables. All but the last return rows of their input, with all its columns, whatever these are named.
-No rows give no rows.
+Texts of any length are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
