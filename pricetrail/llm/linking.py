@@ -9,6 +9,8 @@ connect exactly the nodes that all links within the buckets would.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from pricetrail.llm.text import Ragged, signed
 from pricetrail.session import materialize
 
 _COUNTERS = 2**20
+_TEXTS_WORTH_A_BLOCK = 64
 _LINK = "node bigint, other bigint"
 
 
@@ -114,12 +117,24 @@ def stray_links(
 
 
 def _stray_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Lay each bucket out as a grid, with its strays along the rows and all members across."""
-    components = members.groupBy("bucket", "root").agg(F.sum("size").alias("shingles"))
+    """Lay each bucket out as a grid, with its strays along the rows and all members across.
+
+    A side is cut as often as memory demands, and further while the grid leaves tasks idle.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def parts(shingles: Column, texts: Column) -> Column:
+        for_balance = F.least(F.ceil(texts / _TEXTS_WORTH_A_BLOCK), F.lit(math.isqrt(tasks)))
+        return F.greatest(F.ceil(shingles / block_shingles), for_balance)
+
+    components = members.groupBy("bucket", "root").agg(
+        F.sum("size").alias("shingles"), F.count("*").alias("texts")
+    )
+    main = F.max(F.struct("shingles", "texts", "root"))
     grids = components.groupBy("bucket").agg(
-        F.max(F.struct("shingles", "root"))["root"].alias("main"),
-        F.ceil((F.sum("shingles") - F.max("shingles")) / block_shingles).alias("rows"),
-        F.ceil(F.sum("shingles") / block_shingles).alias("columns"),
+        main["root"].alias("main"),
+        parts(F.sum("shingles") - main["shingles"], F.sum("texts") - main["texts"]).alias("rows"),
+        parts(F.sum("shingles"), F.sum("texts")).alias("columns"),
     )
     is_stray = F.col("root") != F.col("main")
     own_row = F.when(is_stray, F.pmod(F.xxhash64("node"), F.col("rows")))
