@@ -1,30 +1,25 @@
 """Allowing or blocking URLs by a hand-written list and by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked examples. Those with
-enough support and confidence over all examples become rules. Each rule is filed in an inverted
-index under its rarest token, so a URL is tested only against rules that it may well match. All of
-it runs in the JVM, and judging needs no shuffle.
+The list decides first. Rules over the words of host, path and query, which FP-growth mines from
+labelled URLs, decide the rest. All of it runs in the JVM, and judging needs no shuffle.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.association import MinedRule, matching_rules, shortest_rules
+from pricetrail.llm.literals import constant
 from pricetrail.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_RULE = "struct<confidence: double, support: bigint, tokens: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -36,15 +31,6 @@ class ListedRule:
     path: str
 
 
-@dataclass(frozen=True)
-class MinedRule:
-    """Block URLs that have all `tokens`, the rarest first. `support` counts blocked examples."""
-
-    tokens: tuple[str, ...]
-    support: int = 0
-    confidence: float = 0.0
-
-
 def url_host(url: Column | str) -> Column:
     """From the first `://` up to `/`, `?` or `#`, with A-Z lower-cased. Empty if there is none."""
     return F.translate(_address_part(url, 1), _UPPER, _UPPER.lower())
@@ -66,69 +52,16 @@ def url_tokens(url: Column | str) -> Column:
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
 
 
-def mine_rules(
-    examples: DataFrame,
-    *,
-    min_support: float = 0.01,
-    min_examples: int = 5,
-    min_confidence: float = 0.95,
-    vocabulary_size: int = 1_000,
-    basket_size: int = 8,
-) -> list[MinedRule]:
-    """The shortest rules that predict `blocked` from `url`, the most confident first.
-
-    A rule must hold for `min_support` of the blocked examples and for `min_examples` of them.
-    Candidates are made of the `vocabulary_size` frequent tokens that point most to blocking, and
-    each example proposes the combinations of its best `basket_size`. So there are at most
-    2 ** `basket_size` / `min_support`, however long URLs are. Their support and confidence are then
-    counted exactly, on all tokens of all examples.
-
-    Rows with a null URL or label are skipped, repeated rows each count, and without blocked
-    examples there are no rules.
+def mine_rules(examples: DataFrame, **limits: float) -> list[MinedRule]:
+    """The rules that predict `blocked` from `url`, within the `limits` of `shortest_rules`.
+
+    URLs of any length count with all their words. Rows with a null URL or label are skipped,
+    repeated rows each count, other columns are ignored, and equally good rules go by their tokens.
+    Without blocked examples there are no rules.
     """
     labelled = examples.select("url", F.col("blocked").cast("boolean")).dropna()
     tokenized = materialize(labelled.select(url_tokens("url").alias("tokens"), "blocked"), "urls")
-    blocked = tokenized.where("blocked")
-    total = blocked.count()
-    needed = max(min_support * total, min_examples)
-    frequencies = _telling_tokens(tokenized, needed, vocabulary_size)
-    if not frequencies:
-        return []
-
-    telling = F.array_intersect(_constant(list(frequencies), "array<string>"), "tokens")
-    baskets = blocked.select(F.slice(telling, 1, basket_size).alias("items"))
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    candidates = [
-        MinedRule(tuple(sorted(row.items, key=lambda token: (frequencies[token], token))))
-        for row in itemsets.collect()
-    ]
-
-    alike = tokenized.groupBy(telling.alias("tokens"), "blocked").count()
-    matched = alike.withColumn("rule", F.explode(matching_rules(F.col("tokens"), candidates)))
-    support = F.sum(F.when(F.col("blocked"), F.col("count")))
-    counted = matched.groupBy("rule.tokens").agg(
-        support.alias("support"), (support / F.sum("count")).alias("confidence")
-    )
-    strong = counted.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-    return _shortest(MinedRule(tuple(tokens), *figures) for tokens, *figures in strong.collect())
-
-
-def matching_rules(tokens: Column, rules: Sequence[MinedRule]) -> Column:
-    """The rules whose tokens are all among `tokens`, looked up in the inverted index."""
-    postings = defaultdict(list)
-    for rule in rules:
-        postings[rule.tokens[0]].append(asdict(rule))
-    index = _constant(postings, f"map<string, array<{_RULE}>>")
-
-    def look_up(own: Column) -> Column:
-        filed = F.array_compact(F.transform(own, lambda token: F.try_element_at(index, token)))
-        return F.filter(
-            F.flatten(filed),
-            lambda rule: F.forall(rule["tokens"], lambda token: F.array_contains(own, token)),
-        )
-
-    # As the argument of a lambda, the tokens are worked out once and not once per rule.
-    return F.transform(F.array(tokens), look_up)[0]
+    return shortest_rules(tokenized, **limits)
 
 
 def judge_urls(
@@ -161,36 +94,9 @@ def _address_part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, group), F.lit(""))
 
 
-def _constant(value: Sequence | Mapping, data_type: str) -> Column:
-    """A nested value as one literal, which Spark parses once while it plans."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _telling_tokens(examples: DataFrame, needed: float, limit: int) -> dict[str, int]:
-    """The tokens with enough support and how many URLs have them, the most often blocked first."""
-    tokens = examples.select(F.explode("tokens").alias("token"), "blocked")
-    counts = tokens.groupBy("token").agg(
-        F.count_if("blocked").alias("support"), F.count("*").alias("urls")
-    )
-    ranked = counts.where(F.col("support") >= needed).orderBy(F.expr("-support / urls"), "token")
-    return {row.token: row.urls for row in ranked.take(limit)}
-
-
-def _shortest(rules: Iterable[MinedRule]) -> list[MinedRule]:
-    """Drop each rule that only narrows another."""
-    by_tokens = {rule.tokens: rule for rule in rules}
-
-    def narrows_another(tokens: tuple[str, ...]) -> bool:
-        parts = (part for size in range(1, len(tokens)) for part in combinations(tokens, size))
-        return any(part in by_tokens for part in parts)
-
-    kept = [rule for tokens, rule in by_tokens.items() if not narrows_another(tokens)]
-    return sorted(kept, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
-
-
 def _longest_listed(host: Column, path: Column, listed: Sequence[ListedRule]) -> Column:
     ranked = sorted(listed, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    rules = _constant(
+    rules = constant(
         [asdict(rule) | {"name": rule.host + rule.path} for rule in ranked],
         "array<struct<verdict: string, host: string, path: string, name: string>>",
     )

@@ -3,8 +3,11 @@
 from itertools import combinations
 from random import Random
 
+import pytest
+
+from pricetrail.llm.association import MinedRule
 from pricetrail.llm.queries import URL_RULES
-from pricetrail.llm.url_filter import ListedRule, MinedRule, judge_urls, mine_rules
+from pricetrail.llm.url_filter import ListedRule, judge_urls, mine_rules
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -48,7 +51,8 @@ def test_mined_rules_decide_only_where_the_list_is_silent(spark):
     assert {row[0]: row[1:] for row in rows_of(found, "url", "verdict", "mined_rule")} == verdicts
 
 
-def test_mining_finds_the_rules_that_brute_force_finds(spark):
+@pytest.mark.parametrize("shape", [{}, {"basket_size": 1}])
+def test_mining_finds_the_rules_that_brute_force_finds(spark, shape):
     random, rows, tokens = Random(1), [], []
     for _ in range(1_500):
         path = random.sample(["free", "pills", "win", "news", "cash", "blog", "now"], 3)
@@ -66,7 +70,7 @@ def test_mining_finds_the_rules_that_brute_force_finds(spark):
                 expected[rule] = (sum(labels), sum(labels) / len(labels))
 
     given = examples(spark, [*rows, (None, True), ("http://a/free/pills", None)])
-    rules = mine_rules(given, min_examples=10, min_confidence=0.9)
+    rules = mine_rules(given, min_examples=10, min_confidence=0.9, **shape)
     assert {frozenset(rule.tokens): (rule.support, rule.confidence) for rule in rules} == expected
     assert frozenset({"path:free", "path:pills"}) in expected and len(expected) >= 2
 
@@ -74,7 +78,24 @@ def test_mining_finds_the_rules_that_brute_force_finds(spark):
 def test_a_long_url_that_is_repeated_does_not_multiply_the_rules(spark):
     spam = "http://site.test/" + "/".join(f"w{n}" for n in range(60))
     rules = mine_rules(examples(spark, [(spam, True)] * 50 + [("http://site.test/", False)] * 100))
-    assert [len(rule.tokens) for rule in rules] == [1] * 8
+    assert sorted(rule.tokens for rule in rules) == sorted((f"path:w{n}",) for n in range(60))
+
+
+def test_a_rule_of_common_words_is_found_behind_many_rarer_ones(spark):
+    def address(number, ending):
+        filler = "/".join(f"w{n}" for n in range(20) if n != number)
+        return f"http://site.test/{filler}/{ending}"
+
+    endings = {"free/pills": True, "free": False, "pills": False}
+    rows = [(address(n, end), blocked) for n in range(20) for end, blocked in endings.items()]
+    rows += [("http://site.test/free", False), ("http://site.test/pills", False)] * 50
+    rules = mine_rules(examples(spark, rows))
+    assert rules == [MinedRule(("path:free", "path:pills"), 20, 1.0)]
+
+
+def test_a_very_long_url_with_both_labels_gives_no_rule(spark):
+    disputed = "http://site.test/" + "/".join(f"w{n}" for n in range(20_000))
+    assert mine_rules(examples(spark, [(disputed, True), (disputed, False)] * 5)) == []
 
 
 def test_without_blocked_examples_there_are_no_rules(spark):
