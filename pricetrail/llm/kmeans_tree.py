@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,7 @@ class KMeansTree:
             node, points = waiting.pop()
             if len(points) <= leaf_size:
                 continue
-            means = _k_means(points, min(branching, math.ceil(len(points) / leaf_size)), random)
+            means = k_means(points, min(branching, math.ceil(len(points) / leaf_size)), random)
             nearest = _nearest(points, means)
             used = np.unique(nearest)
             if len(used) > 1:
@@ -41,6 +41,14 @@ class KMeansTree:
                 waiting.extend(zip(children[node], (points[nearest == mean] for mean in used)))
         return cls(np.array(centres), children)
 
+    def with_children(self, means: Mapping[int, np.ndarray]) -> KMeansTree:
+        """The tree in which each given leaf has a child for each of its `means`."""
+        children, first = dict(self.children), len(self.centres)
+        for leaf, centres in means.items():
+            children[leaf] = range(first, first + len(centres))
+            first += len(centres)
+        return KMeansTree(np.vstack([self.centres, *means.values()]), children)
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
         leaves = np.zeros(len(points), np.int32)
@@ -75,7 +83,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * (points @ centres.T), axis=1)
 
 
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Lloyd's algorithm from k-means++ seeds. Few different points give fewer centres."""
     squares = np.einsum("ij,ij->i", points, points)
     seeds, distances = [random.integers(len(points))], np.inf

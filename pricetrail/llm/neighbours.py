@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, through a k-means tree with calibrated recall.
 
-The tree is fitted on a bounded sample and every vector is filed under a leaf. Leaves are laid out
-in blocks of bounded size, and a crowded leaf takes several. Each query walks the tree best bin
-first and is sent to the blocks of the leaves that it visits. A task holds one block at a time and
-streams its visitors past it.
+The top of the tree is fitted on a bounded sample, and it deepens as every vector is filed under a
+leaf. Leaves are laid out in blocks of bounded size, and one that stays crowded takes several. Each
+query walks the tree best bin first and is sent to the blocks of the leaves that it visits. A task
+holds one block at a time and streams its visitors past it.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.kmeans_tree import KMeansTree
 from pricetrail.llm.rows import hash_sample
 from pricetrail.llm.tasks import Batches, per_task
 from pricetrail.llm.text import Ragged
+from pricetrail.llm.vector_filing import as_matrix, by_leaf, file_vectors, unit
 from pricetrail.session import materialize
 
 _VISITORS_AT_ONCE = 128
@@ -60,9 +60,13 @@ class VectorIndex:
         branching: int = 32,
         leaf_size: int = 32,
         block_rows: int = 4096,
+        max_tree_bytes: int = 64 * 1024**2,
     ) -> VectorIndex:
         """Index every `embedding` under its integer `vec_id`, with a tree from `sample_rows`.
 
+        Leaves of over `block_rows` vectors are split further, as far as the tree, which is
+        broadcast, stays within `max_tree_bytes`.
+
         A row takes no part if its id is null, or its vector is null, zero, holds a null or a
         non-finite number, or has another length than most have. Other columns are ignored.
         """
@@ -71,21 +75,11 @@ class VectorIndex:
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         width = commonest.length if commonest else 1
         usable = usable.where(F.size("vector") == width)
-        sample = _unit(_matrix(_sample(usable, sample_rows).toArrow()["vector"], width))
-        fitted = KMeansTree.fit(sample, branching, leaf_size)
-        tree = vectors.sparkSession.sparkContext.broadcast(fitted)
-
-        def file_under_leaves(batches: Batches) -> Batches:
-            for batch in batches:
-                leaves = tree.value.leaves_of(_unit(_matrix(batch["vector"], width)))
-                yield batch.append_column("leaf", pa.array(leaves))
-
-        filed = per_task(usable, file_under_leaves, "vec_id bigint, vector array<double>, leaf int")
-        entries = materialize(filed, "vectors")
-        leaf_sizes = np.zeros(len(fitted.centres), np.int64)
-        for leaf, count in entries.groupBy("leaf").count().collect():
-            leaf_sizes[leaf] = count
-        return cls(entries, tree, leaf_sizes, block_rows)
+        sample = unit(as_matrix(_sample(usable, sample_rows).toArrow()["vector"], width))
+        top = KMeansTree.fit(sample, branching, leaf_size)
+        max_nodes = max_tree_bytes // top.centres[0].nbytes
+        filing = file_vectors(usable, top, branching, block_rows, max_nodes)
+        return cls(filing.entries, filing.tree, filing.leaf_sizes, block_rows)
 
     def calibrate(
         self, queries: DataFrame, count: int, recall: float, sample_queries: int = 256
@@ -102,8 +96,8 @@ class VectorIndex:
         needed = []
         for query_id, query in zip(probes["vec_id"].to_pylist(), self._points(probes)):
             if query_id in truth:
-                route = _route(self.tree.value, self.leaf_sizes, query, len(self.leaf_sizes))
-                needed.append(np.array([route.index(leaf) + 1 for leaf in truth[query_id]]))
+                route = _route(self.tree.value, self.leaf_sizes, query)
+                needed.append(_places_on(route, truth[query_id]))
         visits = 1
         while needed:
             recalls = np.array([(places <= visits).mean() for places in needed])
@@ -127,7 +121,7 @@ class VectorIndex:
         return self.tree.value.centres.shape[1]
 
     def _points(self, rows: pa.Table) -> np.ndarray:
-        return _unit(_matrix(rows["vector"], self._width))
+        return unit(as_matrix(rows["vector"], self._width))
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("vector") == self._width)
@@ -138,8 +132,8 @@ class VectorIndex:
 
         def visit_blocks(batches: Batches) -> Batches:
             for batch in batches:
-                for row, query in enumerate(_unit(_matrix(batch["vector"], width))):
-                    leaves = np.sort(np.int32(_route(tree.value, sizes, query, visits)))
+                for row, query in enumerate(unit(as_matrix(batch["vector"], width))):
+                    leaves = np.int32(sorted(islice(_route(tree.value, sizes, query), visits)))
                     stops = Ragged.ranges(first_block[leaves], blocks[leaves])
                     yield from _visits(batch[row : row + 1], leaves[stops.owners], stops.values)
 
@@ -149,9 +143,9 @@ class VectorIndex:
 
         schema = "vec_id bigint, vector array<double>, leaves array<int>, block bigint"
         visitors = per_task(queries, visit_blocks, schema).withColumn("is_query", F.lit(True))
-        salt = F.pmod(F.xxhash64("vec_id"), _by_leaf(blocks))
+        salt = F.pmod(F.xxhash64("vec_id"), by_leaf(blocks))
         residents = _without_spare_copies(self.entries, count).withColumns(
-            {"block": _by_leaf(first_block) + salt, "is_query": F.lit(False)}
+            {"block": by_leaf(first_block) + salt, "is_query": F.lit(False)}
         )
         together = residents.unionByName(visitors, allowMissingColumns=True)
         ordered = together.repartition("block").sortWithinPartitions("block", "is_query", "leaf")
@@ -186,19 +180,15 @@ def _sample(vectors: DataFrame, limit: int) -> DataFrame:
     return hash_sample(vectors, F.xxhash64("vec_id"), limit)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two so that no square overflows."""
-    matrix = np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, width)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _route(tree: KMeansTree, leaf_sizes: np.ndarray, query: np.ndarray) -> Iterator[int]:
+    """The leaves of the traversal that hold any row."""
+    return (leaf for leaf in tree.best_bins(query) if leaf_sizes[leaf])
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _route(tree: KMeansTree, leaf_sizes: np.ndarray, query: np.ndarray, visits: int) -> list[int]:
-    """The first `visits` leaves of the traversal that hold any row."""
-    return list(islice((leaf for leaf in tree.best_bins(query) if leaf_sizes[leaf]), visits))
+def _places_on(route: Iterator[int], leaves: list[int]) -> np.ndarray:
+    """The visits, from 1, at which a route reaches these leaves. It is followed no further."""
+    places = (place for place, leaf in enumerate(route, 1) for _ in range(leaves.count(leaf)))
+    return np.fromiter(places, np.int64, len(leaves))
 
 
 def _lay_out(leaf_sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,10 +206,6 @@ def _visits(query: pa.RecordBatch, leaves: np.ndarray, blocks: np.ndarray) -> Ba
         yield copies.append_column("leaves", stops["leaves"]).append_column("block", stops["block"])
 
 
-def _by_leaf(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("leaf")]
-
-
 def _without_spare_copies(entries: DataFrame, count: int) -> DataFrame:
     """Of equal vectors only the smallest ids can win a tie: `count`, and the query's own."""
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -251,13 +237,13 @@ class _Block:
 
     def __init__(self, rows: pa.Table, width: int):
         self.ids, self.leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-        self.vectors = _matrix(rows["vector"], width)
-        self.units = _unit(self.vectors)
+        self.vectors = as_matrix(rows["vector"], width)
+        self.units = unit(self.vectors)
 
     def nearest(self, visitors: pa.RecordBatch, count: int) -> pa.RecordBatch:
         query_ids = visitors["vec_id"].to_numpy()
-        queries = _matrix(visitors["vector"], self.vectors.shape[1])
-        rough = self._visited_cosines(_unit(queries), visitors["leaves"])
+        queries = as_matrix(visitors["vector"], self.vectors.shape[1])
+        rough = self._visited_cosines(unit(queries), visitors["leaves"])
         rough[query_ids[:, None] == self.ids] = -np.inf
         last = min(count, len(self.ids))
         needed = np.maximum(np.partition(rough, -last, axis=1)[:, -last], -1) - _ROUNDING_MARGIN

@@ -54,6 +54,21 @@ def test_calibrated_recall_holds_for_other_queries_with_few_leaves_visited(spark
     assert len(truth & {(row[0], row[2]) for row in found}) >= 0.93 * len(truth)
 
 
+def test_the_tree_deepens_beyond_its_sample_as_far_as_its_bytes_allow(spark):
+    points = clustered(3_000, seed=2)
+    rows = vectors(spark, enumerate(points.tolist()))
+    deep = VectorIndex.build(rows, sample_rows=50, block_rows=100)
+    bounded = VectorIndex.build(rows, sample_rows=50, block_rows=100, max_tree_bytes=5_000)
+    assert deep.leaf_sizes.max() <= 120 < bounded.leaf_sizes.max()
+    assert bounded.tree.value.centres.nbytes <= 5_000
+
+    expected = list(brute_force(points, range(0, 3_000, 100), 5))
+    for index in (deep, bounded):
+        found = index.search(rows.where("vec_id % 100 = 0"), 5, visits=len(index.leaf_sizes))
+        assert index.leaf_sizes.sum() == 3_000
+        assert_same_rows(rows_of(found), expected)
+
+
 def test_full_recall_is_exact_even_if_a_third_of_the_vectors_are_equal(spark):
     points = clustered(600, seed=1)
     points[::3] = points[0]
