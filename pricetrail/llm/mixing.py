@@ -3,13 +3,15 @@
 Each source is a queue of its documents, shuffled anew for every epoch. A document's virtual finish
 time is the words that its source has sent up to its end, divided by the source's target. Sorting
 by that time interleaves the sources so that every prefix of the mix has the target proportions,
-and the mix ends where the budget is spent.
+and the mix ends where the budget is spent. A document that is too long for what is left of its
+source's target is passed over, and those behind it move up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from pricetrail.session import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Targets are quotients, which may fall this far short of a whole number of words.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,7 +44,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Each input row's `doc_id`, `size`, `source_size`, `target`, words `taken`, `source`."""
         taken = self.schedule.groupBy("entry").agg(F.sum("size").alias("taken"))
-        return _with_targets(self.sizes.join(taken, "entry", "left"), self.targets).select(
+        return _by_source(self.sizes.join(taken, "entry", "left"), self.targets).select(
             "key.doc_id",
             "size",
             "source_size",
@@ -62,6 +67,7 @@ def mix_sources(
     *,
     budget: int | None = None,
     max_epochs: int = 3,
+    tolerance: float = 0.001,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of `budget` words, by default as many as `documents` has.
@@ -69,8 +75,8 @@ def mix_sources(
     `documents` needs `doc_id`, `text` and `source`; other columns are only carried along. `weights`
     maps sources to weights, and a source that it lacks is left out. A plain sequence is dealt to
     the sources in their order, repeating, with null last. No target exceeds `max_epochs` times its
-    source's size: the excess is shared among the others by weight. Each source ends less than one
-    of its own documents away from its target.
+    source's size: the excess is shared among the others by weight. Each source ends within the
+    share `tolerance` of its target, or so near that none of its remaining documents fits the gap.
 
     A null source is a source like any other. A null or blank text has size 0 and is never taken.
     A text of any length is taken whole or not at all. Every row counts as a document, whether its
@@ -93,7 +99,8 @@ def mix_sources(
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     budget = (all_words or 0) if budget is None else budget
     targets = _capped_targets(sources, all_weight or 0.0, budget, max_epochs)
-    schedule = _fair_queue(_with_targets(sizes, targets), budget, max_epochs, seed)
+    turns = _shuffled_turns(_by_source(sizes, targets), max_epochs, seed)
+    schedule = _interleaved(_admitted(turns, tolerance), budget)
     return Mix(documents, sizes, targets, materialize(schedule, "schedule"))
 
 
@@ -126,26 +133,56 @@ def _capped_targets(
     return sources.select("source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
-def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    queues = broadcast_if_small(targets.withColumnRenamed("source", "queue"))
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    queues = broadcast_if_small(sources.withColumnRenamed("source", "queue"))
     return rows.join(queues, F.col("source").eqNullSafe(F.col("queue"))).drop("queue")
 
 
-def _fair_queue(documents: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
-    size, target = F.col("size"), F.col("target")
-    last_epoch = F.least(F.ceil(target / F.col("source_size")), F.lit(max_epochs)) - 1
-    turns = (
-        documents.where((size > 0) & (target > 0))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
+def _shuffled_turns(documents: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+    """Each document once per `epoch`, with the `draw` that is its place in that epoch."""
+    return (
+        documents.where("size > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
     )
-    # Both running sums are sliced by range, so a source of any size is spread over all tasks.
-    sent = {"sent": sum_before(size)}
-    queued = range_sliced_window(turns, ["source"], ["epoch", "draw", "entry"], sent)
-    # A queue closes at its target, so one source's very long document cannot swell the others.
-    waiting = queued.where(F.col("sent") < target)
-    timed = materialize(waiting.withColumn("finish_time", (F.col("sent") + size) / target), "turns")
-    totals = {"spent": sum_before(size), "position": sum_before(F.lit(1))}
+
+
+def _admitted(turns: DataFrame, tolerance: float) -> DataFrame:
+    """The turns that fill each source's target, with the words `sent` up to the end of each.
+
+    A pass admits a source's turns until one does not fit. That settles every source whose documents
+    are short beside its target. The others go on with the turns that suit the room they have left.
+    """
+    size, target, sent, ahead = map(F.col, ("size", "target", "sent", "ahead"))
+    room = target - sent + _ROUNDING
+    comes_nearer = size < 2 * room
+    order = [F.greatest(size - room, F.lit(0)), "epoch", "draw", "entry"]
+    # The budget may still cut off a turn that ends beyond the target, so it must be a short one or
+    # the source's last resort.
+    may_cross = (size <= target * tolerance) | (ahead == 0)
+    fits = ahead + F.when(may_cross, 1).otherwise(size) <= room
+    sent_by_end = sent + ahead + size
+
+    is_spare = F.col("epoch") * F.col("source_size") >= target
+    line = turns.withColumn("sent", F.lit(0)).where(~is_spare & comes_nearer)
+    spare, admitted = turns.where(is_spare), []
+    while not admitted or not line.isEmpty():
+        # The running sum is sliced by range, so a source of any size is spread over all tasks.
+        queued = range_sliced_window(line, ["source"], order, {"ahead": sum_before(size)})
+        tried = materialize(queued.withColumns({"fits": fits, "sent": sent_by_end}), "turns")
+        admitted.append(tried.where("fits"))
+        reached = admitted[-1].groupBy("source", "target").agg(F.max(sent).alias("sent"))
+        unfilled = reached.where(room > target * tolerance).drop("target")
+        waiting = tried.where("NOT fits").select(turns.columns).union(spare)
+        line, spare = _by_source(waiting, unfilled).where(comes_nearer), spare.limit(0)
+    return reduce(DataFrame.union, admitted)
+
+
+def _interleaved(turns: DataFrame, budget: int) -> DataFrame:
+    """All sources' turns in the order of their virtual finish times, as far as the budget goes."""
+    described = ("entry", "key", "source", "size", "epoch")
+    timed = turns.selectExpr(*described, "draw", "sent / target AS finish_time")
+    totals = {"spent": sum_before(F.col("size")), "position": sum_before(F.lit(1))}
     merged = range_sliced_window(timed, [], ["finish_time", "draw", "entry"], totals)
-    taken = merged.where(F.col("spent") + size <= budget)
-    return taken.select("entry", "key", "source", "size", "epoch", "finish_time", "position")
+    taken = merged.where(F.col("spent") + F.col("size") <= budget)
+    return taken.select(*described, "finish_time", "position")

@@ -63,6 +63,23 @@ def test_a_document_too_long_to_fit_does_not_swell_the_other_sources(spark):
     assert rows_of(mix.usage().groupBy("source").sum("taken")) == [("books", 0), ("notes", 500)]
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_short_documents_move_up_past_those_too_long_for_what_is_left(spark, seed):
+    random = Random(seed)
+    lengths = [random.randint(1, 30) for _ in range(150)] + [900, 1_500, 2_500, 6_000] * 2
+    rows = [(n, "w " * length, None, name) for name in "ab" for n, length in enumerate(lengths)]
+    mix = mix_sources(documents(spark, rows), [3, 1], budget=8_000, tolerance=0.01, seed=seed)
+    taken = dict(rows_of(mix.usage().groupBy("source").sum("taken")))
+    assert taken == pytest.approx({"a": 6_000, "b": 2_000}, rel=0.01)
+    assert sum(taken.values()) <= 8_000 and mix.usage().where("taken > 3 * size").isEmpty()
+
+
+def test_a_source_crosses_its_target_if_that_is_nearer_and_the_budget_allows(spark):
+    rows = [(n, "w " * 100, None, "ab"[n % 2]) for n in range(10)]
+    mix = mix_sources(documents(spark, rows), {"a": 19, "b": 11}, budget=300)
+    assert rows_of(mix.usage().groupBy("source").sum("taken")) == [("a", 200), ("b", 100)]
+
+
 def test_a_budget_beyond_all_caps_takes_each_odd_row_as_often_as_allowed(spark):
     rows = [(n, text, None, "a") for n, text in enumerate([*ODD_TEXTS, "long " * 100_000])]
     rows += [(None, "no id", None, None), (20, "twice", None, "b"), (20, "twice", None, "b")]
