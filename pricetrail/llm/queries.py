@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.fingerprints import Fingerprinter, as_hex
 from pricetrail.llm.language import fit_languages
 from pricetrail.llm.language_model import fit_language_model
 from pricetrail.llm.mixing import mix_sources
@@ -72,6 +73,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "keep", "score", *reasons, held_out.alias("held_out"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 128 bytes, in hexadecimal."""
+    fingerprint = Fingerprinter().fingerprint("text").alias("fingerprint")
+    printed = read_table(spark, data_dir, "documents").select("doc_id", fingerprint)
+    return printed.withColumn("fingerprint", as_hex("fingerprint"))
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors, by cosine, for each id that is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
