@@ -7,6 +7,10 @@ Texts of any length are read whole, and no rows give no rows.
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from pricetrail.llm.packing import pack_documents
 from pricetrail.llm.quality import classify_quality
 from pricetrail.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_table
 from pricetrail.llm.tokenizing import tokenizer_path
-from pricetrail.session import configure, materialize
+from pricetrail.session import configure, materialize, start_session
+from pricetrail.sources.folder import Folder
 
 # One language must account for this share of a text's n-grams.
 MIN_LANGUAGE_SCORE = 0.5
@@ -92,3 +97,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Apply the stages as `run` does, but keep their results in `folder`. Returns each one's path.
+
+    A second call goes on after the last stage that finished. Every try writes a new table, named
+    after the one that it read, so nothing is overwritten and a stage that is redone redoes those
+    after it. Other input tables need another folder.
+    """
+    stored, paths = Folder(spark, folder), {}
+    docs, origin = read_table(spark, sf_dir, "documents"), "documents"
+    for name, stage in STAGES:
+        finished = next(stored.find(f"{name}/{origin}-*/_SUCCESS"), "").removesuffix("/_SUCCESS")
+        table = finished or f"{name}/{origin}-{uuid.uuid4().hex[:8]}"
+        paths[name] = f"{stored.path}/{table}"
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(paths[name], compression="zstd")
+        docs, origin = spark.read.parquet(paths[name]), table.rpartition("-")[2]
+    return paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    spark = start_session()
+    for name, path in run_resumably(spark, options.data, options.output).items():
+        print(f"{name:<16} {spark.read.parquet(path).count():>15,} rows  {path}")
+
+
+if __name__ == "__main__":
+    main()
