@@ -55,6 +55,32 @@ def test_without_any_named_language_texts_with_letters_stay(spark, folder):
     assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, folder), "doc_id") == [(1,)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch, capsys):
+    calls = []
+
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def small(spark, docs, sf_dir):
+        calls.append("small")
+        is_first_try = calls.count("small") == 1
+        return docs.where(f"if({is_first_try}, raise_error('stopped'), doc_id < 5)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("small", small)])
+    documents(spark, [(n, "text") for n in range(10)]).write.parquet(f"{folder}/documents.parquet")
+    output = f"{folder}/stages"
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, output)
+    paths = corpus_pipeline.run_resumably(spark, folder, output)
+    assert rows_of(spark.read.parquet(paths["small"]), "doc_id") == [(0,), (2,), (4,)]
+
+    corpus_pipeline.main(["--data", folder, "--output", output])
+    report = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert report == [["even", "5", "rows", paths["even"]], ["small", "3", "rows", paths["small"]]]
+    assert calls == ["even", "small", "small"]
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     pieces = corpus_pipeline.run(spark, folder)
