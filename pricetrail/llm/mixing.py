@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.rows import fetch_rows
 from pricetrail.llm.text import WORD_PATTERN
-from pricetrail.operators.joins import broadcast_if_small
+from pricetrail.operators.joins import broadcast_if_small, fits_broadcast
 from pricetrail.operators.windows import range_sliced_window, sum_before, with_position
 from pricetrail.session import materialize
 
@@ -40,6 +40,7 @@ class Mix:
     sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """Each input row's `doc_id`, `size`, `source_size`, `target`, words `taken`, `source`."""
@@ -57,9 +58,23 @@ class Mix:
         """The input's rows with all their columns, in the mix's order and as often as taken."""
         parts = int(self.corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         part = F.expr(f"int(position div {self.schedule.count() // parts + 1})")
-        turns = fetch_rows(self.corpus, _document_key(), self.schedule.select("key", "position"))
+        wanted = self.schedule.select("key", "position")
+        turns = fetch_rows(self._heads_of_queues(), _document_key(), wanted)
         return turns.repartitionById(parts, part).sortWithinPartitions("position").select("row.*")
 
+    def _heads_of_queues(self) -> DataFrame:
+        """The rows up to the last that each source sends, so that a small mix shuffles few texts.
+
+        Whatever is taken at all is taken in epoch 0, and a row can work out its own place in that.
+        """
+        queues = self.schedule.groupBy(F.col("source").alias("queue"))
+        ends = queues.agg(F.max(_draw(self.seed, F.lit(0), F.col("key"))).alias("last_draw"))
+        if not fits_broadcast(ends):
+            return self.corpus
+        is_reached = _draw(self.seed, F.lit(0), _document_key()) <= ends["last_draw"]
+        in_queue = F.col("source").eqNullSafe(ends["queue"])
+        return self.corpus.join(F.broadcast(ends), in_queue & is_reached, "left_semi")
+
 
 def mix_sources(
     documents: DataFrame,
@@ -101,13 +116,17 @@ def mix_sources(
     targets = _capped_targets(sources, all_weight or 0.0, budget, max_epochs)
     turns = _shuffled_turns(_by_source(sizes, targets), max_epochs, seed)
     schedule = _interleaved(_admitted(turns, tolerance), budget)
-    return Mix(documents, sizes, targets, materialize(schedule, "schedule"))
+    return Mix(documents, sizes, targets, materialize(schedule, "schedule"), seed)
 
 
 def _document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("source", "text").alias("content"))
 
 
+def _draw(seed: int, epoch: Column, key: Column) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, key)
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         cases = [F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items()]
@@ -143,7 +162,7 @@ def _shuffled_turns(documents: DataFrame, max_epochs: int, seed: int) -> DataFra
     return (
         documents.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
+        .withColumn("draw", _draw(seed, F.col("epoch"), F.col("key")))
     )
 
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from pricetrail.llm.mixing import mix_sources
+from pricetrail.operators.joins import BROADCAST_SETTING
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, words
 
@@ -80,6 +81,16 @@ def test_a_source_crosses_its_target_if_that_is_nearer_and_the_budget_allows(spa
     assert rows_of(mix.usage().groupBy("source").sum("taken")) == [("a", 200), ("b", 100)]
 
 
+def test_a_small_mix_fetches_only_the_texts_that_it_takes(spark, setting):
+    rows = [(n, "one two", None, ["a", None, "unused"][n % 3]) for n in range(900)]
+    given = documents(spark, rows).selectExpr("*", "1 AS queue", "2 AS last_draw")
+    mix = mix_sources(given, {"a": 1, None: 1}, budget=40)
+    taken = mix.documents().collect()
+    assert len(taken) == mix._heads_of_queues().count() == 20
+    setting(BROADCAST_SETTING, 0)
+    assert mix.documents().collect() == taken
+
+
 def test_a_budget_beyond_all_caps_takes_each_odd_row_as_often_as_allowed(spark):
     rows = [(n, text, None, "a") for n, text in enumerate([*ODD_TEXTS, "long " * 100_000])]
     rows += [(None, "no id", None, None), (20, "twice", None, "b"), (20, "twice", None, "b")]
