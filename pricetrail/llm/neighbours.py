@@ -3,14 +3,15 @@
 The top of the tree is fitted on a bounded sample, and it deepens as every vector is filed under a
 leaf. Leaves are laid out in blocks of bounded size, and one that stays crowded takes several. Each
 query walks the tree best bin first and is sent to the blocks of the leaves that it visits. A task
-holds one block at a time and streams its visitors past it.
+holds one block at a time and streams its visitors past it. So a search shuffles each vector once,
+in the precision that it came in, and calibration shuffles none.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby, islice, pairwise
 
 import numpy as np
@@ -23,9 +24,16 @@ from pricetrail.llm.kmeans_tree import KMeansTree
 from pricetrail.llm.rows import hash_sample
 from pricetrail.llm.tasks import Batches, per_task
 from pricetrail.llm.text import Ragged
-from pricetrail.llm.vector_filing import as_matrix, by_leaf, file_vectors, unit
-from pricetrail.session import materialize
-
+from pricetrail.llm.vector_filing import (
+    as_matrix,
+    by_leaf,
+    file_vectors,
+    unit,
+    vector_schema,
+    without_spare_copies,
+)
+
+_FOUND = "query_id bigint, vec_id bigint, leaf int, score double"
 _VISITORS_AT_ONCE = 128
 _VISITS_PER_BATCH = 4096
 _WIDENING = 1.1
@@ -50,6 +58,7 @@ class VectorIndex:
     tree: Broadcast[KMeansTree]
     leaf_sizes: np.ndarray
     block_rows: int
+    _thinned: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def build(
@@ -86,13 +95,11 @@ class VectorIndex:
     ) -> Calibration:
         """Widen the visits until a sample of the queries reaches `recall` with two errors to spare.
 
-        Their true neighbours come from a search of every leaf, which is brute force in blocks.
+        Their true neighbours come from brute force, for which the `sample_queries` are broadcast.
         """
-        sample = materialize(_sample(self._fitting(queries), sample_queries), "probes")
-        spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "vec_id")
-        found = self._search(spread, count, len(self.leaf_sizes))
+        probes = _sample(self._fitting(queries), sample_queries).toArrow()
+        found = self._brute_force(probes, count)
         truth = dict(found.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-        probes = sample.toArrow()
         needed = []
         for query_id, query in zip(probes["vec_id"].to_pylist(), self._points(probes)):
             if query_id in truth:
@@ -116,6 +123,18 @@ class VectorIndex:
         """
         return self._search(self._fitting(queries), count, max(visits, count + 1)).drop("leaf")
 
+    def layout(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's first block and number of blocks, in a search for the `count` nearest.
+
+        Small neighbouring leaves share a block. Copies that cannot be found take no room, so no
+        query is sent to more blocks because a vector is very common.
+        """
+        sizes = np.zeros_like(self.leaf_sizes)
+        for leaf, rows in self._contenders(count).groupBy("leaf").count().collect():
+            sizes[leaf] = rows
+        first = (np.cumsum(sizes) - sizes) // self.block_rows
+        return first, np.maximum(sizes // self.block_rows, 1)
+
     @property
     def _width(self) -> int:
         return self.tree.value.centres.shape[1]
@@ -126,9 +145,28 @@ class VectorIndex:
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("vector") == self._width)
 
+    def _contenders(self, count: int) -> DataFrame:
+        """Of equal vectors only the smallest ids can win a tie: `count`, and the query's own."""
+        if count not in self._thinned:
+            self._thinned[count] = without_spare_copies(self.entries, count + 1)
+        return self._thinned[count]
+
+    def _brute_force(self, queries: pa.Table, count: int) -> DataFrame:
+        width = self._width
+        probes = self.entries.sparkSession.sparkContext.broadcast(queries.combine_chunks())
+
+        def scan_batches(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                block = _Block(pa.table(batch), width)
+                for visitors in probes.value.to_batches(_VISITORS_AT_ONCE):
+                    yield block.nearest(visitors, count)
+
+        rows = self._contenders(count) if len(queries) else self.entries.limit(0)
+        return _best_per_query(per_task(rows, scan_batches, _FOUND), count)
+
     def _search(self, queries: DataFrame, count: int, visits: int) -> DataFrame:
         tree, sizes, width = self.tree, self.leaf_sizes, self._width
-        first_block, blocks = _lay_out(sizes, self.block_rows)
+        first_block, blocks = self.layout(count)
 
         def visit_blocks(batches: Batches) -> Batches:
             for batch in batches:
@@ -141,18 +179,15 @@ class VectorIndex:
             for _, runs in groupby(_runs(batches), key=lambda run: run["block"][0].as_py()):
                 yield from _scan_block(runs, width, count)
 
-        schema = "vec_id bigint, vector array<double>, leaves array<int>, block bigint"
+        schema = vector_schema(queries, "leaves array<int>, block bigint")
         visitors = per_task(queries, visit_blocks, schema).withColumn("is_query", F.lit(True))
         salt = F.pmod(F.xxhash64("vec_id"), by_leaf(blocks))
-        residents = _without_spare_copies(self.entries, count).withColumns(
+        residents = self._contenders(count).withColumns(
             {"block": by_leaf(first_block) + salt, "is_query": F.lit(False)}
         )
         together = residents.unionByName(visitors, allowMissingColumns=True)
         ordered = together.repartition("block").sortWithinPartitions("block", "is_query", "leaf")
-        found = per_task(
-            ordered, scan_blocks, "query_id bigint, vec_id bigint, leaf int, score double"
-        )
-        return _best_per_query(found, count)
+        return _best_per_query(per_task(ordered, scan_blocks, _FOUND), count)
 
 
 def nearest_neighbours(
@@ -169,8 +204,9 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    precision = "float" if dict(vectors.dtypes).get("embedding") == "array<float>" else "double"
     typed = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
+        "bigint(vec_id) AS vec_id", f"cast(embedding AS array<{precision}>) AS vector"
     )
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     return typed.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda x: x != 0))
@@ -191,12 +227,6 @@ def _places_on(route: Iterator[int], leaves: list[int]) -> np.ndarray:
     return np.fromiter(places, np.int64, len(leaves))
 
 
-def _lay_out(leaf_sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first block and number of blocks. Small neighbouring leaves share one."""
-    first = (np.cumsum(leaf_sizes) - leaf_sizes) // block_rows
-    return first, np.maximum(leaf_sizes // block_rows, 1)
-
-
 def _visits(query: pa.RecordBatch, leaves: np.ndarray, blocks: np.ndarray) -> Batches:
     """One copy of a query for each of the sorted `blocks`, with the `leaves` it wants there."""
     reached, starts = np.unique(blocks, return_index=True)
@@ -206,13 +236,6 @@ def _visits(query: pa.RecordBatch, leaves: np.ndarray, blocks: np.ndarray) -> Ba
         yield copies.append_column("leaves", stops["leaves"]).append_column("block", stops["block"])
 
 
-def _without_spare_copies(entries: DataFrame, count: int) -> DataFrame:
-    """Of equal vectors only the smallest ids can win a tie: `count`, and the query's own."""
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    needed = entries.withColumn("place", place).where(F.col("place") <= count + 1)
-    return needed.drop("place").distinct()
-
-
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches wherever the block or the kind of row changes."""
     for batch in batches:
@@ -229,21 +252,27 @@ def _scan_block(runs: Batches, width: int, count: int) -> Batches:
         elif held:
             block = block or _Block(pa.Table.from_batches(held), width)
             for start in range(0, len(run), _VISITORS_AT_ONCE):
-                yield block.nearest(run[start : start + _VISITORS_AT_ONCE], count)
+                visitors = run[start : start + _VISITORS_AT_ONCE]
+                yield block.nearest(visitors, count, visitors["leaves"])
 
 
 class _Block:
-    """The vectors of some leaves, sorted by leaf."""
+    """Some entries, of which repeated ones count once. Routes need them sorted by leaf."""
 
     def __init__(self, rows: pa.Table, width: int):
+        identities = np.column_stack([rows["vec_id"].to_numpy(), rows["content"].to_numpy()])
+        rows = rows.take(np.sort(np.unique(identities, axis=0, return_index=True)[1]))
         self.ids, self.leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
         self.vectors = as_matrix(rows["vector"], width)
         self.units = unit(self.vectors)
 
-    def nearest(self, visitors: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    def nearest(
+        self, visitors: pa.RecordBatch, count: int, routes: pa.ListArray | None = None
+    ) -> pa.RecordBatch:
+        """Each visitor's best rows in the leaves on its route, or without routes in all leaves."""
         query_ids = visitors["vec_id"].to_numpy()
         queries = as_matrix(visitors["vector"], self.vectors.shape[1])
-        rough = self._visited_cosines(unit(queries), visitors["leaves"])
+        rough = self._visited_cosines(unit(queries), routes)
         rough[query_ids[:, None] == self.ids] = -np.inf
         last = min(count, len(self.ids))
         needed = np.maximum(np.partition(rough, -last, axis=1)[:, -last], -1) - _ROUNDING_MARGIN
@@ -267,8 +296,10 @@ class _Block:
             }
         )
 
-    def _visited_cosines(self, queries: np.ndarray, routes: pa.ListArray) -> np.ndarray:
+    def _visited_cosines(self, queries: np.ndarray, routes: pa.ListArray | None) -> np.ndarray:
         """Each query's cosine with the rows of the leaves on its route, else minus infinity."""
+        if routes is None:
+            return queries @ self.units.T
         cosines = np.full((len(queries), len(self.ids)), -np.inf)
         stops = Ragged.of_sizes(routes.flatten().to_numpy(), routes.value_lengths().to_numpy())
         owners = stops.owners

@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.kmeans_tree import KMeansTree, k_means
 from pricetrail.llm.literals import constant
 from pricetrail.llm.tasks import Batches, per_task
+from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.session import materialize
 
 _ADDED_LEVELS = 3
@@ -25,7 +26,10 @@ _POINTS_PER_MEAN = 64
 
 
 class Filing(NamedTuple):
-    """Stored `entries` with their `leaf`, the tree, and each leaf's rows and different vectors."""
+    """Stored `entries`, the tree, and each leaf's numbers of rows and of different vectors.
+
+    An entry has its `vec_id`, `vector` and `leaf`, and a hash of the vector, `content`.
+    """
 
     entries: DataFrame
     tree: Broadcast[KMeansTree]
@@ -47,10 +51,31 @@ def file_vectors(
         if not parts.any() or not (means := _split_leaves(filing, parts)):
             break
         tree = tree.with_children(means)
-        filing = _filed(filing.entries.drop("leaf"), tree)
+        filing = _filed(filing.entries.select(vectors.columns), tree)
     return filing
 
 
+def without_spare_copies(entries: DataFrame, copies: int) -> DataFrame:
+    """The entries, of which equal vectors keep only their `copies` smallest ids.
+
+    Hashes tell which vectors come more often than that, and no others are shuffled.
+    """
+    counts = entries.groupBy("content").count()
+    frequent = materialize(counts.where(F.col("count") > copies).select("content"), "frequent")
+    if frequent.isEmpty():
+        return entries
+    frequent = broadcast_if_small(frequent)
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    ranked = entries.join(frequent, "content", "left_semi").distinct().withColumn("place", place)
+    first = materialize(ranked.where(F.col("place") <= copies).drop("place"), "copies")
+    return entries.join(frequent, "content", "left_anti").unionByName(first)
+
+
+def vector_schema(vectors: DataFrame, more: str) -> str:
+    """The schema of `vec_id`, `vector` in the precision that `vectors` have, and `more` columns."""
+    return f"vec_id bigint, vector {dict(vectors.dtypes)['vector']}, {more}"
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two so that no square overflows."""
     matrix = np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, width)
@@ -75,9 +100,9 @@ def _filed(vectors: DataFrame, fitted: KMeansTree) -> Filing:
             leaves = tree.value.leaves_of(unit(as_matrix(batch["vector"], width)))
             yield batch.append_column("leaf", pa.array(leaves))
 
-    filed = per_task(vectors, file_under_leaves, "vec_id bigint, vector array<double>, leaf int")
-    entries = materialize(filed, "vectors")
-    different = F.approx_count_distinct(F.xxhash64("vector"))
+    filed = per_task(vectors, file_under_leaves, vector_schema(vectors, "leaf int"))
+    entries = materialize(filed.withColumn("content", F.xxhash64("vector")), "vectors")
+    different = F.approx_count_distinct("content")
     counts = np.zeros((2, nodes), np.int64)
     for leaf, *figures in entries.groupBy("leaf").agg(F.count("*"), different).collect():
         counts[:, leaf] = figures
@@ -103,7 +128,7 @@ def _split_leaves(filing: Filing, parts: np.ndarray) -> dict[int, np.ndarray]:
         return pa.table({"leaf": np.int32([leaf]), "means": [means.ravel()]})
 
     share = by_leaf(_POINTS_PER_MEAN * parts / np.maximum(filing.different, 1), "double")
-    drawn = filing.entries.select("leaf", "vector", F.xxhash64("vector").alias("draw"))
+    drawn = filing.entries.select("leaf", "vector", F.col("content").alias("draw"))
     samples = drawn.where(F.col("draw") / 2.0**64 + 0.5 < share).distinct().groupBy("leaf")
     found = samples.applyInArrow(split, "leaf int, means array<double>").toArrow().sort_by("leaf")
     return {

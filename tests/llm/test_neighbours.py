@@ -78,6 +78,37 @@ def test_full_recall_is_exact_even_if_a_third_of_the_vectors_are_equal(spark):
     assert_same_rows(rows_of(found.drop("calibrated_recall")), expected)
 
 
+def test_a_very_common_vector_takes_one_block_and_repeated_rows_hide_no_neighbour(spark):
+    points = clustered(900, seed=3)
+    points[30:] = points[0]
+    once = list(enumerate(points.tolist()))
+    rows = vectors(spark, once + once[:30] * 3)
+    index = VectorIndex.build(rows, block_rows=100)
+    assert index.leaf_sizes.max() > 800 and index.layout(5)[1].max() == 1
+
+    found = index.search(rows.where("vec_id < 40"), 5, visits=len(index.leaf_sizes))
+    assert_same_rows(rows_of(found), brute_force(points, range(40), 5))
+
+
+def test_single_precision_is_stored_as_it_is_and_scored_in_double_precision(spark):
+    points = clustered(300, seed=4).astype(np.float32).astype(np.float64)
+    doubles = vectors(spark, enumerate(points.tolist()))
+    singles = doubles.withColumn("embedding", doubles["embedding"].cast("array<float>"))
+    index = VectorIndex.build(singles)
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+
+    expected = sorted(brute_force(points, range(10), 5))
+    for queries in (singles, doubles):
+        found = sorted(index.search(queries.where("vec_id < 10"), 5, visits=300).collect())
+        assert [row[:3] for row in found] == [row[:3] for row in expected]
+        assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-14)
+
+
+def test_without_queries_nothing_is_found(spark):
+    rows = vectors(spark, enumerate(clustered(20).tolist()))
+    assert nearest_neighbours(rows, rows.where("vec_id < 0"), 5).isEmpty()
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), (2, [-1e-300, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
