@@ -7,6 +7,7 @@ import pytest
 
 from pricetrail.llm.kmeans_tree import KMeansTree
 from pricetrail.llm.neighbours import VectorIndex, nearest_neighbours
+from pricetrail.operators.joins import BROADCAST_SETTING
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -78,7 +79,11 @@ def test_full_recall_is_exact_even_if_a_third_of_the_vectors_are_equal(spark):
     assert_same_rows(rows_of(found.drop("calibrated_recall")), expected)
 
 
-def test_a_very_common_vector_takes_one_block_and_repeated_rows_hide_no_neighbour(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_very_common_vector_takes_one_block_and_repeated_rows_hide_no_neighbour(
+    spark, setting, broadcast_bytes
+):
+    setting(BROADCAST_SETTING, broadcast_bytes)
     points = clustered(900, seed=3)
     points[30:] = points[0]
     once = list(enumerate(points.tolist()))
