@@ -66,3 +66,10 @@ def test_parsing_is_short_enough_for_the_jvm_to_compile(spark, corrected, capsys
     stage(raw, [name for name in table.names if name in STAGED.names]).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_attempts_at_named_marts_share_their_staging(spark, corrected, parsed_rows):
+    report = queries.named_marts(spark, corrected).where("table_name = 'daily_prices'")
+    seen = rows_of(report, "attempt", "published", "row_count")
+    assert seen == [(1, True, 4), (2, True, 5), (3, False, 5)]
+    assert parsed_rows == [5, 1]
