@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 
 def extract_day(archive: Archive, responses: DataFrame, day: date) -> bool:
     """Archive one day's responses, and say whether each of its shards now has a document."""
-    archive_responses(archive, responses.where(F.col("snapshot_date") == day))
+    # One day's responses tend to lie in a few files, whose tasks would parse every body alone.
+    spread = responses.where(F.col("snapshot_date") == day).hint("rebalance", "response_id")
+    archive_responses(archive, materialize(spread, "responses"))
     coverage = archive.coverage([day]).first()
     if coverage is None:
         logger.error("%s has no responses", day)

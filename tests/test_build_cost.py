@@ -1,18 +1,22 @@
 """Builds parse and shuffle no more than they must."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from pricetrail.jobs import build as build_jobs
+from pricetrail.jobs import extract
 from pricetrail.jobs.build import ParsedDays
-from pricetrail.plans import history
-from pricetrail.plans.staging import stage
+from pricetrail.operators import joins
+from pricetrail.plans import history, marts
+from pricetrail.plans.staging import stage, stage_first_and_last
 from pricetrail.queries import warehouse as queries
-from pricetrail.schemas import INPUT_PRICE, LATEST, MODEL_DIMENSION, PENDING, RAW, STAGED
+from pricetrail.queries.inputs import open_inputs
+from pricetrail.schemas import INPUT_PRICE, LATEST, MODEL_DIMENSION, PENDING, RAW, RESPONSES, STAGED
 from pricetrail.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.builders import day, raw_rows, raw_table
+from tests.builders import catalogue, day, raw_rows, raw_table, response
 from tests.compare import rows_of
 
 DAYS = {1: {"a/x": 4, "b/y": 1}, 2: {"a/x": 4, "b/y": 1}, 3: {"a/x": 2}}
@@ -73,3 +77,29 @@ def test_attempts_at_named_marts_share_their_staging(spark, corrected, parsed_ro
     seen = rows_of(report, "attempt", "published", "row_count")
     assert seen == [(1, True, 4), (2, True, 5), (3, False, 5)]
     assert parsed_rows == [5, 1]
+
+
+def test_a_day_that_lies_in_one_partition_is_checked_by_many_tasks(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    responses = RESPONSES.from_rows(spark, [response(n, 1, n, catalogue(n)) for n in range(16)])
+    archive = Warehouse(spark, str(tmp_path)).archive
+    with patch.object(extract, "grade_responses", wraps=extract.grade_responses) as grade:
+        assert extract.extract_day(archive, responses, day(1))
+    assert grade.call_args.args[0].selectExpr("spark_partition_id()").distinct().count() > 1
+    assert archive.manifest().count() == 16
+
+
+def test_first_and_last_rows_give_the_dimension_of_all_rows(spark, awkward):
+    inputs = open_inputs(spark, awkward)
+    sightings = stage_first_and_last(inputs.raw, marts.DIMENSION_DETAILS)
+    assert sightings.count() < inputs.raw.count()
+    expected = rows_of(marts.model_dimension(stage(inputs.raw), inputs.history))
+    assert rows_of(marts.model_dimension(sightings, inputs.history)) == expected
+
+
+@pytest.mark.parametrize("words, most_kept", [(1, 5_000), (2**19, 510)])
+def test_a_bloom_filter_loses_no_match_however_full(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    kept = rows_of(joins.maybe_matching(spark.range(5_000), spark.range(0, 5_000, 10)))
+    assert [number for (number,) in kept if number % 10 == 0] == list(range(0, 5_000, 10))
+    assert len(kept) <= most_kept
