@@ -103,3 +103,10 @@ def test_a_bloom_filter_loses_no_match_however_full(spark, monkeypatch, words, m
     kept = rows_of(joins.maybe_matching(spark.range(5_000), spark.range(0, 5_000, 10)))
     assert [number for (number,) in kept if number % 10 == 0] == list(range(0, 5_000, 10))
     assert len(kept) <= most_kept
+
+
+def test_gated_attempts_share_their_staging(spark, corrected, parsed_rows):
+    report = queries.gated_publish(spark, corrected).where("table_name = 'daily_prices'")
+    seen = rows_of(report, "attempt", "staging_errors", "published", "visible_rows")
+    assert seen == [(1, 0, True, 5), (2, 1, False, 5)]
+    assert parsed_rows == [5, 1]
