@@ -4,11 +4,13 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.jobs import build as build_jobs
 from pricetrail.jobs import extract
 from pricetrail.jobs.build import ParsedDays
 from pricetrail.operators import joins
+from pricetrail.operators.checks import unique
 from pricetrail.plans import history, marts
 from pricetrail.plans.staging import stage, stage_first_and_last
 from pricetrail.queries import warehouse as queries
@@ -16,7 +18,7 @@ from pricetrail.queries.inputs import open_inputs
 from pricetrail.schemas import INPUT_PRICE, LATEST, MODEL_DIMENSION, PENDING, RAW, RESPONSES, STAGED
 from pricetrail.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.builders import catalogue, day, raw_rows, raw_table, response
+from tests.builders import catalogue, day, frame, raw_rows, raw_table, response
 from tests.compare import rows_of
 
 DAYS = {1: {"a/x": 4, "b/y": 1}, 2: {"a/x": 4, "b/y": 1}, 3: {"a/x": 2}}
@@ -110,3 +112,18 @@ def test_gated_attempts_share_their_staging(spark, corrected, parsed_rows):
     seen = rows_of(report, "attempt", "staging_errors", "published", "visible_rows")
     assert seen == [(1, 0, True, 5), (2, 1, False, 5)]
     assert parsed_rows == [5, 1]
+
+
+def test_unique_keys_are_shuffled_only_as_digests(spark, capsys):
+    keys = spark.range(1_000).selectExpr("sha2(string(id), 256) AS name")
+    findings = unique("keys", "name").findings({"keys": keys})
+    assert findings.collect() == []
+    findings.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "Final Plan" in executed and "hashpartitioning(name" not in executed
+
+
+def test_keys_that_only_share_a_digest_are_not_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda column: F.length(column).cast("bigint"))
+    keys = frame(spark, "name string", [("a",), ("b",), ("b",), ("cc",), (None,), (None,)])
+    assert rows_of(unique("keys", "name").findings({"keys": keys})) == [("b", 1)]
